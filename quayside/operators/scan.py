@@ -40,38 +40,68 @@ def running_sum(df: DataFrame, group_cols: list[str], order_cols: list[str | Col
     ``F.desc("score")``); the order should be total within a group. Null group keys form their
     own group.
     """
-    order = [_as_order(c) for c in order_cols]
     weight = F.lit(1).cast("bigint") if value is None else value
+    return running_sums(df, group_cols, order_cols, {name: weight}, num_partitions=num_partitions)
+
+
+def running_sums(df: DataFrame, group_cols: list[str], order_cols: list[str | Column],
+                 sums: dict[str, Column], totals: bool = False,
+                 num_partitions: int | None = None) -> DataFrame:
+    """Add one inclusive running sum per entry of ``sums`` within each group, in one ordered pass.
+
+    With ``totals``, also add ``<name>_total``: the sum over the whole group. Totals come from
+    the small per-(task, group) table, so no extra join on the group key is needed.
+    """
+    order = [_as_order(c) for c in order_cols]
+    names = list(sums)
+    weights = {n: f"_w_{i}" for i, n in enumerate(names)}
+    ranged = df
+    for n in names:
+        ranged = ranged.withColumn(weights[n], sums[n])
     ranged = (
-        df.withColumn("_w", weight)
-        .repartitionByRange(_partitions(df, num_partitions), *[F.col(c) for c in group_cols], *order)
+        ranged.repartitionByRange(_partitions(df, num_partitions), *[F.col(c) for c in group_cols], *order)
         .withColumn("_pid", F.spark_partition_id())
     )
     shared_dir(df.sparkSession)
     ranged = ranged.checkpoint(eager=True)
-    chunk = Window.partitionBy("_pid", *group_cols).orderBy(*order)
-    local = ranged.withColumn(
-        "_local", F.sum("_w").over(chunk.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    )
-    totals = local.groupBy("_pid", *group_cols).agg(F.sum("_w").alias("_chunk"))
-    earlier = Window.partitionBy(*group_cols).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    before = totals.select(
-        F.col("_pid").alias("_bpid"),
-        *[F.col(c).alias(f"_b_{c}") for c in group_cols],
-        F.coalesce(F.sum("_chunk").over(earlier), F.lit(0)).alias("_before"),
-    )
+    chunk = Window.partitionBy("_pid", *group_cols).orderBy(*order).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    local = ranged
+    for n in names:
+        local = local.withColumn(f"_l{weights[n]}", F.sum(weights[n]).over(chunk))
+    per_chunk = local.groupBy("_pid", *group_cols).agg(
+        *[F.sum(weights[n]).alias(f"_c{weights[n]}") for n in names])
+    group = Window.partitionBy(*group_cols)
+    earlier = group.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    before_cols = [F.coalesce(F.sum(f"_c{weights[n]}").over(earlier), F.lit(0)).alias(f"_b{weights[n]}")
+                   for n in names]
+    if totals:
+        before_cols += [F.sum(f"_c{weights[n]}").over(group).alias(f"{n}_total") for n in names]
+    before = per_chunk.select(
+        F.col("_pid").alias("_bpid"), *[F.col(c).alias(f"_b_{c}") for c in group_cols], *before_cols)
     cond = reduce(
         lambda a, b: a & b,
         [F.col("_pid") == F.col("_bpid")] + [F.col(c).eqNullSafe(F.col(f"_b_{c}")) for c in group_cols],
     )
     joined = local.join(before, cond, "inner")
-    return joined.withColumn(name, F.col("_before") + F.col("_local")).drop(
-        "_w", "_pid", "_local", "_bpid", "_before", *[f"_b_{c}" for c in group_cols]
-    )
+    for n in names:
+        joined = joined.withColumn(n, F.col(f"_b{weights[n]}") + F.col(f"_l{weights[n]}"))
+    helpers = ["_pid", "_bpid", *[f"_b_{c}" for c in group_cols]]
+    for n in names:
+        helpers += [weights[n], f"_l{weights[n]}", f"_b{weights[n]}"]
+    return joined.drop(*helpers)
 
 
 def position_within(df: DataFrame, group_cols: list[str], order_cols: list[str | Column],
-                    name: str = "pos", num_partitions: int | None = None) -> DataFrame:
-    """Add ``name``: the zero-based position of each row within its group under ``order_cols``."""
-    counted = running_sum(df, group_cols, order_cols, None, "_n", num_partitions)
-    return counted.withColumn(name, F.col("_n") - 1).drop("_n")
+                    name: str = "pos", num_partitions: int | None = None,
+                    size_name: str | None = None) -> DataFrame:
+    """Add ``name``: the zero-based position of each row within its group under ``order_cols``.
+
+    With ``size_name``, also add the group's row count under that name.
+    """
+    counted = running_sums(df, group_cols, order_cols, {"_n": F.lit(1).cast("bigint")},
+                           totals=size_name is not None, num_partitions=num_partitions)
+    counted = counted.withColumn(name, F.col("_n") - 1).drop("_n")
+    if size_name is not None:
+        counted = counted.withColumnRenamed("_n_total", size_name)
+    return counted
