@@ -58,3 +58,84 @@ def consume_parameters(requests: DataFrame) -> DataFrame:
         reason.alias("reason"),
         offsets_text.alias("offsets"),
     )
+
+
+def event_string(doc: Column, path: str) -> Column:
+    """The value at ``path`` of a parsed event as text (numbers written out); null when missing."""
+    return F.try_variant_get(doc, path, "string")
+
+
+def non_empty_json_string(doc: Column, path: str) -> Column:
+    """The value at ``path`` when it is a JSON string other than the empty string, else null."""
+    kind = F.schema_of_variant(F.try_variant_get(doc, path, "variant"))
+    text = F.try_variant_get(doc, path, "string")
+    return F.when((kind == "STRING") & (text != ""), text)
+
+
+# Text of a chat notification whose event carries no message.
+DEFAULT_CHAT_TEXT = "Hello Lambda App!"
+
+
+def chat_requests(calls: DataFrame) -> DataFrame:
+    """One chat request per call: ``text`` from the event's text, else its data payload, else the default.
+
+    ``body`` is the JSON request body, built by ``to_json`` so quotes and control characters are escaped.
+    """
+    doc = event_document(F.col("event"))
+    text = F.coalesce(non_empty_json_string(doc, "$.text"), non_empty_json_string(doc, "$.data.payload"),
+                      F.lit(DEFAULT_CHAT_TEXT))
+    return calls.select("execution_id", text.alias("text")).withColumn(
+        "body", F.to_json(F.struct(F.col("text"))))
+
+
+def phone_requests(calls: DataFrame, empty_is_missing: bool = True) -> DataFrame:
+    """``to_number``, ``from_number`` and ``body`` of SMS or voice calls, with ``status`` 'ready' or 'rejected'.
+
+    A call without a recipient or sender is rejected; with ``empty_is_missing`` an empty one is too.
+    """
+    doc = event_document(F.col("event"))
+    to = event_string(doc, "$.to")
+    sender = event_string(doc, "$.from")
+
+    def missing(c: Column) -> Column:
+        return c.isNull() | (c == "") if empty_is_missing else c.isNull()
+
+    return calls.select(
+        "execution_id", to.alias("to_number"), sender.alias("from_number"),
+        event_string(doc, "$.body").alias("body"),
+        F.when(missing(to) | missing(sender), F.lit("rejected")).otherwise(F.lit("ready")).alias("status"),
+    )
+
+
+def idempotency_key(channel: str, execution_id: Column) -> Column:
+    """Key of one outbox request: the same invocation always yields the same key."""
+    return F.sha2(F.concat_ws(":", F.lit(channel), execution_id), 256)
+
+
+# Selectors of the transform-chain demo and what each does to the text.
+CHAIN_STEPS = {"lorem": lambda c: c, "upper": F.upper, "lower": F.lower}
+INVALID_CHAIN = "invalid option"
+
+
+def chain_results(calls: DataFrame) -> DataFrame:
+    """Apply the chain named by the ``whch`` parameter to the event's text; unknown names are invalid."""
+    selector = F.get(F.try_element_at(F.col("context.params"), F.lit("whch")), 0)
+    text = event_string(event_document(F.col("event")), "$.text")
+    result = F.lit(INVALID_CHAIN)
+    for name, step in reversed(list(CHAIN_STEPS.items())):
+        result = F.when(selector == name, step(text)).otherwise(result)
+    return calls.select("execution_id", selector.alias("selector"), result.alias("result")).where(
+        F.col("selector").isNotNull())
+
+
+def compact_values(values: Column) -> Column:
+    """The array without null and empty-string entries, order and repeats kept; null becomes empty."""
+    return F.coalesce(F.filter(values, lambda x: x.isNotNull() & (x != "")), F.array().cast("array<string>"))
+
+
+def daily_invocations(calls: DataFrame) -> DataFrame:
+    """Invocations and distinct callers per lambda, event name and UTC day."""
+    return calls.groupBy(
+        F.col("context.lambdaId").alias("lambda_id"), F.col("context.eventName").alias("event_name"),
+        F.to_date("received_at").alias("day"),
+    ).agg(F.count(F.lit(1)).alias("invocations"), F.count_distinct("context.user").alias("users"))
