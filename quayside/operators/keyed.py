@@ -26,17 +26,15 @@ COUNTER_OPS = ("incrby", "decrby", "incrbyfloat")
 INTEGER_TEXT = r"^-?[0-9]+\z"
 
 
-def commands(changes: DataFrame, ops: tuple[str, ...] | list[str]) -> DataFrame:
+def commands(changes: DataFrame, ops: tuple[str, ...] | list[str], copies_matter: bool = True) -> DataFrame:
     """Changes whose lower-cased ``op`` is one of ``ops``, one row per ``seq``.
 
     Copies share their ``seq``, so deduplicating on it alone hash-partitions on a column with
-    no hot values.
+    no hot values. Operators whose result is decided by the last change alone (``max_by`` on
+    ``seq``) are not affected by copies and pass ``copies_matter=False`` to save that shuffle.
     """
-    return (
-        changes.withColumn("op", F.lower("op"))
-        .where(F.col("op").isin(*ops))
-        .dropDuplicates(["seq"])
-    )
+    ch = changes.withColumn("op", F.lower("op")).where(F.col("op").isin(*ops))
+    return ch.dropDuplicates(["seq"]) if copies_matter else ch
 
 
 def _last_seq(df: DataFrame, group_cols: list[str], name: str) -> DataFrame:
@@ -52,7 +50,7 @@ def set_members(changes: DataFrame) -> DataFrame:
     A member is present when its last add or remove is an add that comes after the key's last
     ``del``. Changes without a member do nothing.
     """
-    ch = commands(changes, ("sadd", "srem", "del"))
+    ch = commands(changes, ("sadd", "srem", "del"), copies_matter=False)
     dels = _last_seq(ch.where(F.col("op") == "del"), ["key"], "_del")
     last = (
         ch.where(F.col("op").isin("sadd", "srem") & F.col("member").isNotNull())
@@ -185,7 +183,7 @@ def apply_value_changes(ch: DataFrame, prior: DataFrame | None = None) -> DataFr
 
 def latest_values(changes: DataFrame) -> DataFrame:
     """Current value of every key that holds one after sets, conditional sets and deletes."""
-    ch = commands(changes, ("set", "setnx", "setxx", "del"))
+    ch = commands(changes, ("set", "setnx", "setxx", "del"), copies_matter=False)
     return apply_value_changes(ch).where(F.col("has_value")).select("key", "value")
 
 
