@@ -570,3 +570,72 @@ def message_receivers(changes: DataFrame) -> DataFrame:
     )
     counted = running_sum(events, ["key"], ["seq", "_pub"], F.col("_d"), "_active")
     return counted.where(F.col("_pub")).select("seq", "key", F.col("_active").alias("receivers"))
+
+
+# ---------------------------------------------------------------- slices, rank windows and combinations
+
+
+def _bound(pos: int, size: Column) -> Column:
+    """A position counted from the start, or from the end when negative (-1 is the last)."""
+    return F.lit(pos).cast("bigint") if pos >= 0 else size + F.lit(pos)
+
+
+def list_slice(lists: DataFrame, start: int = 0, end: int = -1) -> DataFrame:
+    """Elements of every list (``key, pos, value, length``) between ``start`` and ``end``, both inclusive.
+
+    Negative positions count from the end of each list, so ``(-3, -1)`` is the last three.
+    """
+    lo, hi = _bound(start, F.col("length")), _bound(end, F.col("length"))
+    return lists.where((F.col("pos") >= F.greatest(lo, F.lit(0))) & (F.col("pos") <= hi))
+
+
+def rank_slice(score_table: DataFrame, start: int, end: int, desc: bool = False,
+               remove: bool = False) -> DataFrame:
+    """Members of every scored set whose rank lies in ``[start, end]`` (negative counts from the end).
+
+    Ranks run by score then member, ascending or, with ``desc``, both descending. With
+    ``remove`` the members outside the window are returned instead (what a removal keeps).
+    """
+    order = [F.desc("score"), F.desc("member")] if desc else [F.asc("score"), F.asc("member")]
+    ranked = position_within(score_table.select("key", "member", "score"), ["key"], order, "rank",
+                             size_name="members")
+    lo, hi = _bound(start, F.col("members")), _bound(end, F.col("members"))
+    inside = (F.col("rank") >= lo) & (F.col("rank") <= hi)
+    return ranked.where(~inside if remove else inside).select("key", "member", "score", "rank")
+
+
+def combine_selected(score_table: DataFrame, weights: dict[str, float], how: str = "union",
+                     aggregate: str = "sum") -> DataFrame:
+    """Combine the scored sets named in ``weights``: weighted scores summed, or their min or max.
+
+    ``how='inter'`` keeps only members present in every named set; a missing set makes the
+    intersection empty.
+    """
+    if aggregate not in ("sum", "min", "max"):
+        raise ValueError(f"aggregate must be sum, min or max, not {aggregate!r}")
+    weight = F.lit(None).cast("double")
+    for key, w in weights.items():
+        weight = F.when(F.col("key") == key, F.lit(float(w))).otherwise(weight)
+    picked = score_table.where(F.col("key").isin(*weights)).withColumn("_ws", weight * F.col("score"))
+    combine = {"sum": F.sum, "min": F.min, "max": F.max}[aggregate]
+    out = picked.groupBy("member").agg(combine("_ws").alias("score"), F.count(F.lit(1)).alias("n_keys"))
+    if how == "inter":
+        out = out.where(F.col("n_keys") == len(weights))
+    elif how != "union":
+        raise ValueError(f"how must be union or inter, not {how!r}")
+    return out
+
+
+def bitmap_parity(changes: DataFrame) -> DataFrame:
+    """The XOR of all bitmaps: how many positions are at 1 in an odd number of keys, and the first."""
+    summary_bits = changes.where((F.lower("op") == "setbit") & F.col("member").rlike(r"^[0-9]+\z")
+                                 & F.col("value").isin("0", "1"))
+    bits = (
+        summary_bits.select("key", F.col("member").try_cast("bigint").alias("pos"), "seq", "value")
+        .where(F.col("pos").isNotNull())
+        .groupBy("key", "pos")
+        .agg(F.max_by("value", "seq").alias("bit"))
+    )
+    odd = bits.where(F.col("bit") == "1").groupBy("pos").agg(F.count(F.lit(1)).alias("_n")).where(
+        F.col("_n") % 2 == 1)
+    return odd.agg(F.count(F.lit(1)).alias("bits"), F.min("pos").alias("first_bit"))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from quayside.functions.encoding import base64_text, utf8_text
 from quayside.functions.json import is_object, json_type, parse_json_or_null
-from quayside.operators.scan import position_within, running_sum
+from quayside.operators.scan import position_within, running_sum, running_sums
 
 RECORD_KEY = ["topic", "partition", "offset"]
 CONSUMER_COLUMNS = ["topic", "partition", "offset", "key", "value_base64", "timestamp"]
@@ -214,25 +214,32 @@ def answer_offset_requests(log: DataFrame, seeds: DataFrame) -> DataFrame:
     that topic partition at or after ``start``. Returns ``seed_id, topic, partition, offset, rank``,
     where ``rank`` is the zero-based position within the seed's answer.
 
-    Every distinct offset gets its ordinal within its partition, and every seed the ordinal
-    ``r0`` of its first offset, from one ordered scan over offsets and seeds together; the
-    answer is then the equi-join on ordinals ``r0 .. r0 + n - 1``. The work is one narrow
-    sort of the log plus the size of the answers, however long the partitions are.
+    Only the partitions that seeds name are read, from their lowest requested start. Every such
+    offset gets its ordinal, and every seed the ordinal ``r0`` of its first offset, from one
+    balanced ordered scan over offsets and seeds together; the answer is then the equi-join on
+    ordinals ``r0 .. r0 + n - 1``. The work is one narrow sort of the requested part of the log
+    plus the size of the answers, however long the partitions are.
     """
     seed_type = seeds.schema["seed_id"].dataType
-    offsets = log.select("topic", "partition", "offset").distinct().select(
-        "topic", "partition", "offset", F.lit(1).alias("_real"), F.lit(None).cast(seed_type).alias("seed_id"))
+    floors = seeds.groupBy("topic", "partition").agg(F.min("start").alias("_floor"))
+    offsets = (
+        log.select("topic", "partition", "offset")
+        .join(floors, ["topic", "partition"])
+        .where(F.col("offset") >= F.col("_floor"))
+        .select("topic", "partition", "offset")
+        .distinct()
+        .select("topic", "partition", "offset", F.lit(1).alias("_real"), F.lit(None).cast(seed_type).alias("seed_id"))
+    )
     markers = seeds.select("topic", "partition", F.col("start").alias("offset"), F.lit(0).alias("_real"),
                            "seed_id")
-    scanned = running_sum(offsets.unionByName(markers), ["topic", "partition"], ["offset", "_real"],
-                          F.col("_real").cast("bigint"), "_cum")
+    scanned = running_sums(offsets.unionByName(markers), ["topic", "partition"], ["offset", "_real"],
+                           {"_cum": F.col("_real").cast("bigint")}, totals=True)
     ordinals = scanned.where(F.col("_real") == 1).select(
         "topic", "partition", "offset", (F.col("_cum") - 1).alias("_ord"))
-    totals = offsets.groupBy("topic", "partition").agg(F.count(F.lit(1)).alias("_total"))
-    firsts = scanned.where(F.col("_real") == 0).select("seed_id", F.col("_cum").alias("_r0"))
+    firsts = scanned.where(F.col("_real") == 0).select(
+        "seed_id", F.col("_cum").alias("_r0"), F.col("_cum_total").alias("_total"))
     spans = (
         seeds.join(firsts, "seed_id")
-        .join(totals, ["topic", "partition"])
         .withColumn("_take", F.least(F.col("n"), F.col("_total") - F.col("_r0")))
         .where(F.col("_take") > 0)
         .select("seed_id", "topic", "partition", "_r0",

@@ -348,3 +348,54 @@ ps AS (SELECT key AS pattern, member, min(seq) AS s0 FROM c WHERE op = 'psubscri
 pt AS (SELECT pub.seq, count(*) AS n FROM pub JOIN ps ON pub.key GLOB ps.pattern AND ps.s0 < pub.seq GROUP BY pub.seq)
 SELECT pub.seq, pub.key, coalesce(ch.n, 0) + coalesce(pt.n, 0) AS receivers
 FROM pub LEFT JOIN ch ON ch.seq = pub.seq LEFT JOIN pt ON pt.seq = pub.seq"""
+
+
+def list_tails(spark: SparkSession, root: str, start: int = -3, end: int = -1) -> DataFrame:
+    """The last three elements of every list (any window with negative or positive bounds)."""
+    return K.list_slice(K.list_contents(_changes(spark, root)), start, end)
+
+
+def board_rank_window(spark: SparkSession, root: str, start: int = 10, end: int = 19) -> DataFrame:
+    """Members ranked 11th to 20th from the top of every scored set."""
+    return K.rank_slice(K.scores(_changes(spark, root)), start, end, desc=True)
+
+
+def board_score_intersection(spark: SparkSession, root: str,
+                             weights: tuple[tuple[str, float], ...] = ((GLOBAL_BOARD, 2.0),
+                                                                        ("board:00000000", 1.0),
+                                                                        ("board:00000001", 1.0))) -> DataFrame:
+    """Members on every one of three boards, with their best weighted score."""
+    table = dict(weights)
+    scores = K.scores(_changes(spark, root).where(F.col("key").isin(*table)))
+    return K.combine_selected(scores, table, how="inter", aggregate="max")
+
+
+def bitmap_parity(spark: SparkSession, root: str) -> DataFrame:
+    """Positions at 1 in an odd number of bitmaps (their XOR), and the first such position."""
+    return K.bitmap_parity(_changes(spark, root))
+
+
+# DuckDB statement of list_tails.
+LIST_TAILS_SQL = f"""WITH l AS ({ORDERED_LISTS_SQL})
+SELECT * FROM l WHERE pos >= greatest(length - 3, 0) AND pos <= length - 1"""
+
+# DuckDB statement of board_rank_window.
+BOARD_RANK_WINDOW_SQL = f"""WITH {_SCORES},
+r AS (SELECT key, member, score, row_number() OVER (PARTITION BY key ORDER BY score DESC, member DESC) - 1 AS rank
+      FROM scores)
+SELECT * FROM r WHERE rank BETWEEN 10 AND 19"""
+
+# DuckDB statement of board_score_intersection.
+BOARD_SCORE_INTERSECTION_SQL = f"""WITH {_SCORES}
+SELECT member, max(CASE key WHEN 'board:global' THEN 2.0 ELSE 1.0 END * score) AS score, count(*) AS n_keys
+FROM scores WHERE key IN ('board:global', 'board:00000000', 'board:00000001')
+GROUP BY member HAVING count(*) = 3"""
+
+# DuckDB statement of bitmap_parity.
+BITMAP_PARITY_SQL = f"""WITH {_C},
+b AS (SELECT key, CAST(member AS BIGINT) AS pos, arg_max(value, seq) AS bit FROM c
+      WHERE op = 'setbit' AND regexp_full_match(member, '[0-9]+') AND value IN ('0', '1')
+        AND TRY_CAST(member AS BIGINT) IS NOT NULL
+      GROUP BY key, CAST(member AS BIGINT)),
+p AS (SELECT pos FROM b WHERE bit = '1' GROUP BY pos HAVING count(*) % 2 = 1)
+SELECT count(*) AS bits, min(pos) AS first_bit FROM p"""

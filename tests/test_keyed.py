@@ -16,7 +16,8 @@ WITH_SQL = [
     "set_members", "set_union", "set_intersect", "set_difference", "sorted_set_scores", "sort_tags_by_board_score",
     "rank_members", "top_members", "members_in_score_range", "combine_board_scores", "latest_key_state",
     "key_counters", "counter_history", "keys_alive_as_of", "match_key_pattern", "hash_field_maps", "bitmap_cohorts",
-    "ordered_lists", "fan_out_messages",
+    "ordered_lists", "fan_out_messages", "list_tails", "board_rank_window", "board_score_intersection",
+    "bitmap_parity",
 ]
 
 
