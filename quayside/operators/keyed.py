@@ -21,20 +21,34 @@ from pyspark.sql import functions as F
 
 from quayside.functions.glob import glob_prefix, glob_regex, matches_glob
 from quayside.operators.scan import position_within, running_sum, running_sums
+from quayside.session import shared_dir
 
 COUNTER_OPS = ("incrby", "decrby", "incrbyfloat")
+# Columns each family of commands reads.
+COUNTER_COLUMNS = ("seq", "key", "op", "value", "amount")
+VALUE_COLUMNS = ("seq", "key", "op", "value", "amount")
 INTEGER_TEXT = r"^-?[0-9]+\z"
 
 
-def commands(changes: DataFrame, ops: tuple[str, ...] | list[str], copies_matter: bool = True) -> DataFrame:
-    """Changes whose lower-cased ``op`` is one of ``ops``, one row per ``seq``.
+def commands(changes: DataFrame, ops: tuple[str, ...] | list[str], copies_matter: bool = True,
+             columns: tuple[str, ...] | None = None) -> DataFrame:
+    """Changes whose lower-cased ``op`` is one of ``ops``, one row per ``seq``, keeping ``columns``.
 
-    Copies share their ``seq``, so deduplicating on it alone hash-partitions on a column with
-    no hot values. Operators whose result is decided by the last change alone (``max_by`` on
-    ``seq``) are not affected by copies and pass ``copies_matter=False`` to save that shuffle.
+    Copies of a change are identical rows, so a hash ``distinct`` over the kept columns removes
+    them; it partitions on whole rows, where no value is hot. Operators whose result is decided
+    by the last change alone (``max_by`` on ``seq``) are not affected by copies and pass
+    ``copies_matter=False`` to save that shuffle.
     """
     ch = changes.withColumn("op", F.lower("op")).where(F.col("op").isin(*ops))
-    return ch.dropDuplicates(["seq"]) if copies_matter else ch
+    if columns is not None:
+        ch = ch.select(*columns)
+    return ch.distinct() if copies_matter else ch
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once into the shared checkpoint folder, for results used by two branches of a plan."""
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
 
 
 def _last_seq(df: DataFrame, group_cols: list[str], name: str) -> DataFrame:
@@ -57,7 +71,7 @@ def set_members(changes: DataFrame) -> DataFrame:
         .groupBy("key", "member")
         .agg(F.max_by("op", "seq").alias("_op"), F.max("seq").alias("_seq"))
     )
-    present = (
+    present = materialize(
         last.join(dels, "key", "left")
         .where((F.col("_op") == "sadd") & (F.col("_del").isNull() | (F.col("_seq") > F.col("_del"))))
         .select("key", "member")
@@ -239,7 +253,7 @@ def apply_counter_changes(ch: DataFrame, prior: DataFrame | None = None) -> Data
 
 def counters(changes: DataFrame) -> DataFrame:
     """Counter value of every key with a counter command after its last ``del``."""
-    ch = commands(changes, ("set", "del", *COUNTER_OPS))
+    ch = commands(changes, ("set", "del", *COUNTER_OPS), columns=COUNTER_COLUMNS)
     return apply_counter_changes(ch).where(F.col("live")).select("key", F.col("counter").alias("value"))
 
 
@@ -250,7 +264,7 @@ def counter_history(changes: DataFrame) -> DataFrame:
     commands. Resets split a key's changes into segments; one ordered scan numbers the
     segments, a second carries the running value within each, both balanced across tasks.
     """
-    ch = commands(changes, ("set", "del", *COUNTER_OPS))
+    ch = commands(changes, ("set", "del", *COUNTER_OPS), columns=COUNTER_COLUMNS)
     counter_keys = ch.where(F.col("op").isin(*COUNTER_OPS)).select("key").distinct()
     rows = _counter_rows(ch.join(counter_keys, "key", "left_semi")).withColumn(
         "_present", (F.col("_reset") & (F.col("op") == "set")) | F.col("_delta").isNotNull())
@@ -286,7 +300,8 @@ def keys_alive(changes: DataFrame, as_of: Column) -> DataFrame:
     whose ``ts`` is at or past the expiry in force, or at an ``expire`` without a positive ttl.
     Only that short tail after the last write is ordered per key.
     """
-    ch = commands(changes.where(F.col("ts") <= as_of), ("set", "del", "expire", "persist"))
+    ch = commands(changes.where(F.col("ts") <= as_of), ("set", "del", "expire", "persist"),
+                  columns=("seq", "ts", "key", "op", "value", "ttl_ms"))
     anchors = (
         ch.where(F.col("op").isin("set", "del"))
         .groupBy("key")
@@ -340,7 +355,7 @@ def hash_fields(changes: DataFrame) -> DataFrame:
     latest. After an ``hset`` anchor, increments apply only when the stored text is an integer.
     After a removal, the field reappears with the sum of the increments that follow.
     """
-    ch = commands(changes, ("hset", "hdel", "hincrby", "del"))
+    ch = commands(changes, ("hset", "hdel", "hincrby", "del"), columns=("seq", "key", "op", "field", "value", "amount"))
     dels = _last_seq(ch.where(F.col("op") == "del"), ["key"], "_dseq")
     fields = ch.where(F.col("op") != "del").where(F.col("field").isNotNull())
     anchors = (
@@ -372,7 +387,7 @@ def hash_fields(changes: DataFrame) -> DataFrame:
         .when(F.col("_text").isNotNull(), F.col("_text"))
         .when(F.col("_sum").isNotNull(), F.col("_sum").cast("bigint").cast("string"))
     )
-    present = merged.select("key", "field", value.alias("value")).where(F.col("value").isNotNull())
+    present = materialize(merged.select("key", "field", value.alias("value")).where(F.col("value").isNotNull()))
     sizes = present.groupBy("key").agg(F.count(F.lit(1)).cast("int").alias("n_fields"))
     return present.join(sizes, "key")
 
@@ -437,7 +452,7 @@ def scores(changes: DataFrame) -> DataFrame:
     ``del``, whichever is latest; ``zincrby`` amounts after it are added to the anchor's score
     (0 after a removal, where at least one increment must follow for the member to exist).
     """
-    ch = commands(changes, ("zadd", "zincrby", "zrem", "del"))
+    ch = commands(changes, ("zadd", "zincrby", "zrem", "del"), columns=("seq", "key", "op", "member", "amount"))
     dels = _last_seq(ch.where(F.col("op") == "del"), ["key"], "_dseq")
     members = ch.where((F.col("op") != "del") & F.col("member").isNotNull())
     is_anchor = (F.col("op") == "zrem") | ((F.col("op") == "zadd") & F.col("amount").isNotNull())
@@ -459,7 +474,7 @@ def scores(changes: DataFrame) -> DataFrame:
         .groupBy("key", "member")
         .agg(F.sum("amount").alias("_sum"))
     )
-    present = (
+    present = materialize(
         anchored.join(sums, ["key", "member"], "left")
         .where(F.col("_base").isNotNull() | F.col("_sum").isNotNull())
         .select("key", "member",
@@ -507,7 +522,7 @@ def list_contents(changes: DataFrame) -> DataFrame:
     Head pushes come first, latest first; then tail pushes, earliest first. Positions come
     from one balanced ordered scan, which also yields each list's length.
     """
-    ch = commands(changes, ("lpush", "rpush", "del"))
+    ch = commands(changes, ("lpush", "rpush", "del"), columns=("seq", "key", "op", "value"))
     dels = _last_seq(ch.where(F.col("op") == "del"), ["key"], "_dseq")
     pushes = (
         ch.where(F.col("op") != "del")
@@ -534,7 +549,7 @@ def message_receivers(changes: DataFrame) -> DataFrame:
     channels it matches, and one balanced running count per channel gives the receivers at
     each publish.
     """
-    ch = commands(changes, ("subscribe", "unsubscribe", "psubscribe", "publish"))
+    ch = commands(changes, ("subscribe", "unsubscribe", "psubscribe", "publish"), columns=("seq", "key", "op", "member"))
     subs = ch.where(F.col("op").isin("subscribe", "unsubscribe") & F.col("member").isNotNull())
     per_client = Window.partitionBy("key", "member").orderBy("seq")
     prev_on = F.coalesce(F.lag(F.col("op") == "subscribe").over(per_client), F.lit(False))

@@ -21,8 +21,12 @@ BROADCAST_ROWS = 1_000_000
 
 
 def distinct_records(log: DataFrame) -> DataFrame:
-    """One row per record ``(topic, partition, offset)``."""
-    return log.dropDuplicates(RECORD_KEY)
+    """One row per record ``(topic, partition, offset)``; copies of a record are identical rows.
+
+    Used on bounded selections (reads, micro-batches). A whole log table holds each record
+    once, so whole-log scans skip this shuffle.
+    """
+    return log.distinct()
 
 
 def consumer_view(records: DataFrame) -> DataFrame:
@@ -162,7 +166,7 @@ def hourly_traffic(log: DataFrame) -> DataFrame:
     narrow = log.select("topic", "partition", "offset", "key", "timestamp",
                         F.coalesce(F.octet_length("value"), F.lit(0)).alias("_bytes"))
     return (
-        distinct_records(narrow)
+        narrow
         .groupBy("topic", F.date_trunc("hour", "timestamp").alias("hour"))
         .agg(
             F.count(F.lit(1)).alias("records"),
@@ -180,7 +184,7 @@ def hot_keys(log: DataFrame, k: int = 10) -> DataFrame:
     task in the shuffle; the top-k window is planned as a per-task group limit before the final
     ranking.
     """
-    per_key = distinct_records(log.select("topic", "partition", "offset", "key")).groupBy("topic", "key").agg(
+    per_key = log.select("topic", "partition", "offset", "key").groupBy("topic", "key").agg(
         F.count(F.lit(1)).alias("records"))
     totals = per_key.groupBy("topic").agg(F.sum("records").alias("_total"))
     ranked = per_key.where(F.col("key").isNotNull()).withColumn(

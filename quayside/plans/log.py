@@ -74,8 +74,8 @@ def log_end_offsets(spark: SparkSession, root: str) -> DataFrame:
 
 
 def export_log_json(spark: SparkSession, root: str) -> DataFrame:
-    """Every distinct record as a JSON object with topic, partition, offset, key and base64 value."""
-    return L.to_json_objects(L.distinct_records(_log(spark, root)))
+    """Every record as a JSON object with topic, partition, offset, key and base64 value."""
+    return L.to_json_objects(_log(spark, root))
 
 
 def write_log_json(spark: SparkSession, root: str, out_dir: str) -> str:
@@ -84,14 +84,13 @@ def write_log_json(spark: SparkSession, root: str, out_dir: str) -> str:
 
 
 def fizzbuzz_labels(spark: SparkSession, root: str, topic: str = "fizzbuzz.in") -> DataFrame:
-    """Decode every distinct record of ``topic`` and label its index, or reject it with a reason."""
-    records = L.distinct_records(_log(spark, root).where(F.col("topic") == topic))
-    return L.label_records(records)
+    """Decode every record of ``topic`` and label its index, or reject it with a reason."""
+    return L.label_records(_log(spark, root).where(F.col("topic") == topic))
 
 
 def write_fizzbuzz_labels(spark: SparkSession, root: str, out_dir: str, topic: str = "fizzbuzz.in") -> dict:
     """Write labelled records, and the rejected ones aside with their reason and raw value."""
-    records = L.distinct_records(_log(spark, root).where(F.col("topic") == topic))
+    records = _log(spark, root).where(F.col("topic") == topic)
     decoded = L.label_records(records)
     rejected = decoded.where(F.col("status") == "rejected").join(
         records.select(*L.RECORD_KEY, "value"), L.RECORD_KEY)

@@ -113,7 +113,7 @@ def run_keyed_state(spark: SparkSession, changes_path: str, out_dir: str, checkp
     ops = ("set", "setnx", "setxx", "del", *K.COUNTER_OPS)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        ch = K.commands(batch, ops).persist()
+        ch = K.commands(batch, ops, columns=K.VALUE_COLUMNS).persist()
         try:
             keys = ch.select("key").distinct()
             prior = latest_state(earlier_batches(spark, out_dir, batch_id, STATE_SCHEMA).join(keys, "key", "left_semi"))
