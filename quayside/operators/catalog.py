@@ -23,11 +23,6 @@ HIERARCHY_TYPES = ("org", "workspace", "environment")
 MAX_DEPTH = 64
 
 
-def with_document(resources: DataFrame) -> DataFrame:
-    """Add ``doc``: the properties text as a VARIANT, null when missing or unreadable."""
-    return resources.withColumn("doc", F.try_parse_json(F.col("properties")))
-
-
 def of_type(resources: DataFrame, kind: str) -> DataFrame:
     return resources.where(F.col("resource_type") == kind)
 

@@ -654,3 +654,10 @@ def bitmap_parity(changes: DataFrame) -> DataFrame:
     odd = bits.where(F.col("bit") == "1").groupBy("pos").agg(F.count(F.lit(1)).alias("_n")).where(
         F.col("_n") % 2 == 1)
     return odd.agg(F.count(F.lit(1)).alias("bits"), F.min("pos").alias("first_bit"))
+
+
+def membership(members: DataFrame, probes: DataFrame) -> DataFrame:
+    """Bulk membership tests: each probe ``(key, member)`` with ``is_member`` against the current sets."""
+    found = members.select("key", "member", F.lit(True).alias("_in"))
+    return probes.join(found, ["key", "member"], "left").select(
+        "key", "member", F.coalesce(F.col("_in"), F.lit(False)).alias("is_member"))

@@ -399,3 +399,19 @@ b AS (SELECT key, CAST(member AS BIGINT) AS pos, arg_max(value, seq) AS bit FROM
       GROUP BY key, CAST(member AS BIGINT)),
 p AS (SELECT pos FROM b WHERE bit = '1' GROUP BY pos HAVING count(*) % 2 = 1)
 SELECT count(*) AS bits, min(pos) AS first_bit FROM p"""
+
+
+def board_members_tagged(spark: SparkSession, root: str, board: str = GLOBAL_BOARD,
+                         tag_set: str = "tags:global") -> DataFrame:
+    """Every member of ``board`` tested for membership in ``tag_set``."""
+    changes = _changes(spark, root)
+    probes = K.scores(changes.where(F.col("key") == board)).select(F.lit(tag_set).alias("key"), "member")
+    tagged = K.set_members(changes.where(F.col("key") == tag_set))
+    return K.membership(tagged, probes)
+
+
+# DuckDB statement of board_members_tagged.
+BOARD_MEMBERS_TAGGED_SQL = f"""WITH {_SCORES}, {_SETS.replace(_C + ',', '')}
+SELECT 'tags:global' AS key, s.member,
+       EXISTS (SELECT 1 FROM sets t WHERE t.key = 'tags:global' AND t.member = s.member) AS is_member
+FROM scores s WHERE s.key = 'board:global'"""

@@ -17,7 +17,9 @@ from quayside.operators import handlers as H
 from quayside.operators import invocations as I
 from quayside.sources.outbox import DryRunTransport, Transport, build_outbox, deliver
 from quayside.sources.snapshots import write_snapshot
+from quayside.session import shared_dir
 from quayside.sources.tables import read_table
+from quayside.streaming.runner import list_names, path_is_dir
 
 # Script the voice service plays on every call.
 DEFAULT_SCRIPT_URL = "https://voice.example.test/welcome.xml"
@@ -70,11 +72,9 @@ def deliver_and_record(spark: SparkSession, root: str, ledger_dir: str,
     The run's outcomes are computed once (checkpointed to the shared folder) and then written,
     so the ledger records each outcome once even if a later stage is retried.
     """
-    from quayside.session import shared_dir
-
     shared_dir(spark)
     ledger = None
-    if os.path.isdir(ledger_dir) and any(n.startswith("run=") for n in os.listdir(ledger_dir)):
+    if path_is_dir(spark, ledger_dir) and any(n.startswith("run=") for n in list_names(spark, ledger_dir)):
         ledger = spark.read.parquet(ledger_dir)
     outcomes = deliver(outbox(spark, root), transport_factory, ledger).checkpoint(eager=True)
     path = os.path.join(ledger_dir, f"run={run_id}")

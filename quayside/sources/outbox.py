@@ -21,6 +21,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quayside.operators.invocations import idempotency_key
+
 OUTCOME_SCHEMA = ("request_key string, channel string, execution_id string, status_code int, outcome string, "
                   "response string, error string")
 
@@ -64,8 +66,6 @@ def outcome_of(code: int, body: str | None) -> tuple[str, str | None]:
 def build_outbox(chat: DataFrame | None = None, sms: DataFrame | None = None,
                  voice: DataFrame | None = None) -> DataFrame:
     """Union of ready chat, SMS and voice requests as outbox rows with idempotency keys."""
-    from quayside.operators.invocations import idempotency_key
-
     parts = []
     if chat is not None:
         parts.append(chat.select(F.lit("chat").alias("channel"), "execution_id", F.col("body").alias("payload")))
@@ -112,7 +112,7 @@ def deliver(outbox: DataFrame, transport_factory: Callable[[], Transport],
 
     ``max_concurrency`` caps the number of tasks sending at once (the services' limit).
     """
-    pending = outbox.dropDuplicates(["request_key"])
+    pending = outbox.select("request_key", "channel", "execution_id", "payload").distinct()
     if ledger is not None:
         done = ledger.where(F.col("outcome") != "failed").select("request_key")
         pending = pending.join(done, "request_key", "left_anti")

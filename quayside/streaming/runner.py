@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 DEFAULT_FILES_PER_BATCH = 1
 
 
-def _is_dir(spark: SparkSession, path: str) -> bool:
+def path_is_dir(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a folder, on any file system Spark can read."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -33,7 +34,7 @@ def table_stream(spark: SparkSession, path: str, files_per_batch: int = DEFAULT_
     glob, since file streams list folders.
     """
     schema = spark.read.parquet(path).schema
-    source = path if _is_dir(spark, path) else path[:-1] + "[" + path[-1] + "]"
+    source = path if path_is_dir(spark, path) else path[:-1] + "[" + path[-1] + "]"
     return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(source)
 
 
@@ -48,15 +49,16 @@ def write_batch(df: DataFrame, out_dir: str, batch_id: int) -> None:
 
 def earlier_batches(spark: SparkSession, out_dir: str, batch_id: int, schema: str) -> DataFrame:
     """Rows written by batches before ``batch_id`` (empty when there are none)."""
-    if not _is_dir(spark, out_dir):
+    if not path_is_dir(spark, out_dir):
         return spark.createDataFrame([], schema)
-    has_parts = any(name.startswith("batch=") for name in _list(spark, out_dir))
+    has_parts = any(name.startswith("batch=") for name in list_names(spark, out_dir))
     if not has_parts:
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema + ", batch bigint").parquet(out_dir).where(F.col("batch") < batch_id).drop("batch")
 
 
-def _list(spark: SparkSession, path: str) -> list[str]:
+def list_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the entries of folder ``path``, on any file system Spark can read."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -65,7 +67,7 @@ def _list(spark: SparkSession, path: str) -> list[str]:
 
 def read_output(spark: SparkSession, out_dir: str, schema: str) -> DataFrame:
     """All rows written to an output table, without the batch column."""
-    if not _is_dir(spark, out_dir) or not any(n.startswith("batch=") for n in _list(spark, out_dir)):
+    if not path_is_dir(spark, out_dir) or not any(n.startswith("batch=") for n in list_names(spark, out_dir)):
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema + ", batch bigint").parquet(out_dir).drop("batch")
 

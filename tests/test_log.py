@@ -36,6 +36,7 @@ def test_fizzbuzz_matches_sql(spark, request, tables):
 
 
 def test_fizzbuzz_by_hand(spark):
+    # Made-up message values for the test, several deliberately broken (truncated, not UTF-8, too large).
     values = [b'{ "index" : 0 }', b'{"index": 3}', b'{"index": 5}', b'{"index": 7}', b'{"index": 15}',
               b'{"index": -3}', b'{"index": "4"}', b'{"index": 2.0}', b'{"other": 1}', b"[1]", b"{trunc",
               None, b"\xff\xfe", b'{"index": 99999999999999999999}', b'{"index": 9, "x": "\xc3\xa9"}']

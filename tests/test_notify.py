@@ -27,6 +27,7 @@ CALLS = "execution_id string, event string, context struct<eventName: string, pa
 
 
 def test_chat_text_choice_and_escaping(spark):
+    # Made-up notification bodies for the test, including deliberately truncated and empty ones.
     rows = [("a", '{"text": "say \\"hi\\""}', None), ("b", '{"text": "", "data": {"payload": "p"}}', None),
             ("c", "{truncated", None), ("d", "", None), ("e", '{"text": 5}', None)]
     calls = spark.createDataFrame([(r[0], r[1], {"eventName": "notify.chat", "params": {}}) for r in rows], CALLS)
@@ -37,6 +38,7 @@ def test_chat_text_choice_and_escaping(spark):
 
 
 def test_chain_full_case_mapping(spark):
+    # Made-up demo texts for the test.
     rows = [("u", "upper", "straße"), ("l", "lower", "İSTANBUL"), ("x", "Upper", "a"), ("m", "lorem", "Keep")]
     calls = spark.createDataFrame(
         [(i, json.dumps({"text": t}), {"eventName": "chain.demo", "params": {"whch": [s]}}) for i, s, t in rows]
