@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from quayside.functions.encoding import base64_text, utf8_text
 from quayside.functions.json import is_object, json_type, parse_json_or_null
-from quayside.operators.scan import position_within, running_sum, running_sums
+from quayside.operators.scan import position_within
+from quayside.session import shared_dir
 
 RECORD_KEY = ["topic", "partition", "offset"]
 CONSUMER_COLUMNS = ["topic", "partition", "offset", "key", "value_base64", "timestamp"]
@@ -211,6 +212,34 @@ def distinct_key_estimates(log: DataFrame) -> DataFrame:
     return per_topic.unionByName(whole)
 
 
+# Offsets per chunk when numbering a partition's offsets; bounds the rows any one window sorts.
+OFFSET_CHUNK = 1 << 16
+
+
+def offset_ordinals(rows: DataFrame, chunk: int = OFFSET_CHUNK) -> DataFrame:
+    """Add ``_before``: how many real rows (``_real`` = 1) of the topic partition sort before each row.
+
+    Rows are ordered by ``offset`` then ``_real``, so a marker row (``_real`` = 0) at an offset
+    counts the real offsets strictly below it, and a real row gets its zero-based ordinal.
+    Offsets are cut into fixed ranges of ``chunk`` values: counts per range, prefix-summed over the
+    (few) ranges of a partition, give each range's starting count, and a running count inside
+    the range gives the rest. Ranges are decided by value, so recomputation is deterministic,
+    and no window holds more than one range of a partition however hot the partition is.
+    Also adds ``_total``, the partition's real rows.
+    """
+    with_chunk = rows.withColumn("_chunk", F.floor(F.col("offset") / chunk))
+    counts = with_chunk.groupBy("topic", "partition", "_chunk").agg(F.sum("_real").alias("_n"))
+    earlier = Window.partitionBy("topic", "partition").orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    firsts = counts.select(
+        "topic", "partition", "_chunk", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_first"),
+        F.sum("_n").over(Window.partitionBy("topic", "partition")).alias("_total"))
+    inside = Window.partitionBy("topic", "partition", "_chunk").orderBy("offset", "_real").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    local = with_chunk.withColumn("_seen", F.sum("_real").over(inside) - F.col("_real"))
+    return local.join(firsts, ["topic", "partition", "_chunk"]).withColumn(
+        "_before", F.col("_first") + F.col("_seen")).drop("_chunk", "_first", "_seen")
+
+
 def answer_offset_requests(log: DataFrame, seeds: DataFrame) -> DataFrame:
     """Answer many bounded reads at once.
 
@@ -218,30 +247,29 @@ def answer_offset_requests(log: DataFrame, seeds: DataFrame) -> DataFrame:
     that topic partition at or after ``start``. Returns ``seed_id, topic, partition, offset, rank``,
     where ``rank`` is the zero-based position within the seed's answer.
 
-    Only the partitions that seeds name are read, from their lowest requested start. Every such
-    offset gets its ordinal, and every seed the ordinal ``r0`` of its first offset, from one
-    balanced ordered scan over offsets and seeds together; the answer is then the equi-join on
-    ordinals ``r0 .. r0 + n - 1``. The work is one narrow sort of the requested part of the log
-    plus the size of the answers, however long the partitions are.
+    Only the partitions that seeds name are read, from their lowest requested start. Offsets and
+    seed starts are numbered together (:func:`offset_ordinals`) and written once to the shared
+    checkpoint folder: a seed's first ordinal ``r0`` is the number of offsets below its start,
+    and its answer is the equi-join on ordinals ``r0 .. r0 + n - 1``. The work is the requested
+    part of the log plus the size of the answers.
     """
     seed_type = seeds.schema["seed_id"].dataType
+    # One row per requested topic partition: bounded by the log's partition count, so broadcast.
     floors = seeds.groupBy("topic", "partition").agg(F.min("start").alias("_floor"))
     offsets = (
         log.select("topic", "partition", "offset")
-        .join(floors, ["topic", "partition"])
+        .join(F.broadcast(floors), ["topic", "partition"])
         .where(F.col("offset") >= F.col("_floor"))
         .select("topic", "partition", "offset")
         .distinct()
         .select("topic", "partition", "offset", F.lit(1).alias("_real"), F.lit(None).cast(seed_type).alias("seed_id"))
     )
-    markers = seeds.select("topic", "partition", F.col("start").alias("offset"), F.lit(0).alias("_real"),
-                           "seed_id")
-    scanned = running_sums(offsets.unionByName(markers), ["topic", "partition"], ["offset", "_real"],
-                           {"_cum": F.col("_real").cast("bigint")}, totals=True)
-    ordinals = scanned.where(F.col("_real") == 1).select(
-        "topic", "partition", "offset", (F.col("_cum") - 1).alias("_ord"))
-    firsts = scanned.where(F.col("_real") == 0).select(
-        "seed_id", F.col("_cum").alias("_r0"), F.col("_cum_total").alias("_total"))
+    markers = seeds.select("topic", "partition", F.col("start").alias("offset"), F.lit(0).alias("_real"), "seed_id")
+    shared_dir(log.sparkSession)
+    numbered = offset_ordinals(offsets.unionByName(markers)).checkpoint(eager=True)
+    ordinals = numbered.where(F.col("_real") == 1).select("topic", "partition", "offset", F.col("_before").alias("_ord"))
+    firsts = numbered.where(F.col("_real") == 0).select(
+        "seed_id", F.col("_before").alias("_r0"), F.col("_total"))
     spans = (
         seeds.join(firsts, "seed_id")
         .withColumn("_take", F.least(F.col("n"), F.col("_total") - F.col("_r0")))
@@ -253,7 +281,25 @@ def answer_offset_requests(log: DataFrame, seeds: DataFrame) -> DataFrame:
         "seed_id", "topic", "partition", "offset", (F.col("_ord") - F.col("_r0")).alias("rank"))
 
 
-def first_n_by_offset(answers: DataFrame, group_col: str, n_col: str) -> DataFrame:
-    """Keep each group's first ``n`` answers by (offset, partition), with ``pos``; balanced for large groups."""
-    placed = position_within(answers, [group_col], ["offset", "partition"], "pos")
+# Largest answer group (requested size times partitions) merged with a plain window; larger
+# groups are merged with the balanced ordered scan.
+WINDOW_GROUP_ROWS = 100_000
+
+
+def first_n_by_offset(answers: DataFrame, group_col: str, n_col: str, bound_col: str,
+                      any_large: bool) -> DataFrame:
+    """Keep each group's first ``n`` answers by (offset, partition), with ``pos``.
+
+    ``bound_col`` is an upper bound on the group's rows known from the request. Groups within
+    :data:`WINDOW_GROUP_ROWS` are ordered by a plain window; larger ones (present when
+    ``any_large``) by the balanced ordered scan, so no task sorts an unbounded group.
+    """
+    small = answers.where(F.col(bound_col) <= WINDOW_GROUP_ROWS)
+    order = Window.partitionBy(group_col).orderBy("offset", "partition")
+    placed = small.withColumn("pos", F.row_number().over(order) - 1)
+    if any_large:
+        large = answers.where(F.col(bound_col) > WINDOW_GROUP_ROWS)
+        placed = placed.unionByName(position_within(large, [group_col], ["offset", "partition"], "pos"))
     return placed.where(F.col("pos") < F.col(n_col))
+
+

@@ -187,12 +187,17 @@ def _served(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
              .unionByName(start_seeds.withColumn("_map", F.lit(False)))
              .unionByName(tail_seeds.withColumn("_map", F.lit(False)))
              .withColumn("seed_id", F.concat_ws(":", "execution_id", F.col("partition").cast("string"))))
+    shared_dir(spark)
+    seeds = seeds.checkpoint(eager=True)
     answers = L.answer_offset_requests(log, seeds.select("seed_id", "topic", "partition", "start", "n"))
-    tagged = answers.join(seeds.select("seed_id", "execution_id", "n", "_map"), "seed_id")
+    tagged = answers.join(seeds.select("seed_id", "execution_id", "n", "_map"), "seed_id").checkpoint(eager=True)
     single = tagged.where(~F.col("_map")).select("execution_id", F.col("rank").alias("pos"),
                                                   "topic", "partition", "offset")
-    multi = L.first_n_by_offset(tagged.where(F.col("_map")), "execution_id", "n").select(
-        "execution_id", "pos", "topic", "partition", "offset")
+    bounds = seeds.where(F.col("_map")).groupBy("execution_id").agg(
+        (F.max("n") * F.count(F.lit(1))).alias("_bound"))
+    any_large = not bounds.where(F.col("_bound") > L.WINDOW_GROUP_ROWS).isEmpty()
+    multi = L.first_n_by_offset(tagged.where(F.col("_map")).join(bounds, "execution_id"), "execution_id", "n",
+                                "_bound", any_large).select("execution_id", "pos", "topic", "partition", "offset")
     served = single.unionByName(multi).select(
         "execution_id", F.col("pos").cast("int").alias("pos"), "topic", "partition", "offset")
     rejected = (requests.where(F.col("status") == "rejected").select("execution_id", "reason")

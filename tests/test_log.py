@@ -110,3 +110,26 @@ def test_consume_request_parsing():
 def test_consume_as_json_array(spark, sf0001):
     doc = json.loads(plans.consume_request_as_json(spark, sf0001, {"n": ["3"]}).first().records)
     assert len(doc) == 3 and [d["offset"] for d in doc] == sorted(d["offset"] for d in doc)
+
+
+def test_ordinals_across_chunks(spark):
+    offsets = [o for o in range(0, 50, 3)] + [51, 52, 99]
+    rows = spark.createDataFrame([("t", 0, o, 1) for o in offsets] + [("t", 0, 10, 0), ("t", 0, 1000, 0)],
+                                 "topic string, partition int, offset bigint, _real int")
+    got = {(r.offset, r._real): (r._before, r._total) for r in L.offset_ordinals(rows, chunk=8).collect()}
+    for i, o in enumerate(offsets):
+        assert got[(o, 1)] == (i, len(offsets))
+    assert got[(10, 0)][0] == len([o for o in offsets if o < 10])
+    assert got[(1000, 0)][0] == len(offsets)
+
+
+def test_merge_of_large_groups_matches_window(spark):
+    answers = spark.createDataFrame(
+        [("e", p, o, 3, 10) for p in range(3) for o in range(p, 30, 3)] + [("f", 0, 5, 2, 10), ("f", 1, 4, 2, 10)],
+        "execution_id string, partition int, offset bigint, n bigint, _bound bigint")
+    small = {tuple(r) for r in L.first_n_by_offset(answers, "execution_id", "n", "_bound", False).select(
+        "execution_id", "partition", "offset", "pos").collect()}
+    large = {tuple(r) for r in L.first_n_by_offset(answers.withColumn("_bound", F.lit(10 ** 9)), "execution_id", "n",
+                                                   "_bound", True).select(
+        "execution_id", "partition", "offset", "pos").collect()}
+    assert small == large == {("e", 0, 0, 0), ("e", 1, 1, 1), ("e", 2, 2, 2), ("f", 1, 4, 0), ("f", 0, 5, 1)}
