@@ -45,9 +45,11 @@ def run_fizzbuzz_labels(spark: SparkSession, log_path: str, out_dir: str, checkp
             if lowest is None:
                 write_batch(spark.createDataFrame([], LABEL_SCHEMA), out_dir, batch_id)
                 return
-            seen = earlier_batches(spark, out_dir, batch_id, LABEL_SCHEMA).where(
-                F.col("offset") >= lowest).select(*L.RECORD_KEY)
-            fresh = records.join(seen, L.RECORD_KEY, "left_anti")
+            fresh = records
+            earlier = earlier_batches(spark, out_dir, batch_id, LABEL_SCHEMA)
+            if earlier is not None:
+                seen = earlier.where(F.col("offset") >= lowest).select(*L.RECORD_KEY)
+                fresh = records.join(seen, L.RECORD_KEY, "left_anti")
             write_batch(L.label_records(fresh), out_dir, batch_id)
         finally:
             records.unpersist()
@@ -77,7 +79,7 @@ def run_policy_findings(spark: SparkSession, events_path: str, rules: DataFrame,
         events = P.one_per_event(batch).persist()
         try:
             before = earlier_batches(spark, handled_dir, batch_id, HANDLED_SCHEMA)
-            fresh = events.join(before, "event_id", "left_anti")
+            fresh = events if before is None else events.join(before, "event_id", "left_anti")
             routed = P.route(fresh, rules).select("event_id", "rule_id", F.lit("route").alias("kind"), "lambda_id")
             limits = P.limit_findings(fresh, rules).select(
                 "event_id", "rule_id", F.col("outcome").alias("kind"), F.lit(None).cast("string").alias("lambda_id"))
@@ -115,12 +117,16 @@ def run_keyed_state(spark: SparkSession, changes_path: str, out_dir: str, checkp
     def handle(batch: DataFrame, batch_id: int) -> None:
         ch = K.commands(batch, ops, columns=K.VALUE_COLUMNS).persist()
         try:
-            keys = ch.select("key").distinct()
-            prior = latest_state(earlier_batches(spark, out_dir, batch_id, STATE_SCHEMA).join(keys, "key", "left_semi"))
-            fresh = ch.join(prior.select("key", F.col("last_seq").alias("_done")), "key", "left").where(
-                F.col("_done").isNull() | (F.col("seq") > F.col("_done"))).drop("_done")
-            values = K.apply_value_changes(fresh, prior.where(F.col("has_value")).select("key", "value"))
-            counters = K.apply_counter_changes(fresh, prior.select("key", "counter", "live"))
+            earlier = earlier_batches(spark, out_dir, batch_id, STATE_SCHEMA)
+            if earlier is None:
+                fresh, values, counters = ch, K.apply_value_changes(ch), K.apply_counter_changes(ch)
+            else:
+                keys = ch.select("key").distinct()
+                prior = latest_state(earlier.join(keys, "key", "left_semi"))
+                fresh = ch.join(prior.select("key", F.col("last_seq").alias("_done")), "key", "left").where(
+                    F.col("_done").isNull() | (F.col("seq") > F.col("_done"))).drop("_done")
+                values = K.apply_value_changes(fresh, prior.where(F.col("has_value")).select("key", "value"))
+                counters = K.apply_counter_changes(fresh, prior.select("key", "counter", "live"))
             applied = fresh.groupBy("key").agg(F.max("seq").alias("last_seq"))
             delta = applied.join(values, "key", "left").join(counters, "key", "left").select(
                 "key", F.when(F.col("has_value"), F.col("value")).alias("value"),

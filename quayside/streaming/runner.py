@@ -47,13 +47,14 @@ def write_batch(df: DataFrame, out_dir: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(batch_folder(out_dir, batch_id))
 
 
-def earlier_batches(spark: SparkSession, out_dir: str, batch_id: int, schema: str) -> DataFrame:
-    """Rows written by batches before ``batch_id`` (empty when there are none)."""
+def earlier_batches(spark: SparkSession, out_dir: str, batch_id: int, schema: str) -> DataFrame | None:
+    """Rows written by batches before ``batch_id``, or None when no earlier batch wrote any."""
     if not path_is_dir(spark, out_dir):
-        return spark.createDataFrame([], schema)
-    has_parts = any(name.startswith("batch=") for name in list_names(spark, out_dir))
-    if not has_parts:
-        return spark.createDataFrame([], schema)
+        return None
+    earlier = [n for n in list_names(spark, out_dir)
+               if n.startswith("batch=") and n[len("batch="):].isdigit() and int(n[len("batch="):]) < batch_id]
+    if not earlier:
+        return None
     return spark.read.schema(schema + ", batch bigint").parquet(out_dir).where(F.col("batch") < batch_id).drop("batch")
 
 
