@@ -661,3 +661,18 @@ def membership(members: DataFrame, probes: DataFrame) -> DataFrame:
     found = members.select("key", "member", F.lit(True).alias("_in"))
     return probes.join(found, ["key", "member"], "left").select(
         "key", "member", F.coalesce(F.col("_in"), F.lit(False)).alias("is_member"))
+
+
+def score_page(score_table: DataFrame, lo: float, hi: float, offset: int, count: int,
+               desc: bool = False) -> DataFrame:
+    """One page of every scored set's members with ``lo <= score <= hi``.
+
+    Members are ordered by score then member (both descending with ``desc``); the page skips
+    ``offset`` of them and keeps the next ``count``. ``pos`` is the position within the range.
+    """
+    if offset < 0 or count < 0:
+        raise ValueError("offset and count must not be negative")
+    order = [F.desc("score"), F.desc("member")] if desc else [F.asc("score"), F.asc("member")]
+    within = score_table.where(F.col("score").between(lo, hi)).select("key", "member", "score")
+    placed = position_within(within, ["key"], order, "pos")
+    return placed.where((F.col("pos") >= offset) & (F.col("pos") < offset + count))

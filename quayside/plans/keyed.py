@@ -415,3 +415,16 @@ BOARD_MEMBERS_TAGGED_SQL = f"""WITH {_SCORES}, {_SETS.replace(_C + ',', '')}
 SELECT 'tags:global' AS key, s.member,
        EXISTS (SELECT 1 FROM sets t WHERE t.key = 'tags:global' AND t.member = s.member) AS is_member
 FROM scores s WHERE s.key = 'board:global'"""
+
+
+def board_score_page(spark: SparkSession, root: str, lo: float = 100.0, hi: float = 500.0, offset: int = 5,
+                     count: int = 10) -> DataFrame:
+    """The second page (after the first five) of ten members per scored set in a score range, highest first."""
+    return K.score_page(K.scores(_changes(spark, root)), lo, hi, offset, count, desc=True)
+
+
+# DuckDB statement of board_score_page.
+BOARD_SCORE_PAGE_SQL = f"""WITH {_SCORES},
+r AS (SELECT key, member, score, row_number() OVER (PARTITION BY key ORDER BY score DESC, member DESC) - 1 AS pos
+      FROM scores WHERE score BETWEEN 100 AND 500)
+SELECT * FROM r WHERE pos >= 5 AND pos < 15"""
