@@ -279,6 +279,16 @@ def unlimit_global_rate_limits(spark: SparkSession, root: str) -> DataFrame:
     return C.global_rate_limits(_t(spark, root, "resources"))
 
 
+def apply_rate_limit_removal(spark: SparkSession, root: str, out_dir: str) -> dict[str, str]:
+    """Write the removal plan of the selected plugins and the catalog without them, as new snapshots."""
+    resources = _t(spark, root, "resources")
+    plan = C.global_rate_limits(resources)
+    return {
+        "plan": write_snapshot(plan.select("id", F.lit("delete").alias("action")), os.path.join(out_dir, "plugin_removals")),
+        "resources": write_snapshot(resources.join(plan, "id", "left_anti"), os.path.join(out_dir, "resources")),
+    }
+
+
 def provider_service_urls(spark: SparkSession, root: str) -> DataFrame:
     """Service URL of every provider."""
     return C.service_urls(_t(spark, root, "resources"))
@@ -289,6 +299,33 @@ def logging_cleaner_functions(spark: SparkSession, root: str) -> DataFrame:
     return C.missing_cleaners(_t(spark, root, "resources"), _t(spark, root, "lambdas"))
 
 
+# Settings of a created cleaner function: runs the platform's log cleanup once a day.
+CLEANER_RUNTIME = "nodejs"
+CLEANER_HANDLER = "index.js;clean"
+CLEANER_TIMEOUT_SECONDS = 30
+
+
+def apply_cleaner_functions(spark: SparkSession, root: str, out_dir: str) -> str:
+    """Write the lambdas with only the missing cleaner functions added, in their provider's environment."""
+    lambdas = _t(spark, root, "lambdas")
+    resources = _t(spark, root, "resources")
+    missing = C.missing_cleaners(resources, lambdas)
+    envs = C.of_type(resources, "environment").groupBy(F.col("org_id")).agg(F.min("id").alias("environment_id"))
+    providers = C.of_type(resources, "provider").select(F.col("id").alias("provider_id"), "org_id")
+    template = lambdas.schema["properties"].dataType
+    spec = F.struct(
+        F.struct(F.col("provider_id").alias("id")).alias("provider"), F.lit(False).alias("public"),
+        F.lit(0.1).alias("cpus"), F.lit(128).alias("memory"), F.lit("code").alias("code_type"),
+        F.lit(None).cast("string").alias("code"), F.lit(None).cast("string").alias("package_url"),
+        F.lit(CLEANER_TIMEOUT_SECONDS).alias("timeout"), F.lit(CLEANER_HANDLER).alias("handler"),
+        F.lit(CLEANER_RUNTIME).alias("runtime"),
+    ).cast(template)
+    created = missing.join(providers, "provider_id").join(envs, "org_id", "left").select(
+        C.stable_id(F.col("provider_id"), F.col("lambda_name")).alias("id"), "environment_id",
+        F.col("lambda_name").alias("name"), F.lit(None).cast("string").alias("description"), spec.alias("properties"))
+    return write_snapshot(lambdas.unionByName(created), os.path.join(out_dir, "lambdas"))
+
+
 def caas_default_limits(spark: SparkSession, root: str) -> DataFrame:
     """Default container limit rules per environment, marking those still missing."""
     return C.default_limit_plan(_t(spark, root, "resources"), _t(spark, root, "policy_rules"))

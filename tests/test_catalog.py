@@ -141,3 +141,21 @@ def test_image_patches_snapshot(spark, sf001, tmp_path):
                           "container_id")
     assert joined.count() == patches.count()
     assert joined.where(F.col("image_after") != F.col("now")).count() == 0
+
+
+def test_rate_limit_removal_snapshot(spark, sf001, tmp_path):
+    out = plans.apply_rate_limit_removal(spark, sf001, str(tmp_path / "rl"))
+    plan = spark.read.parquet(out["plan"])
+    left = spark.read.parquet(out["resources"])
+    before = spark.read.parquet(f"{sf001}/resources.parquet")
+    assert plan.count() == plans.unlimit_global_rate_limits(spark, sf001).count()
+    assert left.count() == before.count() - plan.count()
+    assert C.global_rate_limits(left).count() == 0
+
+
+def test_cleaner_functions_created_once(spark, sf001, tmp_path):
+    path = plans.apply_cleaner_functions(spark, sf001, str(tmp_path / "cl"))
+    lambdas = spark.read.parquet(path)
+    missing = plans.logging_cleaner_functions(spark, sf001)
+    assert lambdas.count() == spark.read.parquet(f"{sf001}/lambdas.parquet").count() + missing.count()
+    assert C.missing_cleaners(spark.read.parquet(f"{sf001}/resources.parquet"), lambdas).count() == 0
