@@ -261,29 +261,48 @@ def counter_history(changes: DataFrame) -> DataFrame:
     """Value of the counter just before and just after each change of a counter key.
 
     Rows: every counter command, and every ``set`` or ``del`` of a key that has counter
-    commands. Resets split a key's changes into segments; one ordered scan numbers the
-    segments, a second carries the running value within each, both balanced across tasks.
+    commands. One balanced ordered scan per key carries three running sums: resets seen
+    (numbering the segments a reset starts), increments and present-making increments. A row's
+    value is its segment's reset value plus the increments since that reset; the reset rows,
+    few next to the increments, are joined back by (key, segment).
     """
     ch = commands(changes, ("set", "del", *COUNTER_OPS), columns=COUNTER_COLUMNS)
     counter_keys = ch.where(F.col("op").isin(*COUNTER_OPS)).select("key").distinct()
-    rows = _counter_rows(ch.join(counter_keys, "key", "left_semi")).withColumn(
-        "_present", (F.col("_reset") & (F.col("op") == "set")) | F.col("_delta").isNotNull())
-    segmented = running_sum(rows, ["key"], ["seq"], F.col("_reset").cast("bigint"), "_seg")
-    weight = F.coalesce(F.when(F.col("_reset"), F.col("_base")).otherwise(F.col("_delta")), F.lit(0.0))
-    scanned = running_sums(
-        segmented, ["key", "_seg"], ["seq"],
-        {"_v": weight, "_p": F.col("_present").cast("bigint")}, totals=True)
-    scanned = scanned.withColumn("_w", weight).withColumn("_pw", F.col("_present").cast("bigint"))
-    seg_ends = scanned.groupBy("key", "_seg").agg(
-        F.first("_v_total").alias("_prev_v"), F.first("_p_total").alias("_prev_p")).withColumn(
-        "_seg", F.col("_seg") + 1)
-    with_prev = scanned.join(seg_ends, ["key", "_seg"], "left")
-    before_in_seg = F.when(F.col("_p") - F.col("_pw") > 0, F.col("_v") - F.col("_w"))
-    before_prev = F.when(F.col("_prev_p") > 0, F.col("_prev_v"))
-    return with_prev.select(
+    rows = _counter_rows(ch.join(counter_keys, "key", "left_semi"))
+    step = F.when(~F.col("_reset"), F.coalesce(F.col("_delta"), F.lit(0.0))).otherwise(F.lit(0.0))
+    shows = (~F.col("_reset") & F.col("_delta").isNotNull()).cast("bigint")
+    scanned = running_sums(rows.withColumn("_step", step).withColumn("_shows", shows), ["key"], ["seq"],
+                           {"_seg": F.col("_reset").cast("bigint"), "_cd": F.col("_step"), "_cp": F.col("_shows")})
+    resets = scanned.where(F.col("_reset")).select(
+        "key", "_seg", F.col("_base").alias("_rb"), (F.col("op") == "set").alias("_rs"),
+        F.col("_cd").alias("_rcd"), F.col("_cp").alias("_rcp"))
+    prev = resets.select("key", F.col("_seg").alias("_pseg"), F.col("_rb").alias("_pb"), F.col("_rs").alias("_ps"),
+                         F.col("_rcd").alias("_pcd"), F.col("_rcp").alias("_pcp"))
+    joined = (scanned.withColumn("_pseg", F.when(F.col("_reset"), F.col("_seg") - 1))
+              .join(resets, ["key", "_seg"], "left")
+              .join(prev, ["key", "_pseg"], "left"))
+
+    def state(base: Column, started: Column, cd_since: Column, cp_since: Column) -> Column:
+        return F.when(started | (cp_since > 0), base + cd_since)
+
+    in_seg0 = F.col("_seg") == 0
+    base = F.when(in_seg0, F.lit(0.0)).otherwise(F.col("_rb"))
+    started = F.when(in_seg0, F.lit(False)).otherwise(F.col("_rs"))
+    cd_since = F.col("_cd") - F.when(in_seg0, F.lit(0.0)).otherwise(F.col("_rcd"))
+    cp_since = F.col("_cp") - F.when(in_seg0, F.lit(0)).otherwise(F.col("_rcp"))
+    after = state(base, started, cd_since, cp_since)
+    within_before = state(base, started, cd_since - F.col("_step"), cp_since - F.col("_shows"))
+    prev_is_seg0 = F.col("_pseg") == 0
+    before_reset = state(
+        F.when(prev_is_seg0, F.lit(0.0)).otherwise(F.col("_pb")),
+        F.when(prev_is_seg0, F.lit(False)).otherwise(F.col("_ps")),
+        F.col("_cd") - F.when(prev_is_seg0, F.lit(0.0)).otherwise(F.col("_pcd")),
+        F.col("_cp") - F.when(prev_is_seg0, F.lit(0)).otherwise(F.col("_pcp")),
+    )
+    return joined.select(
         "seq", "key",
-        F.when(F.col("_reset"), before_prev).otherwise(before_in_seg).alias("value_before"),
-        F.when(F.col("_p") > 0, F.col("_v")).alias("value_after"),
+        F.when(F.col("_reset"), before_reset).otherwise(within_before).alias("value_before"),
+        after.alias("value_after"),
     )
 
 
