@@ -81,10 +81,11 @@ def chat_requests(calls: DataFrame) -> DataFrame:
 
     ``body`` is the JSON request body, built by ``to_json`` so quotes and control characters are escaped.
     """
-    doc = event_document(F.col("event"))
+    doc = F.col("_doc")
     text = F.coalesce(non_empty_json_string(doc, "$.text"), non_empty_json_string(doc, "$.data.payload"),
                       F.lit(DEFAULT_CHAT_TEXT))
-    return calls.select("execution_id", text.alias("text")).withColumn(
+    parsed = calls.select("execution_id", event_document(F.col("event")).alias("_doc"))
+    return parsed.select("execution_id", text.alias("text")).withColumn(
         "body", F.to_json(F.struct(F.col("text"))))
 
 
@@ -93,9 +94,10 @@ def phone_requests(calls: DataFrame, empty_is_missing: bool = True) -> DataFrame
 
     A call without a recipient or sender is rejected; with ``empty_is_missing`` an empty one is too.
     """
-    doc = event_document(F.col("event"))
+    doc = F.col("_doc")
     to = event_string(doc, "$.to")
     sender = event_string(doc, "$.from")
+    calls = calls.select("execution_id", event_document(F.col("event")).alias("_doc"))
 
     def missing(c: Column) -> Column:
         return c.isNull() | (c == "") if empty_is_missing else c.isNull()

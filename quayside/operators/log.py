@@ -107,23 +107,30 @@ def decode_index(records: DataFrame) -> DataFrame:
     """Decode ``value`` as a UTF-8 JSON object with an integer ``index``.
 
     Adds ``status`` ('ok' or 'rejected'), ``idx`` (bigint, null when rejected) and ``reason``.
+    The text, the parsed document and the type of ``index`` are computed once per record as
+    columns, so the branches that explain a rejection do not parse the value again.
     """
-    text = utf8_text(F.col("value"))
-    doc = parse_json_or_null(text)
-    kind = json_type(doc, "$.index")
+    parsed = (
+        records.withColumn("_text", utf8_text(F.col("value")))
+        .withColumn("_doc", parse_json_or_null(F.col("_text")))
+        .withColumn("_kind", json_type(F.col("_doc"), "$.index"))
+        .withColumn("_object", is_object(F.col("_doc")))
+    )
+    kind = F.col("_kind")
     reason = (
         F.when(F.col("value").isNull(), F.lit("null value"))
-        .when(text.isNull(), F.lit("value is not valid UTF-8"))
-        .when(doc.isNull(), F.lit("value is not valid JSON"))
-        .when(~is_object(doc), F.lit("value is not a JSON object"))
+        .when(F.col("_text").isNull(), F.lit("value is not valid UTF-8"))
+        .when(F.col("_doc").isNull(), F.lit("value is not valid JSON"))
+        .when(~F.col("_object"), F.lit("value is not a JSON object"))
         .when(kind.isNull(), F.lit("index is missing"))
         .when(kind == "STRING", F.lit("index is a string"))
         .when(~kind.isin(*INTEGER_TYPES), F.concat(F.lit("index is not a 64-bit integer: "), F.lower(kind)))
     )
     return (
-        records.withColumn("reason", reason)
+        parsed.withColumn("reason", reason)
         .withColumn("status", F.when(F.col("reason").isNull(), F.lit("ok")).otherwise(F.lit("rejected")))
-        .withColumn("idx", F.when(F.col("reason").isNull(), F.try_variant_get(doc, "$.index", "bigint")))
+        .withColumn("idx", F.when(F.col("reason").isNull(), F.try_variant_get(F.col("_doc"), "$.index", "bigint")))
+        .drop("_text", "_doc", "_kind", "_object")
     )
 
 

@@ -55,14 +55,15 @@ def limit_findings(events: DataFrame, rules: DataFrame) -> DataFrame:
         F.col("value").alias("limit"))
     pairs = events.select("event_id", "environment_id", "action", "resource").join(
         listed, ["environment_id", "action"])
-    doc = F.try_parse_json(F.col("resource"))
     field = F.when(F.col("property").startswith(PROPERTY_PREFIX),
                    F.concat(F.lit("$.properties."), F.substring(F.col("property"), len(PROPERTY_PREFIX) + 1, 1 << 20)))
-    raw = F.try_variant_get(doc, field, "variant")
-    kind = F.schema_of_variant(raw)
+    raw = pairs.withColumn("_raw", F.try_variant_get(F.try_parse_json(F.col("resource")), field, "variant")).withColumn(
+        "_kind", F.schema_of_variant(F.col("_raw")))
+    kind = F.col("_kind")
     numeric = kind.isin("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT") | kind.startswith("DECIMAL")
-    number = F.when(numeric, F.try_variant_get(raw, "$", "double"))
+    valued = raw.withColumn("_number", F.when(numeric, F.try_variant_get(F.col("_raw"), "$", "double")))
+    number = F.col("_number")
     known = number.isNotNull() & F.col("operator").isin(*OPERATORS) & F.col("limit").isNotNull()
     outcome = F.when(~known, F.lit("unknown")).when(~_compare(number, F.col("operator"), F.col("limit")),
                                                      F.lit("violated"))
-    return pairs.select("event_id", "rule_id", outcome.alias("outcome")).where(F.col("outcome").isNotNull())
+    return valued.select("event_id", "rule_id", outcome.alias("outcome")).where(F.col("outcome").isNotNull())
