@@ -152,7 +152,6 @@ def apply_value_changes(ch: DataFrame, prior: DataFrame | None = None) -> DataFr
     """
     ch = ch.where(F.col("op").isin("set", "setnx", "setxx", "del"))
     anchors = _value_anchor(ch)
-    start = anchors
     if prior is not None:
         start = anchors.join(prior.select("key", F.col("value").alias("_pv")), "key", "full")
     else:
@@ -695,3 +694,28 @@ def score_page(score_table: DataFrame, lo: float, hi: float, offset: int, count:
     within = score_table.where(F.col("score").between(lo, hi)).select("key", "member", "score")
     placed = position_within(within, ["key"], order, "pos")
     return placed.where((F.col("pos") >= offset) & (F.col("pos") < offset + count))
+
+
+def _lex_bound(bound: str, lower: bool) -> Column:
+    """Condition on ``member`` for one bound: '-' and '+' are open ends, '[x' includes x, '(x' excludes it."""
+    if bound in ("-", "+"):
+        if (bound == "-") != lower:
+            raise ValueError(f"{bound!r} cannot be the {'lower' if lower else 'upper'} bound")
+        return F.lit(True)
+    if not bound or bound[0] not in "[(":
+        raise ValueError(f"a bound starts with '[' or '(' or is '-' or '+', not {bound!r}")
+    value, inclusive = F.lit(bound[1:]), bound[0] == "["
+    if lower:
+        return F.col("member") >= value if inclusive else F.col("member") > value
+    return F.col("member") <= value if inclusive else F.col("member") < value
+
+
+def lex_range(score_table: DataFrame, lo: str, hi: str, remove: bool = False) -> DataFrame:
+    """Members of every scored set between two lexical bounds, with their position in member order.
+
+    With ``remove`` the members outside the bounds are returned instead (what a removal keeps),
+    positioned the same way.
+    """
+    inside = _lex_bound(lo, True) & _lex_bound(hi, False)
+    picked = score_table.where(~inside if remove else inside).select("key", "member", "score")
+    return position_within(picked, ["key"], ["member"], "pos")

@@ -428,3 +428,14 @@ BOARD_SCORE_PAGE_SQL = f"""WITH {_SCORES},
 r AS (SELECT key, member, score, row_number() OVER (PARTITION BY key ORDER BY score DESC, member DESC) - 1 AS pos
       FROM scores WHERE score BETWEEN 100 AND 500)
 SELECT * FROM r WHERE pos >= 5 AND pos < 15"""
+
+
+def board_members_lex_range(spark: SparkSession, root: str, lo: str = "[user:1", hi: str = "(user:2") -> DataFrame:
+    """Members of every scored set from ``user:1`` up to but not including ``user:2``, in member order."""
+    return K.lex_range(K.scores(_changes(spark, root).where(F.col("key").startswith("board:"))), lo, hi)
+
+
+# DuckDB statement of board_members_lex_range.
+BOARD_MEMBERS_LEX_RANGE_SQL = f"""WITH {_SCORES},
+q AS (SELECT key, member, score FROM scores WHERE starts_with(key, 'board:') AND member >= 'user:1' AND member < 'user:2')
+SELECT key, member, score, row_number() OVER (PARTITION BY key ORDER BY member) - 1 AS pos FROM q"""

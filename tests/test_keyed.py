@@ -17,7 +17,7 @@ WITH_SQL = [
     "rank_members", "top_members", "members_in_score_range", "combine_board_scores", "latest_key_state",
     "key_counters", "counter_history", "keys_alive_as_of", "match_key_pattern", "hash_field_maps", "bitmap_cohorts",
     "ordered_lists", "fan_out_messages", "list_tails", "board_rank_window", "board_score_intersection",
-    "bitmap_parity", "board_members_tagged", "board_score_page",
+    "bitmap_parity", "board_members_tagged", "board_score_page", "board_members_lex_range",
 ]
 
 
@@ -133,3 +133,14 @@ def test_glob(spark, pattern, key, expected):
     assert df.select(matches_glob(F.col("key"), pattern)).first()[0] is expected
     assert df.select(F.col("key").rlike(glob_to_regex(pattern))).first()[0] is expected
     assert re.fullmatch(r".*\\z", glob_to_regex(pattern), re.S)
+
+
+def test_lex_bounds(spark):
+    scores = spark.createDataFrame([("z", m, 1.0) for m in ["a", "b", "c", "d"]], "key string, member string, score double")
+    got = lambda lo, hi, remove=False: [r.member for r in K.lex_range(scores, lo, hi, remove).orderBy("pos").collect()]
+    assert got("[b", "[c") == ["b", "c"]
+    assert got("(b", "+") == ["c", "d"]
+    assert got("-", "(b") == ["a"]
+    assert got("[b", "[c", remove=True) == ["a", "d"]
+    with pytest.raises(ValueError):
+        got("b", "+")
