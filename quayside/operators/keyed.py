@@ -58,11 +58,12 @@ def _last_seq(df: DataFrame, group_cols: list[str], name: str) -> DataFrame:
 # ---------------------------------------------------------------- sets
 
 
-def set_members(changes: DataFrame) -> DataFrame:
-    """Current members of every set after ``sadd``, ``srem`` and ``del``; with the set's size.
+def set_members(changes: DataFrame, with_size: bool = True) -> DataFrame:
+    """Current members of every set after ``sadd``, ``srem`` and ``del``; with the set's ``size``.
 
     A member is present when its last add or remove is an add that comes after the key's last
-    ``del``. Changes without a member do nothing.
+    ``del``. Changes without a member do nothing. Callers that do not need the size pass
+    ``with_size=False`` and get a lazy plan without the size join.
     """
     ch = commands(changes, ("sadd", "srem", "del"), copies_matter=False)
     dels = _last_seq(ch.where(F.col("op") == "del"), ["key"], "_del")
@@ -71,11 +72,14 @@ def set_members(changes: DataFrame) -> DataFrame:
         .groupBy("key", "member")
         .agg(F.max_by("op", "seq").alias("_op"), F.max("seq").alias("_seq"))
     )
-    present = materialize(
+    present = (
         last.join(dels, "key", "left")
         .where((F.col("_op") == "sadd") & (F.col("_del").isNull() | (F.col("_seq") > F.col("_del"))))
         .select("key", "member")
     )
+    if not with_size:
+        return present
+    present = materialize(present)
     sizes = present.groupBy("key").agg(F.count(F.lit(1)).alias("size"))
     return present.join(sizes, "key")
 
@@ -463,12 +467,13 @@ def bitmap_summary(changes: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- scored sets
 
 
-def scores(changes: DataFrame) -> DataFrame:
+def scores(changes: DataFrame, with_count: bool = True) -> DataFrame:
     """Current score of every member of every scored set, with the set's member count.
 
     A member's anchor is its last ``zadd`` (with an amount) or ``zrem``, or the key's last
     ``del``, whichever is latest; ``zincrby`` amounts after it are added to the anchor's score
     (0 after a removal, where at least one increment must follow for the member to exist).
+    Callers that do not need ``members`` pass ``with_count=False`` and get a lazy plan.
     """
     ch = commands(changes, ("zadd", "zincrby", "zrem", "del"), columns=("seq", "key", "op", "member", "amount"))
     dels = _last_seq(ch.where(F.col("op") == "del"), ["key"], "_dseq")
@@ -492,12 +497,15 @@ def scores(changes: DataFrame) -> DataFrame:
         .groupBy("key", "member")
         .agg(F.sum("amount").alias("_sum"))
     )
-    present = materialize(
+    present = (
         anchored.join(sums, ["key", "member"], "left")
         .where(F.col("_base").isNotNull() | F.col("_sum").isNotNull())
         .select("key", "member",
                 (F.coalesce(F.col("_base"), F.lit(0.0)) + F.coalesce(F.col("_sum"), F.lit(0.0))).alias("score"))
     )
+    if not with_count:
+        return present
+    present = materialize(present)
     sizes = present.groupBy("key").agg(F.count(F.lit(1)).alias("members"))
     return present.join(sizes, "key")
 

@@ -29,19 +29,19 @@ def set_members(spark: SparkSession, root: str) -> DataFrame:
 
 def set_union(spark: SparkSession, root: str, prefix: str = "tags:") -> DataFrame:
     """Distinct members of every set whose key starts with ``prefix``."""
-    members = K.set_members(_changes(spark, root).where(F.col("key").startswith(prefix)))
+    members = K.set_members(_changes(spark, root).where(F.col("key").startswith(prefix)), with_size=False)
     return K.set_union(members, F.col("key").startswith(prefix))
 
 
 def set_intersect(spark: SparkSession, root: str, keys: tuple[str, ...] = TAG_SETS) -> DataFrame:
     """Members present in every one of ``keys``."""
-    members = K.set_members(_changes(spark, root).where(F.col("key").isin(*keys)))
+    members = K.set_members(_changes(spark, root).where(F.col("key").isin(*keys)), with_size=False)
     return K.set_intersect(members, list(keys))
 
 
 def set_difference(spark: SparkSession, root: str, keys: tuple[str, ...] = TAG_SETS) -> DataFrame:
     """Members of the first of ``keys`` that are in none of the others."""
-    members = K.set_members(_changes(spark, root).where(F.col("key").isin(*keys)))
+    members = K.set_members(_changes(spark, root).where(F.col("key").isin(*keys)), with_size=False)
     return K.set_difference(members, keys[0], list(keys[1:]))
 
 
@@ -54,14 +54,14 @@ def sort_tags_by_board_score(spark: SparkSession, root: str, prefix: str = "tags
                              board: str = GLOBAL_BOARD) -> DataFrame:
     """Members of every tag set ordered by their score on ``board`` (0 when absent), highest first."""
     changes = _changes(spark, root)
-    members = K.set_members(changes.where(F.col("key").startswith(prefix)))
-    weights = K.scores(changes.where(F.col("key") == board)).select("member", F.col("score").alias("weight"))
+    members = K.set_members(changes.where(F.col("key").startswith(prefix)), with_size=False)
+    weights = K.scores(changes.where(F.col("key") == board), with_count=False).select("member", F.col("score").alias("weight"))
     return K.sort_by_weights(members.select("key", "member"), weights).select("key", "member", "weight", "pos")
 
 
 def sample_set_members(spark: SparkSession, root: str, n: int = 5, seed: int = 7) -> DataFrame:
     """Up to ``n`` members of every set, drawn repeatably from ``seed``."""
-    return K.sample_members(K.set_members(_changes(spark, root)), n, seed)
+    return K.sample_members(K.set_members(_changes(spark, root), with_size=False), n, seed)
 
 
 def latest_key_state(spark: SparkSession, root: str) -> DataFrame:
@@ -106,17 +106,17 @@ def bitmap_cohorts(spark: SparkSession, root: str) -> DataFrame:
 
 def rank_members(spark: SparkSession, root: str) -> DataFrame:
     """Zero-based rank of every member within its scored set."""
-    return K.rank_members(K.scores(_changes(spark, root)))
+    return K.rank_members(K.scores(_changes(spark, root), with_count=False))
 
 
 def top_members(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
     """The ``k`` highest-scored members of every scored set."""
-    return K.top_members(K.scores(_changes(spark, root)), k)
+    return K.top_members(K.scores(_changes(spark, root), with_count=False), k)
 
 
 def members_in_score_range(spark: SparkSession, root: str, lo: float = 100.0, hi: float = 500.0) -> DataFrame:
     """Members with a score in ``[lo, hi]``, their position in the range and the range's size."""
-    return K.members_in_range(K.scores(_changes(spark, root)), lo, hi).select(
+    return K.members_in_range(K.scores(_changes(spark, root), with_count=False), lo, hi).select(
         "key", "member", "score", "pos", "in_range")
 
 
@@ -124,7 +124,7 @@ def combine_board_scores(spark: SparkSession, root: str, board: str = GLOBAL_BOA
                          board_weight: float = 2.0) -> DataFrame:
     """Weighted union of all scored sets; ``board`` weighs ``board_weight``, the others 1."""
     weight = F.when(F.col("key") == board, F.lit(board_weight)).otherwise(F.lit(1.0))
-    return K.combine_scores(K.scores(_changes(spark, root)), weight)
+    return K.combine_scores(K.scores(_changes(spark, root), with_count=False), weight)
 
 
 def ordered_lists(spark: SparkSession, root: str) -> DataFrame:
@@ -357,7 +357,7 @@ def list_tails(spark: SparkSession, root: str, start: int = -3, end: int = -1) -
 
 def board_rank_window(spark: SparkSession, root: str, start: int = 10, end: int = 19) -> DataFrame:
     """Members ranked 11th to 20th from the top of every scored set."""
-    return K.rank_slice(K.scores(_changes(spark, root)), start, end, desc=True)
+    return K.rank_slice(K.scores(_changes(spark, root), with_count=False), start, end, desc=True)
 
 
 def board_score_intersection(spark: SparkSession, root: str,
@@ -366,7 +366,7 @@ def board_score_intersection(spark: SparkSession, root: str,
                                                                         ("board:00000001", 1.0))) -> DataFrame:
     """Members on every one of three boards, with their best weighted score."""
     table = dict(weights)
-    scores = K.scores(_changes(spark, root).where(F.col("key").isin(*table)))
+    scores = K.scores(_changes(spark, root).where(F.col("key").isin(*table)), with_count=False)
     return K.combine_selected(scores, table, how="inter", aggregate="max")
 
 
@@ -405,8 +405,8 @@ def board_members_tagged(spark: SparkSession, root: str, board: str = GLOBAL_BOA
                          tag_set: str = "tags:global") -> DataFrame:
     """Every member of ``board`` tested for membership in ``tag_set``."""
     changes = _changes(spark, root)
-    probes = K.scores(changes.where(F.col("key") == board)).select(F.lit(tag_set).alias("key"), "member")
-    tagged = K.set_members(changes.where(F.col("key") == tag_set))
+    probes = K.scores(changes.where(F.col("key") == board), with_count=False).select(F.lit(tag_set).alias("key"), "member")
+    tagged = K.set_members(changes.where(F.col("key") == tag_set), with_size=False)
     return K.membership(tagged, probes)
 
 
@@ -420,7 +420,7 @@ FROM scores s WHERE s.key = 'board:global'"""
 def board_score_page(spark: SparkSession, root: str, lo: float = 100.0, hi: float = 500.0, offset: int = 5,
                      count: int = 10) -> DataFrame:
     """The second page (after the first five) of ten members per scored set in a score range, highest first."""
-    return K.score_page(K.scores(_changes(spark, root)), lo, hi, offset, count, desc=True)
+    return K.score_page(K.scores(_changes(spark, root), with_count=False), lo, hi, offset, count, desc=True)
 
 
 # DuckDB statement of board_score_page.
@@ -432,7 +432,7 @@ SELECT * FROM r WHERE pos >= 5 AND pos < 15"""
 
 def board_members_lex_range(spark: SparkSession, root: str, lo: str = "[user:1", hi: str = "(user:2") -> DataFrame:
     """Members of every scored set from ``user:1`` up to but not including ``user:2``, in member order."""
-    return K.lex_range(K.scores(_changes(spark, root).where(F.col("key").startswith("board:"))), lo, hi)
+    return K.lex_range(K.scores(_changes(spark, root).where(F.col("key").startswith("board:")), with_count=False), lo, hi)
 
 
 # DuckDB statement of board_members_lex_range.
