@@ -186,3 +186,22 @@ def test_results_do_not_depend_on_partitioning(model_case):
     a = sorted(tuple(r) for r in K.rank_members(K.scores(changes)).collect())
     b = sorted(tuple(r) for r in K.rank_members(K.scores(changes.repartition(7))).collect())
     assert a == b
+
+
+def _round_any(value):
+    """Floats rounded: sums of doubles in another order differ in the last bits."""
+    return round(value, 6) if isinstance(value, float) else value
+
+
+@pytest.mark.parametrize("job", ["counter_history", "list_contents", "message_receivers"])
+def test_ordered_scans_do_not_depend_on_shuffle_partitions(spark, sf0001, job):
+    changes = spark.read.parquet(f"{sf0001}/key_changes.parquet")
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        spark.conf.set("spark.sql.shuffle.partitions", "3")
+        a = sorted(tuple(_round_any(v) for v in r) for r in getattr(K, job)(changes).collect())
+        spark.conf.set("spark.sql.shuffle.partitions", "11")
+        b = sorted(tuple(_round_any(v) for v in r) for r in getattr(K, job)(changes.repartition(5)).collect())
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert a == b and a
