@@ -727,3 +727,64 @@ def lex_range(score_table: DataFrame, lo: str, hi: str, remove: bool = False) ->
     inside = _lex_bound(lo, True) & _lex_bound(hi, False)
     picked = score_table.where(~inside if remove else inside).select("key", "member", "score")
     return position_within(picked, ["key"], ["member"], "pos")
+
+
+def value_history(changes: DataFrame) -> DataFrame:
+    """Value of a string key just before and just after each ``set``, ``setnx``, ``setxx`` or ``del``.
+
+    One balanced ordered scan per key numbers the segments that unconditional changes start
+    and counts the conditional sets seen so far. The state after any row then follows from
+    equi-join lookups: the segment's anchor (a ``set`` holds a value, a ``del`` or the key's
+    start does not), the first ``setnx`` after an empty anchor, and the latest ``setxx`` so far,
+    which applies when it follows a held anchor or that first ``setnx``. The state before a row
+    is the same lookup with the row itself left out.
+    """
+    ch = commands(changes, ("set", "setnx", "setxx", "del"), columns=("seq", "key", "op", "value"))
+    flags = ch.select(
+        "seq", "key", "op", "value",
+        F.col("op").isin("set", "del").cast("bigint").alias("_u"),
+        (F.col("op") == "setnx").cast("bigint").alias("_nx"),
+        (F.col("op") == "setxx").cast("bigint").alias("_xx"),
+    )
+    scanned = running_sums(flags, ["key"], ["seq"], {"_seg": F.col("_u"), "_nxc": F.col("_nx"), "_xxc": F.col("_xx")})
+    anchors = scanned.where(F.col("_u") == 1).select(
+        "key", "_seg", F.col("seq").alias("_aseq"), (F.col("op") == "set").alias("_aheld"),
+        F.col("value").alias("_aval"), F.col("_nxc").alias("_anxc"))
+    nx_rows = scanned.where(F.col("_nx") == 1).select(
+        "key", F.col("_nxc").alias("_k"), F.col("seq").alias("_nseq"), F.col("value").alias("_nval"))
+    xx_rows = scanned.where(F.col("_xx") == 1).select(
+        "key", F.col("_xxc").alias("_k"), F.col("seq").alias("_xseq"), F.col("value").alias("_xval"))
+
+    def state(frame: DataFrame, seg: Column, nx_upto: Column, xx_upto: Column, tag: str) -> DataFrame:
+        """Add ``<tag>_held`` and ``<tag>_value``: the state given a segment and counts up to a point."""
+        a = anchors.select(F.col("key").alias(f"{tag}_akey"),
+                           *[F.col(c).alias(f"{tag}{c}") for c in ("_seg", "_aseq", "_aheld", "_aval", "_anxc")])
+        n = nx_rows.select(F.col("key").alias(f"{tag}_nkey"), F.col("_k").alias(f"{tag}_nk"),
+                           F.col("_nseq").alias(f"{tag}_nseq"), F.col("_nval").alias(f"{tag}_nval"))
+        x = xx_rows.select(F.col("key").alias(f"{tag}_xkey"), F.col("_k").alias(f"{tag}_xk"),
+                           F.col("_xseq").alias(f"{tag}_xseq"), F.col("_xval").alias(f"{tag}_xval"))
+        at = (frame.withColumn(f"{tag}_sg", seg).withColumn(f"{tag}_nu", nx_upto).withColumn(f"{tag}_xu", xx_upto)
+              .join(a, (F.col("key") == F.col(f"{tag}_akey")) & (F.col(f"{tag}_sg") == F.col(f"{tag}_seg")), "left"))
+        first_nx = F.coalesce(F.col(f"{tag}_anxc"), F.lit(0)) + 1
+        at = at.join(n, (F.col("key") == F.col(f"{tag}_nkey")) & (F.col(f"{tag}_nk") == first_nx)
+                     & (F.col(f"{tag}_nk") <= F.col(f"{tag}_nu")), "left")
+        at = at.join(x, (F.col("key") == F.col(f"{tag}_xkey")) & (F.col(f"{tag}_xk") == F.col(f"{tag}_xu")), "left")
+        held_anchor = F.coalesce(F.col(f"{tag}_aheld"), F.lit(False))
+        opened = held_anchor | F.col(f"{tag}_nseq").isNotNull()
+        since = F.when(held_anchor, F.col(f"{tag}_aseq")).otherwise(F.col(f"{tag}_nseq"))
+        xx_applies = F.col(f"{tag}_xseq").isNotNull() & opened & (F.col(f"{tag}_xseq") > since)
+        value = (F.when(xx_applies, F.col(f"{tag}_xval"))
+                 .when(held_anchor, F.col(f"{tag}_aval"))
+                 .when(opened, F.col(f"{tag}_nval")))
+        keep = [c for c in frame.columns]
+        return at.select(*keep, opened.alias(f"{tag}_held"), value.alias(f"{tag}_value"))
+
+    after = state(scanned, F.col("_seg"), F.col("_nxc"), F.col("_xxc"), "a")
+    before = state(after, F.col("_seg") - F.col("_u"), F.col("_nxc") - F.col("_nx"), F.col("_xxc") - F.col("_xx"), "b")
+    return before.select(
+        "seq", "key", "op",
+        F.when(F.col("b_held"), F.col("b_value")).alias("value_before"),
+        F.col("b_held").alias("held_before"),
+        F.when(F.col("a_held"), F.col("a_value")).alias("value_after"),
+        F.col("a_held").alias("held_after"),
+    )

@@ -439,3 +439,26 @@ def board_members_lex_range(spark: SparkSession, root: str, lo: str = "[user:1",
 BOARD_MEMBERS_LEX_RANGE_SQL = f"""WITH {_SCORES},
 q AS (SELECT key, member, score FROM scores WHERE starts_with(key, 'board:') AND member >= 'user:1' AND member < 'user:2')
 SELECT key, member, score, row_number() OVER (PARTITION BY key ORDER BY member) - 1 AS pos FROM q"""
+
+
+def value_history(spark: SparkSession, root: str) -> DataFrame:
+    """Value of each string key just before and just after every set, conditional set and delete."""
+    return K.value_history(_changes(spark, root))
+
+
+# DuckDB statement of value_history: each key's changes replayed in order by a recursive walk.
+VALUE_HISTORY_SQL = f"""WITH RECURSIVE {_C},
+e AS (SELECT seq, key, op, value, row_number() OVER (PARTITION BY key ORDER BY seq) AS rn
+      FROM c WHERE op IN ('set', 'setnx', 'setxx', 'del')),
+s(key, rn, seq, op, held_b, val_b, held, val) AS (
+  SELECT DISTINCT key, 0::BIGINT, NULL::BIGINT, NULL::VARCHAR, false, NULL::VARCHAR, false, NULL::VARCHAR FROM e
+  UNION ALL
+  SELECT e.key, e.rn, e.seq, e.op, s.held, s.val,
+         CASE WHEN e.op = 'set' THEN true WHEN e.op = 'del' THEN false WHEN e.op = 'setnx' THEN true ELSE s.held END,
+         CASE WHEN e.op = 'set' THEN e.value WHEN e.op = 'del' THEN NULL
+              WHEN e.op = 'setnx' AND NOT s.held THEN e.value WHEN e.op = 'setxx' AND s.held THEN e.value
+              ELSE s.val END
+  FROM s JOIN e ON e.key = s.key AND e.rn = s.rn + 1)
+SELECT seq, key, op, CASE WHEN held_b THEN val_b END AS value_before, held_b AS held_before,
+       CASE WHEN held THEN val END AS value_after, held AS held_after
+FROM s WHERE rn > 0"""

@@ -17,7 +17,7 @@ WITH_SQL = [
     "rank_members", "top_members", "members_in_score_range", "combine_board_scores", "latest_key_state",
     "key_counters", "counter_history", "keys_alive_as_of", "match_key_pattern", "hash_field_maps", "bitmap_cohorts",
     "ordered_lists", "fan_out_messages", "list_tails", "board_rank_window", "board_score_intersection",
-    "bitmap_parity", "board_members_tagged", "board_score_page", "board_members_lex_range",
+    "bitmap_parity", "board_members_tagged", "board_score_page", "board_members_lex_range", "value_history",
 ]
 
 

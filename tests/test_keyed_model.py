@@ -205,3 +205,33 @@ def test_ordered_scans_do_not_depend_on_shuffle_partitions(spark, sf0001, job):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
     assert a == b and a
+
+
+def _value_history(rows):
+    seen, history, values = set(), {}, {}
+    for seq, ts, key, op, field, member, value, amount, ttl in sorted(rows, key=lambda r: r[0]):
+        if seq in seen:
+            continue
+        seen.add(seq)
+        op = op.lower()
+        if op not in ("set", "setnx", "setxx", "del"):
+            continue
+        before = (key in values, values.get(key))
+        if op == "set":
+            values[key] = value
+        elif op == "setnx" and key not in values:
+            values[key] = value
+        elif op == "setxx" and key in values:
+            values[key] = value
+        elif op == "del":
+            values.pop(key, None)
+        history[seq] = (key, before, (key in values, values.get(key)))
+    return history
+
+
+def test_value_history(spark):
+    rows = _random_log(seed=5, n=2500)
+    changes = spark.createDataFrame(rows, SCHEMA)
+    got = {r.seq: (r.key, (r.held_before, r.value_before), (r.held_after, r.value_after))
+           for r in K.value_history(changes).collect()}
+    assert got == _value_history(rows)
