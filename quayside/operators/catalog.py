@@ -27,6 +27,17 @@ def of_type(resources: DataFrame, kind: str) -> DataFrame:
     return resources.where(F.col("resource_type") == kind)
 
 
+def filter_resources(resources: DataFrame, **equals: str) -> DataFrame:
+    """Resources whose columns equal the given values, e.g. ``resource_type="api", org_id=...``.
+
+    Plain column equalities, so they reach the Parquet scan as pushed filters.
+    """
+    out = resources
+    for column, value in equals.items():
+        out = out.where(F.col(column) == value)
+    return out
+
+
 def property_string(doc: Column, path: str) -> Column:
     """The value at ``path`` of a VARIANT document as text (numbers are written out), else null."""
     return F.try_variant_get(doc, path, "string")

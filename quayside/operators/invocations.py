@@ -130,9 +130,17 @@ def chain_results(calls: DataFrame) -> DataFrame:
         F.col("selector").isNotNull())
 
 
-def compact_values(values: Column) -> Column:
-    """The array without null and empty-string entries, order and repeats kept; null becomes empty."""
-    return F.coalesce(F.filter(values, lambda x: x.isNotNull() & (x != "")), F.array().cast("array<string>"))
+def compact_values(values: Column, element_type: str = "string") -> Column:
+    """The array without its empty entries, order and repeats kept; a null array becomes empty.
+
+    Empty means null, and also the empty string for text, 0 for numbers and false for booleans.
+    """
+    empty = {"string": lambda x: x != "", "boolean": lambda x: x, "bigint": lambda x: x != 0,
+             "int": lambda x: x != 0, "double": lambda x: x != 0}
+    if element_type not in empty:
+        raise ValueError(f"unsupported element type {element_type!r}")
+    keep = empty[element_type]
+    return F.coalesce(F.filter(values, lambda x: x.isNotNull() & keep(x)), F.array().cast(f"array<{element_type}>"))
 
 
 def daily_invocations(calls: DataFrame) -> DataFrame:

@@ -136,13 +136,8 @@ def decode_index(records: DataFrame) -> DataFrame:
 
 def fizzbuzz(idx: Column) -> Column:
     """Label of an index by the first rule that holds: 0, multiple of 15, of 3, of 5, else the number."""
-    return (
-        F.when(idx == 0, F.lit("0"))
-        .when(idx % 15 == 0, F.lit("fizzbuzz"))
-        .when(idx % 3 == 0, F.lit("fizz"))
-        .when(idx % 5 == 0, F.lit("buzz"))
-        .otherwise(idx.cast("string"))
-    )
+    rules = [(idx == 0, "0"), (idx % 15 == 0, "fizzbuzz"), (idx % 3 == 0, "fizz"), (idx % 5 == 0, "buzz")]
+    return label_by_rules(rules, idx.cast("string"))
 
 
 def label_records(records: DataFrame) -> DataFrame:
@@ -310,3 +305,51 @@ def first_n_by_offset(answers: DataFrame, group_col: str, n_col: str, bound_col:
     return placed.where(F.col("pos") < F.col(n_col))
 
 
+
+
+def decode_messages(records: DataFrame, schema: str) -> DataFrame:
+    """Decode ``value`` as a UTF-8 JSON object into the typed fields of ``schema`` (a DDL struct body).
+
+    Adds the fields as columns plus ``status`` ('ok' or 'rejected') and ``reason``; a value that
+    is null, not UTF-8, not JSON or not an object is rejected with all fields null.
+    """
+    typed = F.from_json(F.col("_text"), schema)
+    parsed = (records.withColumn("_text", utf8_text(F.col("value")))
+              .withColumn("_doc", parse_json_or_null(F.col("_text")))
+              .withColumn("_object", is_object(F.col("_doc"))))
+    reason = (F.when(F.col("value").isNull(), F.lit("null value"))
+              .when(F.col("_text").isNull(), F.lit("value is not valid UTF-8"))
+              .when(F.col("_doc").isNull(), F.lit("value is not valid JSON"))
+              .when(~F.col("_object"), F.lit("value is not a JSON object")))
+    decoded = parsed.withColumn("reason", reason).withColumn(
+        "_fields", F.when(F.col("reason").isNull(), typed))
+    fields = [f.name for f in decoded.schema["_fields"].dataType.fields]
+    return decoded.select(
+        *[c for c in records.columns], *[F.col("_fields").getField(f).alias(f) for f in fields],
+        F.when(F.col("reason").isNull(), F.lit("ok")).otherwise(F.lit("rejected")).alias("status"), "reason")
+
+
+def label_by_rules(rules: list[tuple[Column, str]], default: Column) -> Column:
+    """The label of the first rule whose condition holds, else ``default`` (rules are tried in order)."""
+    label = default
+    for condition, name in reversed(rules):
+        label = F.when(condition, F.lit(name)).otherwise(label)
+    return label
+
+
+def keyed_messages(spark: SparkSession, log: DataFrame, rows: DataFrame, topic: str, key: Column,
+                   order_by: list[str], partition: int = 0) -> DataFrame:
+    """Records that publish every row of ``rows`` as a JSON message under ``key`` to one topic partition.
+
+    Offsets continue after the partition's last one in the order of ``order_by`` (which should
+    be total); the value is the row as a JSON object in UTF-8.
+    """
+    end = (log.where((F.col("topic") == topic) & (F.col("partition") == partition))
+           .select(F.coalesce(F.max("offset") + 1, F.lit(0).cast("bigint"))).scalar())
+    body = rows.select(key.alias("_key"), F.to_json(F.struct(*[F.col(c) for c in rows.columns])).alias("_json"),
+                       *[F.col(c).alias(f"_o{i}") for i, c in enumerate(order_by)], F.lit(1).alias("_g"))
+    placed = position_within(body, ["_g"], [f"_o{i}" for i in range(len(order_by))], "_pos")
+    return placed.select(
+        F.lit(topic).alias("topic"), F.lit(partition).cast("int").alias("partition"),
+        (end + F.col("_pos")).alias("offset"), F.col("_key").cast("string").alias("key"),
+        F.encode(F.col("_json"), "UTF-8").alias("value"), F.current_timestamp().alias("timestamp"))

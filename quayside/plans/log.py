@@ -123,6 +123,20 @@ def append_index_messages(spark: SparkSession, log_dir: str, topic: str = "fizzb
     return appended
 
 
+def append_rows(spark: SparkSession, log_dir: str, rows: DataFrame, topic: str, key: Column,
+                order_by: list[str], partition: int = 0) -> DataFrame:
+    """Publish every row of ``rows`` as a keyed JSON message to the Parquet log folder ``log_dir``.
+
+    Offsets continue after the partition's current end in ``order_by`` order; existing files stay
+    untouched, so one writer per topic partition must run at a time. Returns the appended records.
+    """
+    shared_dir(spark)
+    log = spark.read.parquet(log_dir)
+    appended = L.keyed_messages(spark, log, rows, topic, key, order_by, partition).checkpoint(eager=True)
+    appended.write.mode("append").parquet(log_dir)
+    return appended
+
+
 def topic_hourly_traffic(spark: SparkSession, root: str) -> DataFrame:
     """Records, null keys, distinct keys and value bytes per topic and hour."""
     return L.hourly_traffic(_log(spark, root))

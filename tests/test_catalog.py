@@ -159,3 +159,15 @@ def test_cleaner_functions_created_once(spark, sf001, tmp_path):
     missing = plans.logging_cleaner_functions(spark, sf001)
     assert lambdas.count() == spark.read.parquet(f"{sf001}/lambdas.parquet").count() + missing.count()
     assert C.missing_cleaners(spark.read.parquet(f"{sf001}/resources.parquet"), lambdas).count() == 0
+
+
+def test_filter_resources_reaches_scan(spark, sf001):
+    resources = spark.read.parquet(f"{sf001}/resources.parquet")
+    picked = C.filter_resources(resources, resource_type="api")
+    assert picked.count() == resources.where(F.col("resource_type") == "api").count() > 0
+    import contextlib
+    import io
+    buf = io.StringIO()
+    with contextlib.redirect_stdout(buf):
+        picked.explain()
+    assert "EqualTo(resource_type,api)" in buf.getvalue()

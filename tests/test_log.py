@@ -133,3 +133,25 @@ def test_merge_of_large_groups_matches_window(spark):
                                                    "_bound", True).select(
         "execution_id", "partition", "offset", "pos").collect()}
     assert small == large == {("e", 0, 0, 0), ("e", 1, 1, 1), ("e", 2, 2, 2), ("f", 1, 4, 0), ("f", 0, 5, 1)}
+
+
+def test_decode_messages_with_schema(spark):
+    # Made-up message values for the test, some deliberately broken.
+    values = [b'{"index": 3, "name": "a"}', b'{"name": "b"}', b"[1, 2]", b"{trunc", None]
+    log = _log(spark, [("t", 0, i, "k", v) for i, v in enumerate(values)])
+    got = {r["offset"]: (r["index"], r["name"], r["status"])
+           for r in L.decode_messages(log, "index bigint, name string").collect()}
+    assert got == {0: (3, "a", "ok"), 1: (None, "b", "ok"), 2: (None, None, "rejected"), 3: (None, None, "rejected"),
+                   4: (None, None, "rejected")}
+
+
+def test_append_rows_continues_offsets(spark, tmp_path, sf0001):
+    folder = str(tmp_path / "log")
+    spark.read.parquet(f"{sf0001}/log_records.parquet").write.parquet(folder)
+    rows = spark.createDataFrame([(i, f"user-{i % 3}") for i in range(7)], "n int, who string")
+    before = spark.read.parquet(folder).where("topic = 'orders.created' and partition = 1").agg(F.max("offset")).first()[0]
+    out = plans.append_rows(spark, folder, rows, "orders.created", F.col("who"), ["n"], partition=1)
+    got = sorted((r.offset, r.key, json.loads(r.value.decode())["n"]) for r in out.collect())
+    assert [o for o, _, _ in got] == list(range(before + 1, before + 8))
+    assert [n for _, _, n in got] == list(range(7)) and got[4][1] == "user-1"
+    assert spark.read.parquet(folder).count() == spark.read.parquet(f"{sf0001}/log_records.parquet").count() + 7

@@ -103,3 +103,11 @@ def test_default_delivery_is_a_dry_run(spark, sf0001):
     out = notify.deliver_outbox(spark, sf0001)
     assert out.where(F.col("outcome") != "sent").count() == 0
     assert out.count() == notify.outbox(spark, sf0001).count()
+
+
+def test_compact_values_by_type(spark):
+    df = spark.createDataFrame([(["a", "", None, "a"], [0, 3, None, 0, 5], [True, False, None])],
+                               "s array<string>, n array<bigint>, b array<boolean>")
+    row = df.select(I.compact_values(F.col("s")), I.compact_values(F.col("n"), "bigint"),
+                    I.compact_values(F.col("b"), "boolean")).first()
+    assert (row[0], row[1], row[2]) == (["a", "a"], [3, 5], [True])
