@@ -547,3 +547,66 @@ def review_deploys(hooks: DataFrame, containers: DataFrame) -> DataFrame:
         F.create_map(F.lit("COMMIT_SHA"), F.col("commit_sha"), F.lit("GIT_REF"), F.col("ref"),
                      F.lit("REVIEW_APP"), F.concat(F.lit("review-"), F.col("ref"))).alias("labels"),
     )
+
+
+def retarget_endpoints(endpoints: DataFrame, id_map: DataFrame, implementation_type: str = "container") -> DataFrame:
+    """Endpoints with implementations of ``implementation_type`` moved to new ids.
+
+    ``id_map`` has ``old_id, new_id``; endpoints of other types or unmapped ids are unchanged.
+    """
+    mapped = id_map.select(F.col("old_id").alias("implementation_id"), F.col("new_id").alias("_new"))
+    moved = F.when((F.col("implementation_type") == implementation_type) & F.col("_new").isNotNull(),
+                   F.col("_new")).otherwise(F.col("implementation_id"))
+    return endpoints.join(mapped, "implementation_id", "left").withColumn("implementation_id", moved).select(
+        *endpoints.columns)
+
+
+def subtree_plan(resources: DataFrame, containers: DataFrame, lambdas: DataFrame, endpoints: DataFrame,
+                 targets: DataFrame) -> DataFrame:
+    """Everything deleted with the target nodes (``id``) and all nodes below them, dependants first.
+
+    Nodes below a target are those whose ancestor list (from :func:`resource_paths`) holds it.
+    Step 1 endpoints, 2 containers and lambdas, 3 environments, 4 workspaces, 5 orgs; a deeper
+    org comes before the org above it through ``depth`` (deeper first).
+    """
+    paths = resource_paths(resources)
+    below = paths.select("id", "resource_type", "depth", F.explode("ancestors").alias("_anc")).join(
+        targets.select(F.col("id").alias("_anc")), "_anc", "left_semi").select("id", "resource_type", "depth")
+    chosen = paths.join(targets.select("id"), "id", "left_semi").select("id", "resource_type", "depth")
+    nodes = below.unionByName(chosen).distinct()
+    env_ids = nodes.where(F.col("resource_type") == "environment").select(F.col("id").alias("environment_id"))
+    cons = containers.join(env_ids, "environment_id", "left_semi").select("id")
+    fns = lambdas.join(env_ids, "environment_id", "left_semi").select("id")
+    work = cons.unionByName(fns).select(F.col("id").alias("implementation_id"))
+    eps = endpoints.join(work, "implementation_id", "left_semi").select("id")
+    step = (F.when(F.col("resource_type") == "environment", F.lit(3))
+            .when(F.col("resource_type") == "workspace", F.lit(4)).otherwise(F.lit(5)))
+    return (
+        eps.select("id", F.lit("endpoint").alias("kind"), F.lit(1).alias("step"), F.lit(None).cast("int").alias("depth"))
+        .unionByName(cons.select("id", F.lit("container").alias("kind"), F.lit(2).alias("step"),
+                                 F.lit(None).cast("int").alias("depth")))
+        .unionByName(fns.select("id", F.lit("lambda").alias("kind"), F.lit(2).alias("step"),
+                                F.lit(None).cast("int").alias("depth")))
+        .unionByName(nodes.select("id", F.col("resource_type").alias("kind"), step.alias("step"), "depth"))
+    )
+
+
+def replace_patches(containers: DataFrame, patches: DataFrame, paths: dict[str, str]) -> DataFrame:
+    """Containers after ``replace`` patches (``container_id, seq, op, path, value``) on declared paths.
+
+    ``paths`` maps a patch path (such as ``/properties/image``) to the properties field it
+    replaces; the value is text cast to that field's type. The last patch per container and path
+    wins; other operations and undeclared paths are ignored.
+    """
+    latest = (patches.where((F.col("op") == "replace") & F.col("path").isin(*paths))
+              .groupBy("container_id", "path").agg(F.max_by("value", "seq").alias("value")))
+    wide = latest.groupBy(F.col("container_id").alias("id")).pivot("path", list(paths)).agg(F.first("value"))
+    props = containers.schema["properties"].dataType
+    typed = wide.select("id", *[F.col(f"`{p}`").cast(props[f].dataType).alias(f) for p, f in paths.items()],
+                        *[F.col(f"`{p}`").isNotNull().alias(f"_has_{f}") for p, f in paths.items()])
+    joined = containers.join(typed, "id", "left")
+    out = F.col("properties")
+    for f in paths.values():
+        out = out.withField(f, F.when(F.coalesce(F.col(f"_has_{f}"), F.lit(False)), F.col(f)).otherwise(
+            F.col(f"properties.{f}")))
+    return joined.withColumn("properties", out).select(*containers.columns)

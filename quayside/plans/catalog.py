@@ -134,6 +134,14 @@ def apply_teardown(spark: SparkSession, root: str, out_dir: str) -> dict[str, st
     return out
 
 
+def org_teardown_plan(spark: SparkSession, root: str) -> DataFrame:
+    """Deletion plan for every org below the root org with all it holds, dependants first."""
+    resources = _t(spark, root, "resources")
+    targets = C.of_type(resources, "org").where(F.col("parent_id").isNotNull()).select("id")
+    return C.subtree_plan(resources, _t(spark, root, "containers"), _t(spark, root, "lambdas"),
+                          _t(spark, root, "api_endpoints"), targets)
+
+
 def org_platform_setup(spark: SparkSession, root: str) -> DataFrame:
     """Each non-root org's platform workspace and standard environments, marked if they exist."""
     return C.platform_setup(_t(spark, root, "resources"))
@@ -184,11 +192,8 @@ def apply_container_migrations(spark: SparkSession, root: str, out_dir: str) ->
         .withField("num_instances", F.col("num_instances"))
         .withField("force_pull", F.coalesce(F.col("properties.force_pull"), F.lit(False))).alias("properties"))
     kept = containers.join(renamed.select("id"), "id", "left_anti")
-    id_map = renamed.select(F.col("id").alias("implementation_id"), "_new_id")
-    endpoints = _t(spark, root, "api_endpoints")
-    retargeted = endpoints.join(id_map, "implementation_id", "left").withColumn(
-        "implementation_id", F.when((F.col("implementation_type") == "container") & F.col("_new_id").isNotNull(),
-                                    F.col("_new_id")).otherwise(F.col("implementation_id"))).select(*endpoints.columns)
+    id_map = renamed.select(F.col("id").alias("old_id"), F.col("_new_id").alias("new_id"))
+    retargeted = C.retarget_endpoints(_t(spark, root, "api_endpoints"), id_map)
     return {
         "containers": write_snapshot(kept.unionByName(moved), os.path.join(out_dir, "containers")),
         "api_endpoints": write_snapshot(retargeted, os.path.join(out_dir, "api_endpoints")),
@@ -611,3 +616,18 @@ SELECT env AS environment_id, ref, CASE WHEN id IS NOT NULL THEN 'updated' ELSE
        coalesce(id, d[1:8] || '-' || d[9:12] || '-' || d[13:16] || '-' || d[17:20] || '-' || d[21:32]) AS container_id,
        'site/review:' || left(sha, 8) AS image, sha AS commit_sha
 FROM j"""
+
+
+# DuckDB statement of org_teardown_plan.
+ORG_TEARDOWN_PLAN_SQL = f"""WITH RECURSIVE {_HIER},
+t AS (SELECT id FROM resources WHERE resource_type = 'org' AND parent_id IS NOT NULL),
+n AS (SELECT p.id, p.resource_type, p.depth FROM paths p
+      WHERE p.id IN (SELECT id FROM t) OR EXISTS (SELECT 1 FROM t WHERE list_contains(p.ancestors, t.id))),
+c AS (SELECT id FROM containers WHERE environment_id IN (SELECT id FROM n WHERE resource_type = 'environment')),
+l AS (SELECT id FROM lambdas WHERE environment_id IN (SELECT id FROM n WHERE resource_type = 'environment')),
+e AS (SELECT id FROM api_endpoints WHERE implementation_id IN (SELECT id FROM c UNION ALL SELECT id FROM l))
+SELECT id, 'endpoint' AS kind, 1 AS step, NULL::INTEGER AS depth FROM e
+UNION ALL SELECT id, 'container', 2, NULL FROM c
+UNION ALL SELECT id, 'lambda', 2, NULL FROM l
+UNION ALL SELECT id, resource_type,
+                 CASE resource_type WHEN 'environment' THEN 3 WHEN 'workspace' THEN 4 ELSE 5 END, depth FROM n"""

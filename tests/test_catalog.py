@@ -12,7 +12,7 @@ WITH_SQL = [
     "grant_entitlements", "teardown_platform_workspaces", "org_platform_setup", "orphan_endpoints", "migrate_lambdas",
     "container_asset_records", "unlimit_global_rate_limits", "provider_service_urls", "logging_cleaner_functions",
     "caas_default_limits", "apply_image_patches", "promote_containers", "migrate_containers", "inline_volumes",
-    "ci_review_deploys",
+    "ci_review_deploys", "org_teardown_plan",
 ]
 
 
@@ -171,3 +171,21 @@ def test_filter_resources_reaches_scan(spark, sf001):
     with contextlib.redirect_stdout(buf):
         picked.explain()
     assert "EqualTo(resource_type,api)" in buf.getvalue()
+
+
+def test_replace_patches(spark, sf0001):
+    containers = spark.read.parquet(f"{sf0001}/containers.parquet")
+    first, second = [r.id for r in containers.orderBy("id").limit(2).collect()]
+    # Made-up patches for the test: two on one path, one of another kind, one on an undeclared path.
+    patches = spark.createDataFrame([
+        (first, 1, "replace", "/properties/image", "a:1"), (first, 2, "replace", "/properties/image", "a:2"),
+        (first, 3, "add", "/properties/image", "a:3"), (second, 1, "replace", "/properties/num_instances", "7"),
+        (second, 2, "replace", "/properties/cmd", "ignored"),
+    ], "container_id string, seq int, op string, path string, value string")
+    paths = {"/properties/image": "image", "/properties/num_instances": "num_instances"}
+    after = {r.id: r for r in C.replace_patches(containers, patches, paths).collect()}
+    before = {r.id: r for r in containers.collect()}
+    assert after[first].properties.image == "a:2"
+    assert after[second].properties.num_instances == 7 and after[second].properties.image == before[second].properties.image
+    assert after[second].properties.cmd == before[second].properties.cmd
+    assert len(after) == len(before)
