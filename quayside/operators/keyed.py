@@ -576,9 +576,29 @@ def message_receivers(changes: DataFrame) -> DataFrame:
     each publish.
     """
     ch = commands(changes, ("subscribe", "unsubscribe", "psubscribe", "publish"), columns=("seq", "key", "op", "member"))
+    return receivers_after(ch)["receivers"]
+
+
+# Sort position of a channel's starting subscriber count, before any change of a batch.
+_BEFORE_ALL = -(1 << 63)
+
+
+def receivers_after(ch: DataFrame, prior_subs: DataFrame | None = None,
+                    prior_patterns: DataFrame | None = None) -> dict[str, DataFrame]:
+    """Receivers of the publishes in ``ch`` (normalized channel commands), given earlier state.
+
+    ``prior_subs`` (``key, member, on``) and ``prior_patterns`` (``pattern, member``) hold the
+    subscriptions left by earlier changes. Returns ``receivers`` (``seq, key, receivers``) and the
+    state the changes leave: ``subs`` (``key, member, on, last_seq``) and ``patterns``
+    (``pattern, member, first_seq``) for the pattern subscriptions they start.
+    """
     subs = ch.where(F.col("op").isin("subscribe", "unsubscribe") & F.col("member").isNotNull())
+    if prior_subs is not None:
+        subs = subs.join(prior_subs.select("key", "member", F.col("on").alias("_prior_on")), ["key", "member"], "left")
+    else:
+        subs = subs.withColumn("_prior_on", F.lit(False))
     per_client = Window.partitionBy("key", "member").orderBy("seq")
-    prev_on = F.coalesce(F.lag(F.col("op") == "subscribe").over(per_client), F.lit(False))
+    prev_on = F.coalesce(F.lag(F.col("op") == "subscribe").over(per_client), F.col("_prior_on"), F.lit(False))
     transitions = (
         subs.withColumn("_on", F.col("op") == "subscribe")
         .withColumn("_was", prev_on)
@@ -591,7 +611,12 @@ def message_receivers(changes: DataFrame) -> DataFrame:
         .groupBy(F.col("key").alias("pattern"), "member")
         .agg(F.min("seq").alias("seq"))
     )
-    patterns = starts.select("pattern").distinct().select(
+    if prior_patterns is not None:
+        starts = starts.join(prior_patterns.select("pattern", "member"), ["pattern", "member"], "left_anti")
+    known = starts.select("pattern")
+    if prior_patterns is not None:
+        known = known.unionByName(prior_patterns.select("pattern"))
+    patterns = known.distinct().select(
         "pattern", glob_regex("pattern").alias("_re"), glob_prefix("pattern").alias("_prefix"))
     channels = publishes.select("key").distinct()
     prefixes = channels.select(
@@ -602,15 +627,26 @@ def message_receivers(changes: DataFrame) -> DataFrame:
         .where(F.regexp_like(F.col("key"), F.col("_re")))
         .select("key", "pattern")
     )
-    pattern_starts = starts.join(matches, "pattern").select(
-        "key", "seq", F.lit(1).cast("bigint").alias("_d"))
-    events = (
-        transitions.withColumn("_pub", F.lit(False))
-        .unionByName(pattern_starts.withColumn("_pub", F.lit(False)))
-        .unionByName(publishes.withColumn("_d", F.lit(0).cast("bigint")).withColumn("_pub", F.lit(True)))
-    )
+    pattern_starts = starts.join(matches, "pattern").select("key", "seq", F.lit(1).cast("bigint").alias("_d"))
+    events = transitions.unionByName(pattern_starts)
+    if prior_subs is not None:
+        held = prior_subs.where(F.col("on")).join(channels, "key", "left_semi").groupBy("key").agg(
+            F.count(F.lit(1)).alias("_d"))
+        events = events.unionByName(held.select("key", F.lit(_BEFORE_ALL).alias("seq"), "_d"))
+    if prior_patterns is not None:
+        held_patterns = prior_patterns.select("pattern", "member").join(matches, "pattern").groupBy("key").agg(
+            F.count(F.lit(1)).alias("_d"))
+        events = events.unionByName(held_patterns.select("key", F.lit(_BEFORE_ALL).alias("seq"), "_d"))
+    events = (events.withColumn("_pub", F.lit(False))
+              .unionByName(publishes.withColumn("_d", F.lit(0).cast("bigint")).withColumn("_pub", F.lit(True))))
     counted = running_sum(events, ["key"], ["seq", "_pub"], F.col("_d"), "_active")
-    return counted.where(F.col("_pub")).select("seq", "key", F.col("_active").alias("receivers"))
+    left = subs.groupBy("key", "member").agg(F.max_by(F.col("op") == "subscribe", "seq").alias("on"),
+                                             F.max("seq").alias("last_seq"))
+    return {
+        "receivers": counted.where(F.col("_pub")).select("seq", "key", F.col("_active").alias("receivers")),
+        "subs": left,
+        "patterns": starts.select("pattern", "member", F.col("seq").alias("first_seq")),
+    }
 
 
 # ---------------------------------------------------------------- slices, rank windows and combinations

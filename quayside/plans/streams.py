@@ -39,6 +39,17 @@ def stream_keyed_state(spark: SparkSession, root: str) -> DataFrame:
     return jobs.keyed_state_output(spark, out)
 
 
+def stream_fan_out_messages(spark: SparkSession, root: str) -> DataFrame:
+    """Receivers of every published message, produced by the streaming job."""
+    run = new_run_dir(spark, "fan-out-stream")
+    out = os.path.join(run, "fan_out")
+    jobs.run_fan_out(spark, table_path(root, "key_changes"), out, os.path.join(run, "checkpoint"))
+    return jobs.fan_out_output(spark, out)
+
+
+# DuckDB statement of stream_fan_out_messages: the batch statement of the same result.
+STREAM_FAN_OUT_MESSAGES_SQL = keyed_plans.FAN_OUT_MESSAGES_SQL
+
 # DuckDB statement of stream_policy_events: the batch routing and limit statements together.
 STREAM_POLICY_EVENTS_SQL = f"""
 SELECT event_id, rule_id, 'route' AS kind, lambda_id FROM ({policy_plans.ROUTE_POLICY_EVENTS_SQL})

@@ -145,3 +145,47 @@ def keyed_state_output(spark: SparkSession, out_dir: str) -> DataFrame:
     return state.where(F.col("has_value") | F.col("live")).select(
         "key", F.when(F.col("has_value"), F.col("value")).alias("value"),
         F.when(F.col("live"), F.col("counter")).alias("counter"))
+
+
+# ---------------------------------------------------------------- channel fan-out
+
+RECEIVER_SCHEMA = "seq bigint, key string, receivers bigint"
+SUBS_SCHEMA = "key string, member string, on boolean, last_seq bigint"
+PATTERN_SCHEMA = "pattern string, member string, first_seq bigint"
+
+
+def run_fan_out(spark: SparkSession, changes_path: str, out_dir: str, checkpoint: str,
+                files_per_batch: int = DEFAULT_FILES_PER_BATCH) -> None:
+    """Count the receivers of published messages as changes arrive.
+
+    Each batch starts from the subscriptions earlier batches left (kept as per-batch deltas in
+    ``<out_dir>/subs`` and ``<out_dir>/patterns``, read only for the channels and clients the
+    batch touches) and writes its publishes' receivers to ``<out_dir>/receivers``.
+    """
+    receivers_dir = os.path.join(out_dir, "receivers")
+    subs_dir = os.path.join(out_dir, "subs")
+    patterns_dir = os.path.join(out_dir, "patterns")
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        ch = K.commands(batch, ("subscribe", "unsubscribe", "psubscribe", "publish"),
+                        columns=("seq", "key", "op", "member")).persist()
+        try:
+            earlier_subs = earlier_batches(spark, subs_dir, batch_id, SUBS_SCHEMA)
+            prior_subs = None
+            if earlier_subs is not None:
+                touched = ch.select("key").distinct()
+                prior_subs = earlier_subs.join(touched, "key", "left_semi").groupBy("key", "member").agg(
+                    F.max_by("on", "last_seq").alias("on"))
+            prior_patterns = earlier_batches(spark, patterns_dir, batch_id, PATTERN_SCHEMA)
+            result = K.receivers_after(ch, prior_subs, prior_patterns)
+            write_batch(result["receivers"], receivers_dir, batch_id)
+            write_batch(result["subs"], subs_dir, batch_id)
+            write_batch(result["patterns"], patterns_dir, batch_id)
+        finally:
+            ch.unpersist()
+
+    run_until_caught_up(table_stream(spark, changes_path, files_per_batch), handle, checkpoint, None)
+
+
+def fan_out_output(spark: SparkSession, out_dir: str) -> DataFrame:
+    return read_output(spark, os.path.join(out_dir, "receivers"), RECEIVER_SCHEMA)

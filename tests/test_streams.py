@@ -102,3 +102,14 @@ def test_keyed_stream_ignores_replayed_changes(spark, sf0001, tmp_path):
     jobs.run_keyed_state(spark, first, out, ck)
     after = spark_rows(jobs.keyed_state_output(spark, out))[1]
     assert sorted(before, key=repr) == sorted(after, key=repr)
+
+
+def test_fan_out_stream_matches_batch(spark, sf001, tmp_path):
+    full, files = _split(spark, sf001, "key_changes", "seq", 4, str(tmp_path))
+    landing, out, ck = str(tmp_path / "in"), str(tmp_path / "out"), str(tmp_path / "ck")
+    _stage(full, files, landing, 2)
+    jobs.run_fan_out(spark, landing, out, ck)
+    _uncommit_last(ck)
+    _stage(full, files, landing, len(files))
+    jobs.run_fan_out(spark, landing, out, ck)
+    _same(jobs.fan_out_output(spark, out), keyed.fan_out_messages(spark, sf001))
