@@ -824,3 +824,8 @@ def value_history(changes: DataFrame) -> DataFrame:
         F.when(F.col("a_held"), F.col("a_value")).alias("value_after"),
         F.col("a_held").alias("held_after"),
     )
+
+
+def count_in_range(score_table: DataFrame, lo: float, hi: float) -> DataFrame:
+    """How many members of every scored set have ``lo <= score <= hi`` (keys with none are left out)."""
+    return score_table.where(F.col("score").between(lo, hi)).groupBy("key").agg(F.count(F.lit(1)).alias("in_range"))

@@ -144,3 +144,10 @@ def test_lex_bounds(spark):
     assert got("[b", "[c", remove=True) == ["a", "d"]
     with pytest.raises(ValueError):
         got("b", "+")
+
+
+def test_count_in_range_agrees_with_members(spark, sf001):
+    scores = K.scores(spark.read.parquet(f"{sf001}/key_changes.parquet"), with_count=False)
+    counted = {r.key: r.in_range for r in K.count_in_range(scores, 100.0, 500.0).collect()}
+    listed = {r.key: r.in_range for r in plans.members_in_score_range(spark, sf001).select("key", "in_range").distinct().collect()}
+    assert counted == listed and counted
