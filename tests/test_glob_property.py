@@ -80,3 +80,19 @@ def test_literal_prefix_is_a_prefix_of_every_match(pattern, text):
     prefix, _ = literal_prefix(pattern)
     if brute_match(pattern, text):
         assert text.startswith(prefix)
+
+
+def test_translation_agrees_in_spark(spark):
+    import random
+
+    from pyspark.sql import functions as F
+
+    rnd = random.Random(3)
+    cases = []
+    for _ in range(600):
+        pattern = "".join(rnd.choice(ALPHABET) for _ in range(rnd.randint(0, 7)))
+        text = "".join(rnd.choice("ab[]^-\\.:") for _ in range(rnd.randint(0, 6)))
+        cases.append((pattern, text, glob_to_regex(pattern), brute_match(pattern, text)))
+    df = spark.createDataFrame(cases, "pattern string, text string, regex string, expected boolean")
+    wrong = df.where(F.regexp_like(F.col("text"), F.col("regex")) != F.col("expected"))
+    assert wrong.count() == 0, wrong.limit(5).collect()
