@@ -829,3 +829,40 @@ def value_history(changes: DataFrame) -> DataFrame:
 def count_in_range(score_table: DataFrame, lo: float, hi: float) -> DataFrame:
     """How many members of every scored set have ``lo <= score <= hi`` (keys with none are left out)."""
     return score_table.where(F.col("score").between(lo, hi)).groupBy("key").agg(F.count(F.lit(1)).alias("in_range"))
+
+
+def sort_by_lookup(items: DataFrame, state: DataFrame, by: str, gets: list[str], desc: bool = False,
+                   alpha: bool = False, offset: int = 0, count: int | None = None) -> DataFrame:
+    """Sort the items of every collection by values held under other keys, and look up more keys.
+
+    ``items`` has ``key`` (the collection) and ``item``; ``state`` has ``key, value`` for string keys.
+    In the patterns ``*`` stands for the item: ``by`` names the weight key (missing weights count
+    as 0, or as the empty string with ``alpha``), and each of ``gets`` a key whose value is added as
+    ``get_<i>`` (``#`` is the item itself). Ties go by item. ``offset`` and ``count`` page each
+    collection; ``pos`` is the position in the sorted collection.
+    """
+    def looked_up(pattern: str, name: str) -> DataFrame:
+        return state.select(F.col("key").alias(f"_{name}_key"), F.col("value").alias(name))
+
+    def key_of(pattern: str) -> Column:
+        return F.replace(F.lit(pattern), F.lit("*"), F.col("item"))
+
+    frame = items.withColumn("_by_key", key_of(by))
+    frame = frame.join(looked_up(by, "_weight"), F.col("_by_key") == F.col("__weight_key"), "left")
+    weight = (F.coalesce(F.col("_weight"), F.lit("")) if alpha
+              else F.coalesce(F.col("_weight").try_cast("double"), F.lit(0.0)))
+    frame = frame.withColumn("weight", weight)
+    for i, pattern in enumerate(gets):
+        name = f"get_{i}"
+        if pattern == "#":
+            frame = frame.withColumn(name, F.col("item"))
+            continue
+        frame = frame.withColumn(f"_{name}_at", key_of(pattern)).join(
+            looked_up(pattern, name), F.col(f"_{name}_at") == F.col(f"_{name}_key"), "left")
+    order = [F.desc("weight"), F.desc("item")] if desc else [F.asc("weight"), F.asc("item")]
+    columns = ["key", "item", "weight", *[f"get_{i}" for i in range(len(gets))]]
+    placed = position_within(frame.select(*columns), ["key"], order, "pos")
+    kept = placed.where(F.col("pos") >= offset)
+    if count is not None:
+        kept = kept.where(F.col("pos") < offset + count)
+    return kept.select(*columns, "pos")

@@ -462,3 +462,29 @@ s(key, rn, seq, op, held_b, val_b, held, val) AS (
 SELECT seq, key, op, CASE WHEN held_b THEN val_b END AS value_before, held_b AS held_before,
        CASE WHEN held THEN val END AS value_after, held AS held_after
 FROM s WHERE rn > 0"""
+
+
+def profiles_by_counter(spark: SparkSession, root: str) -> DataFrame:
+    """Every profile id ranked by the counter of the same id, highest first, with its session value.
+
+    The ids are the suffixes of the ``profile:`` keys; the weight is ``counter:<id>`` and the
+    looked-up value ``session:<id>``, as a sort by external keys would do.
+    """
+    changes = _changes(spark, root)
+    items = changes.where(F.col("key").startswith("profile:")).select(
+        F.lit("profile").alias("key"), F.substring_index("key", ":", -1).alias("item")).distinct()
+    values = K.latest_values(changes.where(F.col("key").startswith("session:")))
+    counts = K.counters(changes.where(F.col("key").startswith("counter:"))).select(
+        "key", F.col("value").cast("string").alias("value"))
+    return K.sort_by_lookup(items, values.unionByName(counts), "counter:*", ["session:*", "#"], desc=True)
+
+
+# DuckDB statement of profiles_by_counter.
+PROFILES_BY_COUNTER_SQL = f"""WITH cnt AS ({KEY_COUNTERS_SQL}), val AS ({LATEST_KEY_STATE_SQL}),
+items AS (SELECT DISTINCT 'profile' AS key, split_part(key, ':', -1) AS item FROM key_changes
+          WHERE starts_with(key, 'profile:')),
+w AS (SELECT items.key, items.item, coalesce(cnt.value, 0.0) AS weight, v.value AS get_0, items.item AS get_1
+      FROM items LEFT JOIN cnt ON cnt.key = 'counter:' || items.item
+      LEFT JOIN val v ON v.key = 'session:' || items.item AND starts_with(v.key, 'session:'))
+SELECT key, item, weight, get_0, get_1, row_number() OVER (PARTITION BY key ORDER BY weight DESC, item DESC) - 1 AS pos
+FROM w"""

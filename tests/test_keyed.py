@@ -18,6 +18,7 @@ WITH_SQL = [
     "key_counters", "counter_history", "keys_alive_as_of", "match_key_pattern", "hash_field_maps", "bitmap_cohorts",
     "ordered_lists", "fan_out_messages", "list_tails", "board_rank_window", "board_score_intersection",
     "bitmap_parity", "board_members_tagged", "board_score_page", "board_members_lex_range", "value_history",
+    "profiles_by_counter",
 ]
 
 
@@ -151,3 +152,14 @@ def test_count_in_range_agrees_with_members(spark, sf001):
     counted = {r.key: r.in_range for r in K.count_in_range(scores, 100.0, 500.0).collect()}
     listed = {r.key: r.in_range for r in plans.members_in_score_range(spark, sf001).select("key", "in_range").distinct().collect()}
     assert counted == listed and counted
+
+
+def test_sort_by_lookup_options(spark):
+    items = spark.createDataFrame([("l", "a"), ("l", "b"), ("l", "c"), ("m", "a")], "key string, item string")
+    state = spark.createDataFrame([("w_a", "3"), ("w_b", "10"), ("n_a", "x"), ("n_c", "z")], "key string, value string")
+    rows = K.sort_by_lookup(items, state, "w_*", ["n_*", "#"]).where(F.col("key") == "l").orderBy("pos").collect()
+    assert [(r.item, r.weight, r.get_0, r.get_1) for r in rows] == [("c", 0.0, "z", "c"), ("a", 3.0, "x", "a"),
+                                                                    ("b", 10.0, None, "b")]
+    alpha = K.sort_by_lookup(items, state, "w_*", [], alpha=True, desc=True, offset=1, count=1).where(
+        F.col("key") == "l").collect()
+    assert [(r.item, r.weight, r.pos) for r in alpha] == [("b", "10", 1)]
