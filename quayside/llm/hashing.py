@@ -14,12 +14,17 @@ REMEMBERED = 500_000
 LETTERS = re.compile(r"[^\W\d_]+")
 
 
+def checksum(word: str) -> int:
+    """A 64-bit hash that is the same in every process."""
+    data = word.encode()
+    return crc32(data) << 32 | crc32(data[::-1], 0x5BD1E995)
+
+
 class Hashes(dict):
-    """Maps a string to a 64-bit hash that is the same in every process."""
+    """Maps a string to its checksum."""
 
     def __missing__(self, word: str) -> int:
-        data = word.encode()
-        found = self[word] = crc32(data) << 32 | crc32(data, 0x5BD1E995)
+        found = self[word] = checksum(word)
         return found
 
 

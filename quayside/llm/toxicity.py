@@ -1,5 +1,6 @@
-"""Toxicity scores by logistic regression over hashed words, word pairs and skip-grams.
+"""Toxicity scores by logistic regression over hashed word n-grams and skip-grams.
 
+Single words count with their stems too, so that an insult is known again in forms never seen.
 The weights are learnt with FTRL-proximal: each coordinate has its own rate, and the L1 term holds
 every feature at zero until it has shown its worth. So the model is a short list of weights, small
 enough to send to every task, and the many neutral words of a long text add nothing to its score.
@@ -17,18 +18,35 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quayside.llm.hashing import LETTERS, hashed, labelled_sample, mix, pairs
+from quayside.llm.hashing import LETTERS, REMEMBERED, checksum, labelled_sample, mix, pairs
 
 #: Labelled texts that a fit reads at most.
 MOST_LABELLED = 16_000
 BITS = 20
+#: Letters from a word's start that count as a stem of it.
+STEMS = (4, 5, 6, 7)
 ALPHA, BETA, L1, L2, PASSES = 0.3, 1.0, 2.0, 1.0, 3
 
 
+class Forms(dict):
+    """Maps a word to the packed hashes of itself and its stems."""
+
+    def __missing__(self, word: str) -> bytes:
+        found = self[word] = np.array([checksum(word), *(checksum(word[:n]) for n in STEMS)], np.uint64).tobytes()
+        return found
+
+
+FORMS = Forms()
+
+
 def features(text: str) -> np.ndarray:
-    """Indices below ``2 ** BITS`` of a text's words, adjacent pairs, and pairs that skip one word; not unique."""
-    h = hashed(LETTERS.findall(text.lower()))
-    found = np.concatenate([mix(h), pairs(h[:-1], h[1:]), pairs(h[:-2] + np.uint64(1), h[2:])])
+    """Indices below ``2 ** BITS`` of words, stems, adjacent pairs, and pairs that skip one word; not unique."""
+    if len(FORMS) > REMEMBERED:
+        FORMS.clear()
+    words = LETTERS.findall(text.lower())
+    forms = np.frombuffer(b"".join(map(FORMS.__getitem__, words)), np.uint64).reshape(len(words), 1 + len(STEMS))
+    h = forms[:, 0]
+    found = np.concatenate([mix(forms.ravel()), pairs(h[:-1], h[1:]), pairs(h[:-2] + np.uint64(1), h[2:])])
     return (found >> np.uint64(64 - BITS)).astype(np.int64)
 
 
@@ -56,7 +74,7 @@ def fit(rows: pd.DataFrame) -> pd.DataFrame:
 def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> dict[int, float]:
     """The weights that tell texts with ``labels.toxic`` 1 from others; without labels, a score of 0.25 for all."""
     sample = labelled_sample(docs, labels, F.col("toxic"), MOST_LABELLED, id_col, text_col)
-    model = sample.groupBy(F.lit(1)).applyInPandas(
+    model = sample.withColumn("model", F.lit(0)).groupBy("model").applyInPandas(
         lambda rows: fit(rows.sort_values(["id", "text"])), "index long, weight double")
     return {r["index"]: r["weight"] for r in model.collect()} or {-1: float(np.log(1 / 3))}
 
