@@ -1,10 +1,10 @@
 """Byte-level BPE with a hierarchical-bitmap rank queue.
 
-A pre-token starts as single bytes in a linked list. Each adjacent pair that the vocabulary can
-merge lies in the bucket of its merge rank, by position. A two-level bitmap marks the filled
-buckets, so the next rank is two find-first-set steps away, and entries whose pair has changed since
-are skipped when met. A merge touches its two neighbours only, so a pre-token of a million bytes
-costs little more per byte than a short one.
+The pre-tokens of a batch start as single bytes in one linked list. Each adjacent pair that the
+vocabulary can merge lies in the bucket of its merge rank, by position. A two-level bitmap marks the
+filled buckets, so the next rank is two find-first-set steps away; entries whose pair has changed
+since are skipped when met. All pairs of a rank merge in one step and touch only their neighbours, so
+a pre-token of a million bytes costs little more per byte than a short one.
 """
 
 from __future__ import annotations
@@ -13,7 +13,6 @@ import base64
 import os
 from collections.abc import Iterator
 from functools import lru_cache
-from heapq import heappop, heappush
 
 import numpy as np
 import pyarrow as pa
@@ -22,85 +21,124 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quayside.llm.common import text_slices
+from quayside.llm.hashing import distinct
+from quayside.llm.stretches import Memory
 
 #: How texts are split before merging: contractions, words, numbers, other signs, white space.
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-#: Pre-tokens that a Python worker remembers, with their ids, before it starts anew.
-REMEMBERED = 400_000
+#: Bytes of text that are worked on at once.
+SLICE = 24_000_000
 WORD = 256
 
 
 class RankQueue:
-    """Positions by rank; ``pop`` gives the lowest rank's leftmost position."""
+    """Positions by rank; ``pop`` gives the lowest rank with all its positions."""
 
     def __init__(self) -> None:
         self.top, self.low, self.buckets = 0, {}, {}
 
-    def push(self, rank: int, position: int) -> None:
-        word, bit = divmod(rank, WORD)
-        self.top |= 1 << word
-        self.low[word] = self.low.get(word, 0) | 1 << bit
-        heappush(self.buckets.setdefault(rank, []), position)
-
-    def pop(self) -> tuple[int, int]:
+    def push(self, ranks: np.ndarray, positions: np.ndarray) -> None:
+        order = np.argsort(ranks, kind="stable")
+        ranks, positions = ranks[order], positions[order]
+        cuts = np.flatnonzero(ranks[1:] != ranks[:-1]) + 1
+        edges = [0, *cuts.tolist(), len(ranks)]
+        for rank, a, b in zip(ranks[edges[:-1]].tolist(), edges, edges[1:], strict=False):
+            if rank in self.buckets:
+                self.buckets[rank].append(positions[a:b])
+            else:
+                self.buckets[rank] = [positions[a:b]]
+                word, bit = divmod(rank, WORD)
+                self.top |= 1 << word
+                self.low[word] = self.low.get(word, 0) | 1 << bit
+
+    def pop(self) -> tuple[int, np.ndarray]:
         word = (self.top & -self.top).bit_length() - 1
         bits = self.low[word]
         rank = word * WORD + (bits & -bits).bit_length() - 1
-        bucket = self.buckets[rank]
-        position = heappop(bucket)
-        if not bucket:
-            self.low[word] = bits & (bits - 1)
-            if not self.low[word]:
-                self.top &= self.top - 1
-        return rank, position
+        self.low[word] = bits & (bits - 1)
+        if not self.low[word]:
+            self.top &= self.top - 1
+        parts = self.buckets.pop(rank)
+        return rank, parts[0] if len(parts) == 1 else distinct(np.concatenate(parts))
 
 
-class Encoder(dict):
-    """Maps a pre-token to its ids, packed as 32-bit integers; new ones are merged when first met."""
+class Encoder:
+    """Encodes and decodes by a table of ranks, in which a token's rank is its id."""
 
     def __init__(self, ranks: dict[bytes, int]) -> None:
-        super().__init__()
         self.ranks, self.split = ranks, regex.compile(SPLIT)
         self.bytes_of = {rank: token for token, rank in ranks.items()}
-
-    def __missing__(self, piece: str) -> bytes:
-        ids = self[piece] = np.array(self.merge(piece.encode()), "<i4").tobytes()
-        return ids
-
-    def merge(self, piece: bytes) -> list[int]:
-        get, n = self.ranks.get, len(piece)
-        if (whole := get(piece)) is not None:
-            return [whole]
-        end, before = list(range(1, n + 1)), list(range(-1, n - 1))
-        pair, queue = [-1] * n, RankQueue()
-
-        def look(i: int) -> None:
-            rank = get(piece[i:end[end[i]]]) if end[i] < n else None
-            pair[i] = -1 if rank is None else rank
-            if rank is not None:
-                queue.push(rank, i)
-
-        for i in range(n):
-            look(i)
+        self.of_byte = np.array([ranks[bytes([b])] for b in range(256)], np.int64)
+        merges = sorted((ranks[t[:k]] << 32 | ranks[t[k:]], r) for t, r in ranks.items()
+                        for k in range(1, len(t)) if t[:k] in ranks and t[k:] in ranks)
+        self.pairs, self.merged = np.array(merges, np.int64).T.copy()
+        #: Tokens that can be part of a merge of lower rank than their own.
+        halves = np.stack([self.pairs >> 32, self.pairs & 0xFFFFFFFF])
+        self.early = set(halves[halves > self.merged].tolist())
+        self.memory = Memory(self.encode_stretches)
+
+    def rank_of(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """The rank at which two tokens merge, or -1."""
+        key = left << 32 | right
+        at = np.searchsorted(self.pairs, key).clip(max=len(self.pairs) - 1)
+        return np.where(self.pairs[at] == key, self.merged[at], -1)
+
+    def merge(self, pieces: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """The tokens of all pieces in order, and the piece of each."""
+        data, sizes = np.frombuffer(b"".join(pieces), np.uint8), np.array([len(p) for p in pieces], np.int64)
+        piece, n = np.repeat(np.arange(len(pieces)), sizes), len(data)
+        token, alive = self.of_byte[data], np.ones(n, bool)
+        after, before = np.arange(1, n + 1), np.arange(-1, n - 1)
+        ends = np.cumsum(sizes)
+        after[ends - 1], before[ends - sizes] = -1, -1
+        rank = np.full(n, -1)
+        at = np.flatnonzero(after >= 0)
+        rank[at] = self.rank_of(token[at], token[at + 1])
+        queue, at = RankQueue(), np.flatnonzero(rank >= 0)
+        if len(at):
+            queue.push(rank[at], at)
         while queue.top:
-            rank, i = queue.pop()
-            if pair[i] != rank:
+            r, at = queue.pop()
+            at = at[rank[at] == r]
+            if not len(at):
                 continue
-            gone = end[i]
-            end[i], pair[gone] = end[gone], -1
-            if end[i] < n:
-                before[end[i]] = i
-            look(i)
-            if before[i] >= 0:
-                look(before[i])
-        ids, i = [], 0
-        while i < n:
-            ids.append(self.ranks[piece[i:end[i]]])
-            i = end[i]
-        return ids
+            if r in self.early:  # a new pair may come before the piece's next one of this rank
+                first = np.append(True, piece[at[1:]] != piece[at[:-1]])
+                if not first.all():
+                    queue.push(rank[at[~first]], at[~first])
+                    at = at[first]
+            elif (joined := after[at[:-1]] == at[1:]).any():  # of overlapping pairs, every other one merges
+                run = np.flatnonzero(np.append(True, ~joined))
+                at = at[(np.arange(len(at)) - np.repeat(run, np.diff(np.append(run, len(at))))) % 2 == 0]
+            gone = after[at]
+            token[at], alive[gone], rank[gone] = r, False, -1
+            beyond = after[at] = after[gone]
+            before[beyond[beyond >= 0]] = at[beyond >= 0]
+            ahead = before[at]
+            changed = distinct(np.concatenate([at, ahead[ahead >= 0]]))
+            right = after[changed]
+            new = np.where(right >= 0, self.rank_of(token[changed], token[right]), -1)
+            rank[changed] = new
+            if len(found := np.flatnonzero(new >= 0)):
+                queue.push(new[found], changed[found])
+        return token[alive], piece[alive]
+
+    def encode_stretches(self, texts: list[str]) -> list[bytes]:
+        """Ids of each text, packed as 32-bit integers."""
+        split = [[p.encode() for p in self.split.findall(t)] for t in texts]
+        pieces = [p for own in split for p in own]
+        whole = np.array([self.ranks.get(p, -1) for p in pieces], np.int64)
+        parts = np.flatnonzero(whole < 0)
+        token, piece = self.merge([pieces[i] for i in parts]) if len(parts) else (whole[:0], whole[:0])
+        known = np.flatnonzero(whole >= 0)
+        owner = np.concatenate([known, parts[piece]])
+        order = np.argsort(owner, kind="stable")
+        packed = np.concatenate([whole[known], token])[order].astype("<i4").tobytes()
+        ends = np.append(0, np.cumsum(np.bincount(owner, minlength=len(pieces))))[np.cumsum([0, *map(len, split)])] * 4
+        return [packed[a:b] for a, b in zip(ends[:-1].tolist(), ends[1:].tolist(), strict=True)]
 
     def encode(self, text: str) -> np.ndarray:
-        return np.frombuffer(b"".join(map(self.__getitem__, self.split.findall(text))), "<i4")
+        return self.memory.ids(pa.array([text]))[0]
 
     def decode(self, ids: list[int]) -> bytes:
         return b"".join(map(self.bytes_of.__getitem__, ids))
@@ -127,13 +165,9 @@ def encode_texts(docs: DataFrame, ranks: str | None = None, id_col: str = "doc_i
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = encoder(path)
-        for part in text_slices(batches):
-            found = [own.encode(text or "") for text in part.column("text").to_pylist()]
-            ends = np.cumsum([0, *map(len, found)], dtype=np.int32)
-            ids = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([np.empty(0, "<i4"), *found])))
-            yield pa.RecordBatch.from_arrays([part.column("id"), ids], ["id", "ids"])
-            if len(own) > REMEMBERED:
-                own.clear()
+        for part in text_slices(batches, most=SLICE):
+            ids, begin = own.memory.ids(part.column("text"))
+            yield pa.RecordBatch.from_arrays([part.column("id"), pa.ListArray.from_arrays(pa.array(begin, pa.int32()), pa.array(ids))], ["id", "ids"])
 
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     kind = rows.schema["id"].dataType.simpleString()

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from quayside.session import shared_dir
 
-#: Characters of text that one slice of an Arrow batch holds at most, unless one text alone is longer.
-SLICE_BYTES = 8_000_000
+#: Bytes of text that one slice of an Arrow batch holds at most, unless one text alone is longer.
+SLICE_BYTES = 2_000_000
 
 
 def cut(df: DataFrame) -> DataFrame:
@@ -21,18 +21,25 @@ def cut(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def text_slices(batches: Iterator[pa.RecordBatch], text_col: str = "text") -> Iterator[pa.RecordBatch]:
-    """Slice batches so that each slice holds few bytes of text; very long texts come alone."""
+def array_slices(texts: pa.Array, most: int = SLICE_BYTES) -> Iterator[pa.Array]:
+    """Slice texts so that each slice holds few bytes; very long texts come alone."""
+    start, held = 0, 0
+    for i, n in enumerate(pc.fill_null(pc.binary_length(texts), 0).to_pylist()):
+        if held and held + n > most:
+            yield texts.slice(start, i - start)
+            start, held = i, 0
+        held += n
+    if len(texts) > start:
+        yield texts.slice(start)
+
+
+def text_slices(batches: Iterator[pa.RecordBatch], text_col: str = "text", most: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """Slice batches as ``array_slices`` does their texts."""
     for batch in batches:
-        lengths = pc.fill_null(pc.binary_length(batch.column(text_col)), 0).to_pylist()
-        start, held = 0, 0
-        for i, n in enumerate(lengths):
-            if held and held + n > SLICE_BYTES:
-                yield batch.slice(start, i - start)
-                start, held = i, 0
-            held += n
-        if len(lengths) > start:
-            yield batch.slice(start)
+        start = 0
+        for part in array_slices(batch.column(text_col), most):
+            yield batch.slice(start, len(part))
+            start += len(part)
 
 
 def connected_components(links: DataFrame, max_rounds: int = 50) -> DataFrame:

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quayside.llm import bpe, exact_dedup, packing
+from quayside.llm import bpe, exact_dedup, near_dedup, near_vectors, packing, pii, toxicity
+from quayside.llm.hashing import held_out
 from quayside.sources.tables import read_table
 
 
@@ -27,3 +28,33 @@ def byte_tokens(spark: SparkSession, root: str, ranks: str | None = None) -> Dat
 def packed_sequences(spark: SparkSession, root: str, tokenizer: str | None = None) -> DataFrame:
     """Where each piece of each document lies in training sequences of 4096 tokens."""
     return packing.pack_documents(read_table(spark, root, "documents"), tokenizer)
+
+
+def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
+    """For every document, its group of near copies, of which the one with the smallest id stays."""
+    return near_dedup.near_groups(read_table(spark, root, "documents"))
+
+
+def near_duplicate_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """Links between embeddings with a cosine of 0.95 or more, and the groups that they form."""
+    return near_vectors.vector_links(read_table(spark, root, "embeddings"))
+
+
+def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
+    """A score for every document; ids marked ``held_out`` took no part in the fit."""
+    docs = read_table(spark, root, "documents")
+    scored = toxicity.add_scores(docs.select("doc_id", "text"), toxicity.train(docs, read_table(spark, root, "labels")))
+    return scored.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def personal_data_spans(spark: SparkSession, root: str) -> DataFrame:
+    """Counts and positions of personal data in every document."""
+    found = pii.find_personal_data(read_table(spark, root, "documents").select("doc_id", "text"))
+
+    def joined(spans):
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))), ",")
+
+    base = F.filter("found", lambda s: s["kind"] != "other")
+    return found.select(
+        "doc_id", *[F.size(F.filter("found", lambda s, k=kind: s["kind"] == k)).cast("long").alias(f"n_{kind}") for kind in pii.KINDS[:4]],
+        F.sha2(joined(base), 256).alias("base_sha256"), joined(F.col("found")).alias("spans"))

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quayside.llm.common import connected_components, cut, text_slices
-from quayside.llm.hashing import ODD, hashed, mix
+from quayside.llm.hashing import BLANKS, ODD, Words, distinct, mix
 
 WORDS = 5
 THRESHOLD = 0.8
@@ -41,20 +41,28 @@ _PLAIN = (_LOG_C - _R * (1 - _BETA)).astype(np.float32)  # the draw of a shingle
 _TURN = _RNG.integers(1, 2 ** 63, SAMPLES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
-def shingles(text: str) -> tuple[np.ndarray, np.ndarray]:
-    """The different shingles as sorted 32-bit hashes, and their counts, up to 255.
+def shingles(texts: pa.Array) -> list[tuple[np.ndarray, np.ndarray]]:
+    """For each text, its different shingles as sorted 32-bit hashes, and their counts, up to 255.
 
-    Words are cut at white space, without regard to case. A shorter text is one shingle.
+    Words are cut at spaces and line breaks, without regard to case. A shorter text is one shingle.
     """
-    h = hashed(text.lower().split())
-    if not len(h):
-        return np.empty(0, np.uint32), np.empty(0, np.uint8)
-    n = max(1, len(h) - WORDS + 1)
-    s = np.zeros(n, np.uint64)
-    for k in range(min(WORDS, len(h))):
-        s = (s + h[k:k + n]) * ODD
-    found, count = np.unique((mix(s) >> np.uint64(32)).astype(np.uint32), return_counts=True)
-    return found, np.minimum(count, 255).astype(np.uint8)
+    words = Words(texts, BLANKS)
+    h, out = words.hashes(), []
+    rolled = np.zeros(max(0, len(h) - WORDS + 1), np.uint64)
+    for k in range(WORDS):
+        rolled = (rolled + h[k:k + len(rolled)]) * ODD
+    rolled = (mix(rolled) >> np.uint64(32)).astype(np.uint32)
+    for a, b in zip(words.first[:-1].tolist(), words.first[1:].tolist(), strict=True):
+        if b - a >= WORDS:
+            s = np.sort(rolled[a:b - WORDS + 1])
+            new = np.flatnonzero(np.append(True, s[1:] != s[:-1]))
+            out.append((s[new], np.minimum(np.diff(np.append(new, len(s))), 255).astype(np.uint8)))
+        else:
+            one = np.zeros(1, np.uint64)
+            for x in h[a:b]:
+                one = (one + x) * ODD
+            out.append(((mix(one) >> np.uint64(32)).astype(np.uint32)[:int(b > a)], np.ones(int(b > a), np.uint8)))
+    return out
 
 
 def weigh(found: np.ndarray, count: np.ndarray, rarity: np.ndarray) -> np.ndarray:
@@ -92,9 +100,9 @@ def rarity_table(texts: DataFrame) -> np.ndarray:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         have, documents = np.zeros(2 ** SLOT_BITS, np.int64), 0
         for part in text_slices(batches):
-            for text in part.column("text").to_pylist():
-                have[np.unique(shingles(text or "")[0] >> np.uint32(32 - SLOT_BITS))] += 1
-                documents += 1
+            for found, _ in shingles(part.column("text")):
+                have[distinct(found >> np.uint32(32 - SLOT_BITS))] += 1
+            documents += len(part)
         slot = np.flatnonzero(have)
         yield pa.RecordBatch.from_pydict({"slot": np.r_[-1, slot], "n": np.r_[documents, have[slot]]})
 
@@ -119,15 +127,14 @@ def near_groups(docs: DataFrame, threshold: float = THRESHOLD, id_col: str = "do
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_slices(batches):
             digests, bands = [], []
-            for text in part.column("text").to_pylist():
-                found, count = shingles(text or "")
+            for found, count in shingles(part.column("text")):
                 digests.append(blake2b(found.tobytes() + count.tobytes(), digest_size=16).digest() if len(found) else None)
                 bands.append(signature(found, weigh(found, count, rarity.value)) if len(found) else None)
             yield pa.RecordBatch.from_pydict({"id": part.column("id"), "digest": pa.array(digests, pa.binary()), "bands": pa.array(bands, pa.list_(pa.int64()))})
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_slices(batches):
-            own = [shingles(text or "") for text in part.column("text").to_pylist()]
+            own = shingles(part.column("text"))
             yield pa.RecordBatch.from_pydict({"id": part.column("id"), "found": pa.array([f.tobytes() for f, _ in own], pa.binary()), "count": pa.array([c.tobytes() for _, c in own], pa.binary())})
 
     @F.arrow_udf("double")

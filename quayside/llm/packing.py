@@ -22,38 +22,28 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quayside.llm.common import cut, text_slices
+from quayside.llm.stretches import Memory
 
 MAX_TOKENS = 4096
 END_ID = 1
 #: Classes of length for which patterns are enumerated.
 BINS = 128
-REMEMBERED = 500_000
+#: Bytes of text that are worked on at once.
+SLICE = 24_000_000
 
 
-class WordIds(dict):
-    """Maps a stretch of text without blanks to its ids, packed as unsigned 32-bit integers.
+@lru_cache(maxsize=2)
+def word_ids(path: str) -> Memory:
+    """Ids by a tokenizer file, one memory for each Python worker.
 
     The tokenizer drops white space and never joins across it, so a text's ids are those of its
     stretches in order.
     """
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # the tasks are the parallel part
+    from tokenizers import Tokenizer
 
-    def __init__(self, path: str) -> None:
-        from tokenizers import Tokenizer
-
-        super().__init__()
-        self.tokenizer = Tokenizer.from_file(path)
-
-    def __missing__(self, word: str) -> bytes:
-        ids = self[word] = np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
-        return ids
-
-    def encode(self, text: str) -> bytes:
-        return b"".join(map(self.__getitem__, text.replace("\n", " ").split(" ")))
-
-
-@lru_cache(maxsize=2)
-def word_ids(path: str) -> WordIds:
-    return WordIds(path)
+    tokenizer = Tokenizer.from_file(path)
+    return Memory(lambda texts: [np.array(e.ids, "<u4").tobytes() for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)])
 
 
 def tokenizer_file(folder: str | None = None) -> str:
@@ -65,10 +55,11 @@ def token_pieces(docs: DataFrame, tokenizer: str, max_tokens: int, keep_ids: boo
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own, part, met = word_ids(tokenizer), TaskContext.get().partitionId(), np.zeros(max_tokens + 1, np.int64)
         end = np.array([END_ID], "<u4").tobytes()
-        for rows in text_slices(batches):
+        for rows in text_slices(batches, most=SLICE):
             out: list[tuple] = []
-            for doc, text in zip(rows.column("id").to_pylist(), rows.column("text").to_pylist(), strict=True):
-                ids = own.encode(text or "") + end
+            found, begin = own.ids(rows.column("text"))
+            for doc, a, b in zip(rows.column("id").to_pylist(), begin[:-1].tolist(), begin[1:].tolist(), strict=True):
+                ids = found[a:b].tobytes() + end
                 for piece, at in enumerate(range(0, len(ids), 4 * max_tokens)):
                     held = ids[at:at + 4 * max_tokens]
                     n = len(held) // 4
@@ -76,8 +67,6 @@ def token_pieces(docs: DataFrame, tokenizer: str, max_tokens: int, keep_ids: boo
                     met[n] += 1
             columns = list(zip(*out, strict=True))
             yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, arrow, strict=True)], schema=arrow)
-            if len(own) > REMEMBERED:
-                own.clear()
 
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     kind = rows.schema["id"].dataType.simpleString()

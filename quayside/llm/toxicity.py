@@ -18,42 +18,45 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quayside.llm.hashing import LETTERS, REMEMBERED, checksum, labelled_sample, mix, pairs
+from quayside.llm.common import array_slices
+from quayside.llm.hashing import NO_LETTERS, Words, distinct, labelled_sample, pairs
 
 #: Labelled texts that a fit reads at most.
 MOST_LABELLED = 16_000
 BITS = 20
-#: Letters from a word's start that count as a stem of it.
+#: Bytes from a word's start that count as a stem of it.
 STEMS = (4, 5, 6, 7)
 ALPHA, BETA, L1, L2, PASSES = 0.3, 1.0, 2.0, 1.0, 3
 
 
-class Forms(dict):
-    """Maps a word to the packed hashes of itself and its stems."""
+def features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Text numbers and feature indices below ``2 ** BITS``, for each occurrence.
 
-    def __missing__(self, word: str) -> bytes:
-        found = self[word] = np.array([checksum(word), *(checksum(word[:n]) for n in STEMS)], np.uint64).tobytes()
-        return found
+    Features are words, stems, adjacent pairs, and pairs that skip one word.
+    """
+    words = Words(texts, NO_LETTERS)
+    h, owner = words.hashes(), words.owner
+    near, skip = owner[1:] == owner[:-1], owner[2:] == owner[:-2]
+    found = np.concatenate([
+        h, *(words.hashes(n) for n in STEMS), pairs(h[:-1], h[1:])[near], pairs(h[:-2] + np.uint64(1), h[2:])[skip]])
+    owners = np.concatenate([owner, *[owner] * len(STEMS), owner[1:][near], owner[2:][skip]])
+    return owners, (found >> np.uint64(64 - BITS)).astype(np.int64)
 
 
-FORMS = Forms()
-
-
-def features(text: str) -> np.ndarray:
-    """Indices below ``2 ** BITS`` of words, stems, adjacent pairs, and pairs that skip one word; not unique."""
-    if len(FORMS) > REMEMBERED:
-        FORMS.clear()
-    words = LETTERS.findall(text.lower())
-    forms = np.frombuffer(b"".join(map(FORMS.__getitem__, words)), np.uint64).reshape(len(words), 1 + len(STEMS))
-    h = forms[:, 0]
-    found = np.concatenate([mix(forms.ravel()), pairs(h[:-1], h[1:]), pairs(h[:-2] + np.uint64(1), h[2:])])
-    return (found >> np.uint64(64 - BITS)).astype(np.int64)
+def once_each(owner: np.ndarray, index: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each feature once per text, in the order of texts."""
+    both = distinct(owner << BITS | index)
+    return both >> BITS, both & (2 ** BITS - 1)
 
 
 def fit(rows: pd.DataFrame) -> pd.DataFrame:
     """Non-zero weights by index; index -1 has the intercept."""
-    texts = [np.unique(features(t)) for t in rows["text"]]
     y = rows["label"].to_numpy(float)
+    texts: list[np.ndarray] = []
+    for at in range(0, len(y), 500):
+        part = rows["text"].iloc[at:at + 500]
+        owner, index = once_each(*features(pa.array(part, pa.string())))
+        texts += np.split(index, np.searchsorted(owner, np.arange(1, len(part))))
     z, n = np.zeros(2 ** BITS), np.zeros(2 ** BITS)
     share = (y.sum() + 0.5) / (len(y) + 2)
     base = np.log(share / (1 - share))
@@ -89,11 +92,13 @@ def add_scores(docs: DataFrame, model: dict[int, float], text_col: str = "text",
     def score(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         w = sent.value
         for batch in texts:
-            out = []
-            for text in batch:
-                i = features(text.as_py() or "")
-                out.append(base + float(w[np.unique(i[w[i] != 0])].sum()))
-            yield pa.array(1 / (1 + np.exp(-np.clip(np.array(out, float), -35, 35))), pa.float64())
+            total = [np.empty(0)]
+            for part in array_slices(batch):
+                owner, index = features(part)
+                used = w[index] != 0
+                owner, index = once_each(owner[used], index[used])
+                total.append(base + np.bincount(owner, w[index], len(part)))
+            yield pa.array(1 / (1 + np.exp(-np.clip(np.concatenate(total), -35, 35))), pa.float64())
 
     return docs.withColumn(name, score(text_col))
 
