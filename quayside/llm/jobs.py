@@ -54,7 +54,10 @@ def personal_data_spans(spark: SparkSession, root: str) -> DataFrame:
     def joined(spans):
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))), ",")
 
+    def count(kind):
+        return F.size(F.filter("found", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
     base = F.filter("found", lambda s: s["kind"] != "other")
     return found.select(
-        "doc_id", *[F.size(F.filter("found", lambda s, k=kind: s["kind"] == k)).cast("long").alias(f"n_{kind}") for kind in pii.KINDS[:4]],
+        "doc_id", *map(count, pii.KINDS[:4]),
         F.sha2(joined(base), 256).alias("base_sha256"), joined(F.col("found")).alias("spans"))
