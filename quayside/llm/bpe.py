@@ -27,7 +27,7 @@ from quayside.llm.stretches import Memory
 #: How texts are split before merging: contractions, words, numbers, other signs, white space.
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 #: Bytes of text that are worked on at once.
-SLICE = 24_000_000
+SLICE = 16_000_000
 WORD = 256
 
 

@@ -70,7 +70,7 @@ class Words:
         _, offsets, data = texts.buffers()
         offsets = np.frombuffer(offsets, np.int64)[texts.offset:texts.offset + len(texts) + 1]
         data = np.frombuffer(data or b"", np.uint8)[offsets[0]:offsets[-1]]
-        offsets = offsets - offsets[0]
+        self.data, self.offsets = data, (offsets := offsets - offsets[0])
         inside = np.zeros(len(data) + 2, bool)
         inside[1:-1] = ~separators[data]
         edge = np.zeros(len(data) + 1, bool)
@@ -87,6 +87,11 @@ class Words:
         end = self.end if most is None else np.minimum(self.start + most, self.end)
         return mix((self.sums[end] - self.sums[self.start]) * self.inverse[self.start])
 
+    def tails(self, most: int) -> np.ndarray:
+        """Hashes of the last ``most`` bytes of each word."""
+        start = np.maximum(self.end - most, self.start)
+        return mix((self.sums[self.end] - self.sums[start]) * self.inverse[start])
+
 
 BYTES = np.random.default_rng(3).integers(1, 2 ** 63, 256, np.uint64)
 BLANKS = np.arange(256) <= 32

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quayside.llm import bpe, exact_dedup, near_dedup, near_vectors, packing, pii, toxicity
+from quayside.llm import bpe, exact_dedup, near_dedup, near_vectors, packing, passages, pii, quality, toxicity
 from quayside.llm.hashing import held_out
 from quayside.sources.tables import read_table
 
@@ -61,3 +61,17 @@ def personal_data_spans(spark: SparkSession, root: str) -> DataFrame:
     return found.select(
         "doc_id", *map(count, pii.KINDS[:4]),
         F.sha2(joined(base), 256).alias("base_sha256"), joined(F.col("found")).alias("spans"))
+
+
+def quality_grades(spark: SparkSession, root: str) -> DataFrame:
+    """Expected grade of every document: 0 for poor text, 1 for good text that is toxic, 2 for the rest."""
+    docs = read_table(spark, root, "documents")
+    grade = F.col("quality") * (2 - F.col("toxic"))
+    graded = quality.add_grades(docs.select("doc_id", "text"), quality.train(docs, read_table(spark, root, "labels"), grade))
+    return graded.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "expected_grade", "top_probability",
+                         (F.col("top_probability") >= 0.5).alias("selected"))
+
+
+def shared_passages(spark: SparkSession, root: str) -> DataFrame:
+    """Where each passage of twenty words or more stands that several documents share."""
+    return passages.shared_passages(read_table(spark, root, "documents"))

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import os
 import zlib
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -29,7 +30,7 @@ END_ID = 1
 #: Classes of length for which patterns are enumerated.
 BINS = 128
 #: Bytes of text that are worked on at once.
-SLICE = 24_000_000
+SLICE = 16_000_000
 
 
 @lru_cache(maxsize=2)
@@ -43,7 +44,7 @@ def word_ids(path: str) -> Memory:
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(path)
-    return Memory(lambda texts: [np.array(e.ids, "<u4").tobytes() for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)])
+    return Memory(lambda texts: [array("I", e.ids).tobytes() for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)])
 
 
 def tokenizer_file(folder: str | None = None) -> str:

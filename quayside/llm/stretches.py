@@ -18,13 +18,15 @@ REMEMBERED = 600_000
 #: Bytes that may begin a white-space character, in UTF-8.
 _BLANK = np.zeros(256, bool)
 _BLANK[[*range(9, 14), *range(28, 33), 0xC2, 0xE1, 0xE2, 0xE3]] = True
+_STOP = np.isin(np.arange(256), [ord(","), ord(".")])
+_LETTER = np.array([b < 128 and chr(b).isalpha() for b in range(256)])
 
 
 def cut_stretches(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
     """All stretches of ``texts`` in order, and where each text's stretches begin in them (one entry more).
 
     A stretch begins at each text and at each space or line break that is the last white space before
-    a word, so it keeps what stands before its word. Null texts count as empty.
+    a word, so it keeps what stands before its word. A comma or full stop after a letter begins one too. Null texts count as empty.
     """
     texts = pa.concat_arrays([pc.fill_null(texts, "").cast(pa.large_string())])
     _, offsets, data = texts.buffers()
@@ -35,6 +37,7 @@ def cut_stretches(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
     if len(data):
         cut[:-2] = ((data[:-1] == 32) | (data[:-1] == 10)) & ~_BLANK[data[1:]]
         cut[np.maximum(offsets[1:] - 1, 0)] = False  # white space that ends a text
+        cut[1:-1] |= _STOP[data[1:]] & _LETTER[data[:-1]]
     cut[offsets[:-1]] = True
     cut[-1] = False
     starts = np.flatnonzero(cut)
