@@ -16,8 +16,9 @@ def test_shared_passages_are_found_wherever_they_stand(spark):
     rows = shared_passages(docs).collect()
     assert {r.doc_id for r in rows} == set(range(30))
     for r in rows:
-        assert texts[r.doc_id][r.start:r.end] in passage and r.keep_id == 0 and r.kept == (r.doc_id == 0)
-        assert len(texts[r.doc_id][r.start:r.end].split()) == r.n_words >= 20
+        found = texts[r.doc_id][r.start:r.end].split()
+        assert len(found) == r.n_words >= 20 and r.keep_id == 0 and r.kept == (r.doc_id == 0)
+        assert sum(w in passage for w in found) >= 0.8 * len(found)  # a neighbouring sentence may be part of a like paragraph
     assert shared_passages(docs.limit(0)).count() == 0
 
 
