@@ -27,7 +27,7 @@ from quayside.llm.stretches import Memory
 #: How texts are split before merging: contractions, words, numbers, other signs, white space.
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 #: Bytes of text that are worked on at once.
-SLICE = 16_000_000
+SLICE = 8_000_000
 WORD = 256
 
 
@@ -67,7 +67,6 @@ class Encoder:
 
     def __init__(self, ranks: dict[bytes, int]) -> None:
         self.ranks, self.split = ranks, regex.compile(SPLIT)
-        self.bytes_of = {rank: token for token, rank in ranks.items()}
         self.of_byte = np.array([ranks[bytes([b])] for b in range(256)], np.int64)
         merges = sorted((ranks[t[:k]] << 32 | ranks[t[k:]], r) for t, r in ranks.items()
                         for k in range(1, len(t)) if t[:k] in ranks and t[k:] in ranks)
@@ -140,15 +139,22 @@ class Encoder:
     def encode(self, text: str) -> np.ndarray:
         return self.memory.ids(pa.array([text]))[0]
 
-    def decode(self, ids: list[int]) -> bytes:
-        return b"".join(map(self.bytes_of.__getitem__, ids))
+
+def read_ranks(path: str) -> dict[bytes, int]:
+    with open(path, "rb") as lines:
+        return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
 
 
 @lru_cache(maxsize=2)
 def encoder(path: str) -> Encoder:
     """The encoder of a rank file, one for each Python worker."""
-    with open(path, "rb") as lines:
-        return Encoder({base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)})
+    return Encoder(read_ranks(path))
+
+
+@lru_cache(maxsize=2)
+def token_bytes(path: str) -> dict[int, bytes]:
+    """The bytes of each token of a rank file."""
+    return {rank: token for token, rank in read_ranks(path).items()}
 
 
 def rank_file(folder: str | None = None) -> str:
@@ -180,7 +186,7 @@ def decode_ids(encoded: DataFrame, ranks: str | None = None, ids_col: str = "ids
 
     @F.arrow_udf("binary")
     def decoded(ids: pa.Array) -> pa.Array:
-        own = encoder(path)
-        return pa.array([None if x is None else own.decode(x.values.to_numpy().tolist() if len(x) else []) for x in ids], pa.binary())
+        token = token_bytes(path).__getitem__
+        return pa.array([None if not x.is_valid else b"".join(map(token, x.values.to_numpy(zero_copy_only=False).tolist())) for x in ids], pa.binary())
 
     return encoded.withColumn("decoded", decoded(ids_col))

@@ -30,7 +30,7 @@ END_ID = 1
 #: Classes of length for which patterns are enumerated.
 BINS = 128
 #: Bytes of text that are worked on at once.
-SLICE = 16_000_000
+SLICE = 8_000_000
 
 
 @lru_cache(maxsize=2)

@@ -13,7 +13,9 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 #: Different stretches that a Python worker remembers before it starts anew.
-REMEMBERED = 600_000
+REMEMBERED = 500_000
+#: New stretches that are encoded at once.
+AT_ONCE = 50_000
 
 #: Bytes that may begin a white-space character, in UTF-8.
 _BLANK = np.zeros(256, bool)
@@ -59,7 +61,9 @@ class Memory(dict):
         words, first = cut_stretches(texts)
         different = words.dictionary.to_pylist()
         new = [w for w in different if w not in self]
-        self.update(zip(new, self.encode(new), strict=True))
+        for at in range(0, len(new), AT_ONCE):
+            part = new[at:at + AT_ONCE]
+            self.update(zip(part, self.encode(part), strict=True))
         packed = list(map(self.__getitem__, different))
         ends = np.cumsum([0, *map(len, packed)]) // 4
         lists = pa.LargeListArray.from_arrays(pa.array(ends, pa.int64()), pa.array(np.frombuffer(b"".join(packed), np.int32)))
