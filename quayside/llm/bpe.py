@@ -16,6 +16,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -152,18 +153,28 @@ def encoder(path: str) -> Encoder:
 
 
 @lru_cache(maxsize=2)
-def token_bytes(path: str) -> dict[int, bytes]:
-    """The bytes of each token of a rank file."""
-    return {rank: token for token, rank in read_ranks(path).items()}
+def token_bytes(path: str) -> pa.Array:
+    """The bytes of each token of a rank file, by id."""
+    known = {rank: token for token, rank in read_ranks(path).items()}
+    return pa.array([known.get(i) for i in range(max(known) + 1)], pa.large_binary())
+
+
+def join_tokens(path: str, ids: np.ndarray, begin: np.ndarray) -> pa.Array:
+    """The bytes of several runs of ids, which begin at ``begin`` (one entry more)."""
+    _, offsets, data = token_bytes(path).take(pa.array(ids)).buffers()
+    ends = np.frombuffer(offsets, np.int64)[begin] if len(ids) else np.zeros(len(begin), np.int64)
+    return pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(begin) - 1, [None, pa.py_buffer(ends), data or pa.py_buffer(b"")]).cast(pa.binary())
 
 
 def rank_file(folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
 
 
-def encode_texts(docs: DataFrame, ranks: str | None = None, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def encode_texts(docs: DataFrame, ranks: str | None = None, id_col: str = "doc_id", text_col: str = "text", decoded: bool = False) -> DataFrame:
     """One row per input row: its id and ``ids``, the tokens of the whole text.
 
+    With ``decoded``, also what ``decode_ids`` would add, from the same tasks.
+
     ``ranks`` is the path of a rank file that every executor can open. A null text counts as empty
     and has no tokens. Repeated rows give repeated results; other columns are ignored.
     """
@@ -173,11 +184,12 @@ def encode_texts(docs: DataFrame, ranks: str | None = None, id_col: str = "doc_i
         own = encoder(path)
         for part in text_slices(batches, most=SLICE):
             ids, begin = own.memory.ids(part.column("text"))
-            yield pa.RecordBatch.from_arrays([part.column("id"), pa.ListArray.from_arrays(pa.array(begin, pa.int32()), pa.array(ids))], ["id", "ids"])
+            columns = {"id": part.column("id"), "ids": pa.ListArray.from_arrays(pa.array(begin, pa.int32()), pa.array(ids))}
+            yield pa.RecordBatch.from_pydict(columns | ({"decoded": join_tokens(path, ids, begin)} if decoded else {}))
 
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     kind = rows.schema["id"].dataType.simpleString()
-    return rows.mapInArrow(run, f"id {kind}, ids array<int>").withColumnRenamed("id", id_col)
+    return rows.mapInArrow(run, f"id {kind}, ids array<int>" + ", decoded binary" * decoded).withColumnRenamed("id", id_col)
 
 
 def decode_ids(encoded: DataFrame, ranks: str | None = None, ids_col: str = "ids") -> DataFrame:
@@ -185,8 +197,9 @@ def decode_ids(encoded: DataFrame, ranks: str | None = None, ids_col: str = "ids
     path = ranks or rank_file()
 
     @F.arrow_udf("binary")
-    def decoded(ids: pa.Array) -> pa.Array:
-        token = token_bytes(path).__getitem__
-        return pa.array([None if not x.is_valid else b"".join(map(token, x.values.to_numpy(zero_copy_only=False).tolist())) for x in ids], pa.binary())
+    def joined(ids: pa.Array) -> pa.Array:
+        begin = np.append(0, np.cumsum(pc.fill_null(pc.list_value_length(ids), 0).to_numpy()))
+        found = join_tokens(path, ids.flatten().to_numpy(), begin)
+        return pc.if_else(ids.is_valid(), found, None)
 
-    return encoded.withColumn("decoded", decoded(ids_col))
+    return encoded.withColumn("decoded", joined(ids_col))

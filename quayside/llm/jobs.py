@@ -18,7 +18,7 @@ def exact_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
 
 def byte_tokens(spark: SparkSession, root: str, ranks: str | None = None) -> DataFrame:
     """Token counts of every document, with digests of its ids and of the text that they decode to."""
-    encoded = bpe.decode_ids(bpe.encode_texts(read_table(spark, root, "documents"), ranks), ranks)
+    encoded = bpe.encode_texts(read_table(spark, root, "documents"), ranks, decoded=True)
     return encoded.select(
         "doc_id", F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),

@@ -25,6 +25,8 @@ def test_ids_and_round_trip(spark, known):
         text = TEXTS[r.doc_id or 0]
         assert r.ids == known.encode_ordinary(text)
         assert bytes(r.decoded) == text.encode()
+    together = bpe.encode_texts(docs, decoded=True).collect()
+    assert sorted((str(r.doc_id), bytes(r.decoded)) for r in together) == sorted((str(r.doc_id), bytes(r.decoded)) for r in got)
     assert bpe.encode_texts(docs.limit(0)).count() == 0
 
 
