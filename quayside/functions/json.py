@@ -11,8 +11,15 @@ from pyspark.sql import functions as F
 
 
 def parse_json_or_null(text: Column) -> Column:
-    """VARIANT of ``text``, null when it is not valid JSON."""
-    return F.try_parse_json(text)
+    """VARIANT of ``text``, null when it is not one valid JSON document.
+
+    The parser stops at the end of the first document and would accept any text behind it. So the
+    text is parsed as the first of two array elements; the second, a hash of the text, is only
+    found in its place if nothing else follows the document.
+    """
+    mark = F.sha2(text, 256)
+    both = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"'), mark, F.lit('"]')))
+    return F.when(F.try_variant_get(both, "$[1]", "string") == mark, F.try_variant_get(both, "$[0]", "variant"))
 
 
 def json_type(variant: Column, path: str) -> Column:

@@ -16,11 +16,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quayside.functions.json import is_object, json_string
+from quayside.functions.json import is_object, json_string, parse_json_or_null
+from quayside.session import shared_dir
 
 HIERARCHY_TYPES = ("org", "workspace", "environment")
-# Deepest hierarchy the path walk follows; deeper chains are reported as unresolved.
-MAX_DEPTH = 64
 
 
 def of_type(resources: DataFrame, kind: str) -> DataFrame:
@@ -45,7 +44,7 @@ def property_string(doc: Column, path: str) -> Column:
 
 def listing_status(resources: DataFrame) -> DataFrame:
     """Classify each listing's properties: 'ok' (a JSON object), 'missing' (null) or 'malformed'."""
-    doc = F.try_parse_json(F.col("properties"))
+    doc = parse_json_or_null(F.col("properties"))
     status = (F.when(F.col("properties").isNull(), F.lit("missing"))
               .when(is_object(doc), F.lit("ok")).otherwise(F.lit("malformed")))
     return resources.select(
@@ -60,23 +59,29 @@ def listing_status(resources: DataFrame) -> DataFrame:
 def resource_paths(resources: DataFrame) -> DataFrame:
     """Dotted path, depth and ancestors (root first) of every org, workspace and environment.
 
-    A recursive query walks down from the roots one level per step; nodes whose chain reaches
-    a missing parent or loops are never reached and get nulls.
+    Every round joins each node's known stretch of ancestors with that of the topmost one, so
+    stretches double and the rounds grow with the logarithm of the depth. Nodes whose chain reaches
+    a missing parent or loops never arrive at a root and get nulls.
     """
+    shared_dir(resources.sparkSession)
     nodes = resources.where(F.col("resource_type").isin(*HIERARCHY_TYPES)).select(
         "id", "resource_type", "name", "parent_id")
-    walked = nodes.sparkSession.sql(
-        f"""WITH RECURSIVE walk(id, path, depth, ancestors) AS (
-              SELECT id, name, 0, CAST(array() AS ARRAY<STRING>) FROM {{nodes}} WHERE parent_id IS NULL
-              UNION ALL
-              SELECT n.id, w.path || '.' || n.name, w.depth + 1, array_append(w.ancestors, w.id)
-              FROM {{nodes}} n JOIN walk w ON n.parent_id = w.id
-              WHERE w.depth < {MAX_DEPTH})
-            SELECT id, path, depth, ancestors FROM walk""",
-        nodes=nodes,
-    )
-    return nodes.join(walked, "id", "left").select(
-        "id", "resource_type", "path", F.col("depth").cast("int").alias("depth"), "ancestors")
+    known = nodes.select(
+        "id", F.col("name").alias("path"), F.col("parent_id").alias("up"),
+        F.when(F.col("parent_id").isNull(), F.array().cast("array<string>")).otherwise(F.array("parent_id")).alias("ancestors"),
+    ).checkpoint()
+    arrived = known.where("up IS NULL").count()
+    while True:
+        above = known.select(F.col("id").alias("up"), F.col("path").alias("_path"), F.col("up").alias("_up"), F.col("ancestors").alias("_ancestors"))
+        known = known.where("up IS NULL").unionByName(
+            known.where("up IS NOT NULL").join(above, "up").select(
+                "id", F.concat("_path", F.lit("."), "path").alias("path"), F.col("_up").alias("up"),
+                F.concat("_ancestors", "ancestors").alias("ancestors"))).checkpoint()
+        before, arrived = arrived, known.where("up IS NULL").count()
+        if arrived == before:  # a deeper chain would have had nodes that arrived in this round
+            break
+    walked = known.where("up IS NULL").select("id", "path", F.size("ancestors").alias("depth"), "ancestors")
+    return nodes.join(walked, "id", "left").select("id", "resource_type", "path", "depth", "ancestors")
 
 
 def environment_orgs(resources: DataFrame, paths: DataFrame) -> DataFrame:
@@ -133,7 +138,7 @@ def first_by_name(items: DataFrame, scope: str, id_col: str = "id") -> DataFrame
 def group_members(resources: DataFrame) -> DataFrame:
     """``(group_id, user_id)`` from each group's ``users`` list; unreadable lists give no members."""
     groups = of_type(resources, "group")
-    users = F.try_variant_get(F.try_parse_json(F.col("properties")), "$.users", "array<string>")
+    users = F.try_variant_get(parse_json_or_null(F.col("properties")), "$.users", "array<string>")
     return groups.select(F.col("id").alias("group_id"), F.explode(users).alias("user_id")).where(
         F.col("user_id").isNotNull()).distinct()
 
@@ -289,8 +294,8 @@ def inline_volumes(containers: DataFrame, resources: DataFrame) -> DataFrame:
     fields = F.from_json(F.col("properties"), "map<string,variant>")
     volumes = of_type(resources, "volume").select(
         F.col("id").alias("volume_id"), F.col("name").alias("volume_name"),
-        F.try_variant_get(F.try_parse_json(F.col("properties")), "$.type", "string").alias("volume_type"),
-        F.when(is_object(F.try_parse_json(F.col("properties"))),
+        F.try_variant_get(parse_json_or_null(F.col("properties")), "$.type", "string").alias("volume_type"),
+        F.when(is_object(parse_json_or_null(F.col("properties"))),
                F.to_json(F.map_filter(fields, lambda k, _: k != "provider"))).alias("definition"),
         F.lit(True).alias("found"),
     )
@@ -304,7 +309,7 @@ def inline_volumes(containers: DataFrame, resources: DataFrame) -> DataFrame:
 
 def provider_settings(resources: DataFrame) -> DataFrame:
     """Per provider: ``provider_type``, ``registry_prefix`` and the list of network names."""
-    doc = F.try_parse_json(F.col("properties"))
+    doc = parse_json_or_null(F.col("properties"))
     return of_type(resources, "provider").select(
         F.col("id").alias("provider_id"),
         F.try_variant_get(doc, "$.provider_type", "string").alias("provider_type"),
@@ -348,7 +353,7 @@ def migration_specs(events: DataFrame, containers: DataFrame, resources: DataFra
     """New container spec for each migrate request, or the first reason it cannot be built."""
     requests = distinct_events(events, "container.migrate").select(
         "event_id", "environment_id", "provider_id",
-        json_string(F.try_parse_json(F.col("resource")), "$.id").alias("container_id"))
+        json_string(parse_json_or_null(F.col("resource")), "$.id").alias("container_id"))
     envs = of_type(resources, "environment").select(F.col("id").alias("environment_id"), F.lit(True).alias("_env"))
     cons = containers.select(F.col("id").alias("container_id"), F.col("properties.image").alias("_image"),
                              F.col("properties.network").alias("_network"),
@@ -419,7 +424,7 @@ def translate_lambdas(lambdas: DataFrame, resources: DataFrame) -> DataFrame:
 def promotion_plan(events: DataFrame, containers: DataFrame) -> DataFrame:
     """For each promote request: the same-named container in the target environment and its new values."""
     requests = distinct_events(events, "container.promote").select(
-        "event_id", "target_env_id", json_string(F.try_parse_json(F.col("resource")), "$.id").alias("source_id"))
+        "event_id", "target_env_id", json_string(parse_json_or_null(F.col("resource")), "$.id").alias("source_id"))
     sources = containers.select(F.col("id").alias("source_id"), F.col("name").alias("_name"),
                                 F.col("properties.image").alias("_image"), F.col("properties.env").alias("_env"))
     targets = first_by_name(containers, "environment_id").select(
@@ -437,8 +442,8 @@ def promotion_plan(events: DataFrame, containers: DataFrame) -> DataFrame:
 
 def image_patches(events: DataFrame) -> DataFrame:
     """Replace patches of ``image`` from update events: ``container_id, event_id, image``."""
-    doc = F.try_parse_json(F.col("resource"))
-    return events.where(F.col("action") == "container.update").dropDuplicates(["event_id", "resource"]).select(
+    doc = parse_json_or_null(F.col("resource"))
+    return distinct_events(events, "container.update").select(
         json_string(doc, "$.id").alias("container_id"), "event_id",
         json_string(doc, "$.properties.image").alias("image")).where(
         F.col("container_id").isNotNull() & F.col("image").isNotNull())
@@ -473,7 +478,7 @@ def asset_records(containers: DataFrame) -> DataFrame:
 
 def global_rate_limits(resources: DataFrame, plugin: str = "rate-limiting") -> DataFrame:
     """Gateway plugins named ``plugin`` whose object has no ``api_id`` key (an explicit null counts as a key)."""
-    doc = F.try_parse_json(F.col("properties"))
+    doc = parse_json_or_null(F.col("properties"))
     keys = F.json_object_keys(F.col("properties"))
     return of_type(resources, "gateway_plugin").where(
         is_object(doc) & (json_string(doc, "$.name") == plugin)
@@ -482,7 +487,7 @@ def global_rate_limits(resources: DataFrame, plugin: str = "rate-limiting") -> D
 
 def service_urls(resources: DataFrame) -> DataFrame:
     """``http://host:port`` of every provider from its public environment settings."""
-    doc = F.try_parse_json(F.col("properties"))
+    doc = parse_json_or_null(F.col("properties"))
     host = property_string(doc, "$.config.env.public.SERVICE_HOST")
     port = property_string(doc, "$.config.env.public.SERVICE_PORT")
     return of_type(resources, "provider").select("id", F.concat(F.lit("http://"), host, F.lit(":"), port).alias("url"))

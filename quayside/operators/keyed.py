@@ -157,13 +157,13 @@ def apply_value_changes(ch: DataFrame, prior: DataFrame | None = None) -> DataFr
     ch = ch.where(F.col("op").isin("set", "setnx", "setxx", "del"))
     anchors = _value_anchor(ch)
     if prior is not None:
-        start = anchors.join(prior.select("key", F.col("value").alias("_pv")), "key", "full")
+        start = anchors.join(prior.select("key", F.col("value").alias("_pv"), F.lit(True).alias("_ph")), "key", "full")
     else:
-        start = anchors.withColumn("_pv", F.lit(None).cast("string"))
+        start = anchors.withColumn("_pv", F.lit(None).cast("string")).withColumn("_ph", F.lit(None).cast("boolean"))
     start = start.select(
         "key", "_useq",
         F.when(F.col("_u").isNotNull(), F.col("_u.op") == "set")
-        .otherwise(F.lit(prior is not None) & F.col("_pv").isNotNull()).alias("_held"),
+        .otherwise(F.coalesce("_ph", F.lit(False))).alias("_held"),
         F.when(F.col("_u").isNotNull(), F.col("_u.value")).otherwise(F.col("_pv")).alias("_base"),
     )
     conditional = (

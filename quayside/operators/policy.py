@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quayside.functions.json import parse_json_or_null
+
 # Comparisons a limit rule may use; any other operator makes the outcome 'unknown'.
 OPERATORS = ("<=", "<", ">=", ">", "==", "!=")
 PROPERTY_PREFIX = "container.properties."
@@ -57,7 +59,7 @@ def limit_findings(events: DataFrame, rules: DataFrame) -> DataFrame:
         listed, ["environment_id", "action"])
     field = F.when(F.col("property").startswith(PROPERTY_PREFIX),
                    F.concat(F.lit("$.properties."), F.substring(F.col("property"), len(PROPERTY_PREFIX) + 1, 1 << 20)))
-    raw = pairs.withColumn("_raw", F.try_variant_get(F.try_parse_json(F.col("resource")), field, "variant")).withColumn(
+    raw = pairs.withColumn("_raw", F.try_variant_get(parse_json_or_null(F.col("resource")), field, "variant")).withColumn(
         "_kind", F.schema_of_variant(F.col("_raw")))
     kind = F.col("_kind")
     numeric = kind.isin("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT") | kind.startswith("DECIMAL")

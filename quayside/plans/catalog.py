@@ -368,7 +368,7 @@ walk(id, path, depth, ancestors) AS (
   SELECT id, name, 0, []::VARCHAR[] FROM nodes WHERE parent_id IS NULL
   UNION ALL
   SELECT n.id, w.path || '.' || n.name, w.depth + 1, list_append(w.ancestors, w.id)
-  FROM nodes n JOIN walk w ON n.parent_id = w.id WHERE w.depth < 64),
+  FROM nodes n JOIN walk w ON n.parent_id = w.id),
 paths AS (SELECT n.id, n.resource_type, w.path, CAST(w.depth AS INTEGER) AS depth, w.ancestors
           FROM nodes n LEFT JOIN walk w ON w.id = n.id)"""
 
