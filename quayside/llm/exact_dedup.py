@@ -23,6 +23,15 @@ def normalised(text: Column) -> Column:
     return F.regexp_replace(F.coalesce(text, F.lit("")), r"[\x20\x09-\x0D]+", " ")
 
 
+def frequent_digests(rows: DataFrame, support: float = SUPPORT) -> DataFrame:
+    """A superset of the digests that hold more than ``support`` of the rows, at most ``1 / support`` of them.
+
+    The search runs on their hexadecimal text, because binary values are not recognised as equal there.
+    """
+    found = rows.select(F.hex("digest").alias("digest")).stat.freqItems(["digest"], support)
+    return found.select(F.explode("digest_freqItems").alias("digest")).select(F.unhex("digest").alias("digest"))
+
+
 def exact_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                  support: float = SUPPORT) -> DataFrame:
     """One row per input row: ``id_col``, ``keep_id``, ``group_size``, ``kept``, ``digest``.
@@ -35,9 +44,8 @@ def exact_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
         F.col(id_col).alias("id"), F.unhex(F.sha2(normalised(F.col(text_col)), 256)).alias("digest"),
     ).withColumn("row", F.monotonically_increasing_id()))
     first = F.min(F.struct(F.col("id").isNull().alias("missing"), "id", "row"))
-    frequent = rows.stat.freqItems(["digest"], support).select(F.explode("digest_freqItems").alias("digest"))
     winners = cut(
-        rows.join(F.broadcast(frequent), "digest", "left_semi")
+        rows.join(F.broadcast(frequent_digests(rows, support)), "digest", "left_semi")
         .groupBy("digest").agg(first.alias("first"), F.count("*").alias("group_size")))
     hot = rows.join(F.broadcast(winners), "digest")
     group = Window.partitionBy("digest")

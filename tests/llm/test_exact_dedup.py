@@ -3,7 +3,7 @@ import re
 
 from pyspark.sql import functions as F
 
-from quayside.llm.exact_dedup import drop_exact_duplicates, exact_groups
+from quayside.llm.exact_dedup import drop_exact_duplicates, exact_groups, frequent_digests
 
 SCHEMA = "doc_id long, text string, keep_id string, digest string"
 
@@ -43,3 +43,11 @@ def test_no_documents(spark):
     empty = spark.createDataFrame([], SCHEMA)
     assert exact_groups(empty).count() == 0
     assert drop_exact_duplicates(empty).count() == 0
+
+
+def test_frequent_digests_are_found(spark):
+    digest = F.when(F.col("id") % 3 == 0, F.lit("hot")).otherwise(F.col("id").cast("string"))
+    rows = spark.range(0, 3000, 1, 4).select(F.unhex(F.sha2(digest, 256)).alias("digest"))
+    found = {bytes(r["digest"]) for r in frequent_digests(rows, 0.1).collect()}
+    assert hashlib.sha256(b"hot").digest() in found
+    assert len(found) <= 10
