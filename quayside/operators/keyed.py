@@ -28,6 +28,7 @@ COUNTER_OPS = ("incrby", "decrby", "incrbyfloat")
 COUNTER_COLUMNS = ("seq", "key", "op", "value", "amount")
 VALUE_COLUMNS = ("seq", "key", "op", "value", "amount")
 INTEGER_TEXT = r"^-?[0-9]+\z"
+NUMBER_TEXT = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*\z"
 
 
 def commands(changes: DataFrame, ops: tuple[str, ...] | list[str], copies_matter: bool = True,
@@ -205,9 +206,12 @@ def latest_values(changes: DataFrame) -> DataFrame:
 
 
 def _counter_rows(ch: DataFrame) -> DataFrame:
-    """Counter-relevant rows with ``_reset`` (readable set or del), ``_base`` and signed ``_delta``."""
-    number = F.col("value").try_cast("double")
-    return ch.select(
+    """Counter-relevant rows with ``_reset`` (readable set or del), ``_base`` and signed ``_delta``.
+
+    An increment without an amount is left out: it does nothing and creates no key.
+    """
+    number = F.when(F.col("value").rlike(NUMBER_TEXT), F.col("value").try_cast("double"))
+    return ch.where(~F.col("op").isin(*COUNTER_OPS) | F.col("amount").isNotNull()).select(
         "seq", "key", "op",
         (((F.col("op") == "set") & number.isNotNull()) | (F.col("op") == "del")).alias("_reset"),
         F.when(F.col("op") == "set", number).when(F.col("op") == "del", F.lit(0.0)).alias("_base"),
@@ -264,48 +268,36 @@ def counter_history(changes: DataFrame) -> DataFrame:
     """Value of the counter just before and just after each change of a counter key.
 
     Rows: every counter command, and every ``set`` or ``del`` of a key that has counter
-    commands. One balanced ordered scan per key carries three running sums: resets seen
-    (numbering the segments a reset starts), increments and present-making increments. A row's
-    value is its segment's reset value plus the increments since that reset; the reset rows,
-    few next to the increments, are joined back by (key, segment).
+    commands. One balanced ordered scan numbers the segments that a reset starts; a second one
+    sums the increments within each segment, so amounts before a reset never touch those after.
+    The segments' starts and ends, few next to the increments, are joined back by (key, segment).
     """
     ch = commands(changes, ("set", "del", *COUNTER_OPS), columns=COUNTER_COLUMNS)
-    counter_keys = ch.where(F.col("op").isin(*COUNTER_OPS)).select("key").distinct()
-    rows = _counter_rows(ch.join(counter_keys, "key", "left_semi"))
-    step = F.when(~F.col("_reset"), F.coalesce(F.col("_delta"), F.lit(0.0))).otherwise(F.lit(0.0))
-    shows = (~F.col("_reset") & F.col("_delta").isNotNull()).cast("bigint")
-    scanned = running_sums(rows.withColumn("_step", step).withColumn("_shows", shows), ["key"], ["seq"],
-                           {"_seg": F.col("_reset").cast("bigint"), "_cd": F.col("_step"), "_cp": F.col("_shows")})
-    resets = scanned.where(F.col("_reset")).select(
-        "key", "_seg", F.col("_base").alias("_rb"), (F.col("op") == "set").alias("_rs"),
-        F.col("_cd").alias("_rcd"), F.col("_cp").alias("_rcp"))
-    prev = resets.select("key", F.col("_seg").alias("_pseg"), F.col("_rb").alias("_pb"), F.col("_rs").alias("_ps"),
-                         F.col("_rcd").alias("_pcd"), F.col("_rcp").alias("_pcp"))
-    joined = (scanned.withColumn("_pseg", F.when(F.col("_reset"), F.col("_seg") - 1))
-              .join(resets, ["key", "_seg"], "left")
-              .join(prev, ["key", "_pseg"], "left"))
-
-    def state(base: Column, started: Column, cd_since: Column, cp_since: Column) -> Column:
-        return F.when(started | (cp_since > 0), base + cd_since)
-
-    in_seg0 = F.col("_seg") == 0
-    base = F.when(in_seg0, F.lit(0.0)).otherwise(F.col("_rb"))
-    started = F.when(in_seg0, F.lit(False)).otherwise(F.col("_rs"))
-    cd_since = F.col("_cd") - F.when(in_seg0, F.lit(0.0)).otherwise(F.col("_rcd"))
-    cp_since = F.col("_cp") - F.when(in_seg0, F.lit(0)).otherwise(F.col("_rcp"))
-    after = state(base, started, cd_since, cp_since)
-    within_before = state(base, started, cd_since - F.col("_step"), cp_since - F.col("_shows"))
-    prev_is_seg0 = F.col("_pseg") == 0
-    before_reset = state(
-        F.when(prev_is_seg0, F.lit(0.0)).otherwise(F.col("_pb")),
-        F.when(prev_is_seg0, F.lit(False)).otherwise(F.col("_ps")),
-        F.col("_cd") - F.when(prev_is_seg0, F.lit(0.0)).otherwise(F.col("_pcd")),
-        F.col("_cp") - F.when(prev_is_seg0, F.lit(0)).otherwise(F.col("_pcp")),
-    )
-    return joined.select(
-        "seq", "key",
-        F.when(F.col("_reset"), before_reset).otherwise(within_before).alias("value_before"),
-        after.alias("value_after"),
+    rows = _counter_rows(ch)
+    counter_keys = rows.where(F.col("op").isin(*COUNTER_OPS)).select("key").distinct()
+    numbered = running_sums(rows.join(counter_keys, "key", "left_semi"), ["key"], ["seq"],
+                            {"_seg": F.col("_reset").cast("bigint")})
+    scanned = running_sums(numbered, ["key", "_seg"], ["seq"], {
+        "_sum": F.when(F.col("_reset"), F.lit(0.0)).otherwise(F.coalesce("_delta", F.lit(0.0))),
+        "_shown": (~F.col("_reset") & F.col("_delta").isNotNull()).cast("bigint")}, earlier=True)
+    segments = scanned.groupBy("key", "_seg").agg(
+        F.coalesce(F.max(F.when(F.col("_reset"), F.col("_base"))), F.lit(0.0)).alias("_start"),
+        F.max(F.col("_reset") & (F.col("op") == "set")).alias("_set"),
+        F.max_by("_sum", "seq").alias("_end"), F.max("_shown").alias("_n"))
+
+    def state(start: Column, was_set: Column, total: Column, shown: Column) -> Column:
+        return F.when(was_set | (shown > 0), start + total)
+
+    ended = segments.select("key", (F.col("_seg") + 1).alias("_seg"), F.lit(True).alias("_reset"),
+                            state(F.col("_start"), F.col("_set"), F.col("_end"), F.col("_n")).alias("_left"))
+    return (
+        scanned.join(segments.select("key", "_seg", "_start", "_set"), ["key", "_seg"])
+        .join(ended, ["key", "_seg", "_reset"], "left")
+        .select(
+            "seq", "key",
+            F.when(F.col("_reset"), F.col("_left")).otherwise(
+                state(F.col("_start"), F.col("_set"), F.col("_sum_earlier"), F.col("_shown_earlier"))).alias("value_before"),
+            state(F.col("_start"), F.col("_set"), F.col("_sum"), F.col("_shown")).alias("value_after"))
     )
 
 
@@ -375,7 +367,8 @@ def hash_fields(changes: DataFrame) -> DataFrame:
 
     A field's anchor is its last ``hset`` or ``hdel`` or the key's last ``del``, whichever is
     latest. After an ``hset`` anchor, increments apply only when the stored text is an integer.
-    After a removal, the field reappears with the sum of the increments that follow.
+    After a removal, the field reappears with the sum of the increments that follow. A field can
+    hold null. Increments whose sum leaves the range of 64 bits do nothing.
     """
     ch = commands(changes, ("hset", "hdel", "hincrby", "del"), columns=("seq", "key", "op", "field", "value", "amount"))
     dels = _last_seq(ch.where(F.col("op") == "del"), ["key"], "_dseq")
@@ -393,7 +386,7 @@ def hash_fields(changes: DataFrame) -> DataFrame:
         F.when(F.col("_dseq").isNotNull() & (F.col("_aseq").isNull() | (F.col("_dseq") > F.col("_aseq"))),
                F.col("_dseq")).otherwise(F.col("_aseq")).alias("_cut"),
         F.when(F.col("_aseq").isNotNull() & (F.col("_dseq").isNull() | (F.col("_aseq") > F.col("_dseq")))
-               & (F.col("_a.op") == "hset"), F.col("_a.value")).alias("_text"),
+               & (F.col("_a.op") == "hset"), F.struct(F.col("_a.value").alias("text"))).alias("_held"),
     )
     sums = (
         incs.join(anchored.select("key", "field", "_cut"), ["key", "field"])
@@ -402,14 +395,10 @@ def hash_fields(changes: DataFrame) -> DataFrame:
         .agg(F.sum("amount").alias("_sum"))
     )
     merged = anchored.join(sums, ["key", "field"], "left")
-    text_int = F.when(F.col("_text").rlike(INTEGER_TEXT), F.col("_text").try_cast("bigint"))
-    value = (
-        F.when(F.col("_text").isNotNull() & F.col("_sum").isNotNull() & text_int.isNotNull(),
-               (text_int + F.col("_sum").cast("bigint")).cast("string"))
-        .when(F.col("_text").isNotNull(), F.col("_text"))
-        .when(F.col("_sum").isNotNull(), F.col("_sum").cast("bigint").cast("string"))
-    )
-    present = materialize(merged.select("key", "field", value.alias("value")).where(F.col("value").isNotNull()))
+    text, added = F.col("_held.text"), F.col("_sum").try_cast("bigint")
+    summed = F.try_add(F.when(text.rlike(INTEGER_TEXT), text.try_cast("bigint")), added).cast("string")
+    value = F.when(F.col("_held").isNotNull(), F.coalesce(summed, text)).otherwise(added.cast("string"))
+    present = materialize(merged.where(F.col("_held").isNotNull() | added.isNotNull()).select("key", "field", value.alias("value")))
     sizes = present.groupBy("key").agg(F.count(F.lit(1)).cast("int").alias("n_fields"))
     return present.join(sizes, "key")
 

@@ -45,12 +45,13 @@ def running_sum(df: DataFrame, group_cols: list[str], order_cols: list[str | Col
 
 
 def running_sums(df: DataFrame, group_cols: list[str], order_cols: list[str | Column],
-                 sums: dict[str, Column], totals: bool = False,
+                 sums: dict[str, Column], totals: bool = False, earlier: bool = False,
                  num_partitions: int | None = None) -> DataFrame:
     """Add one inclusive running sum per entry of ``sums`` within each group, in one ordered pass.
 
     With ``totals``, also add ``<name>_total``: the sum over the whole group. Totals come from
-    the small per-(task, group) table, so no extra join on the group key is needed.
+    the small per-(task, group) table, so no extra join on the group key is needed. With
+    ``earlier``, also add ``<name>_earlier``: the sum without the row itself.
     """
     order = [_as_order(c) for c in order_cols]
     names = list(sums)
@@ -69,11 +70,13 @@ def running_sums(df: DataFrame, group_cols: list[str], order_cols: list[str | Co
     local = ranged
     for n in names:
         local = local.withColumn(f"_l{weights[n]}", F.sum(weights[n]).over(chunk))
+        if earlier:
+            local = local.withColumn(f"_e{weights[n]}", F.sum(weights[n]).over(chunk.rowsBetween(Window.unboundedPreceding, -1)))
     per_chunk = local.groupBy("_pid", *group_cols).agg(
         *[F.sum(weights[n]).alias(f"_c{weights[n]}") for n in names])
     group = Window.partitionBy(*group_cols)
-    earlier = group.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    before_cols = [F.coalesce(F.sum(f"_c{weights[n]}").over(earlier), F.lit(0)).alias(f"_b{weights[n]}")
+    chunks_before = group.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    before_cols = [F.coalesce(F.sum(f"_c{weights[n]}").over(chunks_before), F.lit(0)).alias(f"_b{weights[n]}")
                    for n in names]
     if totals:
         before_cols += [F.sum(f"_c{weights[n]}").over(group).alias(f"{n}_total") for n in names]
@@ -86,9 +89,11 @@ def running_sums(df: DataFrame, group_cols: list[str], order_cols: list[str | Co
     joined = local.join(before, cond, "inner")
     for n in names:
         joined = joined.withColumn(n, F.col(f"_b{weights[n]}") + F.col(f"_l{weights[n]}"))
+        if earlier:
+            joined = joined.withColumn(f"{n}_earlier", F.col(f"_b{weights[n]}") + F.coalesce(f"_e{weights[n]}", F.lit(0)))
     helpers = ["_pid", "_bpid", *[f"_b_{c}" for c in group_cols]]
     for n in names:
-        helpers += [weights[n], f"_l{weights[n]}", f"_b{weights[n]}"]
+        helpers += [weights[n], f"_l{weights[n]}", f"_e{weights[n]}", f"_b{weights[n]}"]
     return joined.drop(*helpers)
 
 

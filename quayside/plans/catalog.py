@@ -13,6 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quayside.functions.json import is_object, parse_json_or_null
 from quayside.functions.params import first_param
 from quayside.operators import catalog as C
 from quayside.operators.invocations import distinct_invocations
@@ -47,18 +48,22 @@ def load_resource_listings(spark: SparkSession, root: str) -> DataFrame:
 
 
 def write_resource_tables(spark: SparkSession, root: str, out_dir: str) -> dict[str, str]:
-    """Write one typed table per resource kind and set malformed listings aside with their raw text."""
+    """Write one typed table per resource kind, and every other listing as it came to ``quarantine``.
+
+    A listing without properties has null ``properties`` in its kind's table. Those with malformed
+    properties, and those of a kind not known here, are set aside with their raw text.
+    """
     resources = _t(spark, root, "resources")
-    status = C.listing_status(resources).select("id", "status")
-    tagged = resources.join(status, "id")
+    raw = F.col("properties")
+    readable = F.coalesce(F.col("resource_type").isin(*RESOURCE_KINDS), F.lit(False)) & (
+        raw.isNull() | F.coalesce(is_object(parse_json_or_null(raw)), F.lit(False)))
     written = {}
     for kind in RESOURCE_KINDS:
-        rows = tagged.where((F.col("resource_type") == kind) & (F.col("status") == "ok"))
-        typed = rows.select("id", "name", "description", "parent_id", "org_id", "list_pos", "created_at",
-                            F.from_json("properties", KIND_SCHEMAS[kind]).alias("properties"))
+        typed = resources.where((F.col("resource_type") == kind) & readable).select(
+            "id", "name", "description", "parent_id", "org_id", "list_pos", "created_at",
+            F.from_json("properties", KIND_SCHEMAS[kind]).alias("properties"))
         written[kind] = write_snapshot(typed, os.path.join(out_dir, kind))
-    quarantined = tagged.where(F.col("status") == "malformed").select(
-        "id", "resource_type", "name", F.col("properties").alias("raw_properties"))
+    quarantined = resources.where(~readable).withColumnRenamed("properties", "raw_properties")
     written["quarantine"] = write_snapshot(quarantined, os.path.join(out_dir, "quarantine"))
     return written
 

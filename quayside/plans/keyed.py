@@ -231,7 +231,7 @@ SELECT key, val AS value FROM s
 WHERE held AND rn = (SELECT max(rn) FROM e WHERE e.key = s.key)"""
 
 _COUNTER_ROWS = f"""{_C},
-k AS (SELECT DISTINCT key FROM c WHERE op IN ('incrby', 'decrby', 'incrbyfloat')),
+k AS (SELECT DISTINCT key FROM c WHERE op IN ('incrby', 'decrby', 'incrbyfloat') AND amount IS NOT NULL),
 r AS (SELECT c.seq, c.key, c.op,
              (op = 'set' AND TRY_CAST(value AS DOUBLE) IS NOT NULL) OR op = 'del' AS is_reset,
              CASE WHEN op = 'set' THEN TRY_CAST(value AS DOUBLE) WHEN op = 'del' THEN 0.0
@@ -239,7 +239,7 @@ r AS (SELECT c.seq, c.key, c.op,
              CASE WHEN (op = 'set' AND TRY_CAST(value AS DOUBLE) IS NOT NULL)
                        OR (op IN ('incrby', 'decrby', 'incrbyfloat') AND amount IS NOT NULL) THEN 1 ELSE 0 END AS p
       FROM c SEMI JOIN k ON k.key = c.key
-      WHERE op IN ('set', 'del', 'incrby', 'decrby', 'incrbyfloat')),
+      WHERE op IN ('set', 'del') OR (op IN ('incrby', 'decrby', 'incrbyfloat') AND amount IS NOT NULL)),
 g AS (SELECT *, sum(CASE WHEN is_reset THEN 1 ELSE 0 END) OVER (PARTITION BY key ORDER BY seq) AS seg FROM r),
 v AS (SELECT *, sum(CASE WHEN is_reset OR op <> 'set' THEN coalesce(w, 0) ELSE 0 END)
                   OVER (PARTITION BY key, seg ORDER BY seq) AS cv,
@@ -252,7 +252,7 @@ SELECT seq, key, lag(value_after) OVER (PARTITION BY key ORDER BY seq) AS value_
 
 # DuckDB statement of key_counters.
 KEY_COUNTERS_SQL = f"""WITH {_C},
-r AS (SELECT * FROM c WHERE op IN ('set', 'del', 'incrby', 'decrby', 'incrbyfloat')),
+r AS (SELECT * FROM c WHERE op IN ('set', 'del') OR (op IN ('incrby', 'decrby', 'incrbyfloat') AND amount IS NOT NULL)),
 d AS (SELECT key, max(seq) AS dseq FROM r WHERE op = 'del' GROUP BY key),
 a AS (SELECT key, max(seq) AS aseq,
              arg_max(CASE WHEN op = 'set' THEN TRY_CAST(value AS DOUBLE) ELSE 0.0 END, seq) AS base
@@ -300,18 +300,19 @@ ev AS (SELECT key, field, seq, op, value, amount FROM c WHERE op IN ('hset', 'hd
        UNION ALL
        SELECT d.key, f.field, d.seq, 'del', NULL, NULL FROM c d JOIN f ON f.key = d.key WHERE d.op = 'del'),
 e AS (SELECT *, row_number() OVER (PARTITION BY key, field ORDER BY seq) AS rn FROM ev),
-s(key, field, rn, val) AS (
-  SELECT key, field, 0::BIGINT, NULL::VARCHAR FROM f
+s(key, field, rn, has, val) AS (
+  SELECT key, field, 0::BIGINT, false, NULL::VARCHAR FROM f
   UNION ALL
   SELECT e.key, e.field, e.rn,
+         CASE WHEN e.op = 'hset' THEN true WHEN e.op IN ('hdel', 'del') THEN false ELSE s.has OR e.amount IS NOT NULL END,
          CASE WHEN e.op = 'hset' THEN e.value WHEN e.op IN ('hdel', 'del') THEN NULL
               WHEN e.amount IS NULL THEN s.val
-              WHEN s.val IS NULL THEN CAST(CAST(e.amount AS BIGINT) AS VARCHAR)
+              WHEN NOT s.has THEN CAST(CAST(e.amount AS BIGINT) AS VARCHAR)
               WHEN regexp_full_match(s.val, '-?[0-9]+') THEN CAST(CAST(s.val AS BIGINT) + CAST(e.amount AS BIGINT) AS VARCHAR)
               ELSE s.val END
   FROM s JOIN e ON e.key = s.key AND e.field = s.field AND e.rn = s.rn + 1),
 fin AS (SELECT key, field, val FROM s
-        WHERE rn = (SELECT max(rn) FROM e WHERE e.key = s.key AND e.field = s.field) AND val IS NOT NULL)
+        WHERE rn = (SELECT max(rn) FROM e WHERE e.key = s.key AND e.field = s.field) AND has)
 SELECT key, field, val AS value, CAST(count(*) OVER (PARTITION BY key) AS INTEGER) AS n_fields FROM fin"""
 
 # DuckDB statement of bitmap_cohorts.

@@ -117,14 +117,23 @@ def test_review_deploys_snapshot(spark, sf001, tmp_path):
 def test_resource_tables_and_quarantine(spark, sf001, tmp_path):
     out = plans.write_resource_tables(spark, sf001, str(tmp_path / "typed"))
     listings = plans.load_resource_listings(spark, sf001)
-    ok = listings.where(F.col("status") == "ok").count()
-    assert sum(spark.read.parquet(out[k]).count() for k in plans.RESOURCE_KINDS) == ok
-    quarantined = spark.read.parquet(out["quarantine"])
-    assert quarantined.count() == listings.where(F.col("status") == "malformed").count()
-    providers = spark.read.parquet(out["provider"])
+    malformed = listings.where(F.col("status") == "malformed").count()
+    assert spark.read.parquet(out["quarantine"]).count() == malformed
+    assert sum(spark.read.parquet(out[k]).count() for k in plans.RESOURCE_KINDS) == listings.count() - malformed
+    providers = spark.read.parquet(out["provider"]).where("properties is not null")
     assert providers.where(F.col("properties.provider_type").isNull()).count() == 0
 
 
+def test_listings_of_unknown_kinds_are_kept(spark, tmp_path):
+    columns = "id string, resource_type string, name string, description string, parent_id string, org_id string, list_pos long, created_at timestamp, properties string"
+    kinds = [("a", "org", None), ("b", "satellite", "{}"), ("c", None, None), ("d", "org", "{} x"), ("e", "org", "{}")]
+    rows = [(i, kind, "n", None, None, None, 1, None, text) for i, kind, text in kinds]
+    spark.createDataFrame(rows, columns).write.parquet(str(tmp_path / "in" / "resources.parquet"))
+    out = plans.write_resource_tables(spark, str(tmp_path / "in"), str(tmp_path / "typed"))
+    ids = {k: sorted(r["id"] for r in spark.read.parquet(path).select("id").collect()) for k, path in out.items()}
+    assert {k: v for k, v in ids.items() if v} == {"org": ["a", "e"], "quarantine": ["b", "c", "d"]}
+
+
 def test_default_limits_written_once(spark, sf001, tmp_path):
     path = plans.apply_default_limits(spark, sf001, str(tmp_path / "l"))
     rules = spark.read.parquet(path)

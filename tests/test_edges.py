@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 
 from quayside.functions.json import json_number, parse_json_or_null
 from quayside.operators.catalog import image_patches, resource_paths
-from quayside.operators.keyed import apply_value_changes
+from quayside.operators.keyed import apply_value_changes, counter_history, counters, hash_fields
 
 
 def test_deep_chains_get_paths_and_broken_ones_do_not(spark):
@@ -37,3 +37,24 @@ def test_a_key_that_holds_null_is_not_empty(spark):
     prior = spark.createDataFrame([("k", None)], "key string, value string")
     got = {r["key"]: (r["has_value"], r["value"]) for r in apply_value_changes(changes, prior).collect()}
     assert got == {"k": (True, None), "free": (True, "y")}
+
+
+CHANGES = "seq long, key string, op string, field string, value string, amount double"
+
+
+def test_amounts_before_a_reset_leave_no_trace(spark):
+    rows = [(1, "k", "incrby", None, None, 1e18), (2, "k", "del", None, None, None), (3, "k", "incrby", None, None, 1.0),
+            (4, "k", "incrby", None, None, 1.0), (5, "k", "set", None, "12d", None), (6, "k", "set", None, "7", None),
+            (7, "k", "decrby", None, None, 2.0), (8, "k", "incrby", None, None, None), (9, "n", "incrby", None, None, None)]
+    changes = spark.createDataFrame(rows, CHANGES)
+    got = sorted(tuple(r) for r in counter_history(changes).select("seq", "value_before", "value_after").collect())
+    assert got == [(1, None, 1e18), (2, 1e18, None), (3, None, 1.0), (4, 1.0, 2.0), (5, 2.0, 2.0), (6, 2.0, 7.0), (7, 7.0, 5.0)]
+    assert [tuple(r) for r in counters(changes).collect()] == [("k", 5.0)]
+
+
+def test_hash_fields_hold_null_and_do_not_overflow(spark):
+    top = str(2 ** 63 - 1)
+    rows = [(1, "h", "hset", "none", None, None), (2, "h", "hset", "top", top, None), (3, "h", "hincrby", "top", None, 5.0),
+            (4, "h", "hincrby", "new", None, 3.0), (5, "h", "hincrby", "none", None, 1.0), (6, "h", "hset", "gone", "x", None), (7, "h", "hdel", "gone", None, None)]
+    got = {r["field"]: (r["value"], r["n_fields"]) for r in hash_fields(spark.createDataFrame(rows, CHANGES)).collect()}
+    assert got == {"none": (None, 3), "top": (top, 3), "new": ("3", 3)}

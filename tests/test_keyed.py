@@ -63,7 +63,7 @@ def test_counters_by_hand(spark):
     ])
     assert {r.key: r.value for r in K.counters(ch).collect()} == {"n": 10.5}
     hist = {r.seq: (r.value_before, r.value_after) for r in K.counter_history(ch).collect()}
-    assert hist == {1: (None, 5.0), 2: (5.0, 3.0), 3: (3.0, 3.0), 4: (3.0, 3.0), 5: (3.0, 10.0),
+    assert hist == {1: (None, 5.0), 2: (5.0, 3.0), 4: (3.0, 3.0), 5: (3.0, 10.0),
                     6: (10.0, 10.5), 7: (None, 1.0), 8: (1.0, None)}
 
 
