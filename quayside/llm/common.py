@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from quayside.session import shared_dir
 
 #: Bytes of text that one slice of an Arrow batch holds at most, unless one text alone is longer.
-SLICE_BYTES = 2_000_000
+SLICE_BYTES = 500_000
 
 
 def cut(df: DataFrame) -> DataFrame:

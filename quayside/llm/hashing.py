@@ -79,7 +79,7 @@ class Words:
         self.end = np.flatnonzero(inside[:-1] & (~inside[1:] | edge))
         self.owner = np.searchsorted(offsets, self.start, side="right") - 1
         self.first = np.searchsorted(self.start, offsets)
-        power, self.inverse = powers(max(1 << 21, 1 << len(data).bit_length()))
+        power, self.inverse = powers(max(1 << 20, 1 << len(data).bit_length()))
         self.sums = np.append(np.uint64(0), np.cumsum(BYTES[data] * power[:len(data)]))
 
     def hashes(self, most: int | None = None) -> np.ndarray:

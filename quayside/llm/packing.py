@@ -30,7 +30,7 @@ END_ID = 1
 #: Classes of length for which patterns are enumerated.
 BINS = 128
 #: Bytes of text that are worked on at once.
-SLICE = 8_000_000
+SLICE = 4_000_000
 
 
 @lru_cache(maxsize=2)
@@ -44,7 +44,7 @@ def word_ids(path: str) -> Memory:
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(path)
-    return Memory(lambda texts: [array("I", e.ids).tobytes() for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)])
+    return Memory(lambda texts: [array("I", e.ids).tobytes() for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)], at_once=5_000)
 
 
 def tokenizer_file(folder: str | None = None) -> str:

@@ -12,7 +12,6 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -37,15 +36,14 @@ def features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return both >> BITS, both & (2 ** BITS - 1)
 
 
-def fit(rows: pd.DataFrame) -> pd.DataFrame:
+def fit(rows: pa.Table) -> pa.Table:
     """Weights by index; the thresholds have the indices -1, -2 and so on, from the lowest."""
     grade = rows["label"].to_numpy()
     top = int(grade.max())
     texts: list[np.ndarray] = []
-    for at in range(0, len(rows), 500):
-        part = rows["text"].iloc[at:at + 500]
-        owner, index = features(pa.array(part, pa.string()))
-        texts += np.split(index, np.searchsorted(owner, np.arange(1, len(part))))
+    for part in (s for c in rows["text"].chunks for s in array_slices(c)):
+        owner, index = features(part)
+        texts += np.split(index.astype(np.int32), np.searchsorted(owner, np.arange(1, len(part))))
     w, seen = np.zeros(2 ** BITS), np.full(2 ** BITS, 1e-3)
     above = np.array([(grade > k).mean() for k in range(top)]).clip(0.001, 0.999)
     cuts = np.maximum.accumulate(-np.log(above / (1 - above)))
@@ -66,14 +64,14 @@ def fit(rows: pd.DataFrame) -> pd.DataFrame:
                 cuts[y] += 0.01 * high * (1 - high) / share
             cuts = np.maximum.accumulate(cuts)
     used = np.flatnonzero(w)
-    return pd.DataFrame({"index": np.r_[-1 - np.arange(top), used], "weight": np.r_[cuts, w[used]]})
+    return pa.table({"index": np.r_[-1 - np.arange(top), used], "weight": np.r_[cuts, w[used]]})
 
 
 def train(docs: DataFrame, ratings: DataFrame, grade: Column, id_col: str = "doc_id", text_col: str = "text") -> dict[int, float]:
     """The model for ``grade``, an expression over ``ratings`` that gives 0, 1, 2 and so on; empty without ratings."""
     sample = labelled_sample(docs, ratings, grade, MOST_RATED, id_col, text_col)
-    model = sample.withColumn("model", F.lit(0)).groupBy("model").applyInPandas(
-        lambda rows: fit(rows.sort_values(["id", "text"])), "index long, weight double")
+    model = sample.withColumn("model", F.lit(0)).groupBy("model").applyInArrow(
+        lambda rows: fit(rows.sort_by([("id", "ascending"), ("text", "ascending")])), "index long, weight double")
     return {r["index"]: r["weight"] for r in model.collect()}
 
 

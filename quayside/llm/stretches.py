@@ -13,8 +13,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 #: Different stretches that a Python worker remembers before it starts anew.
-REMEMBERED = 500_000
-#: New stretches that are encoded at once.
+REMEMBERED = 250_000
+#: New stretches that are encoded at once, unless a caller says otherwise.
 AT_ONCE = 50_000
 
 #: Bytes that may begin a white-space character, in UTF-8.
@@ -50,9 +50,9 @@ def cut_stretches(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
 class Memory(dict):
     """Ids of stretches, packed as 32-bit integers; ``encode`` gives those of a list of new ones."""
 
-    def __init__(self, encode: Callable[[list[str]], list[bytes]]) -> None:
+    def __init__(self, encode: Callable[[list[str]], list[bytes]], at_once: int = AT_ONCE) -> None:
         super().__init__()
-        self.encode = encode
+        self.encode, self.at_once = encode, at_once
 
     def ids(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in order, and where each text's ids begin in them (one entry more)."""
@@ -61,8 +61,8 @@ class Memory(dict):
         words, first = cut_stretches(texts)
         different = words.dictionary.to_pylist()
         new = [w for w in different if w not in self]
-        for at in range(0, len(new), AT_ONCE):
-            part = new[at:at + AT_ONCE]
+        for at in range(0, len(new), self.at_once):
+            part = new[at:at + self.at_once]
             self.update(zip(part, self.encode(part), strict=True))
         packed = list(map(self.__getitem__, different))
         ends = np.cumsum([0, *map(len, packed)]) // 4

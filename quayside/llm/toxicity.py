@@ -13,7 +13,6 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -49,14 +48,13 @@ def once_each(owner: np.ndarray, index: np.ndarray) -> tuple[np.ndarray, np.ndar
     return both >> BITS, both & (2 ** BITS - 1)
 
 
-def fit(rows: pd.DataFrame) -> pd.DataFrame:
+def fit(rows: pa.Table) -> pa.Table:
     """Non-zero weights by index; index -1 has the intercept."""
-    y = rows["label"].to_numpy(float)
+    y = rows["label"].to_numpy().astype(float)
     texts: list[np.ndarray] = []
-    for at in range(0, len(y), 500):
-        part = rows["text"].iloc[at:at + 500]
-        owner, index = once_each(*features(pa.array(part, pa.string())))
-        texts += np.split(index, np.searchsorted(owner, np.arange(1, len(part))))
+    for part in (s for c in rows["text"].chunks for s in array_slices(c)):
+        owner, index = once_each(*features(part))
+        texts += np.split(index.astype(np.int32), np.searchsorted(owner, np.arange(1, len(part))))
     z, n = np.zeros(2 ** BITS), np.zeros(2 ** BITS)
     share = (y.sum() + 0.5) / (len(y) + 2)
     base = np.log(share / (1 - share))
@@ -71,14 +69,14 @@ def fit(rows: pd.DataFrame) -> pd.DataFrame:
             n[i] = ni + g * g
     i = np.flatnonzero(np.abs(z) > L1)
     w = (np.sign(z[i]) * L1 - z[i]) / ((BETA + np.sqrt(n[i])) / ALPHA + L2)
-    return pd.DataFrame({"index": np.r_[-1, i], "weight": np.r_[base, w]})
+    return pa.table({"index": np.r_[-1, i], "weight": np.r_[base, w]})
 
 
 def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> dict[int, float]:
     """The weights that tell texts with ``labels.toxic`` 1 from others; without labels, a score of 0.25 for all."""
     sample = labelled_sample(docs, labels, F.col("toxic"), MOST_LABELLED, id_col, text_col)
-    model = sample.withColumn("model", F.lit(0)).groupBy("model").applyInPandas(
-        lambda rows: fit(rows.sort_values(["id", "text"])), "index long, weight double")
+    model = sample.withColumn("model", F.lit(0)).groupBy("model").applyInArrow(
+        lambda rows: fit(rows.sort_by([("id", "ascending"), ("text", "ascending")])), "index long, weight double")
     return {r["index"]: r["weight"] for r in model.collect()} or {-1: float(np.log(1 / 3))}
 
 
