@@ -40,6 +40,7 @@ def text_slices(batches: Iterator[pa.RecordBatch], text_col: str = "text", most:
         for part in array_slices(batch.column(text_col), most):
             yield batch.slice(start, len(part))
             start += len(part)
+    pa.default_memory_pool().release_unused()  # the worker may stay idle for long
 
 
 def connected_components(links: DataFrame, max_rounds: int = 50) -> DataFrame:
