@@ -13,7 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 ODD = np.uint64(0x9E3779B97F4A7C15)
-REMEMBERED = 500_000
+#: Words whose hashes a Python worker remembers before it starts anew; the worker keeps them while idle.
+REMEMBERED = 100_000
 LETTERS = re.compile(r"[^\W\d_]+")
 
 

@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quayside.llm.common import cut, text_slices
+from quayside.llm.common import array_slices, cut, text_slices
 from quayside.llm.hashing import LETTERS, checksum, hashed, pairs
 
 KINDS = ("email", "ip", "card", "phone", "other")
@@ -147,6 +147,14 @@ def trusted_patterns(texts: DataFrame) -> np.ndarray:
     return np.sort(both.loc[both["uses"] >= SELECTIVE * both["total"], "pattern"].to_numpy(np.int64))
 
 
+def find_spans(text: str, trusted: set[int]) -> list[Span]:
+    """Fixed forms, then the identifiers that a trusted pattern leads to."""
+    found = fixed_forms(text)
+    if trusted:
+        found += [("other", a, b) for a, b in identifiers(text, found) if not trusted.isdisjoint(leads(text, a))]
+    return found
+
+
 def find_personal_data(docs: DataFrame, text_col: str = "text", name: str = "found") -> DataFrame:
     """``docs`` with ``name``: an array of (kind, start, end), by kind as in ``KINDS``, then by start.
 
@@ -162,32 +170,32 @@ def find_personal_data(docs: DataFrame, text_col: str = "text", name: str = "fou
         trusted = set(patterns.value.tolist())
         kind = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())]))
         for batch in texts:
-            out = []
-            for value in batch:
-                text = value.as_py() or ""
-                found = fixed_forms(text)
-                if trusted:
-                    found += [("other", a, b) for a, b in identifiers(text, found) if not trusted.isdisjoint(leads(text, a))]
-                out.append([dict(zip(("kind", "start", "end"), s, strict=True)) for s in found])
-            yield pa.array(out, kind)
+            yield pa.array([[dict(zip(("kind", "start", "end"), s, strict=True)) for s in find_spans(value.as_py() or "", trusted)]
+                            for value in batch], kind)
 
     return docs.withColumn(name, spans(text_col))
 
 
+def masked(text: str, spans: list[Span]) -> str:
+    """The text with each stretch of overlapping spans named by the one that begins first, the longest of those."""
+    parts, done = [], 0
+    for kind, start, end in sorted(spans, key=lambda s: (s[1], -s[2])):
+        if start >= done:
+            parts += [text[done:start], f"[{kind}]"]
+        done = max(done, end)
+    return "".join([*parts, text[done:]])
+
+
 def mask_personal_data(docs: DataFrame, text_col: str = "text") -> DataFrame:
     """``docs`` with each stretch of personal data in the text replaced by its kind in brackets, as in ``[email]``."""
+    patterns = docs.sparkSession.sparkContext.broadcast(
+        trusted_patterns(docs.select(F.col(text_col).alias("text"))))
+
     @F.arrow_udf("string")
-    def masked(texts: pa.Array, found: pa.Array) -> pa.Array:
-        out = []
-        for text, spans in zip(texts.to_pylist(), found.to_pylist(), strict=True):
-            if spans:
-                parts, done = [], 0
-                for s in sorted(spans, key=lambda s: (s["start"], -s["end"])):
-                    if s["start"] >= done:
-                        parts += [text[done:s["start"]], f"[{s['kind']}]"]
-                    done = max(done, s["end"])
-                text = "".join([*parts, text[done:]])
-            out.append(text)
-        return pa.array(out, pa.string())
-
-    return find_personal_data(docs, text_col, "_found").withColumn(text_col, masked(text_col, "_found")).drop("_found")
+    def mask(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        trusted = set(patterns.value.tolist())
+        for batch in texts:
+            parts = [pa.array([t and masked(t, find_spans(t, trusted)) for t in part.to_pylist()], pa.string()) for part in array_slices(batch)]
+            yield pa.concat_arrays(parts) if parts else batch
+
+    return docs.withColumn(text_col, mask(text_col))

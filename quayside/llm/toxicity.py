@@ -14,10 +14,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quayside.llm.common import array_slices
+from quayside.llm.common import array_slices, text_slices
 from quayside.llm.hashing import NO_LETTERS, Words, distinct, labelled_sample, pairs
 
 #: Labelled texts that a fit reads at most.
@@ -48,13 +49,21 @@ def once_each(owner: np.ndarray, index: np.ndarray) -> tuple[np.ndarray, np.ndar
     return both >> BITS, both & (2 ** BITS - 1)
 
 
+def labelled_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each text's features as packed 32-bit integers, in place of the text."""
+    for part in text_slices(batches):
+        owner, index = once_each(*features(part.column("text")))
+        own = np.split(index.astype(np.int32), np.searchsorted(owner, np.arange(1, len(part))))
+        yield pa.RecordBatch.from_pydict({
+            "id": part.column("id"), "label": part.column("label"), "features": pa.array([i.tobytes() for i in own], pa.binary())})
+
+
 def fit(rows: pa.Table) -> pa.Table:
     """Non-zero weights by index; index -1 has the intercept."""
-    y = rows["label"].to_numpy().astype(float)
-    texts: list[np.ndarray] = []
-    for part in (s for c in rows["text"].chunks for s in array_slices(c)):
-        owner, index = once_each(*features(part))
-        texts += np.split(index.astype(np.int32), np.searchsorted(owner, np.arange(1, len(part))))
+    place = pc.sort_indices(rows, sort_keys=[("id", "ascending"), ("features", "ascending")]).to_numpy()
+    y = rows["label"].to_numpy().astype(float)[place]
+    texts = [np.frombuffer(f.as_buffer(), np.int32) for f in rows["features"]]  # without a copy
+    texts = [texts[i] for i in place]
     z, n = np.zeros(2 ** BITS), np.zeros(2 ** BITS)
     share = (y.sum() + 0.5) / (len(y) + 2)
     base = np.log(share / (1 - share))
@@ -75,8 +84,8 @@ def fit(rows: pa.Table) -> pa.Table:
 def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> dict[int, float]:
     """The weights that tell texts with ``labels.toxic`` 1 from others; without labels, a score of 0.25 for all."""
     sample = labelled_sample(docs, labels, F.col("toxic"), MOST_LABELLED, id_col, text_col)
-    model = sample.withColumn("model", F.lit(0)).groupBy("model").applyInArrow(
-        lambda rows: fit(rows.sort_by([("id", "ascending"), ("text", "ascending")])), "index long, weight double")
+    known = sample.mapInArrow(labelled_features, f"id {sample.schema['id'].dataType.simpleString()}, label int, features binary")
+    model = known.withColumn("model", F.lit(0)).groupBy("model").applyInArrow(fit, "index long, weight double")
     return {r["index"]: r["weight"] for r in model.collect()} or {-1: float(np.log(1 / 3))}
 
 
