@@ -8,8 +8,9 @@ as their weighted Jaccard similarity says. Documents that agree on a whole band
 candidates.
 
 Documents with equal sets are collapsed first. In each bucket of a band, every document is compared
-with leaders that the bucket picks by hash, so a bucket of ``n`` costs ``n`` comparisons instead of
-``n * n``, and a document meets other leaders in other bands. Candidates are verified by their exact
+with two leaders that the bucket picks by hash, which joins most groups at ``n`` comparisons for a
+bucket of ``n``. Buckets whose documents are not all in one group after that are compared in full, in
+tiles of bounded size that return group labels, never a row per pair. Similarity is always the exact
 weighted Jaccard similarity, and links are joined into groups.
 """
 
@@ -25,6 +26,7 @@ from pyspark.sql import functions as F
 
 from quayside.llm.common import connected_components, cut, text_slices
 from quayside.llm.hashing import BLANKS, ODD, Words, distinct, mix
+from quayside.llm.near_vectors import smallest_reached
 
 WORDS = 5
 THRESHOLD = 0.8
@@ -34,6 +36,10 @@ SAMPLES = BANDS * ROWS
 SLOT_BITS = 18
 #: Share of documents from which a shingle counts as common, and the weight that it can lose.
 COMMON, DAMPING = 0.01, 0.1
+#: Documents, and shingles with repeats, that a side of a tile has at most, on average.
+TILE_ROWS, TILE_SHINGLES = 500, 500_000
+#: Shingles that are compared at once within a tile.
+COLUMNS = 2048
 
 _RNG = np.random.default_rng(11)
 _R, _LOG_C, _BETA = _RNG.gamma(2, 1, 2 ** 16), np.log(_RNG.gamma(2, 1, 2 ** 16)), _RNG.random(2 ** 16)
@@ -95,6 +101,37 @@ def signature(found: np.ndarray, weight: np.ndarray) -> np.ndarray:
     return bands.view(np.int64)
 
 
+def tile_links(sets: list[tuple[np.ndarray, np.ndarray]], a: np.ndarray, b: np.ndarray, rarity: np.ndarray,
+               threshold: float) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs of an index in ``a`` and one in ``b`` whose sets have a weighted Jaccard similarity of ``threshold`` or more.
+
+    A shingle that occurs ``n`` times counts as ``n`` features whose weights add up to its own, so
+    that the weight two sets share is a sum over their common features.
+    """
+    found, count = (np.concatenate(x) for x in zip(*sets, strict=True))
+    times = count.astype(np.int64)
+    nth = np.arange(times.sum()) - np.repeat(np.cumsum(times) - times, times) + 1
+    shingle = np.repeat(found, times)
+    gain = np.where(nth == 1, 1, np.log(nth / np.maximum(nth - 1, 1))) * rarity[shingle >> np.uint32(32 - SLOT_BITS)]
+    owner = np.repeat(np.arange(len(sets)), [int(c.sum(dtype=np.int64)) for _, c in sets])
+    total = np.bincount(owner, gain, len(sets))
+    _, first, column, held = np.unique(shingle.astype(np.int64) << 8 | nth, return_index=True, return_inverse=True, return_counts=True)
+    common = np.flatnonzero(held > 1)
+    place = np.full(len(held), -1)
+    place[common] = np.arange(len(common))
+    place, weight = place[column], gain[first[common]]
+    order = place.argsort(kind="stable")
+    place, owner = place[order], owner[order]
+    shared = np.zeros((len(a), len(b)))
+    for start in range(0, len(common), COLUMNS):
+        low, high = np.searchsorted(place, (start, start + COLUMNS))
+        has = np.zeros((len(sets), min(COLUMNS, len(common) - start)))
+        has[owner[low:high], place[low:high] - start] = 1
+        shared += (has[a] * weight[start:start + COLUMNS]) @ has[b].T
+    i, k = np.nonzero(shared >= threshold * (total[a][:, None] + total[b][None, :] - shared) - 1e-9)
+    return a[i], b[k]
+
+
 def rarity_table(texts: DataFrame) -> np.ndarray:
     """Weight factors by slot, from the number of documents that have a shingle in the slot."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -126,11 +163,12 @@ def near_groups(docs: DataFrame, threshold: float = THRESHOLD, id_col: str = "do
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_slices(batches):
-            digests, bands = [], []
+            digests, bands, sizes = [], [], []
             for found, count in shingles(part.column("text")):
+                sizes.append(int(count.sum(dtype=np.int64)))
                 digests.append(blake2b(found.tobytes() + count.tobytes(), digest_size=16).digest() if len(found) else None)
                 bands.append(signature(found, weigh(found, count, rarity.value)) if len(found) else None)
-            yield pa.RecordBatch.from_pydict({"id": part.column("id"), "digest": pa.array(digests, pa.binary()), "bands": pa.array(bands, pa.list_(pa.int64()))})
+            yield pa.RecordBatch.from_pydict({"id": part.column("id"), "digest": pa.array(digests, pa.binary()), "size": pa.array(sizes, pa.int64()), "bands": pa.array(bands, pa.list_(pa.int64()))})
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_slices(batches):
@@ -149,12 +187,22 @@ def near_groups(docs: DataFrame, threshold: float = THRESHOLD, id_col: str = "do
             out.append(shared / (float(wa.sum()) + float(wb.sum()) - shared))
         return pa.array(out, pa.float64())
 
-    signed = cut(texts.mapInArrow(sign, "id long, digest binary, bands array<long>"))
-    classes = signed.where("digest is not null and id is not null").groupBy("digest").agg(F.min(F.struct("id", "bands")).alias("c")).select("digest", "c.*")
-    placed = cut(classes.select("id", F.posexplode("bands").alias("band", "key")))
+    def compare(key: tuple, group: pa.Table) -> pa.Table:
+        low, high = key[2].as_py(), key[3].as_py()
+        part, node = group["part"].to_numpy(), group["id"].to_numpy()
+        own = [(np.frombuffer(f, np.uint32), np.frombuffer(c, np.uint8)) for f, c in zip(group["found"].to_pylist(), group["count"].to_pylist(), strict=True)]
+        i, k = tile_links(own, np.flatnonzero(part == low), np.flatnonzero(part == high), rarity.value, threshold)
+        reached = smallest_reached(len(node), i, k)
+        linked = np.flatnonzero(reached != np.arange(len(node)))
+        return pa.table({"a": node[linked], "b": node[reached[linked]]})
+
+    signed = cut(texts.mapInArrow(sign, "id long, digest binary, size long, bands array<long>"))
+    classes = signed.where("digest is not null and id is not null").groupBy("digest").agg(F.min(F.struct("id", "size", "bands")).alias("c")).select("digest", "c.*")
+    placed = cut(classes.select("id", "size", F.posexplode("bands").alias("band", "key")))
     turn = F.xxhash64("id", "band")
     leaders = placed.groupBy("band", "key").agg(
-        F.min_by("id", turn).alias("first"), F.max_by("id", turn).alias("last")).where("first <> last")
+        F.min_by("id", turn).alias("first"), F.max_by("id", turn).alias("last"),
+        F.count("*").alias("members")).where("first <> last")
     pairs = cut(
         placed.join(leaders, ["band", "key"]).select("id", F.explode(F.array("first", "last")).alias("leader"))
         .where("id <> leader").select(F.greatest("id", "leader").alias("a"), F.least("id", "leader").alias("b")).distinct())
@@ -164,6 +212,20 @@ def near_groups(docs: DataFrame, threshold: float = THRESHOLD, id_col: str = "do
         pairs.join(left, "a").join(right, "b")
         .where(similarity("found_a", "count_a", "found_b", "count_b") >= threshold).select("a", "b"))
     groups = connected_components(links)
+    crowded = placed.join(leaders.where("members > 3").select("band", "key"), ["band", "key"]).join(groups, "id", "left").withColumn(
+        "component", F.coalesce("component", "id"))
+    apart = crowded.groupBy("band", "key").agg(
+        F.min("component").alias("least"), F.max("component").alias("most"),
+        F.ceil(F.greatest(F.count("*") / TILE_ROWS, F.sum("size") / TILE_SHINGLES)).cast("int").alias("parts")).where("least <> most")
+    tiles = cut(
+        crowded.join(apart, ["band", "key"])
+        .withColumn("part", F.pmod(F.xxhash64("id"), "parts").cast("int"))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+        .select("band", "key", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"), "part", "id"))
+    if not tiles.isEmpty():
+        wanted = texts.join(tiles.select("id").distinct(), "id", "left_semi").mapInArrow(sets, "id long, found binary, count binary")
+        more = tiles.join(wanted, "id").groupBy("band", "key", "low", "high").applyInArrow(compare, "a long, b long")
+        groups = connected_components(links.unionByName(more))
     of_class = classes.select("digest", "id").join(groups, "id", "left").select(
         "digest", F.coalesce("component", "id").alias("group_id"))
     return signed.join(of_class, "digest", "left").withColumn(

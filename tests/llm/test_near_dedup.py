@@ -3,7 +3,7 @@ import random
 import numpy as np
 import pyarrow as pa
 
-from quayside.llm.near_dedup import BANDS, drop_near_duplicates, near_groups, shingles, signature
+from quayside.llm.near_dedup import BANDS, SLOT_BITS, drop_near_duplicates, near_groups, shingles, signature, tile_links, weigh
 
 
 def words(rng, n):
@@ -34,6 +34,46 @@ def test_groups_hold_near_copies_only(spark):
     assert near_groups(docs.limit(0)).count() == 0
 
 
+def test_copies_that_resemble_only_their_original_are_one_group(spark):
+    rng = random.Random(4)
+    original = words(rng, 300)
+    texts = [" ".join(original)]
+    for i in range(1000):
+        copy = list(original)
+        for at in rng.sample(range(10), 6):
+            copy[at * 30 + rng.randrange(5, 25)] = f"changed{i}"
+        texts.append(" ".join(copy))
+    own = [shingles(pa.array([t]))[0] for t in texts]
+    found = [set(f.tolist()) for f, _ in own]
+
+    def alike(a, b):
+        return len(a & b) / len(a | b)
+
+    assert all(0.8 < alike(found[0], f) < 0.85 for f in found[1:])
+    assert sum(alike(found[i], found[i + 1]) >= 0.8 for i in range(1, 1000)) < 10
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {r.group_id for r in near_groups(docs).collect()} == {0}
+
+
+def test_tiles_find_the_pairs_that_single_comparisons_find():
+    rng = np.random.default_rng(5)
+    rarity = rng.uniform(0.9, 1, 2 ** SLOT_BITS).astype(np.float32)
+    pool = np.unique(rng.integers(0, 2 ** 32, 3000, dtype=np.uint32))
+    sets = []
+    for _ in range(40):
+        start = int(rng.integers(0, 500))
+        sets.append((pool[start:start + 2500], rng.choice([1] * 17 + [2, 2, 200], 2500).astype(np.uint8)))
+    expected = set()
+    for i, (a, na) in enumerate(sets):
+        for k, (b, nb) in enumerate(sets):
+            wa, wb = (dict(zip(f.tolist(), weigh(f, n, rarity).tolist(), strict=True)) for f, n in ((a, na), (b, nb)))
+            shared = sum(min(w, wb[f]) for f, w in wa.items() if f in wb)
+            if i < 20 <= k and shared / (sum(wa.values()) + sum(wb.values()) - shared) >= 0.58:
+                expected.add((i, k))
+    i, k = tile_links(sets, np.arange(20), np.arange(20, 40), rarity, 0.58)
+    assert 0 < len(expected) < 400 and set(zip(i.tolist(), k.tolist(), strict=True)) == expected
+
+
 def test_samples_agree_as_often_as_weighted_similarity_says():
     rng = np.random.default_rng(3)
     same = total = 0
