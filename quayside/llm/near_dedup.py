@@ -152,6 +152,30 @@ def rarity_table(texts: DataFrame) -> np.ndarray:
     return rarity
 
 
+def bucket_leaders(placed: DataFrame) -> DataFrame:
+    """Two members, picked by hash, of each bucket (``band``, ``key``) that has several, and their number."""
+    turn = F.xxhash64("id", "band")
+    return placed.groupBy("band", "key").agg(
+        F.min_by("id", turn).alias("first"), F.max_by("id", turn).alias("last"), F.count("*").alias("members")).where("first <> last")
+
+
+def tiles_apart(placed: DataFrame, leaders: DataFrame, groups: DataFrame) -> DataFrame:
+    """The members of buckets that are still in several ``groups``, dealt to tiles in which each meets every other.
+
+    Buckets of up to three are left out: comparing with two leaders compares all their members.
+    """
+    crowded = placed.join(leaders.where("members > 3").select("band", "key"), ["band", "key"]).join(groups, "id", "left").withColumn(
+        "component", F.coalesce("component", "id"))
+    apart = crowded.groupBy("band", "key").agg(
+        F.min("component").alias("least"), F.max("component").alias("most"),
+        F.ceil(F.greatest(F.count("*") / TILE_ROWS, F.sum("size") / TILE_SHINGLES)).cast("int").alias("parts")).where("least <> most")
+    return (
+        crowded.join(apart, ["band", "key"])
+        .withColumn("part", F.pmod(F.xxhash64("id"), "parts").cast("int"))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+        .select("band", "key", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"), "part", "id"))
+
+
 def near_groups(docs: DataFrame, threshold: float = THRESHOLD, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per input row: ``id_col``, ``group_id`` (smallest id of its group) and ``kept``.
 
@@ -199,10 +223,7 @@ def near_groups(docs: DataFrame, threshold: float = THRESHOLD, id_col: str = "do
     signed = cut(texts.mapInArrow(sign, "id long, digest binary, size long, bands array<long>"))
     classes = signed.where("digest is not null and id is not null").groupBy("digest").agg(F.min(F.struct("id", "size", "bands")).alias("c")).select("digest", "c.*")
     placed = cut(classes.select("id", "size", F.posexplode("bands").alias("band", "key")))
-    turn = F.xxhash64("id", "band")
-    leaders = placed.groupBy("band", "key").agg(
-        F.min_by("id", turn).alias("first"), F.max_by("id", turn).alias("last"),
-        F.count("*").alias("members")).where("first <> last")
+    leaders = bucket_leaders(placed)
     pairs = cut(
         placed.join(leaders, ["band", "key"]).select("id", F.explode(F.array("first", "last")).alias("leader"))
         .where("id <> leader").select(F.greatest("id", "leader").alias("a"), F.least("id", "leader").alias("b")).distinct())
@@ -212,16 +233,7 @@ def near_groups(docs: DataFrame, threshold: float = THRESHOLD, id_col: str = "do
         pairs.join(left, "a").join(right, "b")
         .where(similarity("found_a", "count_a", "found_b", "count_b") >= threshold).select("a", "b"))
     groups = connected_components(links)
-    crowded = placed.join(leaders.where("members > 3").select("band", "key"), ["band", "key"]).join(groups, "id", "left").withColumn(
-        "component", F.coalesce("component", "id"))
-    apart = crowded.groupBy("band", "key").agg(
-        F.min("component").alias("least"), F.max("component").alias("most"),
-        F.ceil(F.greatest(F.count("*") / TILE_ROWS, F.sum("size") / TILE_SHINGLES)).cast("int").alias("parts")).where("least <> most")
-    tiles = cut(
-        crowded.join(apart, ["band", "key"])
-        .withColumn("part", F.pmod(F.xxhash64("id"), "parts").cast("int"))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-        .select("band", "key", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"), "part", "id"))
+    tiles = cut(tiles_apart(placed, leaders, groups))
     if not tiles.isEmpty():
         wanted = texts.join(tiles.select("id").distinct(), "id", "left_semi").mapInArrow(sets, "id long, found binary, count binary")
         more = tiles.join(wanted, "id").groupBy("band", "key", "low", "high").applyInArrow(compare, "a long, b long")

@@ -2,10 +2,12 @@
 
 Texts are cut into paragraphs of about two sentences. Whether a sentence ends a paragraph depends on
 its last words alone, so a shared passage is cut alike wherever it stands, also in the middle of a
-line. Bands of MinHash values over five-word shingles bring like paragraphs together; their number is
-tuned to the recall wanted. In each bucket, every paragraph is compared with one leader; equal ones
-are linked at once, others by their exact Jaccard similarity. Links are joined into groups, and
-neighbouring paragraphs that occur elsewhere too form the passages reported.
+line. Equal paragraphs are one from the start. Bands of MinHash values over five-word shingles bring
+like ones together; their number is tuned to the recall wanted. In each bucket, paragraphs are compared
+with two leaders, and then, unless that joined them all, with each other in tiles of bounded size, by
+their exact Jaccard similarity. Bands of a single value, whose buckets may be crowded, add a comparison
+with the first paragraph of each bucket. Links are joined into groups, and neighbouring paragraphs that
+occur elsewhere too form the passages reported.
 """
 
 from __future__ import annotations
@@ -19,10 +21,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quayside.llm.common import connected_components, cut, text_slices
-from quayside.llm.hashing import BLANKS, ODD, Words, mix, pairs
+from quayside.llm.hashing import BLANKS, ODD, Words, distinct, mix, pairs
+from quayside.llm.near_dedup import SLOT_BITS, bucket_leaders, tile_links, tiles_apart
+from quayside.llm.near_vectors import smallest_reached
 
 WORDS = 5
 THRESHOLD, RECALL = 0.8, 0.95
+#: MinHash values of a band: enough that one frequent phrase does not bring unlike paragraphs together.
+ROWS = 4
 #: Words that a paragraph needs to be compared, and a passage to be reported.
 LEAST_WORDS, LEAST_PASSAGE = 8, 20
 _ENDS = np.isin(np.arange(256), [ord(c) for c in ".!?"])
@@ -66,7 +72,7 @@ def shared_passages(docs: DataFrame, threshold: float = THRESHOLD, id_col: str =
     and rows without an id have no rows.
     """
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")).where("id is not null")
-    bands = bands_for(threshold, RECALL)
+    bands, lone = bands_for(threshold, RECALL, ROWS), bands_for(threshold, RECALL)
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_slices(batches):
@@ -74,21 +80,36 @@ def shared_passages(docs: DataFrame, threshold: float = THRESHOLD, id_col: str =
             use = np.flatnonzero(count >= LEAST_WORDS)
             own = np.arange(len(shingle)) - np.repeat(first, count) <= np.repeat(count, count) - WORDS
             total = np.add.reduceat(np.where(own, shingle, 0), first) if len(first) else shingle
-            least = [np.minimum.reduceat(np.where(own, mix(shingle * t), np.uint64(2 ** 64 - 1)), first)[use] if len(first) else shingle for t in _TURN[:bands]]
+            keys = np.zeros((len(use), bands + lone), np.uint64)
+            for k, t in enumerate(_TURN[:bands * ROWS] if len(use) else ()):
+                least = np.minimum.reduceat(np.where(own, mix(shingle * t), np.uint64(2 ** 64 - 1)), first)[use]
+                keys[:, k // ROWS] = mix((keys[:, k // ROWS] + least) * ODD)
+                if k < lone:
+                    keys[:, bands + k] = least
             yield pa.RecordBatch.from_pydict({
                 "id": part.column("id").take(pa.array(owner[use])), "start": pa.array(start[use], pa.int32()), "end": pa.array(end[use], pa.int32()),
                 "n": pa.array(count[use], pa.int32()), "digest": total[use].view(np.int64),
-                "keys": pa.ListArray.from_arrays(pa.array(np.arange(len(use) + 1) * bands, pa.int32()), pa.array(np.stack(least, 1).ravel().view(np.int64)))})
+                **{f"key_{k}": keys[:, k].copy().view(np.int64) for k in range(bands + lone)}})
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_slices(batches):
             owner, first, count, start, _, shingle = paragraphs(part.column("text"))
-            wanted = part.column("starts").to_pylist()
-            rows = [(i, s, shingle[f:f + n - WORDS + 1].tobytes()) for i, f, n, s in zip(owner.tolist(), first.tolist(), count.tolist(), start.tolist(), strict=True)
-                    if n >= LEAST_WORDS and s in wanted[i]]
-            yield pa.RecordBatch.from_pydict({
-                "id": part.column("id").take(pa.array([r[0] for r in rows], pa.int64())), "start": pa.array([r[1] for r in rows], pa.int32()),
-                "shingles": pa.array([r[2] for r in rows], pa.binary())})
+            wanted = [{w["start"]: w["digest"] for w in own} for own in part.column("wanted").to_pylist()]
+            rows = [(wanted[i][s], distinct(shingle[f:f + n - WORDS + 1]).tobytes()) for i, f, n, s in zip(
+                owner.tolist(), first.tolist(), count.tolist(), start.tolist(), strict=True) if n >= LEAST_WORDS and s in wanted[i]]
+            yield pa.RecordBatch.from_pydict({"id": pa.array([r[0] for r in rows], pa.int64()), "shingles": pa.array([r[1] for r in rows], pa.binary())})
+
+    def compare(key: tuple, group: pa.Table) -> pa.Table:
+        low, high = key[2].as_py(), key[3].as_py()
+        part, node = group["part"].to_numpy(), group["id"].to_numpy()
+        own = [np.frombuffer(x, np.uint64) for x in group["shingles"].to_pylist()]
+        _, name = np.unique(np.concatenate(own), return_inverse=True)
+        named = np.split(name.astype(np.uint32), np.cumsum([len(x) for x in own])[:-1])
+        i, k = tile_links([(x, np.ones(len(x), np.uint8)) for x in named], np.flatnonzero(part == low), np.flatnonzero(part == high),
+                          np.ones(2 ** SLOT_BITS), threshold)
+        reached = smallest_reached(len(node), i, k)
+        linked = np.flatnonzero(reached != np.arange(len(node)))
+        return pa.table({"a": node[linked], "b": node[reached[linked]]})
 
     @F.arrow_udf("double")
     def similarity(left: pa.Array, right: pa.Array) -> pa.Array:
@@ -98,29 +119,32 @@ def shared_passages(docs: DataFrame, threshold: float = THRESHOLD, id_col: str =
             out.append(len(a & b) / len(a | b))
         return pa.array(out, pa.float64())
 
-    blocks = texts.mapInArrow(split, "id long, start int, end int, n int, digest long, keys array<long>")
-    place = F.struct("id", "start", "end", "n", "digest")
-    placed = blocks.select(place.alias("p"), F.posexplode("keys").alias("band", "key"))
-    leaders = placed.groupBy("band", "key").agg(F.min("p").alias("leader"), F.count("*").alias("size")).where("size > 1").drop("size")
-    met = cut(placed.join(leaders, ["band", "key"]).select("p", "leader").distinct())
-    unlike = met.where("p.digest <> leader.digest").select("p", "leader")
-    ends = unlike.select(F.explode(F.array("p", "leader")).alias("e")).select("e.id", "e.start").distinct()
-    known = cut(texts.join(ends.groupBy("id").agg(F.collect_set("start").alias("starts")), "id").mapInArrow(
-        sets, "id long, start int, shingles binary").dropDuplicates(["id", "start"]))
-    left = known.select(F.struct("id", "start").alias("a"), F.col("shingles").alias("left"))
-    right = known.select(F.struct("id", "start").alias("b"), F.col("shingles").alias("right"))
-    alike = (
-        unlike.withColumn("a", F.struct("p.id", "p.start")).withColumn("b", F.struct("leader.id", "leader.start"))
-        .join(left, "a").join(right, "b").where(similarity("left", "right") >= threshold).select("p", "leader")
-    )
-    links = cut(met.where("p.digest = leader.digest").unionByName(alike))
-
-    def node(p: str):
-        return F.xxhash64(f"{p}.id", f"{p}.start")
-
-    groups = connected_components(links.select(node("p").alias("a"), node("leader").alias("b")))
-    members = links.select(F.explode(F.array("p", "leader")).alias("p")).distinct().withColumn("node", node("p"))
-    grouped = cut(members.join(groups, members["node"] == groups["id"]).select("p.id", "p.start", "p.end", "p.n", "component"))
+    names = [f"key_{k}" for k in range(bands + lone)]
+    blocks = cut(texts.mapInArrow(split, ", ".join(["id long, start int, end int, n int, digest long", *(f"{k} long" for k in names)])))
+    classes = cut(blocks.groupBy("digest").agg(F.count("*").alias("copies"), F.min("n").alias("size"), F.min("id").alias("low"), *(F.min(k).alias(k) for k in names)))
+    placed = classes.select(F.col("digest").alias("id"), "size", F.posexplode(F.array(*names[:bands])).alias("band", "key"))
+    single = classes.select(F.col("digest").alias("id"), "low", F.posexplode(F.array(*names[bands:])).alias("band", "key"))
+    oldest = single.groupBy("band", "key").agg(F.min_by("id", F.struct("low", "id")).alias("leader"), F.count("*").alias("members")).where("members > 1")
+    leaders = cut(bucket_leaders(placed))
+
+    met = cut(
+        placed.join(leaders, ["band", "key"]).select("id", F.explode(F.array("first", "last")).alias("leader"))
+        .union(single.join(oldest, ["band", "key"]).select("id", "leader"))
+        .where("id <> leader").select(F.greatest("id", "leader").alias("a"), F.least("id", "leader").alias("b")).distinct())
+    ids = met.select(F.explode(F.array("a", "b")).alias("digest")).distinct()
+    places = blocks.join(ids, "digest", "left_semi").groupBy("digest").agg(F.min(F.struct("id", "start")).alias("at"))
+    wanted = places.groupBy("at.id").agg(F.collect_list(F.struct("at.start", "digest")).alias("wanted"))
+    held = cut(texts.join(wanted, "id").mapInArrow(sets, "id long, shingles binary").dropDuplicates(["id"]))
+    left, right = (held.select(F.col("id").alias(k), F.col("shingles").alias(f"shingles_{k}")) for k in "ab")
+    links = cut(met.join(left, "a").join(right, "b").where(similarity("shingles_a", "shingles_b") >= threshold).select("a", "b"))
+    groups = connected_components(links)
+    tiles = cut(tiles_apart(placed, leaders, groups))
+    if not tiles.isEmpty():
+        more = tiles.join(held, "id").groupBy("band", "key", "low", "high").applyInArrow(compare, "a long, b long")
+        groups = connected_components(links.unionByName(more))
+    shared = classes.join(groups.withColumnRenamed("id", "digest"), "digest", "left").where("copies > 1 or component is not null").select(
+        "digest", F.coalesce("component", "digest").alias("component"))
+    grouped = cut(blocks.join(shared, "digest").select("id", "start", "end", "n", "component"))
     first = grouped.groupBy("component").agg(F.min(F.struct("id", "start")).alias("first"))
     marked = grouped.join(first, "component").withColumn("kept", (F.col("id") == F.col("first.id")) & (F.col("start") == F.col("first.start")))
     order = Window.partitionBy("id").orderBy("start")

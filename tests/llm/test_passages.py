@@ -1,6 +1,7 @@
 import random
+from collections import Counter
 
-from quayside.llm.passages import bands_for, shared_passages
+from quayside.llm.passages import RECALL, bands_for, shared_passages
 
 
 def prose(rng, sentences):
@@ -32,5 +33,31 @@ def test_changed_paragraphs_are_compared_exactly(spark):
     assert {r.doc_id for r in shared_passages(docs).collect()} == {0, 1}
 
 
+def test_equal_paragraphs_link_behind_unlike_ones_that_share_a_phrase(spark):
+    rng = random.Random(3)
+
+    def some(n):
+        return " " + " ".join(f"w{rng.randrange(100_000)}" for _ in range(n))
+
+    phrases = [some(12) for _ in range(200)]
+    twice = [p + some(10) for p in phrases]
+    docs = spark.createDataFrame(list(enumerate([p + some(10) for p in phrases] + twice + twice)), "doc_id long, text string")
+    assert {r.doc_id: r.keep_id for r in shared_passages(docs).collect()} == {i: 200 + i % 200 for i in range(200, 600)}
+
+
+def test_paragraphs_that_resemble_only_a_common_one_are_one_group(spark):
+    rng = random.Random(7)
+    base = [f"w{rng.randrange(3000)}" for _ in range(120)]
+    texts = []
+    for i in range(200):
+        copy = base.copy()
+        for at in rng.sample(range(8), 2):
+            copy[at * 14 + rng.randrange(5, 12)] = f"changed{i}"
+        texts.append(" ".join(copy))
+    docs = spark.createDataFrame(list(enumerate([*texts, " ".join(base)])), "doc_id long, text string")
+    groups = Counter(r.keep_id for r in shared_passages(docs).collect())
+    assert max(groups.values()) >= RECALL * 201
+
+
 def test_bands_reach_the_recall():
     assert bands_for(0.8, 0.95) == 2 and 1 - (1 - 0.8 ** 2) ** bands_for(0.8, 0.99, 2) >= 0.99
