@@ -1,12 +1,13 @@
-"""Corpus jobs over the tables ``documents``, ``labels``, ``embeddings`` and ``conversations`` under a folder."""
+"""Corpus jobs over the tables ``documents``, ``labels``, ``embeddings``, ``pages`` and ``conversations`` under a folder."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quayside.llm import bpe, exact_dedup, near_dedup, near_vectors, packing, passages, pii, quality, toxicity
+from quayside.llm import alignment, bpe, divergence, exact_dedup, near_dedup, near_vectors, packing, passages, pii, quality, toxicity, warc
 from quayside.llm.hashing import held_out
+from quayside.session import new_run_dir
 from quayside.sources.tables import read_table
 
 
@@ -75,3 +76,32 @@ def quality_grades(spark: SparkSession, root: str) -> DataFrame:
 def shared_passages(spark: SparkSession, root: str) -> DataFrame:
     """Where each passage of twenty words or more stands that several documents share."""
     return passages.shared_passages(read_table(spark, root, "documents"))
+
+
+def archived_pages(spark: SparkSession, root: str) -> DataFrame:
+    """What web archives written from all pages hold on each of them, read back from the archives."""
+    folder = new_run_dir(spark, "warc")
+    warc.write_archives(read_table(spark, root, "pages"), folder)
+    return warc.read_records(spark, folder).select(
+        F.col("id").cast("long").alias("page_id"), "payload_bytes", F.col("digest").alias("payload_digest"),
+        "record_type", F.col("refers_to").cast("long").alias("refers_to"), "intact")
+
+
+def aligned_tokens(spark: SparkSession, root: str, files: tuple[str, str] | None = None) -> DataFrame:
+    """How the tokens of two tokenizers line up in every document, and how common the token pairs are that this links.
+
+    Each text is encoded once; its pairs are written to the shared folder until all of them are counted.
+    """
+    folder = new_run_dir(spark, "alignment")
+    alignment.align_texts(read_table(spark, root, "documents"), files).select(
+        "doc_id", "n_a", "n_b", F.size("pairs").cast("long").alias("n_groups"),
+        F.when(F.col("n_a") > 0, F.sha2("groups", 256)).otherwise("").alias("groups_sha256"), "pairs",
+    ).write.option("compression", "zstd").option("parquet.dictionary.page.size", 8 << 20).parquet(folder)
+    aligned = spark.read.parquet(folder)
+    return alignment.add_link_counts(aligned, alignment.pair_counts(aligned)).select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def source_divergence(spark: SparkSession, root: str) -> DataFrame:
+    """How far the sources of each language differ in their words, and the words that set each source apart."""
+    return divergence.source_divergence(read_table(spark, root, "documents"))
