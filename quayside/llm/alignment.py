@@ -21,13 +21,15 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from sentencepiece import SentencePieceProcessor
+from tokenizers import Tokenizer
 
 from quayside.llm.common import text_slices
 
 #: Bytes of text that are worked on at once.
-SLICE = 8_000_000
+SLICE = 2_500_000
 #: Stretches that the first tokenizer gets as one text.
-AT_ONCE = 5_000
+AT_ONCE = 2_000
 #: A pair of tokens is one number: the first tokenizer's id times this, plus the second's.
 PAIR = 1 << 32
 _SPACE = 32
@@ -35,20 +37,16 @@ _SPACE = 32
 _BLANK = np.isin(np.arange(256), [*range(9, 14), *range(28, 33), 0xC2, 0xE1, 0xE2, 0xE3])
 
 
-def token_bytes(byte_level: str, pieces: str) -> tuple[pa.LargeBinaryArray, pa.LargeBinaryArray]:
-    """The bytes of each token by id: of a byte-level tokenizer file and of a piece model."""
-    from sentencepiece import SentencePieceProcessor
-    from tokenizers import Tokenizer
-
+def token_bytes(byte_level: Tokenizer, pieces: SentencePieceProcessor) -> tuple[pa.LargeBinaryArray, pa.LargeBinaryArray]:
+    """The bytes of each token by id: of a byte-level tokenizer and of a piece model."""
     # A byte-level vocabulary writes printable bytes as themselves and the others as the letters from U+0100 on.
     shown = [*range(33, 127), *range(161, 173), *range(174, 256)]
     others = [b for b in range(256) if b not in shown]
     byte_of = {chr(b): b for b in shown} | {chr(256 + i): b for i, b in enumerate(others)}
-    vocab = {i: token for token, i in Tokenizer.from_file(byte_level).get_vocab(with_added_tokens=False).items()}
+    vocab = {i: token for token, i in byte_level.get_vocab(with_added_tokens=False).items()}
     first = [bytes(byte_of[c] for c in vocab.get(i, "")) for i in range(max(vocab) + 1)]
-    model = SentencePieceProcessor(model_file=pieces)
-    second = [bytes([int(p[3:5], 16)]) if model.is_byte(i) else p.replace("\u2581", " ").encode()
-              for i, p in enumerate(model.id_to_piece(i) for i in range(model.get_piece_size()))]
+    second = [bytes([int(p[3:5], 16)]) if pieces.is_byte(i) else p.replace("\u2581", " ").encode()
+              for i, p in enumerate(pieces.id_to_piece(i) for i in range(pieces.get_piece_size()))]
     return pa.array(first, pa.large_binary()), pa.array(second, pa.large_binary())
 
 
@@ -81,14 +79,11 @@ class Aligner:
 
     def __init__(self, byte_level: str, pieces: str) -> None:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # the tasks are the parallel part
-        from sentencepiece import SentencePieceProcessor
-        from tokenizers import Tokenizer
-
         self.first, self.second = Tokenizer.from_file(byte_level), SentencePieceProcessor(model_file=pieces)
         if self.first.normalizer:
             raise ValueError(f"{byte_level} changes texts before it splits them")
         self.first.encode_special_tokens = True
-        self.bytes = token_bytes(byte_level, pieces)
+        self.bytes = token_bytes(self.first, self.second)
 
     def first_ids(self, texts: list[str], plain: int) -> np.ndarray:
         """Ids of all texts in order. The first ``plain`` are a space and a word each, so many of them can be encoded as one text."""
