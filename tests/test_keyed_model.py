@@ -70,10 +70,10 @@ def _replay(rows, as_of):
             values.pop(key, None)
         # counters
         before = counters.get(key)
-        if op in ("incrby", "decrby", "incrbyfloat"):
+        counts = op in ("incrby", "decrby", "incrbyfloat") and amount is not None  # without an amount it does nothing
+        if counts:
             counter_live[key] = True
-            if amount is not None:
-                counters[key] = (counters.get(key) or 0.0) + (-amount if op == "decrby" else amount)
+            counters[key] = (counters.get(key) or 0.0) + (-amount if op == "decrby" else amount)
         elif op == "set":
             try:
                 counters[key] = float(value)
@@ -82,7 +82,7 @@ def _replay(rows, as_of):
         elif op == "del":
             counters.pop(key, None)
             counter_live[key] = False
-        if op in ("incrby", "decrby", "incrbyfloat", "set", "del"):
+        if counts or op in ("set", "del"):
             history[seq] = (key, before, counters.get(key))
         # sets, scores, lists, hashes
         if op == "sadd" and member is not None:
@@ -132,7 +132,7 @@ def _replay(rows, as_of):
                 if alive[key] is None:
                     alive.pop(key)
     live = {k: v for k, v in alive.items() if v[1] is None or v[1] > as_of}
-    counter_keys = {r[2] for r in changes if r[3].lower() in ("incrby", "decrby", "incrbyfloat")}
+    counter_keys = {r[2] for r in changes if r[3].lower() in ("incrby", "decrby", "incrbyfloat") and r[7] is not None}
     history = {s: h for s, h in history.items() if h[0] in counter_keys}
     final_counters = {k: counters.get(k, 0.0) for k, on in counter_live.items() if on}
     return dict(values=values, counters=final_counters, history=history, sets=sets, scores=scores, lists=lists,
