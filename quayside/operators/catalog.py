@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quayside.functions.json import is_object, json_string, parse_json_or_null
+from quayside.functions.json import is_object, json_number, json_string, json_type, parse_json_or_null
 from quayside.session import shared_dir
 
 HIERARCHY_TYPES = ("org", "workspace", "environment")
@@ -476,6 +476,39 @@ def asset_records(containers: DataFrame) -> DataFrame:
         F.col("properties.image").alias("u_image"), F.concat(F.lit("https://"), host).alias("u_service_address"))
 
 
+REGISTER_ACTIONS = ("container.create", "container.update", "container.delete")
+
+
+def asset_register(events: DataFrame) -> DataFrame:
+    """One asset record per container from its events (one row per ``event_id``); the largest id decides.
+
+    A delete decides like any other event and leaves no record, so an earlier event that arrives late
+    can't bring a container back. Fields that are missing or of another JSON type are null. The service
+    address is that of ``asset_records``.
+    """
+    doc = parse_json_or_null(F.col("resource"))
+    own = events.where(F.col("action").isin(*REGISTER_ACTIONS)).select("event_id", "action", F.when(is_object(doc), doc).alias("doc"))
+
+    def prop(name: str) -> str:
+        return f"$.properties.{name}"
+
+    hosts = F.transform(
+        F.coalesce(F.try_variant_get("doc", prop("port_mappings"), "array<variant>"), F.array().cast("array<variant>")),
+        lambda mapping: F.try_variant_get(mapping, "$.virtual_hosts", "array<variant>"))
+    host = F.get(F.get(F.filter(hosts, lambda h: F.size(h) > 0), F.lit(0)), F.lit(0))
+    integer = json_type(F.col("doc"), prop("num_instances")).isin("BIGINT", "INT", "SMALLINT", "TINYINT")
+    return own.select(
+        json_string(F.col("doc"), "$.id").alias("container_id"), "event_id", "action", F.struct(
+            json_string(F.col("doc"), "$.name").alias("name"),
+            F.when(integer, F.try_variant_get("doc", prop("num_instances"), "int")).alias("u_num_instances"),
+            json_number(F.col("doc"), prop("cpus")).alias("u_cpus"), json_number(F.col("doc"), prop("memory")).alias("u_memory"),
+            json_string(F.col("doc"), prop("image")).alias("u_image"),
+            F.concat(F.lit("https://"), json_string(host, "$")).alias("u_service_address")).alias("record"),
+    ).where(F.col("container_id").isNotNull()).groupBy("container_id").agg(
+        F.max_by(F.struct("action", "record"), "event_id").alias("last"), F.max("event_id").alias("event_id"),
+    ).where(F.col("last.action") != "container.delete").select("container_id", "event_id", "last.record.*")
+
+
 def global_rate_limits(resources: DataFrame, plugin: str = "rate-limiting") -> DataFrame:
     """Gateway plugins named ``plugin`` whose object has no ``api_id`` key (an explicit null counts as a key)."""
     doc = parse_json_or_null(F.col("properties"))

@@ -24,6 +24,7 @@ from quayside.operators.scan import position_within, running_sum, running_sums
 from quayside.session import shared_dir
 
 COUNTER_OPS = ("incrby", "decrby", "incrbyfloat")
+CHANNEL_OPS = ("subscribe", "unsubscribe", "psubscribe", "publish")
 # Columns each family of commands reads.
 COUNTER_COLUMNS = ("seq", "key", "op", "value", "amount")
 VALUE_COLUMNS = ("seq", "key", "op", "value", "amount")
@@ -145,28 +146,17 @@ def _value_anchor(ch: DataFrame) -> DataFrame:
     )
 
 
-def apply_value_changes(ch: DataFrame, prior: DataFrame | None = None) -> DataFrame:
+def apply_value_changes(ch: DataFrame) -> DataFrame:
     """Value per key after ``set``, ``setnx``, ``setxx`` and ``del`` (``ch`` already normalized).
 
-    ``prior`` (``key, value``; a row means the key holds ``value``) is the state before ``ch``.
-    Returns ``key, has_value, value`` for every key seen in ``ch`` or ``prior``.
+    Returns ``key, has_value, value`` for every key seen in ``ch``.
 
     After the last unconditional change the key either holds a value (then every later
     ``setxx`` applies and the last one wins) or not (then the first later ``setnx`` stores its
     value and the ``setxx`` after that apply).
     """
     ch = ch.where(F.col("op").isin("set", "setnx", "setxx", "del"))
-    anchors = _value_anchor(ch)
-    if prior is not None:
-        start = anchors.join(prior.select("key", F.col("value").alias("_pv"), F.lit(True).alias("_ph")), "key", "full")
-    else:
-        start = anchors.withColumn("_pv", F.lit(None).cast("string")).withColumn("_ph", F.lit(None).cast("boolean"))
-    start = start.select(
-        "key", "_useq",
-        F.when(F.col("_u").isNotNull(), F.col("_u.op") == "set")
-        .otherwise(F.coalesce("_ph", F.lit(False))).alias("_held"),
-        F.when(F.col("_u").isNotNull(), F.col("_u.value")).otherwise(F.col("_pv")).alias("_base"),
-    )
+    start = _value_anchor(ch).select("key", "_useq", (F.col("_u.op") == "set").alias("_held"), F.col("_u.value").alias("_base"))
     conditional = (
         ch.where(F.col("op").isin("setnx", "setxx"))
         .join(start.select("key", "_useq", "_held"), "key", "left")
@@ -220,12 +210,11 @@ def _counter_rows(ch: DataFrame) -> DataFrame:
     )
 
 
-def apply_counter_changes(ch: DataFrame, prior: DataFrame | None = None) -> DataFrame:
+def apply_counter_changes(ch: DataFrame) -> DataFrame:
     """Counter per key after increments, decrements, resets by ``set`` and ``del``.
 
-    ``prior`` (``key, counter, live``) is the state before ``ch``; ``live`` means a counter
-    command came after the key's last ``del``. Returns ``key, counter, live`` for every key
-    seen. A ``set`` whose value is not a number, and an increment without an amount, do nothing.
+    Returns ``key, counter, live`` for every key seen; ``live`` means a counter command came
+    after the key's last ``del``. A ``set`` whose value is not a number, and an increment without an amount, do nothing.
     """
     rows = _counter_rows(ch.where(F.col("op").isin("set", "del", *COUNTER_OPS)))
     anchors = rows.where(F.col("_reset")).groupBy("key").agg(
@@ -243,14 +232,8 @@ def apply_counter_changes(ch: DataFrame, prior: DataFrame | None = None) -> Data
         )
     )
     state = anchors.join(dels, "key", "full").join(counted, "key", "full")
-    if prior is not None:
-        state = state.join(prior.select("key", F.col("counter").alias("_pc"), F.col("live").alias("_pl")),
-                           "key", "full")
-    else:
-        state = state.withColumn("_pc", F.lit(None).cast("double")).withColumn("_pl", F.lit(False))
-    base = F.when(F.col("_aseq").isNotNull(), F.col("_abase")).otherwise(F.coalesce(F.col("_pc"), F.lit(0.0)))
-    live = (F.coalesce(F.col("_live_ops"), F.lit(0)) > 0) | (
-        F.col("_dseq").isNull() & F.coalesce(F.col("_pl"), F.lit(False)))
+    base = F.coalesce(F.col("_abase"), F.lit(0.0))
+    live = F.coalesce(F.col("_live_ops"), F.lit(0)) > 0
     return state.select(
         "key",
         (base + F.coalesce(F.col("_sum"), F.lit(0.0))).alias("counter"),
@@ -264,6 +247,37 @@ def counters(changes: DataFrame) -> DataFrame:
     return apply_counter_changes(ch).where(F.col("live")).select("key", F.col("counter").alias("value"))
 
 
+def changes_that_last(changes: DataFrame) -> DataFrame:
+    """The value and counter changes that can still matter, whichever other changes are added later.
+
+    Dropped are changes that a later one of the same key has made irrelevant for good: conditional sets
+    before an unconditional change, increments before a reset, and writes before another write. What is
+    left gives the same values and counters as ``changes``, also together with what is left of other parts
+    of the log, in any order and with any copies.
+    """
+    ch = commands(changes, ("set", "setnx", "setxx", "del", *COUNTER_OPS), columns=VALUE_COLUMNS)
+    resets = F.when(F.col("op") == "del", F.lit(True)).when(F.col("op") == "set", F.col("value").rlike(NUMBER_TEXT))
+    counted = F.col("op").isin(*COUNTER_OPS) & F.col("amount").isNotNull()
+
+    def last(condition: Column) -> Column:
+        return F.max(F.when(condition, F.col("seq")))
+
+    marks = ch.groupBy("key").agg(
+        last(F.col("op").isin("set", "del")).alias("_write"), last(resets).alias("_reset"), last(F.col("op") == "del").alias("_del"),
+        last(F.col("op") == "setxx").alias("_xx"), last(counted).alias("_count"))
+
+    def after(mark: str) -> Column:
+        return F.col(mark).isNull() | (F.col("seq") > F.col(mark))
+
+    # The last increment shows that the counter lives, even if a reset came after it.
+    return ch.join(marks, "key").where(
+        F.when(F.col("op").isin("set", "del"), F.array_contains(F.array("_write", F.coalesce("_reset", "_write"), F.coalesce("_del", "_write")), F.col("seq")))
+        .when(F.col("op") == "setnx", after("_write"))
+        .when(F.col("op") == "setxx", after("_write") & (F.col("seq") == F.col("_xx")))
+        .otherwise(counted & (after("_reset") | (F.col("seq") == F.col("_count"))))
+    ).select(*VALUE_COLUMNS)
+
+
 def counter_history(changes: DataFrame) -> DataFrame:
     """Value of the counter just before and just after each change of a counter key.
 
@@ -419,6 +433,69 @@ def distinct_member_estimates(changes: DataFrame) -> DataFrame:
     return per_key.unionByName(whole)
 
 
+def bits_set(changes: DataFrame) -> DataFrame:
+    """``key`` and ``pos`` of every bit at 1; the last ``setbit`` of a position decides."""
+    writes = changes.where((F.lower("op") == "setbit") & F.col("member").rlike(r"^[0-9]+\z") & F.col("value").isin("0", "1"))
+    return (
+        writes.select("key", F.col("member").try_cast("bigint").alias("pos"), "seq", "value")
+        .where(F.col("pos").isNotNull())
+        .groupBy("key", "pos")
+        .agg(F.max_by("value", "seq").alias("bit"))
+        .where(F.col("bit") == "1").select("key", "pos")
+    )
+
+
+# Positions in one word of a packed bitmap; half a bigint, so that no arithmetic on words overflows.
+WORD_BITS = 32
+FULL_WORD = (1 << WORD_BITS) - 1
+
+
+def _first_bit(word: Column) -> Column:
+    """The lowest position at 1 in a word that has one."""
+    return F.bit_count(word.bitwiseAND(-word) - 1)
+
+
+def bitmap_range(changes: DataFrame, first_byte: int, last_byte: int) -> DataFrame:
+    """Bits at 1 of every bitmap within a range of bytes, and the first position there at 1 and at 0.
+
+    ``*any*`` and ``*all*`` combine all bitmaps. Positions are packed into words before anything is counted,
+    combined or searched. The first position at 0 lies in the first word that isn't full, or that isn't
+    stored: then the word before it is, unless it is the range's first.
+    """
+    lo, hi = 8 * first_byte, 8 * last_byte + 7
+    first, last = lo // WORD_BITS, hi // WORD_BITS
+    keys = changes.where(F.lower("op") == "setbit").select("key").distinct()
+    words = (
+        bits_set(changes).where(F.col("pos").between(lo, hi))
+        .groupBy("key", F.floor(F.col("pos") / WORD_BITS).alias("word"))
+        .agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("bigint"), (F.col("pos") % WORD_BITS).cast("int"))).alias("bits"))
+    )
+    total = keys.select(F.count(F.lit(1))).scalar()
+    across = words.groupBy("word").agg(F.bit_or("bits").alias("any"), F.bit_and("bits").alias("all"), F.count(F.lit(1)).alias("n"))
+    across = across.withColumn("total", total).select("word", F.inline(F.array(
+        F.struct(F.lit("*any*").alias("key"), F.col("any").alias("bits")),
+        F.struct(F.lit("*all*").alias("key"), F.when(F.col("n") == F.col("total"), F.col("all")).otherwise(0).alias("bits")))))
+    stored = materialize(words.unionByName(across))
+    # Positions of the first and last word that lie outside the range count as taken in the search for a 0.
+    outside = F.when(F.col("word") == first, F.lit((1 << lo % WORD_BITS) - 1)).otherwise(0).bitwiseOR(
+        F.when(F.col("word") == last, F.lit(FULL_WORD & ~((2 << hi % WORD_BITS) - 1))).otherwise(0))
+    clear = F.lit(FULL_WORD) - F.col("bits").bitwiseOR(outside)
+    start = F.col("word") * WORD_BITS
+    found = stored.groupBy("key").agg(
+        F.sum(F.bit_count("bits")).alias("bits"),
+        F.min(F.when(F.col("bits") != 0, start + _first_bit(F.col("bits")))).alias("first_set"),
+        F.min(F.when(clear != 0, start + _first_bit(clear))).alias("not_full"),
+        F.min("word").alias("lowest"))
+    gaps = (
+        stored.where(F.col("word") < last).select("key", (F.col("word") + 1).alias("word")).join(stored, ["key", "word"], "left_anti")
+        .groupBy("key").agg((F.min("word") * WORD_BITS).alias("gap"))
+    )
+    extra = keys.sparkSession.createDataFrame([("*any*",), ("*all*",)], "key string")
+    return keys.unionByName(extra).join(found, "key", "left").join(gaps, "key", "left").select(
+        "key", F.coalesce("bits", F.lit(0)).cast("bigint").alias("bits"), "first_set",
+        F.when(F.coalesce(F.col("lowest") > first, F.lit(True)), F.lit(lo)).otherwise(F.least("not_full", "gap")).cast("bigint").alias("first_clear"))
+
+
 def bitmap_summary(changes: DataFrame) -> DataFrame:
     """Bits at 1 per bitmap key and their smallest position; plus ``*any*`` and ``*all*`` across keys.
 
@@ -426,16 +503,8 @@ def bitmap_summary(changes: DataFrame) -> DataFrame:
     every key that has a ``setbit``; keys whose bits are all 0 count too. The number of keys is
     a scalar subquery, so positions are never paired with keys.
     """
-    writes = changes.where((F.lower("op") == "setbit") & F.col("member").rlike(r"^[0-9]+\z")
-                           & F.col("value").isin("0", "1"))
-    bits = (
-        writes.select("key", F.col("member").try_cast("bigint").alias("pos"), "seq", "value")
-        .where(F.col("pos").isNotNull())
-        .groupBy("key", "pos")
-        .agg(F.max_by("value", "seq").alias("bit"))
-    )
+    on = bits_set(changes)
     keys = changes.where(F.lower("op") == "setbit").select("key").distinct()
-    on = bits.where(F.col("bit") == "1")
     per_key = keys.join(
         on.groupBy("key").agg(F.count(F.lit(1)).alias("bits"), F.min("pos").alias("first_bit")), "key", "left"
     ).select("key", F.coalesce(F.col("bits"), F.lit(0)).alias("bits"), "first_bit")
@@ -564,33 +633,12 @@ def message_receivers(changes: DataFrame) -> DataFrame:
     channels it matches, and one balanced running count per channel gives the receivers at
     each publish.
     """
-    ch = commands(changes, ("subscribe", "unsubscribe", "psubscribe", "publish"), columns=("seq", "key", "op", "member"))
-    return receivers_after(ch)["receivers"]
-
-
-# Sort position of a channel's starting subscriber count, before any change of a batch.
-_BEFORE_ALL = -(1 << 63)
-
-
-def receivers_after(ch: DataFrame, prior_subs: DataFrame | None = None,
-                    prior_patterns: DataFrame | None = None) -> dict[str, DataFrame]:
-    """Receivers of the publishes in ``ch`` (normalized channel commands), given earlier state.
-
-    ``prior_subs`` (``key, member, on``) and ``prior_patterns`` (``pattern, member``) hold the
-    subscriptions left by earlier changes. Returns ``receivers`` (``seq, key, receivers``) and the
-    state the changes leave: ``subs`` (``key, member, on, last_seq``) and ``patterns``
-    (``pattern, member, first_seq``) for the pattern subscriptions they start.
-    """
+    ch = commands(changes, CHANNEL_OPS, columns=("seq", "key", "op", "member"))
     subs = ch.where(F.col("op").isin("subscribe", "unsubscribe") & F.col("member").isNotNull())
-    if prior_subs is not None:
-        subs = subs.join(prior_subs.select("key", "member", F.col("on").alias("_prior_on")), ["key", "member"], "left")
-    else:
-        subs = subs.withColumn("_prior_on", F.lit(False))
     per_client = Window.partitionBy("key", "member").orderBy("seq")
-    prev_on = F.coalesce(F.lag(F.col("op") == "subscribe").over(per_client), F.col("_prior_on"), F.lit(False))
     transitions = (
         subs.withColumn("_on", F.col("op") == "subscribe")
-        .withColumn("_was", prev_on)
+        .withColumn("_was", F.coalesce(F.lag("_on").over(per_client), F.lit(False)))
         .where(F.col("_on") != F.col("_was"))
         .select("key", "seq", F.when(F.col("_on"), F.lit(1)).otherwise(F.lit(-1)).cast("bigint").alias("_d"))
     )
@@ -600,42 +648,75 @@ def receivers_after(ch: DataFrame, prior_subs: DataFrame | None = None,
         .groupBy(F.col("key").alias("pattern"), "member")
         .agg(F.min("seq").alias("seq"))
     )
-    if prior_patterns is not None:
-        starts = starts.join(prior_patterns.select("pattern", "member"), ["pattern", "member"], "left_anti")
-    known = starts.select("pattern")
-    if prior_patterns is not None:
-        known = known.unionByName(prior_patterns.select("pattern"))
-    patterns = known.distinct().select(
-        "pattern", glob_regex("pattern").alias("_re"), glob_prefix("pattern").alias("_prefix"))
-    channels = publishes.select("key").distinct()
+    matches = pattern_matches(publishes.select("key").distinct(), starts.select("pattern").distinct())
+    pattern_starts = starts.join(matches, "pattern").select("key", "seq", F.lit(1).cast("bigint").alias("_d"))
+    events = (transitions.unionByName(pattern_starts).withColumn("_pub", F.lit(False))
+              .unionByName(publishes.withColumn("_d", F.lit(0).cast("bigint")).withColumn("_pub", F.lit(True))))
+    counted = running_sum(events, ["key"], ["seq", "_pub"], F.col("_d"), "_active")
+    return counted.where(F.col("_pub")).select("seq", "key", F.col("_active").alias("receivers"))
+
+
+def pattern_matches(channels: DataFrame, patterns: DataFrame) -> DataFrame:
+    """Which of the ``patterns`` (column ``pattern``) match which of the ``channels`` (column ``key``)."""
+    prefixed = patterns.select("pattern", glob_regex("pattern").alias("_re"), glob_prefix("pattern").alias("_prefix"))
     prefixes = channels.select(
         "key", F.explode(F.sequence(F.lit(0), F.length("key"))).alias("_len")
     ).select("key", F.col("key").substr(F.lit(1), F.col("_len")).alias("_prefix"))
-    matches = (
-        prefixes.join(patterns, "_prefix")
-        .where(F.regexp_like(F.col("key"), F.col("_re")))
-        .select("key", "pattern")
+    return prefixes.join(prefixed, "_prefix").where(F.regexp_like(F.col("key"), F.col("_re"))).select("key", "pattern")
+
+
+# Position after every change, where subscriptions that never end are closed.
+_AFTER_ALL = (1 << 63) - 1
+
+
+def _subscription_ends(steps: DataFrame, until: Column, per: list[str]) -> DataFrame:
+    """Where subscriptions begin (``sign`` -1) and end (``sign`` 1) among ``steps`` (``seq``, ``on``), one at a time for each of ``per``.
+
+    Beginning one that is active, or ending one that isn't, does nothing. One that stays active ends at ``until``.
+    """
+    order = Window.partitionBy(*per).orderBy("seq")
+    was, last = F.coalesce(F.lag("on").over(order), F.lit(False)), F.lead("on").over(order).isNull()
+    marked = steps.select("channel", "member", "seq", "on", until.alias("until"), was.alias("was"), last.alias("last"), *[c for c in per if c not in ("channel", "member")])
+    return marked.select("channel", "member", F.inline(F.array(
+        F.struct(F.when(F.col("on") != F.col("was"), F.col("seq")).alias("seq"), F.when(F.col("on"), -1).otherwise(1).alias("sign")),
+        F.struct(F.when(F.col("on") & F.col("last"), F.col("until")).alias("seq"), F.lit(1).alias("sign"))))).where(F.col("seq").isNotNull())
+
+
+def _received(ends: DataFrame, publishes: DataFrame, name: str) -> DataFrame:
+    """Messages per member: those published before each end of a subscription less those before its beginning."""
+    events = ends.withColumn("_one", F.lit(0)).unionByName(publishes.select("channel", "seq", F.lit(1).alias("_one")), allowMissingColumns=True)
+    counted = running_sum(events, ["channel"], ["seq"], F.col("_one").cast("bigint"), "_sent")
+    return counted.where(F.col("sign").isNotNull()).groupBy("member").agg(F.sum(F.col("sign") * F.col("_sent")).alias(name))
+
+
+def client_deliveries(changes: DataFrame) -> DataFrame:
+    """Messages that each client received through its channels, and through its patterns, while subscribed.
+
+    One row per client that ever subscribed. ``punsubscribe`` ends one pattern; an ``unsubscribe`` ends a
+    channel and all patterns of the client. No row is made for a client and a message: subscriptions are
+    counted by how many messages their channel or pattern had at both ends.
+    """
+    ch = commands(changes, (*CHANNEL_OPS, "punsubscribe"), columns=("seq", "key", "op", "member"))
+    publishes = ch.where(F.col("op") == "publish").select("key", "seq")
+    steps = ch.where((F.col("op") != "publish") & F.col("member").isNotNull()).select(
+        F.col("key").alias("channel"), "member", "seq", "op", F.col("op").isin("subscribe", "psubscribe").alias("on"))
+    direct = _subscription_ends(steps.where(F.col("op").isin("subscribe", "unsubscribe")), F.lit(_AFTER_ALL), ["channel", "member"])
+
+    # A client's patterns all end at its next unsubscribe, so its unsubscribes number spans of time.
+    spans = running_sum(steps.where(F.col("op") != "subscribe"), ["member"], ["seq"], (F.col("op") == "unsubscribe").cast("bigint"), "span")
+    closing = spans.where(F.col("op") == "unsubscribe").select("member", (F.col("span") - 1).alias("span"), F.col("seq").alias("closed"))
+    own = spans.where(F.col("op") != "unsubscribe").join(closing, ["member", "span"], "left")
+    by_pattern = _subscription_ends(own, F.coalesce("closed", F.lit(_AFTER_ALL)), ["channel", "member", "span"])
+    patterns = steps.where(F.col("op") == "psubscribe").select(F.col("channel").alias("pattern")).distinct()
+    matches = pattern_matches(publishes.select("key").distinct(), patterns)
+    matched = publishes.join(matches, "key").select(F.col("pattern").alias("channel"), "seq")
+
+    clients = steps.where("on").select("member").distinct()
+    return (
+        clients.join(_received(direct, publishes.withColumnRenamed("key", "channel"), "channel_messages"), "member", "left")
+        .join(_received(by_pattern, matched, "pattern_messages"), "member", "left")
+        .select(F.col("member").alias("client"), *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("channel_messages", "pattern_messages")])
     )
-    pattern_starts = starts.join(matches, "pattern").select("key", "seq", F.lit(1).cast("bigint").alias("_d"))
-    events = transitions.unionByName(pattern_starts)
-    if prior_subs is not None:
-        held = prior_subs.where(F.col("on")).join(channels, "key", "left_semi").groupBy("key").agg(
-            F.count(F.lit(1)).alias("_d"))
-        events = events.unionByName(held.select("key", F.lit(_BEFORE_ALL).alias("seq"), "_d"))
-    if prior_patterns is not None:
-        held_patterns = prior_patterns.select("pattern", "member").join(matches, "pattern").groupBy("key").agg(
-            F.count(F.lit(1)).alias("_d"))
-        events = events.unionByName(held_patterns.select("key", F.lit(_BEFORE_ALL).alias("seq"), "_d"))
-    events = (events.withColumn("_pub", F.lit(False))
-              .unionByName(publishes.withColumn("_d", F.lit(0).cast("bigint")).withColumn("_pub", F.lit(True))))
-    counted = running_sum(events, ["key"], ["seq", "_pub"], F.col("_d"), "_active")
-    left = subs.groupBy("key", "member").agg(F.max_by(F.col("op") == "subscribe", "seq").alias("on"),
-                                             F.max("seq").alias("last_seq"))
-    return {
-        "receivers": counted.where(F.col("_pub")).select("seq", "key", F.col("_active").alias("receivers")),
-        "subs": left,
-        "patterns": starts.select("pattern", "member", F.col("seq").alias("first_seq")),
-    }
 
 
 # ---------------------------------------------------------------- slices, rank windows and combinations
@@ -694,16 +775,7 @@ def combine_selected(score_table: DataFrame, weights: dict[str, float], how: str
 
 def bitmap_parity(changes: DataFrame) -> DataFrame:
     """The XOR of all bitmaps: how many positions are at 1 in an odd number of keys, and the first."""
-    summary_bits = changes.where((F.lower("op") == "setbit") & F.col("member").rlike(r"^[0-9]+\z")
-                                 & F.col("value").isin("0", "1"))
-    bits = (
-        summary_bits.select("key", F.col("member").try_cast("bigint").alias("pos"), "seq", "value")
-        .where(F.col("pos").isNotNull())
-        .groupBy("key", "pos")
-        .agg(F.max_by("value", "seq").alias("bit"))
-    )
-    odd = bits.where(F.col("bit") == "1").groupBy("pos").agg(F.count(F.lit(1)).alias("_n")).where(
-        F.col("_n") % 2 == 1)
+    odd = bits_set(changes).groupBy("pos").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") % 2 == 1)
     return odd.agg(F.count(F.lit(1)).alias("bits"), F.min("pos").alias("first_bit"))
 
 
@@ -855,3 +927,22 @@ def sort_by_lookup(items: DataFrame, state: DataFrame, by: str, gets: list[str],
     if count is not None:
         kept = kept.where(F.col("pos") < offset + count)
     return kept.select(*columns, "pos")
+
+
+def matching_elements(changes: DataFrame, member_pattern: str, field_pattern: str) -> DataFrame:
+    """Current set members, scored members and hash fields that match a wildcard pattern, across all keys.
+
+    Changes to other elements are left out before any state is derived.
+    """
+    def naming(column: str, pattern: str) -> DataFrame:
+        return changes.where((F.lower("op") == "del") | matches_glob(F.col(column), pattern))
+
+    members, nothing = naming("member", member_pattern), F.lit(None)
+    return (
+        set_members(members, with_size=False).select(
+            F.lit("set").alias("kind"), "key", F.col("member").alias("element"), nothing.cast("string").alias("value"), nothing.cast("double").alias("score"))
+        .unionByName(scores(members, with_count=False).select(
+            F.lit("scored").alias("kind"), "key", F.col("member").alias("element"), nothing.cast("string").alias("value"), "score"))
+        .unionByName(hash_fields(naming("field", field_pattern)).select(
+            F.lit("hash").alias("kind"), "key", F.col("field").alias("element"), "value", nothing.cast("double").alias("score")))
+    )

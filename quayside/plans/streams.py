@@ -47,6 +47,33 @@ def stream_fan_out_messages(spark: SparkSession, root: str) -> DataFrame:
     return jobs.fan_out_output(spark, out)
 
 
+def stream_asset_register(spark: SparkSession, root: str) -> DataFrame:
+    """The register of containers, kept by the streaming job and written as a table at its end."""
+    run = new_run_dir(spark, "register-stream")
+    events, register = os.path.join(run, "events"), os.path.join(run, "register")
+    jobs.run_asset_register(spark, table_path(root, "policy_events"), events, os.path.join(run, "checkpoint"))
+    jobs.asset_register_output(spark, events).write.parquet(register)
+    return spark.read.parquet(register)
+
+
+# DuckDB statement of stream_asset_register: of each container, the event with the largest id.
+STREAM_ASSET_REGISTER_SQL = """WITH e AS (
+  SELECT event_id, arg_min(action, (received_at, resource)) AS action, arg_min(resource, (received_at, resource)) AS resource
+  FROM policy_events GROUP BY event_id),
+j AS (SELECT event_id, action, CASE WHEN json_valid(resource) THEN CAST(resource AS JSON) END AS r FROM e
+      WHERE action IN ('container.create', 'container.update', 'container.delete')),
+p AS (SELECT event_id, action, r ->> '$.id' AS container_id, r, r -> '$.properties' AS p FROM j WHERE json_type(r, '$.id') = 'VARCHAR'),
+w AS (SELECT container_id, max(event_id) AS event_id FROM p GROUP BY container_id)
+SELECT container_id, event_id,
+       CASE WHEN json_type(r, '$.name') = 'VARCHAR' THEN r ->> '$.name' END AS name,
+       CASE WHEN json_type(p, '$.num_instances') IN ('BIGINT', 'UBIGINT') THEN TRY_CAST(p ->> '$.num_instances' AS INT) END AS u_num_instances,
+       CASE WHEN json_type(p, '$.cpus') IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN CAST(p ->> '$.cpus' AS DOUBLE) END AS u_cpus,
+       CASE WHEN json_type(p, '$.memory') IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN CAST(p ->> '$.memory' AS DOUBLE) END AS u_memory,
+       CASE WHEN json_type(p, '$.image') = 'VARCHAR' THEN p ->> '$.image' END AS u_image,
+       'https://' || (list_filter(CAST(p -> '$.port_mappings' AS JSON[]), lambda m: json_array_length(m, '$.virtual_hosts') > 0)[1] ->> '$.virtual_hosts[0]')
+         AS u_service_address
+FROM p JOIN w USING (container_id, event_id) WHERE action <> 'container.delete'"""
+
 # DuckDB statement of stream_fan_out_messages: the batch statement of the same result.
 STREAM_FAN_OUT_MESSAGES_SQL = keyed_plans.FAN_OUT_MESSAGES_SQL
 

@@ -1,5 +1,5 @@
-"""Streaming jobs: fizzbuzz labels from the message log, policy findings from platform events, and
-current keyed state from the keyed store's command log.
+"""Streaming jobs: fizzbuzz labels from the message log, policy findings and the register of containers
+from platform events, and current values and message receivers from the keyed store's command log.
 
 Each ``run_*`` function processes whatever input is available in bounded micro-batches and
 stops; run it again (after new files arrive, or after a crash) and it resumes from the
@@ -10,6 +10,7 @@ folder, so every input row takes effect exactly once in the output.
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +18,7 @@ from pyspark.sql import functions as F
 from quayside.operators import keyed as K
 from quayside.operators import log as L
 from quayside.operators import policy as P
+from quayside.operators.catalog import asset_register
 from quayside.streaming.runner import (
     DEFAULT_FILES_PER_BATCH, earlier_batches, read_output, run_until_caught_up, table_stream, write_batch,
 )
@@ -25,7 +27,9 @@ LABEL_SCHEMA = ("topic string, partition int, offset bigint, status string, idx
                 "reason string")
 FINDING_SCHEMA = "event_id bigint, rule_id string, kind string, lambda_id string"
 HANDLED_SCHEMA = "event_id bigint"
-STATE_SCHEMA = "key string, value string, has_value boolean, counter double, live boolean, last_seq bigint"
+CHANGE_SCHEMA = "seq bigint, key string, op string, value string, amount double"
+CHANNEL_SCHEMA = "seq bigint, key string, op string, member string"
+EVENT_SCHEMA = "event_id bigint, action string, resource string, received_at timestamp"
 
 
 # ---------------------------------------------------------------- fizzbuzz labels
@@ -95,97 +99,54 @@ def policy_outbox(spark: SparkSession, out_dir: str) -> DataFrame:
     return read_output(spark, os.path.join(out_dir, "findings"), FINDING_SCHEMA)
 
 
-# ---------------------------------------------------------------- keyed state
+# ---------------------------------------------------------------- state that any order of arrival gives
+#
+# A later file may hold earlier changes, and changes may arrive again. So these jobs keep no results
+# that a late change would make wrong: each batch writes what its own changes leave that can still matter,
+# and reading merges that with the batch operators. A batch never reads what earlier ones wrote.
 
 
-def latest_state(deltas: DataFrame) -> DataFrame:
-    """Newest state per key among state deltas (the one with the largest applied ``seq``)."""
-    return deltas.groupBy("key").agg(F.max_by(F.struct(*[c for c in deltas.columns if c != "key"]),
-                                              "last_seq").alias("_s")).select("key", "_s.*")
+def run_condensed(spark: SparkSession, path: str, condense: Callable[[DataFrame], DataFrame], out_dir: str, checkpoint: str,
+                  files_per_batch: int = DEFAULT_FILES_PER_BATCH) -> None:
+    """Write ``condense`` of every batch of the table at ``path`` as it arrives."""
+    run_until_caught_up(table_stream(spark, path, files_per_batch), lambda batch, i: write_batch(condense(batch), out_dir, i), checkpoint)
 
 
 def run_keyed_state(spark: SparkSession, changes_path: str, out_dir: str, checkpoint: str,
                     files_per_batch: int = DEFAULT_FILES_PER_BATCH) -> None:
-    """Keep string values and counters current as changes arrive.
-
-    Each batch loads the newest state of only the keys it touches, ignores changes at or below
-    a key's last applied ``seq``, applies the rest with the batch operators of
-    :mod:`quayside.operators.keyed`, and writes the touched keys' new state as a delta.
-    """
-    ops = ("set", "setnx", "setxx", "del", *K.COUNTER_OPS)
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        ch = K.commands(batch, ops, columns=K.VALUE_COLUMNS).persist()
-        try:
-            earlier = earlier_batches(spark, out_dir, batch_id, STATE_SCHEMA)
-            if earlier is None:
-                fresh, values, counters = ch, K.apply_value_changes(ch), K.apply_counter_changes(ch)
-            else:
-                keys = ch.select("key").distinct()
-                prior = latest_state(earlier.join(keys, "key", "left_semi"))
-                fresh = ch.join(prior.select("key", F.col("last_seq").alias("_done")), "key", "left").where(
-                    F.col("_done").isNull() | (F.col("seq") > F.col("_done"))).drop("_done")
-                values = K.apply_value_changes(fresh, prior.where(F.col("has_value")).select("key", "value"))
-                counters = K.apply_counter_changes(fresh, prior.select("key", "counter", "live"))
-            applied = fresh.groupBy("key").agg(F.max("seq").alias("last_seq"))
-            delta = applied.join(values, "key", "left").join(counters, "key", "left").select(
-                "key", F.when(F.col("has_value"), F.col("value")).alias("value"),
-                F.coalesce(F.col("has_value"), F.lit(False)).alias("has_value"),
-                "counter", F.coalesce(F.col("live"), F.lit(False)).alias("live"), "last_seq")
-            write_batch(delta, out_dir, batch_id)
-        finally:
-            ch.unpersist()
-
-    run_until_caught_up(table_stream(spark, changes_path, files_per_batch), handle, checkpoint, None)
+    """Keep string values and counters current as changes arrive, in any order."""
+    run_condensed(spark, changes_path, K.changes_that_last, out_dir, checkpoint, files_per_batch)
 
 
 def keyed_state_output(spark: SparkSession, out_dir: str) -> DataFrame:
     """Current value and counter of every key holding either."""
-    state = latest_state(read_output(spark, out_dir, STATE_SCHEMA))
-    return state.where(F.col("has_value") | F.col("live")).select(
-        "key", F.when(F.col("has_value"), F.col("value")).alias("value"),
-        F.when(F.col("live"), F.col("counter")).alias("counter"))
+    left = read_output(spark, out_dir, CHANGE_SCHEMA)
+    return K.latest_values(left).join(K.counters(left).withColumnRenamed("value", "counter"), "key", "full").select("key", "value", "counter")
 
 
-# ---------------------------------------------------------------- channel fan-out
+def run_fan_out(spark: SparkSession, changes_path: str, out_dir: str, checkpoint: str,
+                files_per_batch: int = DEFAULT_FILES_PER_BATCH) -> None:
+    """Keep the channel commands of a change log as they arrive, in any order."""
+    def channel_commands(batch: DataFrame) -> DataFrame:
+        return K.commands(batch, K.CHANNEL_OPS, columns=("seq", "key", "op", "member"))
 
-RECEIVER_SCHEMA = "seq bigint, key string, receivers bigint"
-SUBS_SCHEMA = "key string, member string, on boolean, last_seq bigint"
-PATTERN_SCHEMA = "pattern string, member string, first_seq bigint"
+    run_condensed(spark, changes_path, channel_commands, out_dir, checkpoint, files_per_batch)
 
 
-def run_fan_out(spark: SparkSession, changes_path: str, out_dir: str, checkpoint: str,
-                files_per_batch: int = DEFAULT_FILES_PER_BATCH) -> None:
-    """Count the receivers of published messages as changes arrive.
+def fan_out_output(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Receivers of every message published so far; a late subscription counts for the messages after it."""
+    return K.message_receivers(read_output(spark, out_dir, CHANNEL_SCHEMA))
 
-    Each batch starts from the subscriptions earlier batches left (kept as per-batch deltas in
-    ``<out_dir>/subs`` and ``<out_dir>/patterns``, read only for the channels and clients the
-    batch touches) and writes its publishes' receivers to ``<out_dir>/receivers``.
-    """
-    receivers_dir = os.path.join(out_dir, "receivers")
-    subs_dir = os.path.join(out_dir, "subs")
-    patterns_dir = os.path.join(out_dir, "patterns")
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        ch = K.commands(batch, ("subscribe", "unsubscribe", "psubscribe", "publish"),
-                        columns=("seq", "key", "op", "member")).persist()
-        try:
-            earlier_subs = earlier_batches(spark, subs_dir, batch_id, SUBS_SCHEMA)
-            prior_subs = None
-            if earlier_subs is not None:
-                touched = ch.select("key").distinct()
-                prior_subs = earlier_subs.join(touched, "key", "left_semi").groupBy("key", "member").agg(
-                    F.max_by("on", "last_seq").alias("on"))
-            prior_patterns = earlier_batches(spark, patterns_dir, batch_id, PATTERN_SCHEMA)
-            result = K.receivers_after(ch, prior_subs, prior_patterns)
-            write_batch(result["receivers"], receivers_dir, batch_id)
-            write_batch(result["subs"], subs_dir, batch_id)
-            write_batch(result["patterns"], patterns_dir, batch_id)
-        finally:
-            ch.unpersist()
+def run_asset_register(spark: SparkSession, events_path: str, out_dir: str, checkpoint: str,
+                       files_per_batch: int = DEFAULT_FILES_PER_BATCH) -> None:
+    """Keep platform events as they arrive, one row per event, for the register of containers."""
+    def first_deliveries(batch: DataFrame) -> DataFrame:
+        return P.one_per_event(batch.select("event_id", "action", "resource", "received_at"))
 
-    run_until_caught_up(table_stream(spark, changes_path, files_per_batch), handle, checkpoint, None)
+    run_condensed(spark, events_path, first_deliveries, out_dir, checkpoint, files_per_batch)
 
 
-def fan_out_output(spark: SparkSession, out_dir: str) -> DataFrame:
-    return read_output(spark, os.path.join(out_dir, "receivers"), RECEIVER_SCHEMA)
+def asset_register_output(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The register as all events so far leave it."""
+    return asset_register(P.one_per_event(read_output(spark, out_dir, EVENT_SCHEMA)))

@@ -18,7 +18,7 @@ WITH_SQL = [
     "key_counters", "counter_history", "keys_alive_as_of", "match_key_pattern", "hash_field_maps", "bitmap_cohorts",
     "ordered_lists", "fan_out_messages", "list_tails", "board_rank_window", "board_score_intersection",
     "bitmap_parity", "board_members_tagged", "board_score_page", "board_members_lex_range", "value_history",
-    "profiles_by_counter",
+    "profiles_by_counter", "bitmap_range_bits", "client_deliveries", "match_collection_elements",
 ]
 
 
@@ -163,3 +163,36 @@ def test_sort_by_lookup_options(spark):
     alpha = K.sort_by_lookup(items, state, "w_*", [], alpha=True, desc=True, offset=1, count=1).where(
         F.col("key") == "l").collect()
     assert [(r.item, r.weight, r.pos) for r in alpha] == [("b", "10", 1)]
+
+
+def test_bitmap_ranges_by_hand(spark):
+    bits = {"a": {0, 1, 2, 3, 4, 5, 6, 7, 8, 40, 63, 64}, "b": set(range(200)), "c": set(), "d": set(range(8, 150)) - {131}}
+    rows = [(0, "c", "setbit", {"member": "5", "value": "0"})]
+    rows += [(i * 1000 + p, k, "SETBIT", {"member": str(p), "value": "1"}) for i, (k, own) in enumerate(bits.items()) for p in own]
+    ch = _changes(spark, rows)
+    both = bits | {"*any*": set.union(*bits.values()), "*all*": set.intersection(*bits.values())}
+    for first, last in ((0, 0), (1, 7), (3, 17), (0, 24), (16, 17), (30, 40)):
+        span = range(8 * first, 8 * last + 8)
+        expected = {k: (len(own & set(span)), min(own & set(span), default=None), min(set(span) - own, default=None)) for k, own in both.items()}
+        assert {r.key: (r.bits, r.first_set, r.first_clear) for r in K.bitmap_range(ch, first, last).collect()} == expected
+
+
+def test_client_deliveries_by_hand(spark):
+    def on(seq, op, key, client):
+        return (seq, key, op, {"member": client})
+
+    ch = _changes(spark, [
+        (1, "news", "publish"), on(2, "subscribe", "news", "a"), on(3, "subscribe", "news", "a"), on(4, "psubscribe", "n*", "a"),
+        (5, "news", "PUBLISH"), (5, "news", "PUBLISH"), on(6, "psubscribe", "ne?s", "a"), (7, "news", "publish"), on(8, "unsubscribe", "other", "a"),
+        (9, "news", "publish"), on(10, "psubscribe", "n*", "a"), (11, "nil", "publish"), on(12, "punsubscribe", "x", "a"), on(13, "punsubscribe", "n*", "a"),
+        (14, "nil", "publish"), on(15, "unsubscribe", "news", "a"), (16, "news", "publish"),
+        on(17, "subscribe", "quiet", "b"), on(18, "unsubscribe", "news", "c"), on(19, "psubscribe", "*", None),
+    ])
+    assert {tuple(r) for r in K.client_deliveries(ch).collect()} == {("a", 3, 4), ("b", 0, 0)}
+
+
+def test_every_element_matches_a_star(spark, sf0001):
+    changes = spark.read.parquet(f"{sf0001}/key_changes.parquet")
+    found = {r.kind: r["count"] for r in K.matching_elements(changes, "*", "*").groupBy("kind").count().collect()}
+    assert found == {"set": K.set_members(changes, with_size=False).count(), "scored": K.scores(changes, with_count=False).count(),
+                     "hash": K.hash_fields(changes).count()}

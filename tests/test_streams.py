@@ -1,11 +1,14 @@
+import datetime as dt
 import os
+import random
 import shutil
 
 from pyspark.sql import functions as F
 
-from quayside.plans import keyed, log, policy
+from quayside.operators import keyed as K
+from quayside.plans import keyed, log, policy, streams
 from quayside.streaming import jobs
-from tests.compare import spark_rows
+from tests.compare import assert_same_rows, spark_rows
 
 
 def _split(spark, root, name, order_col, parts, folder):
@@ -113,3 +116,78 @@ def test_fan_out_stream_matches_batch(spark, sf001, tmp_path):
     _stage(full, files, landing, len(files))
     jobs.run_fan_out(spark, landing, out, ck)
     _same(jobs.fan_out_output(spark, out), keyed.fan_out_messages(spark, sf001))
+
+
+def _run_in_any_order(spark, changes, run, output, folder, split_by):
+    """Run a stream over files split by hash, in two goes with a replayed batch, then with all rows once more."""
+    full, landing, out, ck = (os.path.join(folder, n) for n in ("all", "in", "out", "ck"))
+    changes.repartition(4, split_by).write.parquet(full)
+    changes.coalesce(1).write.mode("append").parquet(full)
+    files = sorted((f for f in os.listdir(full) if f.endswith(".parquet")), reverse=True)
+    for upto in (2, len(files)):
+        _stage(full, files, landing, upto)
+        run(spark, landing, out, ck)
+        _uncommit_last(ck)
+    run(spark, landing, out, ck)
+    return output(spark, out)
+
+
+def test_keyed_stream_takes_changes_in_any_order(spark, sf001, tmp_path):
+    changes = spark.read.parquet(f"{sf001}/key_changes.parquet")
+    got = _run_in_any_order(spark, changes, jobs.run_keyed_state, jobs.keyed_state_output, str(tmp_path), "seq")
+    counters = keyed.key_counters(spark, sf001).withColumnRenamed("value", "counter")
+    _same(got, keyed.latest_key_state(spark, sf001).join(counters, "key", "full").select("key", "value", "counter"))
+
+
+def test_fan_out_stream_takes_changes_in_any_order(spark, sf0001, tmp_path):
+    changes = spark.read.parquet(f"{sf0001}/key_changes.parquet")
+    got = _run_in_any_order(spark, changes, jobs.run_fan_out, jobs.fan_out_output, str(tmp_path), "seq")
+    _same(got, keyed.fan_out_messages(spark, sf0001))
+
+
+def test_changes_that_last_give_the_same_state(spark):
+    """Random logs, cut in parts at random: what is left of the parts gives the state of the whole."""
+    rng = random.Random(4)
+    ops = ["set", "setnx", "setxx", "del", "incrby", "decrby"]
+    rows = [(i, rng.choice("abcdefghijklmnopqrst"), rng.choice(ops), rng.choice(["1", "x", None]), rng.choice([1.0, 2.0, None])) for i in range(400)]
+    schema = "seq long, key string, op string, value string, amount double"
+    whole = spark.createDataFrame(rows, schema)
+    parts = [K.changes_that_last(spark.createDataFrame([r for r in rows if rng.random() < 0.6] + [r for r in rows if r[0] % 3 == i], schema)) for i in range(3)]
+    left = parts[0].unionByName(parts[1]).unionByName(parts[2])
+    assert left.count() < 3 * whole.count() * 0.6
+    _same(K.latest_values(left), K.latest_values(whole))
+    _same(K.counters(left), K.counters(whole))
+
+
+REGISTER = "event_id long, action string, resource string, received_at timestamp, fqon string"
+
+
+def _event(i, action, resource, minute):
+    return (i, action, resource, dt.datetime(2024, 1, 1, 0, minute), "root")
+
+
+def test_asset_register_in_any_order(spark, tmp_path):
+    def body(name, props="{}"):
+        return f'{{"id": "{name}", "name": "n-{name}", "properties": {props}}}'
+
+    ports = '{"num_instances": 2, "cpus": "1", "memory": 64, "image": "i", "port_mappings": [{"virtual_hosts": null}, {"virtual_hosts": ["h", "g"]}]}'
+    events = [
+        _event(1, "container.create", body("a"), 1), _event(5, "container.delete", body("a"), 2), _event(3, "container.update", body("a"), 9),
+        _event(2, "container.create", body("b"), 1), _event(4, "container.update", body("b", ports), 1),
+        _event(6, "container.migrate", body("b"), 1), _event(7, "Container.delete", body("b"), 1), _event(8, "container.delete", "{broken", 1),
+        _event(9, "container.create", body("c"), 5), _event(9, "container.create", body("d"), 4), _event(10, "container.create", '{"id": 7}', 4),
+    ]
+    expected = [("b", 4, "n-b", 2, None, 64.0, "i", "https://h"), ("d", 9, "n-d", None, None, None, None, None)]
+    for i, order in enumerate((events, events[::-1])):
+        landing, out, ck = (str(tmp_path / f"{n}{i}") for n in ("in", "out", "ck"))
+        for e in order:
+            spark.createDataFrame([e], REGISTER).coalesce(1).write.mode("append").parquet(landing)
+        jobs.run_asset_register(spark, landing, out, ck, files_per_batch=4)
+        _uncommit_last(ck)
+        jobs.run_asset_register(spark, landing, out, ck)
+        assert sorted(map(tuple, jobs.asset_register_output(spark, out).collect())) == expected
+
+
+def test_asset_register_matches_sql(spark, sf001, odd):
+    for root in (sf001, odd):
+        assert_same_rows(streams.stream_asset_register(spark, root), root, streams.STREAM_ASSET_REGISTER_SQL)
