@@ -178,33 +178,6 @@ def migrate_containers(spark: SparkSession, root: str) -> DataFrame:
         "event_id", "container_id", "status", "reason", "provider_id", "image", "network", "num_instances")
 
 
-def apply_container_migrations(spark: SparkSession, root: str, out_dir: str) -> dict[str, str]:
-    """Create the migrated containers, point endpoints at them, drop the old ones; write snapshots.
-
-    A container migrated by several requests takes the one with the largest event id.
-    """
-    containers = _t(spark, root, "containers")
-    specs = C.migration_specs(_t(spark, root, "policy_events"), containers, _t(spark, root, "resources")).where(
-        F.col("status") == "migrated")
-    last = specs.groupBy("container_id").agg(F.max_by(F.struct("*"), "event_id").alias("s")).select("s.*")
-    renamed = last.select(F.col("container_id").alias("id"),
-                          C.stable_id(F.col("container_id"), F.col("event_id").cast("string")).alias("_new_id"),
-                          "provider_id", "image", "network", "num_instances")
-    moved = containers.join(renamed, "id").select(
-        F.col("_new_id").alias("id"), "environment_id", "name", "description", "list_pos", "created_at",
-        F.col("properties").withField("provider", F.struct(F.col("provider_id").alias("id")))
-        .withField("image", F.col("image")).withField("network", F.col("network"))
-        .withField("num_instances", F.col("num_instances"))
-        .withField("force_pull", F.coalesce(F.col("properties.force_pull"), F.lit(False))).alias("properties"))
-    kept = containers.join(renamed.select("id"), "id", "left_anti")
-    id_map = renamed.select(F.col("id").alias("old_id"), F.col("_new_id").alias("new_id"))
-    retargeted = C.retarget_endpoints(_t(spark, root, "api_endpoints"), id_map)
-    return {
-        "containers": write_snapshot(kept.unionByName(moved), os.path.join(out_dir, "containers")),
-        "api_endpoints": write_snapshot(retargeted, os.path.join(out_dir, "api_endpoints")),
-    }
-
-
 def migrate_lambdas(spark: SparkSession, root: str) -> DataFrame:
     """Every lambda translated to the other lambda provider family, or rejected."""
     return C.translate_lambdas(_t(spark, root, "lambdas"), _t(spark, root, "resources"))

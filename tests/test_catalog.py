@@ -73,20 +73,6 @@ def test_platform_setup_creates_only_missing(spark, sf001, tmp_path):
     assert 0 < added and missing <= added
 
 
-def test_migration_snapshot_moves_endpoints(spark, sf001, tmp_path):
-    out = plans.apply_container_migrations(spark, sf001, str(tmp_path / "m"))
-    containers = spark.read.parquet(out["containers"])
-    specs = plans.migrate_containers(spark, sf001).where(F.col("status") == "migrated")
-    moved = specs.select(F.col("container_id").alias("id")).distinct()
-    assert containers.join(moved, "id").count() == 0
-    original = spark.read.parquet(f"{sf001}/containers.parquet")
-    assert containers.count() == original.count()
-    endpoints = spark.read.parquet(out["api_endpoints"])
-    stale = endpoints.where(F.col("implementation_type") == "container").join(
-        moved.select(F.col("id").alias("implementation_id")), "implementation_id")
-    assert stale.count() == 0
-
-
 def test_promotion_patches_only_image_and_env(spark, sf001, tmp_path):
     path = plans.apply_promotions(spark, sf001, str(tmp_path / "p"))
     after = spark.read.parquet(path)
