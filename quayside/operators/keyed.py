@@ -692,8 +692,8 @@ def _received(ends: DataFrame, publishes: DataFrame, name: str) -> DataFrame:
 def client_deliveries(changes: DataFrame) -> DataFrame:
     """Messages that each client received through its channels, and through its patterns, while subscribed.
 
-    One row per client that ever subscribed. ``punsubscribe`` ends one pattern; an ``unsubscribe`` ends a
-    channel and all patterns of the client. No row is made for a client and a message: subscriptions are
+    One row per client that ever subscribed. A ``punsubscribe`` ends one pattern, or all of the client's if
+    its key is null. No row is made for a client and a message: subscriptions are
     counted by how many messages their channel or pattern had at both ends.
     """
     ch = commands(changes, (*CHANNEL_OPS, "punsubscribe"), columns=("seq", "key", "op", "member"))
@@ -702,10 +702,10 @@ def client_deliveries(changes: DataFrame) -> DataFrame:
         F.col("key").alias("channel"), "member", "seq", "op", F.col("op").isin("subscribe", "psubscribe").alias("on"))
     direct = _subscription_ends(steps.where(F.col("op").isin("subscribe", "unsubscribe")), F.lit(_AFTER_ALL), ["channel", "member"])
 
-    # A client's patterns all end at its next unsubscribe, so its unsubscribes number spans of time.
-    spans = running_sum(steps.where(F.col("op") != "subscribe"), ["member"], ["seq"], (F.col("op") == "unsubscribe").cast("bigint"), "span")
-    closing = spans.where(F.col("op") == "unsubscribe").select("member", (F.col("span") - 1).alias("span"), F.col("seq").alias("closed"))
-    own = spans.where(F.col("op") != "unsubscribe").join(closing, ["member", "span"], "left")
+    # The steps that end all patterns of a client number its spans of time.
+    spans = running_sum(steps.where(F.col("op").isin("psubscribe", "punsubscribe")), ["member"], ["seq"], F.col("channel").isNull().cast("bigint"), "span")
+    closing = spans.where(F.col("channel").isNull()).select("member", (F.col("span") - 1).alias("span"), F.col("seq").alias("closed"))
+    own = spans.where(F.col("channel").isNotNull()).join(closing, ["member", "span"], "left")
     by_pattern = _subscription_ends(own, F.coalesce("closed", F.lit(_AFTER_ALL)), ["channel", "member", "span"])
     patterns = steps.where(F.col("op") == "psubscribe").select(F.col("channel").alias("pattern")).distinct()
     matches = pattern_matches(publishes.select("key").distinct(), patterns)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from quayside.functions.encoding import base64_text, utf8_text
 from quayside.functions.json import is_object, json_type, parse_json_or_null
-from quayside.operators.scan import position_within
+from quayside.operators.scan import position_within, running_sums
 from quayside.session import shared_dir
 
 RECORD_KEY = ["topic", "partition", "offset"]
@@ -353,3 +353,24 @@ def keyed_messages(spark: SparkSession, log: DataFrame, rows: DataFrame, topic:
         F.lit(topic).alias("topic"), F.lit(partition).cast("int").alias("partition"),
         (end + F.col("_pos")).alias("offset"), F.col("_key").cast("string").alias("key"),
         F.encode(F.col("_json"), "UTF-8").alias("value"), F.current_timestamp().alias("timestamp"))
+
+
+def publish_batches(log: DataFrame) -> DataFrame:
+    """Batches of every topic partition, whose messages count their ``index`` from 0, and what is wrong in them.
+
+    A batch starts at a partition's first record and at each index 0. One balanced ordered scan numbers
+    records and batches, so a partition that holds most of the log is shared by many tasks. In a sound
+    batch, index and number differ by the same amount throughout; records are counted by that difference
+    first, which leaves about one row for each batch.
+    """
+    where = ["topic", "partition"]
+    records = decode_index(log.select(*where, "offset", "value")).select(*where, "offset", "idx").distinct()
+    scanned = running_sums(records, where, ["offset"], {"_batch": F.coalesce((F.col("idx") == 0).cast("bigint"), F.lit(0)), "_n": F.lit(1).cast("bigint")})
+    same = scanned.groupBy(*where, "_batch", (F.col("_n") - F.col("idx")).alias("_shift")).agg(
+        F.min("offset").alias("first_offset"), F.max("offset").alias("last_offset"), F.min("_n").alias("_first"), F.count("*").alias("records"))
+    start = F.min("_first").over(Window.partitionBy(*where, "_batch"))
+    counted = same.withColumn("_start", start).groupBy(*where, "_batch").agg(
+        F.min("first_offset").alias("first_offset"), F.max("last_offset").alias("last_offset"), F.sum("records").alias("records"),
+        F.sum(F.when(F.col("_shift").isNull(), F.col("records")).otherwise(0)).alias("unreadable"),
+        F.sum(F.when(F.col("_shift") != F.col("_start"), F.col("records")).otherwise(0)).alias("misplaced"))
+    return counted.drop("_batch").withColumn("intact", (F.col("unreadable") == 0) & (F.col("misplaced") == 0))

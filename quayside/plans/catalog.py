@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from quayside.functions.json import is_object, parse_json_or_null
 from quayside.functions.params import first_param
 from quayside.operators import catalog as C
+from quayside.operators import references as R
 from quayside.operators.invocations import distinct_invocations
 from quayside.sources.snapshots import write_snapshot
 from quayside.sources.tables import read_table
@@ -183,6 +184,11 @@ def migrate_lambdas(spark: SparkSession, root: str) -> DataFrame:
     return C.translate_lambdas(_t(spark, root, "lambdas"), _t(spark, root, "resources"))
 
 
+def gateway_route_table(spark: SparkSession, root: str) -> DataFrame:
+    """Public address and target of every API endpoint, and why a route is dead."""
+    return R.gateway_routes(*[_t(spark, root, n) for n in ("api_endpoints", "resources", "containers", "lambdas")])
+
+
 def promote_containers(spark: SparkSession, root: str) -> DataFrame:
     """Target container and new image and env size for every promote request."""
     return C.promotion_plan(_t(spark, root, "policy_events"), _t(spark, root, "containers")).select(
@@ -609,3 +615,18 @@ UNION ALL SELECT id, 'container', 2, NULL FROM c
 UNION ALL SELECT id, 'lambda', 2, NULL FROM l
 UNION ALL SELECT id, resource_type,
                  CASE resource_type WHEN 'environment' THEN 3 WHEN 'workspace' THEN 4 ELSE 5 END, depth FROM n"""
+
+
+# DuckDB statement of gateway_route_table.
+GATEWAY_ROUTE_TABLE_SQL = f"""
+WITH a AS (SELECT id, name, CASE WHEN json_valid(properties) AND json_type(properties, '$.provider.id') = 'VARCHAR'
+                            THEN json_extract_string(properties, '$.provider.id') END AS provider FROM resources WHERE resource_type = 'api'),
+w AS (SELECT 'container' AS kind, id, name, properties.port_mappings AS ports FROM containers UNION ALL SELECT 'lambda', id, name, NULL FROM lambdas),
+r AS (SELECT e.id, p.url || '/' || a.name || e.resource AS url, w.name AS target_name, e.implementation_type AS kind, w.id AS target,
+             list_filter(w.ports, lambda m: m.name = e.container_port_name)[1].container_port AS port
+      FROM api_endpoints e LEFT JOIN a ON a.id = e.api_id LEFT JOIN ({PROVIDER_SERVICE_URLS_SQL}) p ON p.id = a.provider
+      LEFT JOIN w ON w.kind = e.implementation_type AND w.id = e.implementation_id)
+SELECT id, url, target_name, port, CASE WHEN url IS NULL THEN 'no_url' WHEN target IS NULL THEN 'no_target'
+                                        WHEN kind = 'container' AND port IS NULL THEN 'no_port' ELSE 'ok' END AS status,
+       CASE WHEN url IS NOT NULL THEN count(*) OVER (PARTITION BY url) END AS sharing
+FROM r"""

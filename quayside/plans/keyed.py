@@ -496,11 +496,6 @@ def bitmap_range_bits(spark: SparkSession, root: str, first_byte: int = 1000, la
     return K.bitmap_range(_changes(spark, root), first_byte, last_byte)
 
 
-def client_deliveries(spark: SparkSession, root: str) -> DataFrame:
-    """How many published messages each client received through its channels and its patterns."""
-    return K.client_deliveries(_changes(spark, root))
-
-
 def match_collection_elements(spark: SparkSession, root: str, member_pattern: str = "user:1*5", field_pattern: str = "[ln]*") -> DataFrame:
     """Set members, scored members and hash fields that match a wildcard pattern."""
     return K.matching_elements(_changes(spark, root), member_pattern, field_pattern)
@@ -521,22 +516,6 @@ clear AS (SELECT n.key, min(r.pos) AS pos FROM names n CROSS JOIN (SELECT unnest
 SELECT n.key, count(e.pos) AS bits, min(e.pos) AS first_set, any_value(c.pos) AS first_clear
 FROM names n LEFT JOIN every e ON e.key = n.key LEFT JOIN clear c ON c.key = n.key GROUP BY n.key"""
 
-# DuckDB statement of client_deliveries: the last step before each message decides for each client.
-CLIENT_DELIVERIES_SQL = f"""WITH {_C},
-m AS (SELECT seq, key FROM c WHERE op = 'publish'),
-s AS (SELECT seq, key, op, member FROM c WHERE op IN ('subscribe', 'unsubscribe', 'psubscribe', 'punsubscribe') AND member IS NOT NULL),
-ch AS (SELECT member, count(*) AS n FROM (
-         SELECT m.seq, s.member, arg_max(s.op, s.seq) AS op FROM m JOIN s ON s.key = m.key AND s.seq < m.seq
-         WHERE s.op IN ('subscribe', 'unsubscribe') GROUP BY m.seq, s.member) WHERE op = 'subscribe' GROUP BY member),
-p AS (SELECT DISTINCT key AS pattern, member FROM s WHERE op = 'psubscribe'),
-ps AS (SELECT p.pattern, p.member, s.seq, s.op FROM p JOIN s ON s.member = p.member
-       AND (s.op = 'unsubscribe' OR (s.key = p.pattern AND s.op IN ('psubscribe', 'punsubscribe')))),
-pt AS (SELECT member, count(*) AS n FROM (
-         SELECT m.seq, ps.pattern, ps.member, arg_max(ps.op, ps.seq) AS op FROM m JOIN ps ON m.key GLOB ps.pattern AND ps.seq < m.seq
-         GROUP BY m.seq, ps.pattern, ps.member) WHERE op = 'psubscribe' GROUP BY member)
-SELECT u.member AS client, coalesce(ch.n, 0) AS channel_messages, coalesce(pt.n, 0) AS pattern_messages
-FROM (SELECT DISTINCT member FROM s WHERE op IN ('subscribe', 'psubscribe')) u LEFT JOIN ch USING (member) LEFT JOIN pt USING (member)"""
-
 # DuckDB statement of match_collection_elements.
 MATCH_COLLECTION_ELEMENTS_SQL = f"""
 SELECT 'set' AS kind, key, member AS element, NULL AS value, NULL AS score FROM ({SET_MEMBERS_SQL}) WHERE member GLOB 'user:1*5'

@@ -320,3 +320,22 @@ per AS (SELECT * FROM cand WHERE prank < n),
 placed AS (SELECT *, row_number() OVER (PARTITION BY execution_id ORDER BY "offset", partition) - 1 AS pos FROM per)
 SELECT execution_id, CAST(pos AS INTEGER) AS pos, topic, partition, "offset" FROM placed WHERE pos < n
 """
+
+
+def audit_publish_batches(spark: SparkSession, root: str) -> DataFrame:
+    """Published batches of the whole log, with their unreadable and misplaced messages."""
+    return L.publish_batches(_log(spark, root))
+
+
+# DuckDB statement of audit_publish_batches.
+AUDIT_PUBLISH_BATCHES_SQL = """
+WITH r AS (SELECT DISTINCT topic, partition, "offset", value FROM log_records),
+t AS (SELECT topic, partition, "offset", CASE WHEN value IS NOT NULL THEN TRY(decode(value)) END AS txt FROM r),
+j AS (SELECT topic, partition, "offset", CASE WHEN txt IS NOT NULL AND json_valid(txt) AND json_type(txt) = 'OBJECT'
+             AND json_type(txt, '$.index') IN ('BIGINT', 'UBIGINT') THEN TRY_CAST(json_extract(txt, '$.index')::VARCHAR AS BIGINT) END AS idx FROM t),
+b AS (SELECT *, count(*) FILTER (idx = 0) OVER (PARTITION BY topic, partition ORDER BY "offset") AS batch FROM j),
+n AS (SELECT *, row_number() OVER (PARTITION BY topic, partition, batch ORDER BY "offset") - 1 AS pos FROM b)
+SELECT topic, partition, min("offset") AS first_offset, max("offset") AS last_offset, count(*) AS records,
+       count(*) FILTER (idx IS NULL) AS unreadable, count(*) FILTER (idx <> pos) AS misplaced,
+       count(*) FILTER (idx IS NULL OR idx <> pos) = 0 AS intact
+FROM n GROUP BY topic, partition, batch"""

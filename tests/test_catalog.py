@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from quayside.operators import catalog as C
+from quayside.operators import references as R
 from quayside.plans import catalog as plans
 from tests.compare import assert_same_rows
 
@@ -12,7 +13,7 @@ WITH_SQL = [
     "grant_entitlements", "teardown_platform_workspaces", "org_platform_setup", "orphan_endpoints", "migrate_lambdas",
     "container_asset_records", "unlimit_global_rate_limits", "provider_service_urls", "logging_cleaner_functions",
     "caas_default_limits", "apply_image_patches", "promote_containers", "migrate_containers", "inline_volumes",
-    "ci_review_deploys", "org_teardown_plan",
+    "ci_review_deploys", "org_teardown_plan", "gateway_route_table",
 ]
 
 
@@ -184,3 +185,32 @@ def test_replace_patches(spark, sf0001):
     assert after[second].properties.num_instances == 7 and after[second].properties.image == before[second].properties.image
     assert after[second].properties.cmd == before[second].properties.cmd
     assert len(after) == len(before)
+
+
+def test_routes_name_the_first_reason_why_they_are_dead(spark):
+    resources = spark.createDataFrame([
+        ("p", "provider", "P", '{"config": {"env": {"public": {"SERVICE_HOST": "h", "SERVICE_PORT": 80}}}}'), ("q", "provider", "Q", None),
+        ("a", "api", "A", '{"provider": {"id": "p"}}'), ("b", "api", "B", '{"provider": {"id": "q"}}')], "id string, resource_type string, name string, properties string")
+    ports = "id string, name string, properties struct<port_mappings: array<struct<name: string, container_port: int>>>"
+    containers = spark.createDataFrame([("c", "C", ([("web", 1), ("web", 2)],)), ("d", "D", (None,))], ports)
+    lambdas = spark.createDataFrame([("c", "L")], "id string, name string")
+    endpoints = spark.createDataFrame([
+        ("1", "a", "container", "c", "web", "/x"), ("2", "a", "lambda", "c", None, "/x"), ("3", "b", "lambda", "gone", None, "/x"), ("4", "a", "Lambda", "c", None, "/y"),
+        ("5", "a", "container", "d", "web", "/z"), ("6", "a", "container", "c", "Web", "/z")],
+        "id string, api_id string, implementation_type string, implementation_id string, container_port_name string, resource string")
+    got = sorted(tuple(r) for r in R.gateway_routes(endpoints, resources, containers, lambdas).collect())
+    url = "http://h:80/A"
+    assert got == [("1", url + "/x", "C", 1, "ok", 2), ("2", url + "/x", "L", None, "ok", 2), ("3", None, None, None, "no_url", None),
+                   ("4", url + "/y", None, None, "no_target", 1), ("5", url + "/z", "D", None, "no_port", 2), ("6", url + "/z", "C", None, "no_port", 2)]
+
+
+def test_first_missing_reference(spark):
+    resources = spark.createDataFrame([
+        ("o", "org", '{"fqon": "root.a"}'), ("e", "environment", None), ("p", "provider", None), ("x", "api", None), ("", "provider", None)],
+        "id string, resource_type string, properties string")
+    requests = spark.createDataFrame([
+        ("m", "1", ("root.a",), ("e",), ("p",), None), ("m", "2", ("o",), ("e",), ("p",), None), ("m", "3", ("root.a",), ("E",), ("x",), None),
+        ("m", "4", ("root.a",), ("e",), ("",), None), ("d", "1", None, ("e",), None, ("x",)), ("d", "2", None, ("e",), None, (None,)), ("d", "3", None, (None,), None, ("x",))],
+        "kind string, request_id string, org struct<name: string>, environment struct<name: string>, provider struct<name: string>, api struct<name: string>")
+    assert {r[0] + r[1]: r.missing for r in R.first_missing(requests, resources).collect()} == {
+        "m1": None, "m2": "org", "m3": "environment", "m4": "provider", "d1": None, "d2": "api", "d3": "environment"}

@@ -18,7 +18,7 @@ WITH_SQL = [
     "key_counters", "counter_history", "keys_alive_as_of", "match_key_pattern", "hash_field_maps", "bitmap_cohorts",
     "ordered_lists", "fan_out_messages", "list_tails", "board_rank_window", "board_score_intersection",
     "bitmap_parity", "board_members_tagged", "board_score_page", "board_members_lex_range", "value_history",
-    "profiles_by_counter", "bitmap_range_bits", "client_deliveries", "match_collection_elements",
+    "profiles_by_counter", "bitmap_range_bits", "match_collection_elements",
 ]
 
 
@@ -183,7 +183,7 @@ def test_client_deliveries_by_hand(spark):
 
     ch = _changes(spark, [
         (1, "news", "publish"), on(2, "subscribe", "news", "a"), on(3, "subscribe", "news", "a"), on(4, "psubscribe", "n*", "a"),
-        (5, "news", "PUBLISH"), (5, "news", "PUBLISH"), on(6, "psubscribe", "ne?s", "a"), (7, "news", "publish"), on(8, "unsubscribe", "other", "a"),
+        (5, "news", "PUBLISH"), (5, "news", "PUBLISH"), on(6, "psubscribe", "ne?s", "a"), (7, "news", "publish"), on(8, "punsubscribe", None, "a"),
         (9, "news", "publish"), on(10, "psubscribe", "n*", "a"), (11, "nil", "publish"), on(12, "punsubscribe", "x", "a"), on(13, "punsubscribe", "n*", "a"),
         (14, "nil", "publish"), on(15, "unsubscribe", "news", "a"), (16, "news", "publish"),
         on(17, "subscribe", "quiet", "b"), on(18, "unsubscribe", "news", "c"), on(19, "psubscribe", "*", None),

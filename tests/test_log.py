@@ -19,7 +19,7 @@ def _log(spark, rows):
 
 @pytest.mark.parametrize("name", [
     "consume_from_offset", "consume_tail", "consume_offset_map", "log_end_offsets", "topic_hourly_traffic",
-    "hot_keys_by_topic", "serve_consume_requests",
+    "hot_keys_by_topic", "serve_consume_requests", "audit_publish_batches",
 ])
 @pytest.mark.parametrize("tables", ["sf001", "odd"])
 def test_matches_sql(spark, request, name, tables):
@@ -155,3 +155,12 @@ def test_append_rows_continues_offsets(spark, tmp_path, sf0001):
     assert [o for o, _, _ in got] == list(range(before + 1, before + 8))
     assert [n for _, _, n in got] == list(range(7)) and got[4][1] == "user-1"
     assert spark.read.parquet(folder).count() == spark.read.parquet(f"{sf0001}/log_records.parquet").count() + 7
+
+
+def test_publish_batches_by_hand(spark):
+    # Made up for the test: messages as (partition, offset, index), some of them unreadable.
+    rows = [(0, 5, 7), (0, 6, 8), (0, 9, 0), (0, 10, 1), (0, 11, 3), (0, 12, None), (0, 13, 4), (0, 14, 0), (1, 0, 0), (1, 4, 1), (1, 5, 2), (2, 0, None), (2, 1, 1)]
+    log = spark.createDataFrame([("t", p, o, b"x" if i is None else b'{"index": %d}' % i) for p, o, i in [*rows, rows[3]]],
+                                "topic string, partition int, offset long, value binary").repartition(3)
+    got = sorted(tuple(r)[1:] for r in L.publish_batches(log).collect())
+    assert got == [(0, 5, 6, 2, 0, 2, False), (0, 9, 13, 5, 1, 1, False), (0, 14, 14, 1, 0, 0, True), (1, 0, 5, 3, 0, 0, True), (2, 0, 1, 2, 1, 0, False)]
