@@ -64,9 +64,10 @@ def format_conversations(rows: DataFrame, id_col: str = "conv_id", turn_col: str
     ).groupBy("id").agg(F.sort_array(F.collect_list("t")).alias("t"))
     source = grouped.select("id", F.transform("t", lambda t: turn(t, t["role"], t["text"])).alias("turns"))
     tried = source.withColumn("back", parse(_render(F.col("turns"))))
-    mended = tried.withColumn("sent", F.transform("turns", lambda t, i: F.when(
-        F.coalesce(F.get("back", i) == t, F.lit(False)), t,
-    ).otherwise(turn(t, _escape_role(t["role"]), escape(t["text"])))))
+    # Both arrays are arguments, so that the parsed one is made once and not again for each turn. It may be longer.
+    mended = tried.withColumn("sent", F.slice(F.zip_with("turns", "back", lambda t, b: F.when(
+        F.coalesce(b == t, F.lit(False)), t,
+    ).otherwise(turn(t, _escape_role(t["role"]), escape(t["text"])))), F.lit(1), F.size("turns")))
     checked = mended.withColumn("same", parse(_render(F.col("sent"))) == F.col("turns"))
     final = checked.withColumn("sent", F.when(F.col("same"), F.col("sent")).otherwise(
         F.transform("turns", lambda t: turn(t, _escape_role(t["role"]), escape(t["text"])))))

@@ -1,4 +1,5 @@
 import hashlib
+import time
 
 from pyspark.sql import functions as F
 
@@ -46,3 +47,15 @@ def test_nulls_repeats_and_no_rows(spark):
     assert [tuple(t) for t in got[None]] == [("", "")]
     assert [tuple(t) for t in got[7]] == [("user", ""), ("user", "b"), ("user", "b")]
     assert format_digests(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_long_conversations_take_time_in_proportion(spark):
+    def seconds(turns):
+        rows = spark.range(turns).selectExpr("1L conv_id", "id turn", "'user' role", "'some words <|im_end|> ' || id text").cache()
+        rows.count()
+        started = time.perf_counter()
+        assert format_digests(rows).first().n_turns == turns
+        return time.perf_counter() - started
+
+    seconds(500)
+    assert seconds(8000) < 6 * seconds(2000) + 2
