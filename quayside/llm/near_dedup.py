@@ -48,7 +48,7 @@ _TURN = _RNG.integers(1, 2 ** 63, SAMPLES, dtype=np.uint64) * np.uint64(2) + np.
 
 
 def shingles(texts: pa.Array) -> list[tuple[np.ndarray, np.ndarray]]:
-    """For each text, its different shingles as sorted 32-bit hashes, and their counts, up to 255.
+    """For each text, its different shingles as sorted 32-bit hashes, and their counts.
 
     Words are cut at spaces and line breaks, without regard to case. A shorter text is one shingle.
     """
@@ -62,7 +62,8 @@ def shingles(texts: pa.Array) -> list[tuple[np.ndarray, np.ndarray]]:
         if b - a >= WORDS:
             s = np.sort(rolled[a:b - WORDS + 1])
             new = np.flatnonzero(np.append(True, s[1:] != s[:-1]))
-            out.append((s[new], np.minimum(np.diff(np.append(new, len(s))), 255).astype(np.uint8)))
+            times = np.diff(np.append(new, len(s)))
+            out.append((s[new], times.astype(np.uint8 if times.max() < 256 else np.uint32)))
         else:
             one = np.zeros(1, np.uint64)
             for x in h[a:b]:
@@ -71,6 +72,11 @@ def shingles(texts: pa.Array) -> list[tuple[np.ndarray, np.ndarray]]:
     return out
 
 
+def unpacked(found: bytes, count: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """Shingles and their counts from the bytes of both; counts take one byte each unless one of them needs more."""
+    return np.frombuffer(found, np.uint32), np.frombuffer(count, np.uint8 if len(count) < len(found) else np.uint32)
+
+
 def weigh(found: np.ndarray, count: np.ndarray, rarity: np.ndarray) -> np.ndarray:
     return (1 + np.log(count, dtype=np.float32)) * rarity[found >> np.uint32(32 - SLOT_BITS)]
 
@@ -115,7 +121,7 @@ def tile_links(sets: list[tuple[np.ndarray, np.ndarray]], a: np.ndarray, b: np.n
     gain = np.where(nth == 1, 1, np.log(nth / np.maximum(nth - 1, 1))) * rarity[shingle >> np.uint32(32 - SLOT_BITS)]
     owner = np.repeat(np.arange(len(sets)), [int(c.sum(dtype=np.int64)) for _, c in sets])
     total = np.bincount(owner, gain, len(sets))
-    _, first, column, held = np.unique(shingle.astype(np.int64) << 8 | nth, return_index=True, return_inverse=True, return_counts=True)
+    _, first, column, held = np.unique(shingle.astype(np.int64) << 31 | nth, return_index=True, return_inverse=True, return_counts=True)
     common = np.flatnonzero(held > 1)
     place = np.full(len(held), -1)
     place[common] = np.arange(len(common))
@@ -203,8 +209,8 @@ def near_groups(docs: DataFrame, threshold: float = THRESHOLD, id_col: str = "do
     def similarity(fa: pa.Array, ca: pa.Array, fb: pa.Array, cb: pa.Array) -> pa.Array:
         out = []
         for a, na, b, nb in zip(fa, ca, fb, cb, strict=True):
-            a, b = np.frombuffer(a.as_py(), np.uint32), np.frombuffer(b.as_py(), np.uint32)
-            wa, wb = weigh(a, np.frombuffer(na.as_py(), np.uint8), rarity.value), weigh(b, np.frombuffer(nb.as_py(), np.uint8), rarity.value)
+            (a, na), (b, nb) = unpacked(a.as_py(), na.as_py()), unpacked(b.as_py(), nb.as_py())
+            wa, wb = weigh(a, na, rarity.value), weigh(b, nb, rarity.value)
             at = np.searchsorted(b, a).clip(max=len(b) - 1)
             same = b[at] == a
             shared = float(np.minimum(wa[same], wb[at[same]]).sum())
@@ -214,7 +220,7 @@ def near_groups(docs: DataFrame, threshold: float = THRESHOLD, id_col: str = "do
     def compare(key: tuple, group: pa.Table) -> pa.Table:
         low, high = key[2].as_py(), key[3].as_py()
         part, node = group["part"].to_numpy(), group["id"].to_numpy()
-        own = [(np.frombuffer(f, np.uint32), np.frombuffer(c, np.uint8)) for f, c in zip(group["found"].to_pylist(), group["count"].to_pylist(), strict=True)]
+        own = list(map(unpacked, group["found"].to_pylist(), group["count"].to_pylist()))
         i, k = tile_links(own, np.flatnonzero(part == low), np.flatnonzero(part == high), rarity.value, threshold)
         reached = smallest_reached(len(node), i, k)
         linked = np.flatnonzero(reached != np.arange(len(node)))

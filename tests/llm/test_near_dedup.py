@@ -95,3 +95,9 @@ def test_shingles_are_those_of_the_text_alone():
         alone = shingles(pa.array([text], pa.string()))[0]
         assert (found == alone[0]).all() and (count == alone[1]).all()
     assert (together[0][0] == together[2][0]).all() and together[5][1].max() == 2
+
+
+def test_numbers_of_repeats_tell_texts_apart(spark):
+    texts = ["word " * 300, "word " * 100_000, "word " * 100_001, "word " * 290]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {r.doc_id: r.group_id for r in near_groups(docs).collect()} == {0: 0, 1: 1, 2: 1, 3: 0}
