@@ -22,13 +22,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quayside.llm.common import array_slices, cut, text_slices
-from quayside.llm.hashing import LETTERS, checksum, hashed, pairs
+from quayside.llm.hashing import LETTERS, checksum, hashed, mix, pairs
 
 KINDS = ("email", "ip", "card", "phone", "other")
 #: Rounds of scoring; score from which a pattern is trusted; share of its uses that lead to an identifier.
 ROUNDS, TRUSTED, SELECTIVE = 4, 0.6, 0.5
-#: Seeds that a pattern needs at least, as a number and as a share of all seeds.
-LEAST_SEEDS, LEAST_SHARE = 5, 0.0001
+#: Different tokens, known or found likely, that a pattern must lead to.
+LEAST_SUPPORT = 5
+#: Size of the set of patterns that goes to all tasks: 16 MB.
+FILTER_BITS = 1 << 27
 
 LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 TOKEN = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789_-")
@@ -104,8 +106,38 @@ def leads(text: str, start: int) -> list[int]:
     return [*h[-1:].view(np.int64).tolist(), *pairs(h[:-1], h[1:]).view(np.int64).tolist()]
 
 
-def trusted_patterns(texts: DataFrame) -> np.ndarray:
-    """Sorted hashes of the patterns that mark identifiers, learnt from all of ``texts`` (a column ``text``)."""
+class Patterns:
+    """A set of pattern hashes of fixed size, however many they are: it has all of them, and very few others."""
+
+    def __init__(self, place: np.ndarray, bits: np.ndarray) -> None:
+        self.bits = np.zeros(FILTER_BITS // 64, np.uint64)
+        self.bits[place] = bits.view(np.uint64)
+
+    @staticmethod
+    def places(patterns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Where the filter holds two bits for each pattern, and which."""
+        h = mix(patterns.view(np.uint64))
+        at = np.stack([h, h >> np.uint64(32)]) % np.uint64(FILTER_BITS)
+        return (at >> np.uint64(6)).astype(np.int64), np.uint64(1) << (at & np.uint64(63))
+
+    def has(self, patterns: np.ndarray) -> np.ndarray:
+        place, bit = self.places(patterns)
+        return ((self.bits[place] & bit) != 0).all(axis=0)
+
+
+def pattern_filter(patterns: DataFrame) -> Patterns:
+    """The column ``pattern`` as a set for all tasks; tasks fill the words of its bits, which Spark merges."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            place, bit = Patterns.places(batch.column("pattern").to_numpy())
+            yield pa.RecordBatch.from_pydict({"place": place.ravel(), "bits": bit.ravel().view(np.int64)})
+
+    words = patterns.select("pattern").mapInArrow(run, "place long, bits long").groupBy("place").agg(F.bit_or("bits").alias("bits")).toArrow()
+    return Patterns(words["place"].to_numpy(), words["bits"].to_numpy())
+
+
+def trusted_patterns(texts: DataFrame) -> Patterns:
+    """The patterns that mark identifiers, learnt from all of ``texts`` (a column ``text``)."""
     def edges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_slices(batches):
             rows = []
@@ -118,41 +150,30 @@ def trusted_patterns(texts: DataFrame) -> np.ndarray:
 
     graph = cut(texts.mapInArrow(edges, "pattern long, token long, known boolean").groupBy("pattern", "token").agg(
         F.max("known").alias("known"), F.count("*").alias("uses")))
-    seeds = graph.where("known").select("token").distinct().count()
-    per_pattern = graph.groupBy("pattern").agg(
-        F.count_if("known").alias("seeds"), F.sum("uses").alias("uses")).where(F.col("seeds") >= max(LEAST_SEEDS, LEAST_SHARE * seeds))
-    graph = cut(graph.join(per_pattern.select("pattern"), "pattern", "left_semi"))
-    likely = graph.select("token", F.col("known").cast("double").alias("score")).groupBy("token").agg(F.max("score").alias("score"))
+    likely = graph.groupBy("token").agg(F.max(F.col("known").cast("double")).alias("score"))
     for _ in range(ROUNDS):
-        patterns = graph.join(likely, "token").groupBy("pattern").agg((F.sum("score") / (F.count("*") + 1)).alias("value"))
+        patterns = graph.join(likely, "token").groupBy("pattern").agg(
+            (F.sum("score") / (F.count("*") + 1)).alias("value"), F.count_if(F.col("score") >= TRUSTED).alias("support"), F.sum("uses").alias("uses"))
         likely = cut(graph.join(patterns, "pattern").groupBy("token").agg(
             F.max(F.when(F.col("known"), 1.0).otherwise(F.col("value"))).alias("score")))
-    chosen = per_pattern.join(patterns.where(F.col("value") >= TRUSTED), "pattern").select("pattern", "uses").toPandas()
-    wanted = np.sort(chosen["pattern"].to_numpy(np.int64))
-    if not len(wanted):
-        return wanted
+    chosen = cut(patterns.where((F.col("value") >= TRUSTED) & (F.col("support") >= LEAST_SUPPORT)).select("pattern", "uses"))
+    wanted = pattern_filter(chosen)
 
     def occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(len(wanted), np.int64)
         for part in text_slices(batches):
-            for text in part.column("text").to_pylist():
-                h = hashed(LETTERS.findall((text or "").lower()))
-                every = np.concatenate([h, pairs(h[:-1], h[1:])]).view(np.int64)
-                at = np.searchsorted(wanted, every).clip(max=len(wanted) - 1)
-                total += np.bincount(at[wanted[at] == every], minlength=len(wanted))
-        yield pa.RecordBatch.from_pydict({"pattern": wanted, "total": total})
+            h = [hashed(LETTERS.findall((text or "").lower())) for text in part.column("text").to_pylist()]
+            every = np.concatenate([*h, *(pairs(x[:-1], x[1:]) for x in h)]).view(np.int64)
+            pattern, total = np.unique(every[wanted.has(every)], return_counts=True)
+            yield pa.RecordBatch.from_pydict({"pattern": pattern, "total": total})
 
-    totals = texts.mapInArrow(occurrences, "pattern long, total long").groupBy("pattern").agg(F.sum("total").alias("total")).toPandas()
-    both = chosen.merge(totals, on="pattern")
-    return np.sort(both.loc[both["uses"] >= SELECTIVE * both["total"], "pattern"].to_numpy(np.int64))
+    totals = texts.mapInArrow(occurrences, "pattern long, total long").groupBy("pattern").agg(F.sum("total").alias("total"))
+    return pattern_filter(chosen.join(totals, "pattern").where(F.col("uses") >= SELECTIVE * F.col("total")))
 
 
-def find_spans(text: str, trusted: set[int]) -> list[Span]:
+def find_spans(text: str, trusted: Patterns) -> list[Span]:
     """Fixed forms, then the identifiers that a trusted pattern leads to."""
     found = fixed_forms(text)
-    if trusted:
-        found += [("other", a, b) for a, b in identifiers(text, found) if not trusted.isdisjoint(leads(text, a))]
-    return found
+    return found + [("other", a, b) for a, b in identifiers(text, found) if trusted.has(np.array(leads(text, a), np.int64)).any()]
 
 
 def find_personal_data(docs: DataFrame, text_col: str = "text", name: str = "found") -> DataFrame:
@@ -167,7 +188,7 @@ def find_personal_data(docs: DataFrame, text_col: str = "text", name: str = "fou
 
     @F.arrow_udf("array<struct<kind: string, start: int, end: int>>")
     def spans(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        trusted = set(patterns.value.tolist())
+        trusted = patterns.value
         kind = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())]))
         for batch in texts:
             yield pa.array([[dict(zip(("kind", "start", "end"), s, strict=True)) for s in find_spans(value.as_py() or "", trusted)]
@@ -193,7 +214,7 @@ def mask_personal_data(docs: DataFrame, text_col: str = "text") -> DataFrame:
 
     @F.arrow_udf("string")
     def mask(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        trusted = set(patterns.value.tolist())
+        trusted = patterns.value
         for batch in texts:
             parts = [pa.array([t and masked(t, find_spans(t, trusted)) for t in part.to_pylist()], pa.string()) for part in array_slices(batch)]
             yield pa.concat_arrays(parts) if parts else batch

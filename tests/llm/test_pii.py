@@ -46,3 +46,12 @@ def test_context_finds_unseen_identifiers_and_masks_them(spark):
     text = {r.doc_id: r.text for r in masked.collect()}
     assert text[20] == "or reach me [other] instead" and text[0] == "please reach me [phone] now" and text[22] is None
     assert pii.find_personal_data(docs.limit(0)).count() == 0
+
+
+def test_rare_patterns_count_in_a_large_corpus(spark):
+    # Invented numbers: most phone numbers follow other words, and "desk" is only known from what "reach me" found.
+    texts = [f"please reach me +1 (555) 010-{i:04d} now" for i in range(20)] + [f"reach me 5550-{i:07d}, desk 5550-{i:07d}" for i in range(6)]
+    docs = spark.createDataFrame([(t,) for t in [*texts, "or reach me 5550-1234567 instead", "at desk 7770-7654321 today"]], "text string")
+    others = spark.range(300_000).selectExpr("concat('dial +1 (555) ', lpad(id, 7, '0')) text")
+    found = pii.find_personal_data(docs.unionByName(others)).where("text like 'or reach%' or text like 'at desk%'").collect()
+    assert [[tuple(s) for s in r.found] for r in found] == [[("other", 12, 24)], [("other", 8, 20)]]
