@@ -9,7 +9,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quayside.session import shared_dir
+from quayside.session import new_run_dir, shared_dir
 
 #: Bytes of text that one slice of an Arrow batch holds at most, unless one text alone is longer.
 SLICE_BYTES = 500_000
@@ -21,6 +21,13 @@ def cut(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def written(df: DataFrame) -> DataFrame:
+    """As ``cut``, for large results: a compressed table in the shared folder takes less room than a checkpoint."""
+    folder = new_run_dir(df.sparkSession, "table")
+    df.write.parquet(folder)
+    return df.sparkSession.read.parquet(folder)
+
+
 def array_slices(texts: pa.Array, most: int = SLICE_BYTES) -> Iterator[pa.Array]:
     """Slice texts so that each slice holds few bytes; very long texts come alone."""
     start, held = 0, 0
@@ -43,7 +50,7 @@ def text_slices(batches: Iterator[pa.RecordBatch], text_col: str = "text", most:
     pa.default_memory_pool().release_unused()  # the worker may stay idle for long
 
 
-def connected_components(links: DataFrame, max_rounds: int = 50) -> DataFrame:
+def connected_components(links: DataFrame) -> DataFrame:
     """Smallest reachable id for every id in ``links`` (columns ``a`` and ``b``, both bigint).
 
     Alternates two star contractions until the links no longer change. In each, every node's
@@ -53,7 +60,7 @@ def connected_components(links: DataFrame, max_rounds: int = 50) -> DataFrame:
     """
     edges = cut(links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
     before = None
-    for _ in range(max_rounds):
+    while True:
         both = edges.union(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
         low = both.groupBy("a").agg(F.min("b").alias("m"))
         large = (
@@ -70,7 +77,6 @@ def connected_components(links: DataFrame, max_rounds: int = 50) -> DataFrame:
             return edges.groupBy(F.col("a").alias("id")).agg(F.min("b").alias("component")).union(
                 edges.select(F.col("b").alias("id"), F.col("b").alias("component")).distinct())
         before = now
-    raise RuntimeError(f"components did not settle in {max_rounds} rounds")
 
 
 def keep_rows(docs: DataFrame, keepers: DataFrame, keys: list[str]) -> DataFrame:

@@ -1,12 +1,11 @@
 """Passages that several documents share, found by MinHash over paragraphs.
 
-Texts are cut into paragraphs of about two sentences. Whether a sentence ends a paragraph depends on
-its last words alone, so a shared passage is cut alike wherever it stands, also in the middle of a
-line. Equal paragraphs are one from the start. Bands of MinHash values over five-word shingles bring
+Texts are cut into paragraphs of about fifteen words. Whether a word ends a paragraph depends on the
+words around it alone, so a shared passage is cut alike wherever it stands, with or without
+punctuation. Equal paragraphs are one from the start. Bands of MinHash values over five-word shingles bring
 like ones together; their number is tuned to the recall wanted. In each bucket, paragraphs are compared
 with two leaders, and then, unless that joined them all, with each other in tiles of bounded size, by
-their exact Jaccard similarity. Bands of a single value, whose buckets may be crowded, add a comparison
-with the first paragraph of each bucket. Links are joined into groups, and neighbouring paragraphs that
+their exact Jaccard similarity. Links are joined into groups, and neighbouring paragraphs that
 occur elsewhere too form the passages reported.
 """
 
@@ -20,18 +19,22 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from quayside.llm.common import connected_components, cut, text_slices
-from quayside.llm.hashing import BLANKS, ODD, Words, distinct, mix, pairs
+from quayside.llm.common import connected_components, cut, text_slices, written
+from quayside.llm.hashing import BLANKS, ODD, Words, distinct, mix
 from quayside.llm.near_dedup import SLOT_BITS, bucket_leaders, tile_links, tiles_apart
 from quayside.llm.near_vectors import smallest_reached
 
 WORDS = 5
 THRESHOLD, RECALL = 0.8, 0.95
-#: MinHash values of a band: enough that one frequent phrase does not bring unlike paragraphs together.
-ROWS = 4
+#: MinHash values of a band: more than one, so that a frequent phrase alone does not bring unlike paragraphs together.
+ROWS = 2
 #: Words that a paragraph needs to be compared, and a passage to be reported.
 LEAST_WORDS, LEAST_PASSAGE = 8, 20
-_ENDS = np.isin(np.arange(256), [ord(c) for c in ".!?"])
+#: Share of a passage's words that the document kept for it has in paragraphs like those of the passage.
+MOST = 2 / 3
+#: A word ends a paragraph if its hash is the lowest among this many words on each side; so no paragraph
+#: is shorter than ``LEAST_WORDS`` unless the whole text is.
+AROUND = LEAST_WORDS - 1
 _TURN = np.random.default_rng(5).integers(1, 2 ** 63, 64, np.uint64) * np.uint64(2) + np.uint64(1)
 
 
@@ -40,6 +43,16 @@ def bands_for(threshold: float, recall: float, rows: int = 1) -> int:
     return math.ceil(math.log(1 - recall) / math.log(1 - threshold ** rows))
 
 
+def lowest_around(h: np.ndarray, owner: np.ndarray, reach: int) -> np.ndarray:
+    """Where a value is lower than all others of its owner up to ``reach`` places away."""
+    found = np.ones(len(h), bool)
+    for k in range(1, reach + 1):
+        other = owner[k:] != owner[:-k]
+        found[k:] &= (h[k:] < h[:-k]) | other
+        found[:-k] &= (h[:-k] < h[k:]) | other
+    return found
+
+
 def paragraphs(texts: pa.Array) -> tuple[np.ndarray, ...]:
     """Text number, first word, word count, start and end (code points) of each paragraph, and all shingle hashes.
 
@@ -50,8 +63,9 @@ def paragraphs(texts: pa.Array) -> tuple[np.ndarray, ...]:
     if not len(h):
         return (np.zeros(0, np.int64),) * 5 + (np.zeros(0, np.uint64),)
     last = np.append(owner[1:] != owner[:-1], True)
-    key = np.append(h[:1], pairs(h[:-1], h[1:]))
-    ends = last | (_ENDS[words.data[words.end - 1]] & (key >> np.uint64(63) == 0))
+    place = np.arange(len(h))
+    room = np.minimum(place - words.first[owner] + 1, words.first[owner + 1] - 1 - place)
+    ends = last | (lowest_around(h, owner, AROUND) & (room >= LEAST_WORDS))
     first = np.append(0, np.flatnonzero(ends)[:-1] + 1)
     count = np.diff(np.append(first, len(h)))
     shingle = np.zeros(len(h), np.uint64)
@@ -67,12 +81,12 @@ def shared_passages(docs: DataFrame, threshold: float = THRESHOLD, id_col: str =
     """One row per occurrence of a passage that also stands elsewhere.
 
     Columns: ``id_col``, ``start`` and ``end`` (code points, end exclusive), ``n_words``,
-    ``keep_id`` (the smallest id of a document with it) and ``kept`` (this is the occurrence to
+    ``keep_id`` (the smallest id of a document with most of it) and ``kept`` (this is the occurrence to
     keep). Passages that recur within one document count. Texts without any, null and empty texts,
     and rows without an id have no rows.
     """
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")).where("id is not null")
-    bands, lone = bands_for(threshold, RECALL, ROWS), bands_for(threshold, RECALL)
+    bands = bands_for(threshold, RECALL, ROWS)
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_slices(batches):
@@ -80,16 +94,14 @@ def shared_passages(docs: DataFrame, threshold: float = THRESHOLD, id_col: str =
             use = np.flatnonzero(count >= LEAST_WORDS)
             own = np.arange(len(shingle)) - np.repeat(first, count) <= np.repeat(count, count) - WORDS
             total = np.add.reduceat(np.where(own, shingle, 0), first) if len(first) else shingle
-            keys = np.zeros((len(use), bands + lone), np.uint64)
+            keys = np.zeros((len(use), bands), np.uint64)
             for k, t in enumerate(_TURN[:bands * ROWS] if len(use) else ()):
                 least = np.minimum.reduceat(np.where(own, mix(shingle * t), np.uint64(2 ** 64 - 1)), first)[use]
                 keys[:, k // ROWS] = mix((keys[:, k // ROWS] + least) * ODD)
-                if k < lone:
-                    keys[:, bands + k] = least
             yield pa.RecordBatch.from_pydict({
                 "id": part.column("id").take(pa.array(owner[use])), "start": pa.array(start[use], pa.int32()), "end": pa.array(end[use], pa.int32()),
                 "n": pa.array(count[use], pa.int32()), "digest": total[use].view(np.int64),
-                **{f"key_{k}": keys[:, k].copy().view(np.int64) for k in range(bands + lone)}})
+                **{f"key_{k}": (keys[:, k] >> np.uint64(32)).astype(np.uint32).view(np.int32) for k in range(bands)}})
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_slices(batches):
@@ -119,17 +131,14 @@ def shared_passages(docs: DataFrame, threshold: float = THRESHOLD, id_col: str =
             out.append(len(a & b) / len(a | b))
         return pa.array(out, pa.float64())
 
-    names = [f"key_{k}" for k in range(bands + lone)]
-    blocks = cut(texts.mapInArrow(split, ", ".join(["id long, start int, end int, n int, digest long", *(f"{k} long" for k in names)])))
-    classes = cut(blocks.groupBy("digest").agg(F.count("*").alias("copies"), F.min("n").alias("size"), F.min("id").alias("low"), *(F.min(k).alias(k) for k in names)))
-    placed = classes.select(F.col("digest").alias("id"), "size", F.posexplode(F.array(*names[:bands])).alias("band", "key"))
-    single = classes.select(F.col("digest").alias("id"), "low", F.posexplode(F.array(*names[bands:])).alias("band", "key"))
-    oldest = single.groupBy("band", "key").agg(F.min_by("id", F.struct("low", "id")).alias("leader"), F.count("*").alias("members")).where("members > 1")
+    names = [f"key_{k}" for k in range(bands)]
+    blocks = written(texts.mapInArrow(split, ", ".join(["id long, start int, end int, n int, digest long", *(f"{k} int" for k in names)])))
+    classes = written(blocks.groupBy("digest").agg(F.count("*").alias("copies"), F.min("n").alias("size"), F.min("id").alias("low"), *(F.min(k).alias(k) for k in names)))
+    placed = classes.select(F.col("digest").alias("id"), "size", F.posexplode(F.array(*names)).alias("band", "key"))
     leaders = cut(bucket_leaders(placed))
 
     met = cut(
         placed.join(leaders, ["band", "key"]).select("id", F.explode(F.array("first", "last")).alias("leader"))
-        .union(single.join(oldest, ["band", "key"]).select("id", "leader"))
         .where("id <> leader").select(F.greatest("id", "leader").alias("a"), F.least("id", "leader").alias("b")).distinct())
     ids = met.select(F.explode(F.array("a", "b")).alias("digest")).distinct()
     places = blocks.join(ids, "digest", "left_semi").groupBy("digest").agg(F.min(F.struct("id", "start")).alias("at"))
@@ -145,12 +154,25 @@ def shared_passages(docs: DataFrame, threshold: float = THRESHOLD, id_col: str =
     shared = classes.join(groups.withColumnRenamed("id", "digest"), "digest", "left").where("copies > 1 or component is not null").select(
         "digest", F.coalesce("component", "digest").alias("component"))
     grouped = cut(blocks.join(shared, "digest").select("id", "start", "end", "n", "component"))
-    first = grouped.groupBy("component").agg(F.min(F.struct("id", "start")).alias("first"))
-    marked = grouped.join(first, "component").withColumn("kept", (F.col("id") == F.col("first.id")) & (F.col("start") == F.col("first.start")))
+    at = F.struct("id", "start")
     order = Window.partitionBy("id").orderBy("start")
-    runs = marked.withColumn("new", F.coalesce(
-        (F.col("start") > F.lag("end").over(order) + 2) | (F.col("kept") != F.lag("kept").over(order)), F.lit(True)).cast("int")).withColumn(
-        "run", F.sum("new").over(order.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-    return runs.groupBy("id", "run").agg(
-        F.min("start").alias("start"), F.max("end").alias("end"), F.sum("n").cast("int").alias("n_words"), F.min("first.id").alias("keep_id"),
-        F.first("kept").alias("kept")).where(F.col("n_words") >= LEAST_PASSAGE).select(F.col("id").alias(id_col), "start", "end", "n_words", "keep_id", "kept")
+    follows = F.col("start") <= F.lag("end").over(order) + 2
+    placed = grouped.withColumn("before", F.when(follows, F.lag("component").over(order)))
+    first = grouped.groupBy("component").agg(F.min(at).alias("first"))
+    joints = placed.where("before is not null").groupBy("before", "component").agg(F.min(at).alias("joint"), F.count("*").alias("times")).where("times > 1")
+    # A paragraph continues a passage if it follows the same one elsewhere too.
+    marked = placed.join(first, "component").join(joints, ["before", "component"], "left")
+    # If neither document that has one of two neighbours first has both, the first with both counts for the later one.
+    apart = F.col("joint.id") > F.greatest("first.id", F.lag("first.id").over(order))
+    runs = marked.withColumn("place", F.when(apart, F.col("joint")).otherwise(F.col("first"))).withColumn("run", F.sum(F.col("joint").isNull().cast("int")).over(order.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    passages = runs.groupBy("id", "run").agg(
+        F.min("start").alias("start"), F.max("end").alias("end"), F.sum("n").cast("int").alias("n_words"),
+        F.array_sort(F.collect_list(F.struct("place", "n", at.alias("own")))).alias("parts"),
+    ).where(F.col("n_words") >= LEAST_PASSAGE)
+    # The first document with most of the passage, where its parts, oldest first, add up to that. Parts at the edges
+    # may have been cut differently there, so it isn't asked for all of them.
+    found = F.aggregate("parts", F.struct(F.lit(0).alias("words"), F.lit(None).cast("long").alias("id")), lambda have, part: F.when(
+        have["words"] >= MOST * F.col("n_words"), have).otherwise(F.struct((have["words"] + part["n"]).alias("words"), part["place"]["id"].alias("id"))))
+    return passages.withColumn("keep_id", found["id"]).select(
+        F.col("id").alias(id_col), "start", "end", "n_words", "keep_id",
+        ((F.col("id") == F.col("keep_id")) & F.exists("parts", lambda part: part["place"] == part["own"])).alias("kept"))

@@ -61,3 +61,26 @@ def test_paragraphs_that_resemble_only_a_common_one_are_one_group(spark):
 
 def test_bands_reach_the_recall():
     assert bands_for(0.8, 0.95) == 2 and 1 - (1 - 0.8 ** 2) ** bands_for(0.8, 0.99, 2) >= 0.99
+
+
+def test_passages_without_sentence_ends_are_found(spark):
+    rng = random.Random(9)
+
+    def some(n):
+        return " ".join(f"w{rng.randrange(100_000)}" for _ in range(n))
+
+    shared = some(100)
+    texts = [f"{some(rng.randint(20, 60))} {shared} {some(30)}" for _ in range(20)] + [some(150) for _ in range(20)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    rows = shared_passages(docs).collect()
+    assert {r.doc_id for r in rows} == set(range(20)) and {r.keep_id for r in rows if r.kept} == {r.keep_id for r in rows}
+    for r in rows:
+        found = texts[r.doc_id][r.start:r.end].split()
+        assert sum(w in texts[r.keep_id].split() for w in found) >= 0.8 * len(found) and r.kept == (r.doc_id == r.keep_id)
+
+
+def test_neighbouring_passages_from_two_documents_are_two(spark):
+    rng = random.Random(10)
+    one, two = (" ".join(f"w{rng.randrange(100_000)}" for _ in range(120)) for _ in range(2))
+    docs = spark.createDataFrame([(0, one), (1, two), (2, f"{one} {two}")], "doc_id long, text string")
+    assert sorted((r.doc_id, r.keep_id, r.kept) for r in shared_passages(docs).collect()) == [(0, 0, True), (1, 1, True), (2, 0, False), (2, 1, False)]
