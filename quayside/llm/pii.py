@@ -160,11 +160,14 @@ def trusted_patterns(texts: DataFrame) -> Patterns:
     wanted = pattern_filter(chosen)
 
     def occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        met, total = np.zeros((2, 0), np.int64)
         for part in text_slices(batches):
             h = [hashed(LETTERS.findall((text or "").lower())) for text in part.column("text").to_pylist()]
             every = np.concatenate([*h, *(pairs(x[:-1], x[1:]) for x in h)]).view(np.int64)
-            pattern, total = np.unique(every[wanted.has(every)], return_counts=True)
-            yield pa.RecordBatch.from_pydict({"pattern": pattern, "total": total})
+            new = every[wanted.has(every)]
+            met, place = np.unique(np.concatenate([met, new]), return_inverse=True)
+            total = np.bincount(place, np.concatenate([total, np.ones(len(new), np.int64)]), len(met)).astype(np.int64)
+        yield pa.RecordBatch.from_pydict({"pattern": met, "total": total})
 
     totals = texts.mapInArrow(occurrences, "pattern long, total long").groupBy("pattern").agg(F.sum("total").alias("total"))
     return pattern_filter(chosen.join(totals, "pattern").where(F.col("uses") >= SELECTIVE * F.col("total")))
