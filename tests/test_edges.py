@@ -33,9 +33,8 @@ def test_an_event_with_two_bodies_patches_once(spark):
 
 
 def test_a_key_that_holds_null_is_not_empty(spark):
-    changes = spark.createDataFrame([(9, "k", "setnx", "x"), (9, "free", "setnx", "y")], "seq long, key string, op string, value string")
-    prior = spark.createDataFrame([("k", None)], "key string, value string")
-    got = {r["key"]: (r["has_value"], r["value"]) for r in apply_value_changes(changes, prior).collect()}
+    changes = spark.createDataFrame([(1, "k", "set", None), (9, "k", "setnx", "x"), (9, "free", "setnx", "y")], "seq long, key string, op string, value string")
+    got = {r["key"]: (r["has_value"], r["value"]) for r in apply_value_changes(changes).collect()}
     assert got == {"k": (True, None), "free": (True, "y")}
 
 
