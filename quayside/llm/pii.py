@@ -4,11 +4,12 @@ E-mail addresses, IP addresses, payment cards and phone numbers have fixed forms
 of a bootstrap: the one or two words before each seed, and before every other token with a long
 number, are a *pattern*; tokens and patterns form a graph. Spark scores it in rounds. A pattern
 scores by the share of its tokens that are known or likely personal data, a token by its best
-pattern. Patterns that score high, hold enough seeds, and are seldom followed by ordinary words then
-mark unseen identifiers, such as an account number after "card number".
+pattern, so tokens found in one round support other patterns in the next. Patterns that score high, lead
+to several such tokens, and are seldom followed by ordinary words then mark unseen identifiers, such as
+an account number after "card number".
 
-Only patterns with at least ``LEAST_SHARE`` of all seeds are sent to the tasks: no more than
-``2 / LEAST_SHARE``, whatever the corpus.
+No pattern is left out for being rare. Trusted ones go to the tasks as a filter of fixed size, which may
+take another pattern for a trusted one in rare cases, but never misses one.
 """
 
 from __future__ import annotations
