@@ -31,6 +31,8 @@ END_ID = 1
 BINS = 128
 #: Bytes of text that are worked on at once.
 SLICE = 4_000_000
+#: How the tokenizer marks tokens that end a word, and words that are encoded as one text.
+WORD_END, TOGETHER = "</w>", 200
 
 
 @lru_cache(maxsize=2)
@@ -38,13 +40,34 @@ def word_ids(path: str) -> Memory:
     """Ids by a tokenizer file, one memory for each Python worker.
 
     The tokenizer drops white space and never joins across it, so a text's ids are those of its
-    stretches in order.
+    stretches in order. A token that ends a word is another than one that doesn't, so many
+    words can be encoded as one text, which is faster, and told apart again.
     """
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # the tasks are the parallel part
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(path)
-    return Memory(lambda texts: [array("I", e.ids).tobytes() for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)], at_once=5_000)
+    ends = np.zeros(tokenizer.get_vocab_size(), bool)
+    ends[[i for token, i in tokenizer.get_vocab().items() if token.endswith(WORD_END)]] = True
+
+    def encode(stretches: list[str]) -> list[bytes]:
+        plain = [k for k, s in enumerate(stretches) if s.strip().isalpha()]
+        groups = [plain[at:at + TOGETHER] for at in range(0, len(plain), TOGETHER)]
+        out: list[bytes | None] = [None] * len(stretches)
+        for group, found in zip(groups, tokenizer.encode_batch_fast(
+                [" ".join([stretches[k] for k in group]) for group in groups], add_special_tokens=False), strict=True):
+            ids = np.array(found.ids, np.uint32)
+            after = (4 * (np.flatnonzero(ends[ids]) + 1)).tolist()
+            if len(after) == len(group):  # else a letter was taken apart, and with it its word
+                packed = ids.tobytes()
+                for k, a, b in zip(group, [0, *after], after, strict=False):
+                    out[k] = packed[a:b]
+        alone = [k for k, ids in enumerate(out) if ids is None]
+        for k, found in zip(alone, tokenizer.encode_batch_fast([stretches[k] for k in alone], add_special_tokens=False), strict=True):
+            out[k] = array("I", found.ids).tobytes()
+        return out
+
+    return Memory(encode, at_once=5_000)
 
 
 def tokenizer_file(folder: str | None = None) -> str:

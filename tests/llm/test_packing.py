@@ -3,9 +3,10 @@ import zlib
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 from tokenizers import Tokenizer
 
-from quayside.llm.packing import least_squares, pack_documents, plan_sequences, sequences, tokenizer_file
+from quayside.llm.packing import least_squares, pack_documents, plan_sequences, sequences, tokenizer_file, word_ids
 
 
 def test_pieces_fill_sequences_without_gaps(spark):
@@ -34,6 +35,13 @@ def test_pieces_fill_sequences_without_gaps(spark):
     assert pack_documents(docs.limit(0)).count() == 0
 
 
+def test_words_encoded_together_have_their_own_ids():
+    model = Tokenizer.from_file(tokenizer_file())
+    texts = ["İstanbul \u0958\u0958 Straße ﬁn 漢字 \u1e9b\u0323", " ".join(f"{a}{b}é" for a in "abcdefghij" for b in "klmnopqrst") * 3, "don't <|EndOfText|>, a² xⅣ"]
+    found, begin = word_ids(tokenizer_file()).ids(pa.array(texts))
+    assert [found[a:b].tolist() for a, b in zip(begin[:-1], begin[1:], strict=True)] == [model.encode(t, add_special_tokens=False).ids for t in texts]
+
+
 def test_plan_uses_each_piece_once_and_is_tight():
     rng = np.random.default_rng(5)
     for lengths in (rng.integers(1, 4097, 5000), np.minimum(rng.lognormal(6, 1, 20_000), 4096).astype(int) + 0, np.full(10, 4096),
