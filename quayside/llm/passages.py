@@ -6,7 +6,8 @@ punctuation. Equal paragraphs are one from the start. Bands of MinHash values ov
 like ones together; their number is tuned to the recall wanted. In each bucket, paragraphs are compared
 with two leaders, and then, unless that joined them all, with each other in tiles of bounded size, by
 their exact Jaccard similarity. Links are joined into groups, and neighbouring paragraphs that
-occur elsewhere too form the passages reported.
+occur elsewhere too form passages. These grow at both ends by the words that follow or precede them
+elsewhere too, since a shared passage seldom begins where a paragraph does.
 """
 
 from __future__ import annotations
@@ -30,6 +31,8 @@ THRESHOLD, RECALL = 0.8, 0.95
 ROWS = 2
 #: Words that a paragraph needs to be compared, and a passage to be reported.
 LEAST_WORDS, LEAST_PASSAGE = 8, 20
+#: Words by which a passage may grow at each end; few paragraphs are longer.
+EDGE = 48
 #: Share of a passage's words that the document kept for it has in paragraphs like those of the passage.
 MOST = 2 / 3
 #: A word ends a paragraph if its hash is the lowest among this many words on each side; so no paragraph
@@ -72,9 +75,59 @@ def paragraphs(texts: pa.Array) -> tuple[np.ndarray, ...]:
     padded = np.append(h, np.zeros(WORDS, np.uint64))
     for k in range(WORDS):
         shingle = (shingle + padded[k:k + len(h)]) * ODD
+    start, end = code_points(words)
+    return owner[first], first, count, start[first], end[first + count - 1], mix(shingle)
+
+
+def code_points(words: Words) -> tuple[np.ndarray, np.ndarray]:
+    """Start and end of each word in its text, in code points."""
     point = np.append(0, np.cumsum((words.data & 0xC0) != 0x80))
-    base = point[words.offsets[owner[first]]]
-    return owner[first], first, count, point[words.start[first]] - base, point[words.end[first + count - 1]] - base, mix(shingle)
+    base = point[words.offsets[words.owner]]
+    return point[words.start] - base, point[words.end] - base
+
+
+def surroundings(texts: pa.Array, wanted: list[list[dict]]) -> Iterator[tuple[int, int, bool, np.ndarray, np.ndarray]]:
+    """The words next to each wanted place ``at``: those ``after`` it, or those before it, nearest first.
+
+    Yields the text's number, ``at``, ``after``, up to ``EDGE`` word hashes and the places where these words end
+    (``after``) or start.
+    """
+    words = Words(texts, BLANKS, lower=False)
+    h, (start, end) = words.hashes().view(np.int64), code_points(words)
+    for i, (low, high) in enumerate(zip(words.first[:-1].tolist(), words.first[1:].tolist(), strict=True)):
+        for w in wanted[i]:
+            k = low + int(np.searchsorted(start[low:high], w["at"]))
+            near = slice(k, min(k + EDGE, high)) if w["after"] else slice(max(k - EDGE, low), k)
+            turn = 1 if w["after"] else -1
+            yield i, w["at"], w["after"], h[near][::turn], (end if w["after"] else start)[near][::turn]
+
+
+def grown(passages: DataFrame, texts: DataFrame) -> DataFrame:
+    """``passages`` with the words at both ends that they share with the places ``left`` and ``right`` too."""
+    def look(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in text_slices(batches):
+            rows = list(surroundings(part.column("text"), part.column("wanted").to_pylist()))
+            i, at, after, near, edge = zip(*rows, strict=True) if rows else [()] * 5
+            yield pa.RecordBatch.from_pydict({
+                "id": part.column("id").take(pa.array(i, pa.int64())), "at": pa.array(at, pa.int32()), "after": pa.array(after, pa.bool_()),
+                "near": pa.array(near, pa.list_(pa.int64())), "edge": pa.array(edge, pa.list_(pa.int32()))})
+
+    sides = passages.select("id", "run", F.explode(F.array(
+        F.struct(F.lit(False).alias("after"), F.col("start").alias("at"), F.col("left.id").alias("other"), F.col("left.start").alias("other_at")),
+        F.struct(F.lit(True).alias("after"), F.col("end").alias("at"), F.col("right.id").alias("other"), F.col("right.end").alias("other_at")),
+    )).alias("side")).select("id", "run", "side.*")
+    places = sides.select("id", "at", "after").union(sides.select("other", "other_at", "after"))
+    wanted = places.groupBy("id").agg(F.collect_set(F.struct("at", "after")).alias("wanted"))
+    around = written(texts.join(wanted, "id").mapInArrow(look, "id long, at int, after boolean, near array<long>, edge array<int>").dropDuplicates(["id", "at", "after"]))
+    there = around.select(F.col("id").alias("other"), F.col("at").alias("other_at"), "after", F.col("near").alias("near_there"))
+    differs = F.array_position(F.zip_with("near", "near_there", lambda a, b: a.eqNullSafe(b)), F.lit(False))
+    more = (
+        sides.join(around, ["id", "at", "after"]).join(there, ["other", "other_at", "after"])
+        .withColumn("more", F.when(differs > 0, differs - 1).otherwise(F.size("near")).cast("int")).where("more > 0")
+        .withColumn("border", F.element_at("edge", F.col("more")))
+        .groupBy("id", "run").agg(F.sum("more").cast("int").alias("more"), F.min(F.expr("if(after, null, border)")).alias("from"), F.max(F.expr("if(after, border, null)")).alias("to")))
+    return passages.join(more, ["id", "run"], "left").withColumns({
+        "start": F.coalesce("from", "start"), "end": F.coalesce("to", "end"), "n_words": F.col("n_words") + F.coalesce("more", F.lit(0))})
 
 
 def shared_passages(docs: DataFrame, threshold: float = THRESHOLD, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -82,7 +135,8 @@ def shared_passages(docs: DataFrame, threshold: float = THRESHOLD, id_col: str =
 
     Columns: ``id_col``, ``start`` and ``end`` (code points, end exclusive), ``n_words``,
     ``keep_id`` (the smallest id of a document with most of it) and ``kept`` (this is the occurrence to
-    keep). Passages that recur within one document count. Texts without any, null and empty texts,
+    keep). Passages that recur within one document count. Where a paragraph at an edge is like its copy but
+    not equal, ``start`` or ``end`` may be a few words off. Texts without any, null and empty texts,
     and rows without an id have no rows.
     """
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")).where("id is not null")
@@ -154,25 +208,29 @@ def shared_passages(docs: DataFrame, threshold: float = THRESHOLD, id_col: str =
     shared = classes.join(groups.withColumnRenamed("id", "digest"), "digest", "left").where("copies > 1 or component is not null").select(
         "digest", F.coalesce("component", "digest").alias("component"))
     grouped = cut(blocks.join(shared, "digest").select("id", "start", "end", "n", "component"))
-    at = F.struct("id", "start")
+    at = F.struct("id", "start", "end")
     order = Window.partitionBy("id").orderBy("start")
     follows = F.col("start") <= F.lag("end").over(order) + 2
     placed = grouped.withColumn("before", F.when(follows, F.lag("component").over(order)))
-    first = grouped.groupBy("component").agg(F.min(at).alias("first"))
+    first = grouped.groupBy("component").agg(F.min(at).alias("first"), F.max(at).alias("last"))
     joints = placed.where("before is not null").groupBy("before", "component").agg(F.min(at).alias("joint"), F.count("*").alias("times")).where("times > 1")
     # A paragraph continues a passage if it follows the same one elsewhere too.
     marked = placed.join(first, "component").join(joints, ["before", "component"], "left")
     # If neither document that has one of two neighbours first has both, the first with both counts for the later one.
     apart = F.col("joint.id") > F.greatest("first.id", F.lag("first.id").over(order))
     runs = marked.withColumn("place", F.when(apart, F.col("joint")).otherwise(F.col("first"))).withColumn("run", F.sum(F.col("joint").isNull().cast("int")).over(order.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-    passages = runs.groupBy("id", "run").agg(
+    elsewhere = F.when(F.col("place") == at, F.col("last")).otherwise(F.col("place"))
+    passages = cut(runs.groupBy("id", "run").agg(
         F.min("start").alias("start"), F.max("end").alias("end"), F.sum("n").cast("int").alias("n_words"),
+        F.min_by(elsewhere, "start").alias("left"), F.max_by(elsewhere, "start").alias("right"),
         F.array_sort(F.collect_list(F.struct("place", "n", at.alias("own")))).alias("parts"),
-    ).where(F.col("n_words") >= LEAST_PASSAGE)
+    ))
     # The first document with most of the passage, where its parts, oldest first, add up to that. Parts at the edges
     # may have been cut differently there, so it isn't asked for all of them.
     found = F.aggregate("parts", F.struct(F.lit(0).alias("words"), F.lit(None).cast("long").alias("id")), lambda have, part: F.when(
         have["words"] >= MOST * F.col("n_words"), have).otherwise(F.struct((have["words"] + part["n"]).alias("words"), part["place"]["id"].alias("id"))))
-    return passages.withColumn("keep_id", found["id"]).select(
-        F.col("id").alias(id_col), "start", "end", "n_words", "keep_id",
-        ((F.col("id") == F.col("keep_id")) & F.exists("parts", lambda part: part["place"] == part["own"])).alias("kept"))
+    named = passages.select(
+        "id", "run", "start", "end", "n_words", "left", "right", found["id"].alias("keep_id"),
+        F.exists("parts", lambda part: part["place"] == part["own"]).alias("first"))
+    return grown(named, texts).where(F.col("n_words") >= LEAST_PASSAGE).select(
+        F.col("id").alias(id_col), "start", "end", "n_words", "keep_id", ((F.col("id") == F.col("keep_id")) & F.col("first")).alias("kept"))

@@ -84,3 +84,23 @@ def test_neighbouring_passages_from_two_documents_are_two(spark):
     one, two = (" ".join(f"w{rng.randrange(100_000)}" for _ in range(120)) for _ in range(2))
     docs = spark.createDataFrame([(0, one), (1, two), (2, f"{one} {two}")], "doc_id long, text string")
     assert sorted((r.doc_id, r.keep_id, r.kept) for r in shared_passages(docs).collect()) == [(0, 0, True), (1, 1, True), (2, 0, False), (2, 1, False)]
+
+
+def test_short_passages_are_found_with_nearly_all_their_words(spark):
+    rng = random.Random(12)
+
+    def some(n):
+        return " ".join(f"w{rng.randrange(100_000)}" for _ in range(n))
+
+    shared = [some(52) for _ in range(300)]
+    texts = [f"{some(rng.randint(0, 60))} {p} {some(rng.randint(0, 60))}".strip() for p in shared * 2] + [some(100) for _ in range(50)]
+    rows = shared_passages(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert len(rows) == len({r.doc_id for r in rows}) >= RECALL * 600
+    whole = 0
+    for r in rows:
+        found, passage = texts[r.doc_id][r.start:r.end], shared[r.doc_id % 300]
+        # Paragraphs at the edge that are like each other, but not equal, may be cut a few words apart.
+        assert len(set(found.split()) & set(passage.split())) >= 0.9 * 52 and r.n_words == len(found.split()) <= 52 + 5
+        whole += found == passage
+        assert r.keep_id == r.doc_id % 300 and r.kept == (r.doc_id < 300)
+    assert whole >= 0.9 * 600
