@@ -93,7 +93,7 @@ def surroundings(texts: pa.Array, wanted: list[list[dict]]) -> Iterator[tuple[in
     (``after``) or start.
     """
     words = Words(texts, BLANKS, lower=False)
-    h, (start, end) = words.hashes().view(np.int64), code_points(words)
+    h, (start, end) = (words.hashes() >> np.uint64(32)).astype(np.uint32).view(np.int32), code_points(words)
     for i, (low, high) in enumerate(zip(words.first[:-1].tolist(), words.first[1:].tolist(), strict=True)):
         for w in wanted[i]:
             k = low + int(np.searchsorted(start[low:high], w["at"]))
@@ -110,7 +110,7 @@ def grown(passages: DataFrame, texts: DataFrame) -> DataFrame:
             i, at, after, near, edge = zip(*rows, strict=True) if rows else [()] * 5
             yield pa.RecordBatch.from_pydict({
                 "id": part.column("id").take(pa.array(i, pa.int64())), "at": pa.array(at, pa.int32()), "after": pa.array(after, pa.bool_()),
-                "near": pa.array(near, pa.list_(pa.int64())), "edge": pa.array(edge, pa.list_(pa.int32()))})
+                "near": pa.array(near, pa.list_(pa.int32())), "edge": pa.array(edge, pa.list_(pa.int32()))})
 
     sides = passages.select("id", "run", F.explode(F.array(
         F.struct(F.lit(False).alias("after"), F.col("start").alias("at"), F.col("left.id").alias("other"), F.col("left.start").alias("other_at")),
@@ -118,14 +118,16 @@ def grown(passages: DataFrame, texts: DataFrame) -> DataFrame:
     )).alias("side")).select("id", "run", "side.*")
     places = sides.select("id", "at", "after").union(sides.select("other", "other_at", "after"))
     wanted = places.groupBy("id").agg(F.collect_set(F.struct("at", "after")).alias("wanted"))
-    around = written(texts.join(wanted, "id").mapInArrow(look, "id long, at int, after boolean, near array<long>, edge array<int>").dropDuplicates(["id", "at", "after"]))
+    around = written(texts.join(wanted, "id").mapInArrow(look, "id long, at int, after boolean, near array<int>, edge array<int>"))
     there = around.select(F.col("id").alias("other"), F.col("at").alias("other_at"), "after", F.col("near").alias("near_there"))
     differs = F.array_position(F.zip_with("near", "near_there", lambda a, b: a.eqNullSafe(b)), F.lit(False))
     more = (
         sides.join(around, ["id", "at", "after"]).join(there, ["other", "other_at", "after"])
         .withColumn("more", F.when(differs > 0, differs - 1).otherwise(F.size("near")).cast("int")).where("more > 0")
         .withColumn("border", F.element_at("edge", F.col("more")))
-        .groupBy("id", "run").agg(F.sum("more").cast("int").alias("more"), F.min(F.expr("if(after, null, border)")).alias("from"), F.max(F.expr("if(after, border, null)")).alias("to")))
+        .groupBy("id", "run").agg(
+            (F.max(F.expr("if(after, 0, more)")) + F.max(F.expr("if(after, more, 0)"))).alias("more"),
+            F.min(F.expr("if(after, null, border)")).alias("from"), F.max(F.expr("if(after, border, null)")).alias("to")))
     return passages.join(more, ["id", "run"], "left").withColumns({
         "start": F.coalesce("from", "start"), "end": F.coalesce("to", "end"), "n_words": F.col("n_words") + F.coalesce("more", F.lit(0))})
 
@@ -187,7 +189,7 @@ def shared_passages(docs: DataFrame, threshold: float = THRESHOLD, id_col: str =
 
     names = [f"key_{k}" for k in range(bands)]
     blocks = written(texts.mapInArrow(split, ", ".join(["id long, start int, end int, n int, digest long", *(f"{k} int" for k in names)])))
-    classes = written(blocks.groupBy("digest").agg(F.count("*").alias("copies"), F.min("n").alias("size"), F.min("id").alias("low"), *(F.min(k).alias(k) for k in names)))
+    classes = written(blocks.groupBy("digest").agg(F.count("*").alias("copies"), F.min("n").alias("size"), *(F.min(k).alias(k) for k in names)))
     placed = classes.select(F.col("digest").alias("id"), "size", F.posexplode(F.array(*names)).alias("band", "key"))
     leaders = cut(bucket_leaders(placed))
 
@@ -207,7 +209,7 @@ def shared_passages(docs: DataFrame, threshold: float = THRESHOLD, id_col: str =
         groups = connected_components(links.unionByName(more))
     shared = classes.join(groups.withColumnRenamed("id", "digest"), "digest", "left").where("copies > 1 or component is not null").select(
         "digest", F.coalesce("component", "digest").alias("component"))
-    grouped = cut(blocks.join(shared, "digest").select("id", "start", "end", "n", "component"))
+    grouped = written(blocks.join(shared, "digest").select("id", "start", "end", "n", "component"))
     at = F.struct("id", "start", "end")
     order = Window.partitionBy("id").orderBy("start")
     follows = F.col("start") <= F.lag("end").over(order) + 2
@@ -220,17 +222,17 @@ def shared_passages(docs: DataFrame, threshold: float = THRESHOLD, id_col: str =
     apart = F.col("joint.id") > F.greatest("first.id", F.lag("first.id").over(order))
     runs = marked.withColumn("place", F.when(apart, F.col("joint")).otherwise(F.col("first"))).withColumn("run", F.sum(F.col("joint").isNull().cast("int")).over(order.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
     elsewhere = F.when(F.col("place") == at, F.col("last")).otherwise(F.col("place"))
-    passages = cut(runs.groupBy("id", "run").agg(
+    passages = runs.groupBy("id", "run").agg(
         F.min("start").alias("start"), F.max("end").alias("end"), F.sum("n").cast("int").alias("n_words"),
         F.min_by(elsewhere, "start").alias("left"), F.max_by(elsewhere, "start").alias("right"),
         F.array_sort(F.collect_list(F.struct("place", "n", at.alias("own")))).alias("parts"),
-    ))
+    )
     # The first document with most of the passage, where its parts, oldest first, add up to that. Parts at the edges
     # may have been cut differently there, so it isn't asked for all of them.
     found = F.aggregate("parts", F.struct(F.lit(0).alias("words"), F.lit(None).cast("long").alias("id")), lambda have, part: F.when(
         have["words"] >= MOST * F.col("n_words"), have).otherwise(F.struct((have["words"] + part["n"]).alias("words"), part["place"]["id"].alias("id"))))
-    named = passages.select(
+    named = written(passages.select(
         "id", "run", "start", "end", "n_words", "left", "right", found["id"].alias("keep_id"),
-        F.exists("parts", lambda part: part["place"] == part["own"]).alias("first"))
+        F.exists("parts", lambda part: part["place"] == part["own"]).alias("first")))
     return grown(named, texts).where(F.col("n_words") >= LEAST_PASSAGE).select(
         F.col("id").alias(id_col), "start", "end", "n_words", "keep_id", ((F.col("id") == F.col("keep_id")) & F.col("first")).alias("kept"))

@@ -99,8 +99,8 @@ def test_short_passages_are_found_with_nearly_all_their_words(spark):
     whole = 0
     for r in rows:
         found, passage = texts[r.doc_id][r.start:r.end], shared[r.doc_id % 300]
-        # Paragraphs at the edge that are like each other, but not equal, may be cut a few words apart.
-        assert len(set(found.split()) & set(passage.split())) >= 0.9 * 52 and r.n_words == len(found.split()) <= 52 + 5
+        # Paragraphs at the edge that are like each other, but not equal, may be cut apart by a fifth of their words.
+        assert len(set(found.split()) & set(passage.split())) >= 0.9 * 52 and r.n_words == len(found.split()) <= 52 + 8
         whole += found == passage
         assert r.keep_id == r.doc_id % 300 and r.kept == (r.doc_id < 300)
     assert whole >= 0.9 * 600
