@@ -51,11 +51,11 @@ def test_fizzbuzz_stream_survives_restarts(spark, sf001, tmp_path):
     full, files = _split(spark, sf001, "log_records", "offset", 4, str(tmp_path))
     landing, out, ck = str(tmp_path / "in"), str(tmp_path / "out"), str(tmp_path / "ck")
     _stage(full, files, landing, 2)
-    jobs.run_fizzbuzz_labels(spark, landing, out, ck)
+    jobs.run_fizzbuzz_labels(spark, landing, out, ck, files_per_batch=1)
     _uncommit_last(ck)
     _stage(full, files, landing, len(files))
     jobs.run_fizzbuzz_labels(spark, landing, out, ck, files_per_batch=1)
-    jobs.run_fizzbuzz_labels(spark, landing, out, ck)
+    jobs.run_fizzbuzz_labels(spark, landing, out, ck, files_per_batch=1)
     _same(jobs.fizzbuzz_output(spark, out), log.fizzbuzz_labels(spark, sf001))
 
 
@@ -64,11 +64,11 @@ def test_policy_stream_handles_each_event_once(spark, sf001, tmp_path):
     landing, out, ck = str(tmp_path / "in"), str(tmp_path / "out"), str(tmp_path / "ck")
     rules = spark.read.parquet(f"{sf001}/policy_rules.parquet")
     _stage(full, files, landing, 1)
-    jobs.run_policy_findings(spark, landing, rules, out, ck)
+    jobs.run_policy_findings(spark, landing, rules, out, ck, files_per_batch=1)
     _stage(full, files, landing, len(files))
-    jobs.run_policy_findings(spark, landing, rules, out, ck)
+    jobs.run_policy_findings(spark, landing, rules, out, ck, files_per_batch=1)
     _uncommit_last(ck)
-    jobs.run_policy_findings(spark, landing, rules, out, ck)
+    jobs.run_policy_findings(spark, landing, rules, out, ck, files_per_batch=1)
     expected = policy.route_policy_events(spark, sf001).select(
         "event_id", "rule_id", F.lit("route").alias("kind"), "lambda_id").unionByName(
         policy.limit_violations(spark, sf001).select("event_id", "rule_id", F.col("outcome").alias("kind"),
@@ -80,10 +80,10 @@ def test_keyed_stream_matches_batch(spark, sf001, tmp_path):
     full, files = _split(spark, sf001, "key_changes", "seq", 4, str(tmp_path))
     landing, out, ck = str(tmp_path / "in"), str(tmp_path / "out"), str(tmp_path / "ck")
     _stage(full, files, landing, 2)
-    jobs.run_keyed_state(spark, landing, out, ck)
+    jobs.run_keyed_state(spark, landing, out, ck, files_per_batch=1)
     _uncommit_last(ck)
     _stage(full, files, landing, len(files))
-    jobs.run_keyed_state(spark, landing, out, ck)
+    jobs.run_keyed_state(spark, landing, out, ck, files_per_batch=1)
     values = keyed.latest_key_state(spark, sf001)
     counters = keyed.key_counters(spark, sf001).withColumnRenamed("value", "counter")
     expected = values.join(counters, "key", "full").select("key", "value", "counter")
@@ -95,14 +95,14 @@ def test_keyed_stream_ignores_replayed_changes(spark, sf0001, tmp_path):
     landing, out, ck = str(tmp_path / "in"), str(tmp_path / "out"), str(tmp_path / "ck")
     changes.coalesce(1).write.parquet(os.path.join(landing, "a"))
     first = os.path.join(landing, "a")
-    jobs.run_keyed_state(spark, first, out, ck)
+    jobs.run_keyed_state(spark, first, out, ck, files_per_batch=1)
     before = spark_rows(jobs.keyed_state_output(spark, out))[1]
     replay = str(tmp_path / "replay")
     changes.where(F.col("key").startswith("counter:")).coalesce(1).write.parquet(replay)
     for f in os.listdir(replay):
         if f.endswith(".parquet"):
             os.link(os.path.join(replay, f), os.path.join(first, "replayed-" + f))
-    jobs.run_keyed_state(spark, first, out, ck)
+    jobs.run_keyed_state(spark, first, out, ck, files_per_batch=1)
     after = spark_rows(jobs.keyed_state_output(spark, out))[1]
     assert sorted(before, key=repr) == sorted(after, key=repr)
 
@@ -111,10 +111,10 @@ def test_fan_out_stream_matches_batch(spark, sf001, tmp_path):
     full, files = _split(spark, sf001, "key_changes", "seq", 4, str(tmp_path))
     landing, out, ck = str(tmp_path / "in"), str(tmp_path / "out"), str(tmp_path / "ck")
     _stage(full, files, landing, 2)
-    jobs.run_fan_out(spark, landing, out, ck)
+    jobs.run_fan_out(spark, landing, out, ck, files_per_batch=1)
     _uncommit_last(ck)
     _stage(full, files, landing, len(files))
-    jobs.run_fan_out(spark, landing, out, ck)
+    jobs.run_fan_out(spark, landing, out, ck, files_per_batch=1)
     _same(jobs.fan_out_output(spark, out), keyed.fan_out_messages(spark, sf001))
 
 
@@ -126,9 +126,9 @@ def _run_in_any_order(spark, changes, run, output, folder, split_by):
     files = sorted((f for f in os.listdir(full) if f.endswith(".parquet")), reverse=True)
     for upto in (2, len(files)):
         _stage(full, files, landing, upto)
-        run(spark, landing, out, ck)
+        run(spark, landing, out, ck, files_per_batch=1)
         _uncommit_last(ck)
-    run(spark, landing, out, ck)
+    run(spark, landing, out, ck, files_per_batch=1)
     return output(spark, out)
 
 
@@ -159,6 +159,33 @@ def test_changes_that_last_give_the_same_state(spark):
     _same(K.counters(left), K.counters(whole))
 
 
+def _run_beside_unreadable_output(spark, changes, order_col, run, out, folder):
+    """Run a stream in two goes, the second while what the first wrote can't be read."""
+    full, landing, ck = (os.path.join(folder, n) for n in ("all", "in", "ck"))
+    changes.repartitionByRange(2, order_col).write.parquet(full)
+    changes.coalesce(1).write.mode("append").parquet(full)
+    files = sorted(f for f in os.listdir(full) if f.endswith(".parquet"))
+    _stage(full, files, landing, 1)
+    run(landing, ck)
+    written = [os.path.join(at, f) for at, _, names in os.walk(out) for f in names if f.endswith(".parquet")]
+    assert written
+    for f in written:
+        os.rename(f, f + ".kept")
+        with open(f, "wb") as damaged:
+            damaged.write(b"made up for this test: no Parquet file")
+    _stage(full, files, landing, len(files))
+    run(landing, ck)
+    for f in written:
+        os.replace(f + ".kept", f)
+
+
+def test_policy_batches_do_not_read_earlier_ones(spark, sf0001, tmp_path):
+    out, rules = str(tmp_path / "out"), spark.read.parquet(f"{sf0001}/policy_rules.parquet")
+    events = spark.read.parquet(f"{sf0001}/policy_events.parquet")
+    _run_beside_unreadable_output(spark, events, "event_id", lambda landing, ck: jobs.run_policy_findings(spark, landing, rules, out, ck), out, str(tmp_path))
+    _same(jobs.policy_outbox(spark, out), streams.stream_policy_events(spark, sf0001))
+
+
 REGISTER = "event_id long, action string, resource string, received_at timestamp, fqon string"
 
 
@@ -184,7 +211,7 @@ def test_asset_register_in_any_order(spark, tmp_path):
             spark.createDataFrame([e], REGISTER).coalesce(1).write.mode("append").parquet(landing)
         jobs.run_asset_register(spark, landing, out, ck, files_per_batch=4)
         _uncommit_last(ck)
-        jobs.run_asset_register(spark, landing, out, ck)
+        jobs.run_asset_register(spark, landing, out, ck, files_per_batch=1)
         assert sorted(map(tuple, jobs.asset_register_output(spark, out).collect())) == expected
 
 
