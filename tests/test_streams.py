@@ -186,6 +186,12 @@ def test_policy_batches_do_not_read_earlier_ones(spark, sf0001, tmp_path):
     _same(jobs.policy_outbox(spark, out), streams.stream_policy_events(spark, sf0001))
 
 
+def test_label_batches_do_not_read_earlier_ones(spark, sf0001, tmp_path):
+    out, records = str(tmp_path / "out"), spark.read.parquet(f"{sf0001}/log_records.parquet")
+    _run_beside_unreadable_output(spark, records, "offset", lambda landing, ck: jobs.run_fizzbuzz_labels(spark, landing, out, ck), out, str(tmp_path))
+    _same(jobs.fizzbuzz_output(spark, out), log.fizzbuzz_labels(spark, sf0001))
+
+
 REGISTER = "event_id long, action string, resource string, received_at timestamp, fqon string"
 
 
