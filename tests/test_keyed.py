@@ -196,3 +196,14 @@ def test_every_element_matches_a_star(spark, sf0001):
     found = {r.kind: r["count"] for r in K.matching_elements(changes, "*", "*").groupBy("kind").count().collect()}
     assert found == {"set": K.set_members(changes, with_size=False).count(), "scored": K.scores(changes, with_count=False).count(),
                      "hash": K.hash_fields(changes).count()}
+
+
+def test_receivers_take_no_row_for_each_channel_and_subscriber(spark, monkeypatch):
+    n, counted = 200, []
+    rows = [(i, "c*", "psubscribe", f"m{i}") for i in range(n)] + [(n + i, f"c{i}", "publish", None) for i in range(n)]
+    rows += [(2 * n, "c1*", "psubscribe", "m0"), (2 * n + 1, "c1", "subscribe", "m0"), (2 * n + 2, "c1", "publish", None), (2 * n + 3, "d", "publish", None)]
+    scan = K.running_sum
+    monkeypatch.setattr(K, "running_sum", lambda events, *args: counted.append(events.count()) or scan(events, *args))
+    got = K.message_receivers(spark.createDataFrame(rows, "seq long, key string, op string, member string")).collect()
+    assert {r["seq"]: r["receivers"] for r in got} == {n + i: n for i in range(n)} | {2 * n + 2: n + 2, 2 * n + 3: 0}
+    assert sum(counted) < 5 * n
