@@ -192,6 +192,14 @@ def test_label_batches_do_not_read_earlier_ones(spark, sf0001, tmp_path):
     _same(jobs.fizzbuzz_output(spark, out), log.fizzbuzz_labels(spark, sf0001))
 
 
+def test_small_files_share_a_batch(spark, sf0001, tmp_path):
+    landing, out = str(tmp_path / "in"), str(tmp_path / "out")
+    spark.read.parquet(f"{sf0001}/key_changes.parquet").repartition(12, "seq").write.parquet(landing)
+    jobs.run_fan_out(spark, landing, out, str(tmp_path / "ck"))
+    assert [f for f in os.listdir(out) if f.startswith("batch=")] == ["batch=0"]
+    _same(jobs.fan_out_output(spark, out), keyed.fan_out_messages(spark, sf0001))
+
+
 REGISTER = "event_id long, action string, resource string, received_at timestamp, fqon string"
 
 
