@@ -27,7 +27,9 @@ from tokenizers import Tokenizer
 from quayside.llm.common import text_slices
 
 #: Bytes of text that are worked on at once.
-SLICE = 2_500_000
+SLICE = 1_200_000
+#: Linked pairs that are counted at once.
+PAIRS_AT_ONCE = 500_000
 #: Stretches that the first tokenizer gets as one text.
 AT_ONCE = 2_000
 #: A pair of tokens is one number: the first tokenizer's id times this, plus the second's.
@@ -187,7 +189,7 @@ def pair_counts(aligned: DataFrame) -> DataFrame:
     """How often each pair of tokens is linked in all texts: ``pair``, ``links``."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found: list[pa.Table] = []
-        for batch in batches:
+        for batch in text_slices(batches, "pairs", PAIRS_AT_ONCE):
             flat = pa.table({"pair": batch.column("pairs").flatten()})
             found.append(flat.group_by("pair", use_threads=False).aggregate([([], "count_all")]).rename_columns(["pair", "links"]))
             if len(found) == 50:
@@ -217,7 +219,7 @@ def add_link_counts(aligned: DataFrame, counts: DataFrame) -> DataFrame:
     kept = [c for c in aligned.columns if c != "pairs"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in text_slices(batches, "pairs", PAIRS_AT_ONCE):
             lists = batch.column("pairs")
             flat = lists.flatten().dictionary_encode()
             at, which = np.searchsorted(pairs, flat.dictionary.to_numpy()), flat.indices.to_numpy()

@@ -29,9 +29,10 @@ def written(df: DataFrame) -> DataFrame:
 
 
 def array_slices(texts: pa.Array, most: int = SLICE_BYTES) -> Iterator[pa.Array]:
-    """Slice texts so that each slice holds few bytes; very long texts come alone."""
+    """Slice texts so that each slice holds few bytes, or lists so that it holds few values; very long ones come alone."""
     start, held = 0, 0
-    for i, n in enumerate(pc.fill_null(pc.binary_length(texts), 0).to_pylist()):
+    length = pc.list_value_length if pa.types.is_list(texts.type) else pc.binary_length
+    for i, n in enumerate(pc.fill_null(length(texts), 0).to_pylist()):
         if held and held + n > most:
             yield texts.slice(start, i - start)
             start, held = i, 0

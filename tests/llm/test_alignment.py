@@ -2,10 +2,12 @@ import os
 import random
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from quayside.llm.alignment import add_link_counts, align_texts, pair_counts, tokenizer_files
+from quayside.llm.common import text_slices
 
 ODD = [None, "", " ", "  two  spaces ", "a▁b", "line\nnext\n\n  x\t y ", "<|endoftext|> </s> <0x0A>", "  x 　 y　z", "naïve 日本語のテキスト 😀",
        "word" * 5000, " lead", "trail ", "don't, we'll; (ok) 12 345", "\r\n a", "é ​ b", "\x00 \x7f"]
@@ -77,3 +79,9 @@ def test_empty_table(spark):
     assert add_link_counts(aligned, pair_counts(aligned)).count() == 0
     texts = spark.createDataFrame([(None, None)], "doc_id long, text string")
     assert align_texts(texts).select(F.size("pairs"), "groups", "n_a").first()[:] == (0, "", 0)
+
+
+def test_slices_of_lists_hold_few_values():
+    lists = pa.array([[1] * 4, None, [2] * 5, [3] * 30, [], [4] * 9], pa.list_(pa.int64()))
+    slices = list(text_slices(iter([pa.RecordBatch.from_pydict({"pairs": lists})]), "pairs", 10))
+    assert [s.column("pairs").to_pylist() for s in slices] == [lists.to_pylist()[:3], [[3] * 30], [[], [4] * 9]]
