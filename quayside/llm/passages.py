@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from quayside.llm.common import connected_components, cut, text_slices, written
 from quayside.llm.hashing import BLANKS, ODD, Words, distinct, mix
-from quayside.llm.near_dedup import SLOT_BITS, bucket_leaders, tile_links, tiles_apart
+from quayside.llm.near_dedup import SLOT_BITS, tile_links, tiles_apart
 from quayside.llm.near_vectors import smallest_reached
 
 WORDS = 5
@@ -132,6 +132,17 @@ def grown(passages: DataFrame, texts: DataFrame) -> DataFrame:
         "start": F.coalesce("from", "start"), "end": F.coalesce("to", "end"), "n_words": F.col("n_words") + F.coalesce("more", F.lit(0))})
 
 
+def digest_leaders(placed: DataFrame) -> DataFrame:
+    """Two members of each bucket (``band``, ``key``) that has several, and their number.
+
+    The ids are digests, so turning some of their bits is enough to pick others in each band, and the
+    shuffle needs no second hash beside them.
+    """
+    turned, turn = F.col("id").bitwiseXOR(F.xxhash64("band")), F.xxhash64("band")
+    return placed.groupBy("band", "key").agg(F.min(turned).alias("first"), F.max(turned).alias("last"), F.count("*").alias("members")).where(
+        "first <> last").select("band", "key", F.col("first").bitwiseXOR(turn).alias("first"), F.col("last").bitwiseXOR(turn).alias("last"), "members")
+
+
 def shared_passages(docs: DataFrame, threshold: float = THRESHOLD, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per occurrence of a passage that also stands elsewhere.
 
@@ -191,7 +202,7 @@ def shared_passages(docs: DataFrame, threshold: float = THRESHOLD, id_col: str =
     blocks = written(texts.mapInArrow(split, ", ".join(["id long, start int, end int, n int, digest long", *(f"{k} int" for k in names)])))
     classes = written(blocks.groupBy("digest").agg(F.count("*").alias("copies"), F.min("n").alias("size"), *(F.min(k).alias(k) for k in names)))
     placed = classes.select(F.col("digest").alias("id"), "size", F.posexplode(F.array(*names)).alias("band", "key"))
-    leaders = cut(bucket_leaders(placed))
+    leaders = written(digest_leaders(placed))  # few buckets have several members; a table's size is known, so it may go to all tasks
 
     met = cut(
         placed.join(leaders, ["band", "key"]).select("id", F.explode(F.array("first", "last")).alias("leader"))

@@ -1,7 +1,7 @@
 import random
 from collections import Counter
 
-from quayside.llm.passages import RECALL, bands_for, shared_passages
+from quayside.llm.passages import RECALL, bands_for, digest_leaders, shared_passages
 
 
 def prose(rng, sentences):
@@ -104,3 +104,13 @@ def test_short_passages_are_found_with_nearly_all_their_words(spark):
         whole += found == passage
         assert r.keep_id == r.doc_id % 300 and r.kept == (r.doc_id < 300)
     assert whole >= 0.9 * 600
+
+
+def test_leaders_are_members_of_their_bucket(spark):
+    rng = random.Random(3)
+    placed = [(rng.randrange(-2 ** 63, 2 ** 63), band, key) for key in range(40) for band in (0, 1) for _ in range(1 + key % 4)]
+    found = {(r.band, r.key): r for r in digest_leaders(spark.createDataFrame(placed, "id long, band int, key int")).collect()}
+    assert set(found) == {(band, key) for band in (0, 1) for key in range(40) if key % 4}
+    for (band, key), r in found.items():
+        own = {i for i, b, k in placed if (b, k) == (band, key)}
+        assert {r.first, r.last} <= own and r.first != r.last and r.members == len(own)
