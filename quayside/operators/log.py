serve_consume_requests: answer reads from packed offsets

Symptom: Serving consumer requests shuffled five times the size of its input.
Evidence: Over 0.06 GB it wrote 282 MB to shuffles: every offset of the log four times, and every answered record twice.
Fix: Neighbouring offsets share a row, requests meet these rows by blocks of records, and answers are listed after that; the requests are resolved once.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1382 -> 472 s, shuffle 3.87 -> 0.34 GB, spill 0.00 -> 0.00 GB, read 0.43 -> 0.22 GB, longest task 19 -> 6 s, peak JVM execution memory of a task 772 -> 201 MB; at 6 GB of input CPU 6535 -> 1048 s, shuffle 25.49 -> 2.01 GB, spill 6.99 -> 0.39 GB, read 2.53 -> 1.27 GB, longest task 30 -> 14 s, peak JVM execution memory of a task 1613 -> 772 MB; with hot keys, at 1 GB of input CPU 1247 -> 460 s, shuffle 3.87 -> 0.34 GB, spill 0.00 -> 0.00 GB, read 0.43 -> 0.22 GB, longest task 18 -> 5 s, peak JVM execution memory of a task 772 -> 201 MB.

@@ -242,45 +242,89 @@ def offset_ordinals(rows: DataFrame, chunk: int = OFFSET_CHUNK) -> DataFrame:
         "_before", F.col("_first") + F.col("_seen")).drop("_chunk", "_first", "_seen")
 
 
+# Neighbouring offsets that share a row: one for each bit of a bigint.
+WORD_BITS = 64
+
+
+def _word(number: Column) -> Column:
+    """``number`` divided by :data:`WORD_BITS`, rounded down."""
+    return F.shiftright(number, WORD_BITS.bit_length() - 1)
+
+
+def _place(number: Column) -> Column:
+    """The bit of ``number`` within its word."""
+    return number.bitwiseAND(F.lit(WORD_BITS - 1)).cast("int")
+
+
+def _shifted(value: int, places: Column) -> Column:
+    return F.call_function("shiftleft", F.lit(value).cast("bigint"), places)
+
+
+def _count_below(bits: Column, place: Column) -> Column:
+    """How many of the bits before ``place`` are at 1."""
+    return F.bit_count(bits.bitwiseAND(F.bitwise_not(_shifted(-1, place))))
+
+
+def offset_words(log: DataFrame) -> DataFrame:
+    """The offsets of every topic partition, 64 neighbours to a row: bit ``i`` of ``bits`` is offset ``64 * word + i``.
+
+    Copies of a record set the same bit. Tasks combine the rows before the shuffle, and neighbouring
+    offsets are mostly written together, so far fewer rows are held and sent than the log has records.
+    """
+    return log.groupBy("topic", "partition", _word(F.col("offset")).alias("word")).agg(
+        F.bit_or(_shifted(1, _place(F.col("offset")))).alias("bits"))
+
+
 def answer_offset_requests(log: DataFrame, seeds: DataFrame) -> DataFrame:
     """Answer many bounded reads at once.
 
     ``seeds`` has ``seed_id, topic, partition, start, n``: read the ``n`` lowest distinct offsets of
-    that topic partition at or after ``start``. Returns ``seed_id, topic, partition, offset, rank``,
-    where ``rank`` is the zero-based position within the seed's answer.
-
-    Only the partitions that seeds name are read, from their lowest requested start. Offsets and
-    seed starts are numbered together (:func:`offset_ordinals`) and written once to the shared
-    checkpoint folder: a seed's first ordinal ``r0`` is the number of offsets below its start,
-    and its answer is the equi-join on ordinals ``r0 .. r0 + n - 1``. The work is the requested
-    part of the log plus the size of the answers.
+    that topic partition at or after ``start``. Returns the columns of ``seeds`` without ``start``, and
+    ``offset`` and ``rank``, the zero-based position within the seed's answer.
+
+    Only the partitions that seeds name are read, from their lowest requested start. Their offsets are
+    packed into words (:func:`offset_words`) and numbered (:func:`offset_ordinals`); both steps go to the
+    shared checkpoint folder. A seed's answer is the records numbered ``_r0 .. _r0 + _take - 1``. Seeds
+    meet words by blocks of such numbers, and only then are the words unpacked, so neither records nor
+    answers are shuffled one by one.
     """
-    seed_type = seeds.schema["seed_id"].dataType
+    where = ["topic", "partition"]
+    kept = [c for c in seeds.columns if c != "start"]
     # One row per requested topic partition: bounded by the log's partition count, so broadcast.
-    floors = seeds.groupBy("topic", "partition").agg(F.min("start").alias("_floor"))
-    offsets = (
-        log.select("topic", "partition", "offset")
-        .join(F.broadcast(floors), ["topic", "partition"])
-        .where(F.col("offset") >= F.col("_floor"))
-        .select("topic", "partition", "offset")
-        .distinct()
-        .select("topic", "partition", "offset", F.lit(1).alias("_real"), F.lit(None).cast(seed_type).alias("seed_id"))
-    )
-    markers = seeds.select("topic", "partition", F.col("start").alias("offset"), F.lit(0).alias("_real"), "seed_id")
+    floors = seeds.groupBy(*where).agg(F.min("start").alias("_floor"))
+    requested = log.select(*where, "offset").join(F.broadcast(floors), where).where(F.col("offset") >= F.col("_floor"))
+    # Every seed finds the word of its start, even where the log has no offsets.
+    starts = seeds.select(*where, _word(F.col("start")).alias("word"), F.lit(0).cast("bigint").alias("bits"))
+    words = offset_words(requested).unionByName(starts).groupBy(*where, "word").agg(F.bit_or("bits").alias("bits"))
     shared_dir(log.sparkSession)
-    numbered = offset_ordinals(offsets.unionByName(markers)).checkpoint(eager=True)
-    ordinals = numbered.where(F.col("_real") == 1).select("topic", "partition", "offset", F.col("_before").alias("_ord"))
-    firsts = numbered.where(F.col("_real") == 0).select(
-        "seed_id", F.col("_before").alias("_r0"), F.col("_total"))
+    # Numbering reads the words twice, so they are kept: the log is read once.
+    packed = words.select(*where, F.col("word").alias("offset"), F.bit_count("bits").alias("_real"), "bits").checkpoint(eager=True)
+    numbered = offset_ordinals(packed, OFFSET_CHUNK // WORD_BITS).withColumnRenamed("offset", "word").checkpoint(eager=True)
+
     spans = (
-        seeds.join(firsts, "seed_id")
+        seeds.withColumn("word", _word(F.col("start")))
+        .join(numbered, [*where, "word"])
+        .withColumn("_r0", F.col("_before") + _count_below(F.col("bits"), _place(F.col("start"))))
         .withColumn("_take", F.least(F.col("n"), F.col("_total") - F.col("_r0")))
         .where(F.col("_take") > 0)
-        .select("seed_id", "topic", "partition", "_r0",
-                F.explode(F.sequence(F.col("_r0"), F.col("_r0") + F.col("_take") - 1)).alias("_ord"))
+        .select(*kept, "_r0", "_take",
+                F.explode(F.sequence(_word(F.col("_r0")), _word(F.col("_r0") + F.col("_take") - 1))).alias("_block"))
+    )
+    blocks = numbered.where(F.col("_real") > 0).select(
+        *where, "word", "bits", "_before",
+        F.explode(F.sequence(_word(F.col("_before")), _word(F.col("_before") + F.col("_real") - 1))).alias("_block"))
+    # Many reads of one place, and long reads, are dealt out to all tasks before their records are listed.
+    tasks = int(log.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    number = F.col("_before") + _count_below(F.col("bits"), F.col("_place"))
+    return (
+        spans.join(blocks, [*where, "_block"])
+        .repartition(tasks, "seed_id", "_block")
+        .withColumn("_place", F.explode(F.sequence(F.lit(0), F.lit(WORD_BITS - 1))))
+        .where(F.getbit("bits", F.col("_place")) == 1)
+        .withColumn("rank", number - F.col("_r0"))
+        .where((_word(number) == F.col("_block")) & F.col("rank").between(0, F.col("_take") - 1))
+        .select(*kept, (F.col("word") * WORD_BITS + F.col("_place")).alias("offset"), "rank")
     )
-    return spans.join(ordinals, ["topic", "partition", "_ord"]).select(
-        "seed_id", "topic", "partition", "offset", (F.col("_ord") - F.col("_r0")).alias("rank"))
 
 
 # Largest answer group (requested size times partitions) merged with a plain window; larger

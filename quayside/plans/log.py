@@ -175,7 +175,9 @@ def rejected_consume_requests(spark: SparkSession, root: str) -> DataFrame:
 
 def _served(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
     log = _log(spark, root)
-    requests = consume_requests(spark, root)
+    shared_dir(spark)
+    # Every kind of request is taken from the same table of resolved requests, so it is computed once.
+    requests = consume_requests(spark, root).checkpoint(eager=True)
     offset_map = F.from_json(F.col("offsets"), "map<string,string>")
     exploded = (
         requests.where((F.col("status") == "ok") & (F.col("mode") == "offsets"))
@@ -199,19 +201,18 @@ def _served(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
                           F.greatest(F.col("end_offset") - F.col("n"), F.lit(0)).alias("start")))
     seeds = (map_seeds.select("execution_id", "topic", "n", "partition", "start", F.lit(True).alias("_map"))
              .unionByName(start_seeds.withColumn("_map", F.lit(False)))
-             .unionByName(tail_seeds.withColumn("_map", F.lit(False)))
-             .withColumn("seed_id", F.concat_ws(":", "execution_id", F.col("partition").cast("string"))))
-    shared_dir(spark)
+             .unionByName(tail_seeds.withColumn("_map", F.lit(False))))
     seeds = seeds.checkpoint(eager=True)
-    answers = L.answer_offset_requests(log, seeds.select("seed_id", "topic", "partition", "start", "n"))
-    tagged = answers.join(seeds.select("seed_id", "execution_id", "n", "_map"), "seed_id").checkpoint(eager=True)
-    single = tagged.where(~F.col("_map")).select("execution_id", F.col("rank").alias("pos"),
-                                                  "topic", "partition", "offset")
     bounds = seeds.where(F.col("_map")).groupBy("execution_id").agg(
         (F.max("n") * F.count(F.lit(1))).alias("_bound"))
     any_large = not bounds.where(F.col("_bound") > L.WINDOW_GROUP_ROWS).isEmpty()
-    multi = L.first_n_by_offset(tagged.where(F.col("_map")).join(bounds, "execution_id"), "execution_id", "n",
-                                "_bound", any_large).select("execution_id", "pos", "topic", "partition", "offset")
+    answers = L.answer_offset_requests(
+        log, seeds.join(bounds, "execution_id", "left").withColumnRenamed("execution_id", "seed_id")
+    ).withColumnRenamed("seed_id", "execution_id")
+    single = answers.where(~F.col("_map")).select("execution_id", F.col("rank").alias("pos"),
+                                                  "topic", "partition", "offset")
+    multi = L.first_n_by_offset(answers.where(F.col("_map")), "execution_id", "n", "_bound", any_large).select(
+        "execution_id", "pos", "topic", "partition", "offset")
     served = single.unionByName(multi).select(
         "execution_id", F.col("pos").cast("int").alias("pos"), "topic", "partition", "offset")
     rejected = (requests.where(F.col("status") == "rejected").select("execution_id", "reason")

@@ -123,6 +123,35 @@ def test_ordinals_across_chunks(spark):
     assert got[(1000, 0)][0] == len(offsets)
 
 
+def test_many_reads_at_once(spark):
+    offsets = {("t", 0): [*range(3, 70), *range(90, 200, 7), 5000], ("t", 1): [*range(130)], ("u", 0): [7]}
+    log = spark.createDataFrame([(t, p, o) for (t, p), os in offsets.items() for o in [*os, os[0], os[-1]]],  # first and last twice
+                                "topic string, partition int, offset bigint")
+    reads = [(t, p, start, n) for t, p in [*offsets, ("none", 0)] for start in (0, 3, 63, 64, 75, 128, 201, 5000, 9000) for n in (0, 1, 64, 100, 10 ** 12)]
+    seeds = spark.createDataFrame([(None if i == 0 else f"r{i}", *r, i) for i, r in enumerate([*reads, reads[1]])],
+                                  "seed_id string, topic string, partition int, start bigint, n bigint, i int")
+    answers = L.answer_offset_requests(log, seeds)
+    got = {}
+    for r in answers.orderBy("i", "rank").collect():
+        got.setdefault(r.i, []).append((r["rank"], r.offset))
+    expected = {i: [*enumerate([o for o in offsets.get((t, p), []) if o >= start][:n])] for i, (t, p, start, n) in enumerate([*reads, reads[1]])}
+    assert got == {i: rows for i, rows in expected.items() if rows}
+
+
+def test_answers_are_listed_after_the_last_shuffle(spark):
+    log = spark.range(1000).selectExpr("'t' AS topic", "0 AS partition", "id AS offset")
+    seeds = spark.createDataFrame([("a", "t", 0, 5, 100)], "seed_id string, topic string, partition int, start bigint, n bigint")
+    plan = L.answer_offset_requests(log, seeds)._jdf.queryExecution().executedPlan().toString()
+    assert 0 < plan.index("Generate explode") < plan.index("Exchange")
+
+
+def test_neighbouring_offsets_share_a_row(spark):
+    log = spark.range(-100, 10_000).selectExpr("'t' AS topic", "0 AS partition", "id AS offset")
+    words = L.offset_words(log.unionByName(log))
+    assert words.count() == 159
+    assert words.agg(F.sum(F.bit_count("bits"))).first()[0] == 10_100
+
+
 def test_merge_of_large_groups_matches_window(spark):
     answers = spark.createDataFrame(
         [("e", p, o, 3, 10) for p in range(3) for o in range(p, 30, 3)] + [("f", 0, 5, 2, 10), ("f", 1, 4, 2, 10)],
