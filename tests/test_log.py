@@ -152,6 +152,19 @@ def test_neighbouring_offsets_share_a_row(spark):
     assert words.agg(F.sum(F.bit_count("bits"))).first()[0] == 10_100
 
 
+def test_end_offsets_by_hand(spark):
+    rows = [("t", 0, o) for o in (-65, -64, -1, 0, 63, 64, 64, 2 ** 62, None)] + [("t", None, 5), (None, 0, 5), (None, 0, 5), ("T", 1, None)]
+    log = spark.createDataFrame(rows, "topic string, partition int, offset bigint")
+    assert {tuple(r) for r in L.end_offsets(log).collect()} == {
+        ("t", 0, -65, 2 ** 62 + 1, 7), ("t", None, 5, 6, 1), (None, 0, 5, 6, 1), ("T", 1, None, None, 0)}
+
+
+def test_end_offsets_do_not_hold_every_offset(spark):
+    log = spark.range(100_000).selectExpr("'t' AS topic", "0 AS partition", "id AS offset")
+    plan = L.end_offsets(log)._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" in plan and not [x for x in plan.splitlines() if "HashAggregate(keys=" in x and "offset#" in x.split("functions")[0]]
+
+
 def test_merge_of_large_groups_matches_window(spark):
     answers = spark.createDataFrame(
         [("e", p, o, 3, 10) for p in range(3) for o in range(p, 30, 3)] + [("f", 0, 5, 2, 10), ("f", 1, 4, 2, 10)],
