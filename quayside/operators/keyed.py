counter_history: one ordered scan with sums that restart

Symptom: The history of counters shuffled nearly three times the size of its input.
Evidence: Over 0.03 GB it wrote 81 MB to shuffles: one scan numbered the resets, a second summed between them, and both results were joined back to every change.
Fix: One ordered scan starts its sums anew at each reset and also gives the value before; copies of a change are removed in its tasks.
Effect: at 1 GB of input CPU 548 -> 387 s, shuffle 0.90 -> 0.19 GB, spill 0.00 -> 0.00 GB, read 0.24 -> 0.24 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 149 -> 107 MB; at 6 GB of input CPU 1142 -> 782 s, shuffle 5.28 -> 1.14 GB, spill 0.00 -> 0.00 GB, read 1.43 -> 1.43 GB, longest task 8 -> 11 s, peak JVM execution memory of a task 371 -> 573 MB; with hot keys, at 1 GB of input CPU 548 -> 407 s, shuffle 0.99 -> 0.21 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.23 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 151 -> 107 MB.

@@ -282,37 +282,22 @@ def counter_history(changes: DataFrame) -> DataFrame:
     """Value of the counter just before and just after each change of a counter key.
 
     Rows: every counter command, and every ``set`` or ``del`` of a key that has counter
-    commands. One balanced ordered scan numbers the segments that a reset starts; a second one
-    sums the increments within each segment, so amounts before a reset never touch those after.
-    The segments' starts and ends, few next to the increments, are joined back by (key, segment).
+    commands. One balanced ordered scan sums the increments since the last reset, so amounts before a
+    reset never touch those after. The same scan removes copies of a change.
     """
-    ch = commands(changes, ("set", "del", *COUNTER_OPS), columns=COUNTER_COLUMNS)
+    ch = commands(changes, ("set", "del", *COUNTER_OPS), copies_matter=False, columns=COUNTER_COLUMNS)
     rows = _counter_rows(ch)
     counter_keys = rows.where(F.col("op").isin(*COUNTER_OPS)).select("key").distinct()
-    numbered = running_sums(rows.join(counter_keys, "key", "left_semi"), ["key"], ["seq"],
-                            {"_seg": F.col("_reset").cast("bigint")})
-    scanned = running_sums(numbered, ["key", "_seg"], ["seq"], {
+    is_set = F.col("_reset") & (F.col("op") == "set")
+    scanned = running_sums(rows.join(counter_keys, "key", "left_semi"), ["key"], ["seq"], {
+        "_start": F.when(F.col("_reset"), F.col("_base")).otherwise(F.lit(0.0)),
         "_sum": F.when(F.col("_reset"), F.lit(0.0)).otherwise(F.coalesce("_delta", F.lit(0.0))),
-        "_shown": (~F.col("_reset") & F.col("_delta").isNotNull()).cast("bigint")}, earlier=True)
-    segments = scanned.groupBy("key", "_seg").agg(
-        F.coalesce(F.max(F.when(F.col("_reset"), F.col("_base"))), F.lit(0.0)).alias("_start"),
-        F.max(F.col("_reset") & (F.col("op") == "set")).alias("_set"),
-        F.max_by("_sum", "seq").alias("_end"), F.max("_shown").alias("_n"))
-
-    def state(start: Column, was_set: Column, total: Column, shown: Column) -> Column:
-        return F.when(was_set | (shown > 0), start + total)
-
-    ended = segments.select("key", (F.col("_seg") + 1).alias("_seg"), F.lit(True).alias("_reset"),
-                            state(F.col("_start"), F.col("_set"), F.col("_end"), F.col("_n")).alias("_left"))
-    return (
-        scanned.join(segments.select("key", "_seg", "_start", "_set"), ["key", "_seg"])
-        .join(ended, ["key", "_seg", "_reset"], "left")
-        .select(
-            "seq", "key",
-            F.when(F.col("_reset"), F.col("_left")).otherwise(
-                state(F.col("_start"), F.col("_set"), F.col("_sum_earlier"), F.col("_shown_earlier"))).alias("value_before"),
-            state(F.col("_start"), F.col("_set"), F.col("_sum"), F.col("_shown")).alias("value_after"))
-    )
+        "_shown": (is_set | (~F.col("_reset") & F.col("_delta").isNotNull())).cast("bigint"),
+    }, earlier=True, restart=F.col("_reset"), copies=True)
+    return scanned.select(
+        "seq", "key",
+        F.when(F.col("_shown_earlier") > 0, F.col("_start_earlier") + F.col("_sum_earlier")).alias("value_before"),
+        F.when(F.col("_shown") > 0, F.col("_start") + F.col("_sum")).alias("value_after"))
 
 
 def _plus_ms(ts: Column, ms: Column) -> Column:

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from quayside.functions.glob import glob_to_regex, matches_glob
 from quayside.operators import keyed as K
+from quayside.operators.scan import running_sums
 from quayside.plans import keyed as plans
 from tests.compare import assert_same_rows
 
@@ -223,3 +224,28 @@ def test_channels_are_compared_only_with_patterns_that_end_alike(spark, monkeypa
     got = K.pattern_matches(channels, patterns).collect()
     assert sorted(map(tuple, got)) == sorted((f"orders:{i}:shop-{i}", f"orders:*:shop-{i}") for i in range(n))
     assert compared.value < 5 * n
+
+
+@pytest.mark.parametrize("partitions", [1, 5, 40])
+def test_sums_start_anew_within_and_across_tasks(spark, partitions):
+    groups = {None: 4, "few": 3, "many": 600}
+    rows = [(g, i, float(i % 7) if i % 5 else 1e18, None if i % 11 == 0 else i % (50 if i < 300 else 250) == 49) for g, n in groups.items() for i in range(n)]
+    expected = {}
+    for g in groups:
+        total = 0.0
+        for _, i, x, restart in (r for r in rows if r[0] == g):
+            before, total = total, x if restart else total + x
+            expected[g, i] = (before, total)
+    df = spark.createDataFrame([*rows, *rows[::3]], "g string, i int, x double, restart boolean")
+    got = running_sums(df, ["g"], [F.col("i")], {"total": F.col("x")}, earlier=True, num_partitions=partitions, restart=F.col("restart"), copies=True)
+    assert got.columns == ["g", "i", "x", "restart", "total", "total_earlier"]
+    found = [((r.g, r.i), (r.total_earlier, r.total)) for r in got.collect()]
+    assert len(found) == len(expected)
+    assert {k: v == pytest.approx(expected[k]) for k, v in found} == dict.fromkeys(expected, True)
+
+
+def test_counter_history_orders_changes_once(spark):
+    ch = _changes(spark, [(i, f"k{i % 3}", "set" if i % 4 == 0 else "incrby", {"value": "1", "amount": 2.0}) for i in range(40)])
+    plan = K.counter_history(ch)._jdf.queryExecution().executedPlan().toString()
+    # Two are the same and read twice, the others have a row for each task and key.
+    assert plan.count("Exchange hashpartitioning") <= 4
